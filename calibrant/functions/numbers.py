@@ -15,6 +15,12 @@ def parse_decimal_comma(text: Column) -> Column:
     return F.when(matches_format(text, DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
+def numbers_in(text: Column) -> Column:
+    """Every unsigned number in a text, read from left to right, each as long as it can be."""
+    pointed = F.replace(text, F.lit(","), F.lit("."))
+    return F.regexp_extract_all(pointed, F.lit(r"[0-9]++(?:\.[0-9]++)?"), 0).cast("array<double>")
+
+
 def within_tolerance(left: Column, right: Column, tolerance: float = 0.1) -> Column:
     """Whether two doubles differ by at most ``tolerance``, without slack. False on null."""
     return F.coalesce(F.abs(left - right) <= tolerance, F.lit(False))

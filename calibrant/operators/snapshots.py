@@ -32,6 +32,17 @@ def stamp_snapshot(source: DataFrame, ingested_at: datetime) -> DataFrame:
     return source.select(*map(stored, source.schema), stamp)
 
 
+def value_columns(log: DataFrame) -> list[str]:
+    """A log's columns other than the id and the stamp."""
+    return [name for name in log.columns if name.lower() not in ("id", STAMP)]
+
+
+def split_newest_load(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of all earlier loads, and those of the newest. A literal stamp lets the scans skip files."""
+    newest = F.lit(log.agg(F.max(STAMP).cast("string")).first()[0]).cast("timestamp_ntz")
+    return log.where(F.col(STAMP) < newest), log.where(F.col(STAMP) == newest)
+
+
 def latest_per_key(rows: DataFrame, key: Keys = "id", order: Keys = STAMP) -> DataFrame:
     """The whole row that comes last in ``order`` for each key, nulls included.
 

@@ -24,6 +24,8 @@ RULES = (
     "is_temp_uncertainty_valid",
     "is_hum_uncertainty_valid",
 )
+AUDITED = ("order_id", "pdf_filename", "instrument_brand", "instrument_model")
+AUDIT_SCHEMA = ", ".join([*(f"{name} string" for name in AUDITED), *(f"{rule} boolean" for rule in RULES)])
 
 
 def select_parameters(limits: DataFrame, magnitude: str, version: str = PROCEDURE_VERSION) -> DataFrame:
@@ -97,7 +99,7 @@ def with_verdicts(evidence: DataFrame) -> DataFrame:
 
 def audit_columns(evidence: DataFrame) -> DataFrame:
     """Reduce ``audit_evidence`` to the columns of the audit table."""
-    return evidence.select("order_id", "pdf_filename", "instrument_brand", "instrument_model", *RULES)
+    return evidence.select(*AUDITED, *RULES)
 
 
 def fct_audit(

@@ -1,7 +1,8 @@
 """From a model's raw replies to typed certificate fields with a triage status."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from calibrant.functions.numbers import parse_decimal_comma
 from calibrant.functions.replies import OK, find_json, first_field, json_field, parse_json_or_null, triage
@@ -23,6 +24,9 @@ MEASUREMENTS = {
 }
 PARSED_FIELDS = ("certificate_id", "order_id", "serial_number", "calibration_date", *MEASUREMENTS, "ai_status")
 TEXT_FIELDS = ("has_json", "raw_certificate_id", "serial_number", "raw_date", *MEASUREMENTS.values())
+REVIEW_SCHEMA = """
+    pdf_filename string, file_timestamp timestamp_ntz, ai_status string, raw_certificate_id string,
+    serial_number string, calibration_date date, llm_raw_response string"""
 
 
 def with_response_fields(replies: DataFrame) -> DataFrame:
@@ -65,15 +69,12 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("ai_status") == OK)
 
 
+def is_incomplete() -> Column:
+    """Whether a parsed certificate lacks its serial, its date or any measurement."""
+    return F.greatest(*map(F.isnull, ("serial_number", "calibration_date", *MEASUREMENTS)))
+
+
 def review_queue(ledger: DataFrame, id_format: str = CERTIFICATE_ID) -> DataFrame:
     """Every reply that is not accepted, with what a person needs to see why."""
     held = parse_replies(ledger, id_format).where(F.col("ai_status") != OK)
-    return held.select(
-        "pdf_filename",
-        "file_timestamp",
-        "ai_status",
-        "raw_certificate_id",
-        "serial_number",
-        "calibration_date",
-        "llm_raw_response",
-    )
+    return held.select(*StructType.fromDDL(REVIEW_SCHEMA).names)

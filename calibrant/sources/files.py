@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from calibrant import storage
 from calibrant.functions.text import has_extension
-from calibrant.functions.times import in_utc
+from calibrant.functions.times import in_utc, whole_seconds
 from calibrant.sources.schemas import FILES, SCHEMAS
 
 FILES_PER_BATCH = 32
@@ -45,6 +45,16 @@ def scan_files(spark: SparkSession, folder: str, extension: str = "pdf") -> Data
     )
 
 
+def file_manifest(files: DataFrame) -> DataFrame:
+    """Each file's name, time to the second, size and SHA-256, to show later that it is unchanged."""
+    return files.select(
+        F.col("file_path").alias("pdf_filename"),
+        whole_seconds(F.col("modified_at")).alias("modified_at"),
+        F.octet_length("file_bytes").cast("long").alias("size_bytes"),
+        F.sha2("file_bytes", 256).alias("sha256"),
+    )
+
+
 def fetch_files(listing: DataFrame, folder: str) -> DataFrame:
     """Read just the listed files of a folder, on the executors. One that cannot be read is left out.
 

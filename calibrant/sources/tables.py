@@ -6,6 +6,7 @@ write of a ``Table`` goes to a new numbered folder, which counts once Spark has
 policy may remove ``superseded()`` folders. A table has one writer at a time.
 """
 
+import copy
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -77,6 +78,12 @@ class Table:
     def exists(self) -> bool:
         return self.initial is not None or bool(self.writes())
 
+    def without_initial(self) -> "Table":
+        """The table as if it had started empty, so that it holds only what was written to it."""
+        own = copy.copy(self)
+        own.initial = None
+        return own
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
         live = self._live_writes()
@@ -85,9 +92,7 @@ class Table:
         parts = [self.read_writes(*whole)] if whole else []
         if self._starts_from_initial(live):
             parts.append(self._conform(self.initial))
-        if not parts:
-            return self._empty()
-        rows = union_all(parts)
+        rows = union_all(parts) if parts else self._empty()
         if not upserts:
             return rows
         changes = self.read_writes(*upserts)

@@ -44,13 +44,15 @@ class Warehouse:
     """Tables lie in ``ROOT/LAYER/NAME``.
 
     With ``initial``, the source tables start from rows that are stored elsewhere and stay
-    untouched. That adopts existing data, or rehearses a job on it, without copying anything.
+    untouched. That adopts existing data, or rehearses a job on it, without copying anything. Tables
+    named in ``without`` start empty all the same.
     """
 
-    def __init__(self, spark: SparkSession, root: str, initial: Sources | None = None):
+    def __init__(self, spark: SparkSession, root: str, initial: Sources | None = None, without: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self._initial = {} if initial is None else initial
+        self._without = without
         self._tables: dict[Address, Table | SnapshotLog] = {}
         self._views: dict[Address, View] = {}
 
@@ -83,17 +85,17 @@ class Warehouse:
             self._tables[address] = SnapshotLog(self.spark, path, initial, lambda: self._follow(address))
         return self._tables[address]
 
-    def table(self, layer: str, name: str, key: Sequence[str] = ()) -> Table:
+    def table(self, layer: str, name: str, key: Sequence[str] = (), schema: str | None = None) -> Table:
         """A stored table, which need not exist yet. One that is upserted needs its ``key``."""
         address = (layer, name)
         if address not in self._tables:
-            schema, initial = schemas.SCHEMAS.get(name), self._initial_rows(name)
+            schema, initial = schemas.SCHEMAS.get(name, schema), self._initial_rows(name)
             if address == source_address(schemas.LEDGER):
                 key, schema, initial = ["pdf_filename"], schemas.STORED_LEDGER_SCHEMA, self._initial_ledger()
             path = f"{self.root}/{layer}/{name}"
             self._tables[address] = Table(self.spark, path, key, schema, initial, lambda: self._follow(address))
         table = self._tables[address]
-        table.key = key or table.key
+        table.key, table.schema = key or table.key, schema or table.schema
         return table
 
     def read_table(self, layer: str, name: str) -> DataFrame:
@@ -134,7 +136,7 @@ class Warehouse:
         return self.log(name) if is_log else self.table(layer, name)
 
     def _initial_rows(self, name: str) -> DataFrame | None:
-        return self._initial[name] if name in self._initial else None
+        return self._initial[name] if name not in self._without and name in self._initial else None
 
     def _initial_ledger(self) -> DataFrame | None:
         replies = self._initial_rows(schemas.LEDGER)
@@ -149,10 +151,10 @@ def open_sources(spark: SparkSession, folder: str) -> Sources:
     return Warehouse(spark, folder) if storage.exists(spark, f"{folder}/{RAW}") else Export(spark, folder)
 
 
-def workspace(spark: SparkSession, data_dir: str | None, target: str | None = None) -> Warehouse:
-    """A warehouse at ``target`` that starts from the tables in ``data_dir`` and never changes them.
+def workspace(spark: SparkSession, data_dir: str, target: str | None = None, without: Sequence[str] = ()) -> Warehouse:
+    """A warehouse at ``target`` that starts from the tables in ``data_dir``.
 
     Without a target it is a new one in the cluster's shared folder.
     """
-    initial = open_sources(spark, data_dir) if data_dir and data_dir != target else None
-    return Warehouse(spark, target or storage.scratch_path(spark, "warehouse"), initial)
+    initial = None if data_dir == target else open_sources(spark, data_dir)
+    return Warehouse(spark, target or storage.scratch_path(spark, "warehouse"), initial, without)

@@ -11,9 +11,17 @@ PACKAGE = Path(__file__).parent
 USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def _files(folders: tuple[Path, ...]) -> dict[str, Path]:
+    return {file.stem: file for folder in (PACKAGE, *folders) for file in folder.rglob("*.sql")}
+
+
+def statement_names(*folders: Path) -> set[str]:
+    return set(_files(folders))
+
+
 def statement(name: str, *folders: Path) -> str:
     """One self-contained statement over the source tables. ``folders`` hold further SQL files."""
-    files = {file.stem: file for folder in (PACKAGE, *folders) for file in folder.rglob("*.sql")}
+    files = _files(folders)
     bodies: dict[str, str] = {}
 
     def include(part: str) -> None:

@@ -56,7 +56,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/calibrant/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     The result survives the loss of any executor, and Spark knows its true size, so a later join
@@ -65,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     file_system, located = _locate(spark, path)
     file_system.deleteOnExit(located)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
