@@ -43,14 +43,12 @@ def build_prompt(text: Column, fields: Mapping[str, str]) -> Column:
 
 
 def find_json(reply: Column) -> Column:
-    """The stretch from the first ``{`` through the next ``}``, or null.
+    """The stretch from the first ``{`` through the next ``}``, or an empty string.
 
-    This sheds chatter and code fences. Two plain searches keep it linear in the reply's length,
-    which a lazy regular expression is not on a reply full of opening braces.
+    This sheds chatter and code fences. The pattern is anchored and never backtracks, so it stays
+    linear even on a reply full of opening braces.
     """
-    start = F.instr(reply, "{")
-    end = F.position(F.lit("}"), reply, start)
-    return F.when(end > 0, F.substring(reply, start, end - start + 1))
+    return F.regexp_extract(reply, r"\A[^{]*+(\{[^}]*+\})", 1)
 
 
 def parse_json_or_null(text: Column) -> Column:
@@ -58,19 +56,27 @@ def parse_json_or_null(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def json_field(json: Column, key: str) -> Column:
-    """A top-level value as text, numbers in their shortest plain form. Null if absent or JSON null."""
-    path = f"$['{key}']"
-    text = F.try_variant_get(json, path, "string")
-    # Only numbers written with an exponent become doubles, which print as 100.0 or 1.0E-7.
-    is_double = F.schema_of_variant(F.try_variant_get(json, path, "variant")) == "DOUBLE"
-    plain = F.call_function("format_number", F.try_variant_get(json, path, "double"), F.lit(PLAIN_DECIMAL))
-    return F.when((text.endswith(".0") | text.contains("E")) & is_double, plain).otherwise(text)
+def json_texts(json: Column) -> Column:
+    """An object's top-level values as a map of texts, numbers in their shortest plain form."""
 
+    def plain(key: Column, text: Column) -> Column:
+        # Only numbers written with an exponent become doubles, which print as 100.0 or 1.0E-7.
+        looks_double = text.endswith(".0") | (text.contains("E") & text.contains("."))
+        is_double = F.schema_of_variant(F.try_variant_get(json, "$", "map<string, variant>")[key]) == "DOUBLE"
+        decimal = F.call_function("format_number", text.try_cast("double"), F.lit(PLAIN_DECIMAL))
+        return F.when(looks_double & is_double, decimal).otherwise(text)
 
-def first_field(json: Column, keys: Sequence[str]) -> Column:
+    return F.transform_values(F.try_variant_get(json, "$", "map<string, string>"), plain)
+
+
+def json_field(texts: Column, key: str) -> Column:
+    """One value of ``json_texts``, by its exact key. Null if the key is absent or holds JSON null."""
+    return texts[key]
+
+
+def first_field(texts: Column, keys: Sequence[str]) -> Column:
     """The first of several keys that has a value. An empty string is a value."""
-    return F.coalesce(*(json_field(json, key) for key in keys))
+    return F.coalesce(*(json_field(texts, key) for key in keys))
 
 
 def triage(has_json: Column, raw_id: Column, is_truncated: Column, id_format: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.adapters.decoders import decode_plain_pdf
-from calibrant.functions.replies import ERRORS, json_field
+from calibrant.functions.replies import ERRORS, json_field, json_texts
 from calibrant.functions.times import calendar_date
 from calibrant.jobs import build, documents, extraction, intake, merging
 from calibrant.operators.decoding import Decoder
@@ -68,8 +68,8 @@ def stg_pdf__extracted(
 def complete_prompts(spark: SparkSession, data_dir: str, extractor: Extractor = STAND_IN) -> DataFrame:
     """Batch inference over every pending document. Returns each stored reply and the values in it."""
     replies = extraction.run_extraction(workspace(spark, data_dir), extractor, None, REHEARSAL_CLOCK)
-    values = (json_field(F.col("clean_json"), key).alias(key) for key in extractor.fields if key != "order_id")
-    return replies.select("pdf_filename", "llm_raw_response", *values)
+    values = (json_field(F.col("texts"), key).alias(key) for key in extractor.fields if key != "order_id")
+    return replies.withColumn("texts", json_texts(F.col("clean_json"))).select("pdf_filename", "llm_raw_response", *values)
 
 
 def drain_extraction_backlog(

@@ -1,8 +1,6 @@
-"""Connected components by repeated contraction."""
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.operators.joins import lookup
@@ -10,18 +8,39 @@ from calibrant.storage import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    edges = materialize(links.toDF("a", "b").where("a != b"))
-    steps = []
-    for step in count():
-        if edges.isEmpty():
-            break
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.when(F.xxhash64("a", F.lit(step)) < F.xxhash64("b", F.lit(step)), F.col("a")).otherwise(F.col("b")).alias("leader"))
-        leaders = materialize(ends.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader", F.lit(step))).alias("leader")))
-        steps.append(leaders)
-        moved = lookup(lookup(edges, leaders.toDF("a", "x"), "a"), leaders.toDF("b", "y"), "b")
-        edges = materialize(moved.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-        print(step, edges.count())
-    labels = edges.toDF("node", "leader")
+    """For each ``node`` that is linked to another, the smallest node of its ``component``.
+
+    ``links`` has two columns of node ids. In each step every node joins the lowest of its
+    neighbours in a fresh pseudo-random order, and links within a merged node disappear. The graph
+    shrinks by a constant factor, so even a long chain takes a logarithmic number of ever smaller
+    steps. Neighbours are only aggregated, never listed, so a node may have any number of them.
+    """
+    edges = materialize(links.toDF("one", "other").where(F.col("one") != F.col("other")))
+    steps: list[DataFrame] = []
+    while not edges.isEmpty():
+        steps.append(materialize(_choose_leaders(edges, seed=len(steps))))
+        edges = materialize(_contract(edges, steps[-1]))
+
+    roots = edges.toDF("node", "root")
     for leaders in reversed(steps):
-        labels = lookup(leaders, labels.toDF("leader", "final"), "leader").select("node", F.coalesce("final", "leader").alias("leader"))
-    return lookup(labels, labels.groupBy("leader").agg(F.min("node").alias("component")), "leader").drop("leader")
+        followed = lookup(leaders, roots.withColumnRenamed("node", "leader"), "leader")
+        roots = followed.select("node", F.coalesce("root", "leader").alias("root"))
+    roots = materialize(roots)
+    return lookup(roots, roots.groupBy("root").agg(F.min("node").alias("component")), "root").drop("root")
+
+
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        # The first step goes by the ids themselves, which merges at once every star around a lowest id.
+        return F.xxhash64(node, F.lit(seed)) if seed else F.col(node)
+
+    lower_end = F.when(rank("one") < rank("other"), F.col("one")).otherwise(F.col("other"))
+    offers = edges.select(F.explode(F.array("one", "other")).alias("node"), lower_end.alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in ("one", "other"):
+        edges = lookup(edges, leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
+    between = edges.where(F.col("one") != F.col("other"))
+    return between.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).distinct()

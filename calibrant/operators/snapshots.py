@@ -8,13 +8,17 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import IntegralType, StructField, TimestampNTZType, TimestampType
 
 from calibrant.functions.times import in_utc, instant, whole_seconds
 from calibrant.operators.joins import Keys, key_list, lookup
-from calibrant.storage import materialize
+from calibrant.storage import estimated_bytes, materialize
 
 STAMP = "_ingested_at"
+# Below this size, shuffling a whole log is quicker than first finding out which rows matter.
+THIN_ABOVE_BYTES = 32 * 2**20
+# At 16 bytes a slot, 32 MB at most.
+BITMAP_SLOTS = 2**21
 
 
 def stamp_snapshot(source: DataFrame, ingested_at: datetime) -> DataFrame:
@@ -46,14 +50,43 @@ def split_newest_load(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_per_key(rows: DataFrame, key: Keys = "id", order: Keys = STAMP) -> DataFrame:
     """The whole row that comes last in ``order`` for each key, nulls included.
 
-    Further ``order`` columns break ties. Each task reduces its rows before the shuffle, so a key
-    with very many copies costs no more than others, and unused columns are never read.
+    Further ``order`` columns break ties. Spark applies the limit of one row per key in every task
+    before the shuffle, so a key with very many copies costs no more than others.
     """
-    keys, order = key_list(key), key_list(order)
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    others = [name for name in rows.columns if name.lower() not in map(str.lower, keys)]
-    latest = rows.groupBy(*keys).agg(*(F.max_by(name, rank).alias(name) for name in others))
-    return latest.select(*rows.columns)
+    newest_first = Window.partitionBy(*key_list(key)).orderBy(*map(F.desc, key_list(order)))
+    return rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def current_rows(log: DataFrame, thin_above_bytes: int = THIN_ABOVE_BYTES) -> DataFrame:
+    """Each id's newest row in a log. Of a large log, only about one load's worth is shuffled."""
+    has_integer_ids = isinstance(log.select("id").schema[0].dataType, IntegralType)
+    is_large = estimated_bytes(log) > thin_above_bytes
+    return latest_per_key(drop_superseded(log) if has_integer_ids and is_large else log)
+
+
+def drop_superseded(log: DataFrame, slots: int = BITMAP_SLOTS) -> DataFrame:
+    """Drop, without shuffling them, most older rows of the ids that the newest load holds too.
+
+    The few ids that the newest load lacks are found in bitmaps of 64 neighbouring ids, and folded
+    into a fixed number of slots, which bounds the broadcast. Ids that come to share a bit only let
+    more rows through, so no row that could be an id's newest is ever dropped.
+    """
+    word = F.shiftright(F.col("id").cast("long"), 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("id", F.lit(64)).cast("int"))
+    dated = log.withColumn("_is_newest", F.col(STAMP) == log.agg(F.max(STAMP)).scalar())
+    in_newest = F.bit_or(F.when(F.col("_is_newest"), bit).otherwise(0))
+    lacking = (
+        dated.groupBy(word.alias("word"))
+        .agg(F.bit_or(bit).bitwiseXOR(in_newest).alias("bits"))
+        .where(F.col("bits") != 0)
+        .groupBy(F.pmod("word", F.lit(slots)).alias("_slot"))
+        .agg(F.bit_or("bits").alias("_lacking"))
+    )
+    return (
+        dated.join(F.broadcast(lacking), F.pmod(word, F.lit(slots)) == F.col("_slot"), "left")
+        .where(F.col("_is_newest") | (F.col("_lacking").bitwiseAND(bit) != 0))
+        .select(*log.columns)
+    )
 
 
 def with_previous_copy(log: DataFrame, columns: Sequence[str] = (), key: Keys = "id") -> DataFrame:

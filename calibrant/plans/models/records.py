@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from calibrant.functions.text import decode, flag_to_boolean, text_to_boolean
 from calibrant.operators.joins import lookup
 from calibrant.operators.shaping import exclude_values, rename_and_cast
-from calibrant.operators.snapshots import latest_per_key
+from calibrant.operators.snapshots import current_rows
 
 # Priority codes of an order; any other code is normal.
 PRIORITY_LEVELS = {1: "High", 2: "Urgent"}
@@ -20,12 +20,12 @@ OWN_LABORATORY = "124"
 
 
 def stg_brands(log: DataFrame) -> DataFrame:
-    return rename_and_cast(latest_per_key(log), {"brand_id": ("id", "string"), "instrument_brand": F.col("nombre")})
+    return rename_and_cast(current_rows(log), {"brand_id": ("id", "string"), "instrument_brand": F.col("nombre")})
 
 
 def stg_models(log: DataFrame) -> DataFrame:
     return rename_and_cast(
-        latest_per_key(log),
+        current_rows(log),
         {
             "model_id": ("id", "string"),
             "brand_id": ("id_marca", "string"),
@@ -36,15 +36,15 @@ def stg_models(log: DataFrame) -> DataFrame:
 
 
 def stg_customer_instruments(log: DataFrame) -> DataFrame:
-    return typed_instruments(latest_per_key(log))
+    return typed_instruments(current_rows(log))
 
 
 def stg_orders(log: DataFrame) -> DataFrame:
-    return typed_orders(latest_per_key(log))
+    return typed_orders(current_rows(log))
 
 
 def stg_order_state_changes(log: DataFrame) -> DataFrame:
-    return typed_state_changes(latest_per_key(log))
+    return typed_state_changes(current_rows(log))
 
 
 def typed_instruments(raw: DataFrame, *keep: str) -> DataFrame:

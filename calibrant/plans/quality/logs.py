@@ -13,7 +13,7 @@ from calibrant.functions.times import elapsed_hours
 from calibrant.operators.checks import check_not_null, check_unique
 from calibrant.operators.joins import attach_parameters
 from calibrant.operators.shaping import one_row, stack
-from calibrant.operators.snapshots import STAMP, latest_per_key
+from calibrant.operators.snapshots import STAMP, current_rows
 
 ID_NOT_NULL, ID_UNIQUE, ID_UNIQUE_PER_LOAD = ID_CHECKS = ("id_not_null", "id_unique", "id_unique_per_load")
 
@@ -53,7 +53,7 @@ def summarize_id_checks(failing: DataFrame, tables: Sequence[str]) -> DataFrame:
 
 def missing_values(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The listed columns that are null in an id's newest row."""
-    return check_not_null(latest_per_key(log), columns).select("id", "column_name", F.col(STAMP).alias("loaded_at"))
+    return check_not_null(current_rows(log), columns).select("id", "column_name", F.col(STAMP).alias("loaded_at"))
 
 
 def load_volumes(entries: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def load_volumes(entries: DataFrame) -> DataFrame:
 
 def link_health(child_log: DataFrame, column: str, target_log: DataFrame) -> DataFrame:
     """One row that counts the current rows whose ``column`` is null, points nowhere or to a deleted id."""
-    pointers = latest_per_key(child_log).groupBy(F.col(column).alias("target")).count()
+    pointers = current_rows(child_log).groupBy(F.col(column).alias("target")).count()
     targets = target_log.groupBy(F.col("id").alias("target")).agg(F.max(STAMP).alias("last_seen"))
     newest = target_log.agg(F.max(STAMP).alias("newest_load"))
     is_dangling = F.col("target").isNotNull() & F.col("last_seen").isNull()

@@ -39,6 +39,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of a DataFrame's size, which for a table is that of its files. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without one."""
     context = spark.sparkContext
