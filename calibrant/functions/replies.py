@@ -56,6 +56,11 @@ def parse_json_or_null(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def reply_json(reply: Column) -> Column:
+    """The first flat JSON object in a raw reply, as a variant, or null."""
+    return parse_json_or_null(find_json(reply))
+
+
 def json_texts(json: Column) -> Column:
     """An object's top-level values as a map of texts, numbers in their shortest plain form."""
 

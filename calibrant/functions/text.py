@@ -29,6 +29,17 @@ def clip_text(text: Column, max_chars: int) -> ClippedText:
     return ClippedText(F.substring(text, 1, max_chars), length, length > max_chars)
 
 
+def split_at_lines(text: Column, max_chars: int, longest_line: int = 500) -> Column:
+    """The whole text as consecutive parts of at most ``max_chars``, cutting no line up to ``longest_line``.
+
+    All repeats in the pattern are possessive: Java matches greedy ones by recursion, which overflows
+    the stack on text that mixes in characters beyond 16 bits.
+    """
+    reserve = min(longest_line, max_chars // 2)
+    pattern = rf"(?s).{{1,{max_chars}}}+\z|.{{{max_chars - reserve}}}+[^\n]{{0,{reserve - 1}}}+.?"
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
 def matches_format(text: Column, pattern: str) -> Column:
     """Whether the whole text matches. Unlike with ``$``, a final line feed is a mismatch."""
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -60,7 +60,9 @@ def describe_models(target: Warehouse) -> DataFrame:
     """Each published model's layer, form and number of rows."""
     sizes = {
         name: target.read_table(model.layer, name).select(
-            F.lit(model.layer).alias("layer"), F.lit(model.stored_as).alias("stored_as"), F.count("*").alias("row_count")
+            F.lit(model.layer).alias("layer"),
+            F.lit(model.stored_as).alias("stored_as"),
+            F.count("*").alias("row_count"),
         )
         for name, model in MODELS.items()
     }

@@ -9,7 +9,7 @@ from calibrant.operators.shaping import union_all
 from calibrant.sources.files import fetch_files, issued_certificates, scan_files
 from calibrant.sources.tables import Table
 from calibrant.sources.warehouse import Warehouse
-from calibrant.storage import materialize
+from calibrant.storage import estimated_bytes, materialize
 
 FileSource = str | DataFrame
 """The path of a folder, or a table of files."""
@@ -21,19 +21,30 @@ def sync_documents(source: FileSource, target: Warehouse, decoder: Decoder) -> i
     Text is stored for every landing that lacks it, so a run that stopped half-way is finished by
     the next. Only those landings are read, never the whole archive.
     """
+    left_over = {tag: without_text(files, target) for tag, files in unfinished_landings(target, target.texts).items()}
     land_files(source, target)
-    landings = unfinished_landings(target, target.texts)
+    landings = unfinished_landings(target, target.texts) | left_over
     return sum(append_text(files, target, decoder, tag).count() for tag, files in landings.items())
 
 
 def land_files(source: FileSource, target: Warehouse) -> None:
-    """Copy the files with an unknown name, unchanged, to the landing table. Without any, write nothing."""
-    is_folder = isinstance(source, str)
-    files = scan_files(target.spark, source) if is_folder else issued_certificates(source)
-    landed = union_all([_by_name(target.landing.read()), target.texts.read()])
-    fresh = materialize(new_files(_by_name(files).drop("file_bytes"), landed))
-    if not fresh.isEmpty():
-        target.landing.append(fetch_files(fresh, source) if is_folder else restrict_to_batch(files, fresh, "file_path"))
+    """Copy the files with an unknown name, unchanged, to the landing table. Without any, write nothing.
+
+    A file whose bytes cannot be fetched does not land, so the next run finds it new again.
+    """
+    files = _by_name(scan_files(target.spark, source) if isinstance(source, str) else issued_certificates(source))
+    landed = union_all([_by_name(target.landing.read()), target.texts.read()]).select("pdf_filename")
+    fresh = materialize(new_files(files.drop("file_bytes"), landed))
+    if fresh.isEmpty():
+        return
+    if isinstance(source, str):
+        fetched = fetch_files(fresh, source)
+    elif estimated_bytes(fresh) < estimated_bytes(landed):
+        fetched = restrict_to_batch(files, fresh)
+    else:
+        # On a first run nearly all names are new; joining to the shorter list spares the bytes a shuffle.
+        fetched = new_files(files, landed)
+    target.landing.append(fetched.where(F.col("file_bytes").isNotNull()))
 
 
 def unfinished_landings(target: Warehouse, outcome: Table) -> dict[str, DataFrame]:
@@ -43,10 +54,15 @@ def unfinished_landings(target: Warehouse, outcome: Table) -> dict[str, DataFram
     return {tag: target.landing.read_writes(write) for tag, write in landings.items() if tag not in done}
 
 
+def without_text(files: DataFrame, target: Warehouse) -> DataFrame:
+    """Drop the few files that already have a text. They are found by name first, so no bytes are shuffled."""
+    stored = target.texts.read().select("pdf_filename")
+    return new_files(_by_name(files), materialize(restrict_to_batch(stored, _by_name(files)).distinct()))
+
+
 def append_text(files: DataFrame, target: Warehouse, decoder: Decoder, tag: str | None = None) -> DataFrame:
-    """Decode the files that have no text yet and append it. Return the new rows, read back."""
-    unread = new_files(_by_name(files), target.texts.read())
-    dated = unread.select("pdf_filename", F.col("modified_at").alias("file_date"), "file_bytes")
+    """Decode files and append their text. Return the new rows, read back."""
+    dated = _by_name(files).select("pdf_filename", F.col("modified_at").alias("file_date"), "file_bytes")
     return target.texts.append(extract_text(dated, decoder), tag)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from calibrant.operators.joins import pending, restrict_to_batch
 from calibrant.operators.shaping import union_all
-from calibrant.operators.snapshots import STAMP, differs_from, latest_per_key, with_stored_row
+from calibrant.operators.snapshots import STAMP, current_rows, differs_from, with_stored_row
 from calibrant.plans.models.records import typed_state_changes
 from calibrant.sources.tables import Table
 from calibrant.storage import materialize
@@ -24,11 +24,10 @@ REGISTER_SCHEMA = """
 
 
 def merge_current_state(delivery: DataFrame, current: Table) -> None:
-    """Upsert raw log rows: each key keeps its newest row whole, and the stamp of its oldest."""
+    """Upsert raw log rows: each id keeps its newest row whole, and the stamp of its oldest."""
     values = [name for name in delivery.columns if name not in current.key]
-    arrived = delivery.groupBy(*current.key).agg(
-        *(F.max_by(name, STAMP).alias(name) for name in values), F.min(STAMP).alias(FIRST_STAMP)
-    )
+    first_seen = delivery.groupBy("id").agg(F.min(STAMP).alias(FIRST_STAMP))
+    arrived = current_rows(delivery).join(first_seen, "id")
     if not current.exists():
         current.append(arrived)
         return
@@ -61,7 +60,7 @@ def apply_state_changes(
     both orders, and an order that is left without a summary is removed. The summaries are written
     first: until the events are stored too, a rerun finds the same changes and writes the same rows.
     """
-    arrived = typed_state_changes(latest_per_key(delivery), STAMP).select(*EVENT_COLUMNS, STAMP)
+    arrived = typed_state_changes(current_rows(delivery), STAMP).select(*EVENT_COLUMNS, STAMP)
     if not events.exists():
         arrived = materialize(arrived)
         summaries.replace(summarize(arrived))
@@ -69,6 +68,8 @@ def apply_state_changes(
         return
 
     newer = materialize(newer_rows(arrived, events))
+    if newer.isEmpty():
+        return
     is_known = F.col("stored").isNotNull()
     altered = newer.where(~is_known | differs_from("stored", *EVENT_COLUMNS))
     both_orders = F.when(is_known, F.array("order_id", "stored.order_id")).otherwise(F.array("order_id"))

@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.adapters.decoders import decode_plain_pdf
-from calibrant.functions.replies import ERRORS, json_field, json_texts
+from calibrant.functions.replies import ERRORS
 from calibrant.functions.times import calendar_date
 from calibrant.jobs import build, documents, extraction, intake, merging
 from calibrant.operators.decoding import Decoder
-from calibrant.operators.joins import lookup
+from calibrant.operators.joins import lookup, restrict_to_batch
 from calibrant.operators.shaping import union_all
 from calibrant.operators.snapshots import STAMP, describe_changes, split_newest_load
 from calibrant.plans.compliance.as_of import known_on
 from calibrant.plans.compliance.findings import audit_findings
-from calibrant.plans.documents.prompts import BATCH_LIMIT, STAND_IN, Extractor, pending_names
+from calibrant.plans.documents.prompts import BATCH_LIMIT, STAND_IN, Extractor, pending_names, reply_values
 from calibrant.plans.models.catalog import Lab
-from calibrant.plans.models.certificates import parse_replies, with_response_fields
+from calibrant.plans.models.certificates import parse_replies, stg_pdf__parsed, with_response_fields
 from calibrant.plans.models.milestones import int_orders_pivoted
 from calibrant.sources.schemas import FILES, LEDGER, ORDERS, STATE_CHANGES
 from calibrant.sources.warehouse import ANALYTICS, INTERMEDIATE, open_sources, workspace
@@ -31,11 +31,6 @@ from calibrant.sources.warehouse import ANALYTICS, INTERMEDIATE, open_sources, w
 REHEARSAL_CLOCK = datetime(2026, 6, 2)
 
 
-def _marked(rows: DataFrame, chosen: DataFrame, flag: str) -> DataFrame:
-    """Add whether each row's file is among the ``chosen``."""
-    return lookup(rows, chosen.select("pdf_filename", F.lit(True).alias(flag)), "pdf_filename").fillna({flag: False})
-
-
 def sync_documents(spark: SparkSession, data_dir: str, decoder: Decoder = decode_plain_pdf) -> DataFrame:
     """The daily document job. Returns the text rows that it appended for the files not seen before."""
     target = workspace(spark, data_dir, without=[FILES])
@@ -62,14 +57,14 @@ def stg_pdf__extracted(
         "serial_number",
         "_processed_at",
     )
-    return _marked(ledger, appended, "is_new")
+    new = appended.select("pdf_filename", F.lit(True).alias("is_new"))
+    return lookup(ledger, new, "pdf_filename").fillna({"is_new": False})
 
 
 def complete_prompts(spark: SparkSession, data_dir: str, extractor: Extractor = STAND_IN) -> DataFrame:
     """Batch inference over every pending document. Returns each stored reply and the values in it."""
     replies = extraction.run_extraction(workspace(spark, data_dir), extractor, None, REHEARSAL_CLOCK)
-    values = (json_field(F.col("texts"), key).alias(key) for key in extractor.fields if key != "order_id")
-    return replies.withColumn("texts", json_texts(F.col("clean_json"))).select("pdf_filename", "llm_raw_response", *values)
+    return reply_values(replies, (key for key in extractor.fields if key != "order_id"))
 
 
 def drain_extraction_backlog(
@@ -89,7 +84,7 @@ def retry_failed_extractions(spark: SparkSession, data_dir: str, extractor: Extr
     target = workspace(spark, data_dir)
     before = parse_replies(target.ledger.read()).select("pdf_filename", F.col("ai_status").alias("old_status"))
     attempts = extraction.retry_failures(target, extractor, REHEARSAL_CLOCK)
-    retried = lookup(before, attempts.select("pdf_filename"), "pdf_filename", "left_semi")
+    retried = restrict_to_batch(before, attempts)
     outcome = (
         F.when(F.col("old_status").isNull(), "not_retried")
         .when(F.col("ai_status").isin(*ERRORS), "still_failed")
@@ -105,6 +100,13 @@ def retry_failed_extractions(spark: SparkSession, data_dir: str, extractor: Extr
     )
 
 
+def reread_truncated_documents(spark: SparkSession, data_dir: str, extractor: Extractor = STAND_IN) -> DataFrame:
+    """Extract overlong documents from their whole text. Returns their ledger rows afterwards, parsed."""
+    target = workspace(spark, data_dir)
+    reread = extraction.reread_truncated(target, extractor, REHEARSAL_CLOCK)
+    return stg_pdf__parsed(restrict_to_batch(target.ledger.read(), reread))
+
+
 def build_models(
     spark: SparkSession,
     data_dir: str,

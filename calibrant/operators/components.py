@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps: list[DataFrame] = []
     while not edges.isEmpty():
         steps.append(materialize(_choose_leaders(edges, seed=len(steps))))
-        edges = materialize(_contract(edges, steps[-1]))
+        edges = materialize(_link_leaders(edges, steps[-1]))
 
     roots = edges.toDF("node", "root")
     for leaders in reversed(steps):
@@ -39,7 +39,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _link_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("one", "other"):
         edges = lookup(edges, leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
     between = edges.where(F.col("one") != F.col("other"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, TimestampNTZType, TimestampType
 
+from calibrant.functions.bitmaps import id_bit, id_word
 from calibrant.functions.times import in_utc, instant, whole_seconds
 from calibrant.operators.joins import Keys, key_list, lookup
 from calibrant.storage import estimated_bytes, materialize
@@ -67,12 +68,11 @@ def current_rows(log: DataFrame, thin_above_bytes: int = THIN_ABOVE_BYTES) -> Da
 def drop_superseded(log: DataFrame, slots: int = BITMAP_SLOTS) -> DataFrame:
     """Drop, without shuffling them, most older rows of the ids that the newest load holds too.
 
-    The few ids that the newest load lacks are found in bitmaps of 64 neighbouring ids, and folded
-    into a fixed number of slots, which bounds the broadcast. Ids that come to share a bit only let
-    more rows through, so no row that could be an id's newest is ever dropped.
+    The few ids that the newest load lacks are found as a bitmap, which is folded into a fixed
+    number of slots to bound the broadcast. Ids that come to share a bit only let more rows through,
+    so no row that could be an id's newest is ever dropped.
     """
-    word = F.shiftright(F.col("id").cast("long"), 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("id", F.lit(64)).cast("int"))
+    word, bit = id_word(F.col("id")), id_bit(F.col("id"))
     dated = log.withColumn("_is_newest", F.col(STAMP) == log.agg(F.max(STAMP)).scalar())
     in_newest = F.bit_or(F.when(F.col("_is_newest"), bit).otherwise(0))
     lacking = (

@@ -12,7 +12,7 @@ from calibrant.plans.models.certificates import accepted
 
 
 def limits_by_version(parsed: DataFrame, limits: DataFrame, baseline: str = PROCEDURE_VERSION) -> DataFrame:
-    """Judge each distinct reading, not each certificate, under every version of the procedure."""
+    """Test each distinct reading, not each certificate, under every version of the procedure."""
     every_magnitude = F.explode(F.lit(list(MAGNITUDES))).alias("magnitude")
     versioned = limits.where(F.col("procedure_version").isNotNull())
     stated = union_all([versioned, versioned.select("procedure_version", every_magnitude)])

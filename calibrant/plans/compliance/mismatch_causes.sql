@@ -1,4 +1,4 @@
--- uses: audit_evidence, dim_instruments
+-- uses: judged_certificates, dim_instruments
 -- DuckDB measures edit distance in bytes, so the characters of each pair are first mapped to single bytes.
 WITH mismatches AS (
     SELECT *,
@@ -6,7 +6,7 @@ WITH mismatches AS (
         trim(lower(registered_serial_number), ' ') AS registered,
         array_to_string(list_sort(list_distinct(string_split(printed || registered, ''))), '') AS alphabet,
         array_to_string([chr(CAST(code AS INTEGER)) FOR code IN range(1, 128)], '') AS single_bytes
-    FROM audit_evidence
+    FROM judged_certificates
     WHERE NOT (is_serial_synchronized AND is_date_synchronized)
 )
 SELECT DISTINCT pdf_filename, order_id,

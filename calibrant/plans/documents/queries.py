@@ -35,6 +35,11 @@ def document_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.document_status(lab[FILES], lab[TEXTS], lab["stg_pdf__parsed"], lab["stg_orders"])
 
 
+def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Certificates saved again under another name, which would be extracted and audited twice."""
+    return tracking.duplicate_files(Lab.open(spark, data_dir)[FILES])
+
+
 def replaced_files(spark: SparkSession, data_dir: str, decoder: decoding.Decoder = decode_plain_pdf) -> DataFrame:
     """Files whose text on the server is none of those stored under their name."""
     lab = Lab.open(spark, data_dir)

@@ -7,7 +7,7 @@ from calibrant.functions.replies import OK
 from calibrant.operators.decoding import Decoder, extract_text
 from calibrant.operators.joins import lookup, restrict_to_batch
 from calibrant.operators.shaping import union_all
-from calibrant.sources.files import issued_certificates, pdf_files
+from calibrant.sources.files import file_manifest, issued_certificates, pdf_files
 from calibrant.storage import materialize
 
 
@@ -35,6 +35,19 @@ def document_status(files: DataFrame, texts: DataFrame, parsed: DataFrame, order
     )
 
 
+def duplicate_files(files: DataFrame) -> DataFrame:
+    """Each later copy beside the oldest file with the same bytes. Only digests are shuffled."""
+    manifest = materialize(file_manifest(issued_certificates(files)))
+    originals = manifest.groupBy("sha256").agg(
+        F.min(F.struct("modified_at", "pdf_filename"))["pdf_filename"].alias("original"), F.count("*").alias("copies")
+    )
+    return (
+        lookup(manifest, originals.where(F.col("copies") > 1), "sha256", "inner")
+        .where(F.col("pdf_filename") != F.col("original"))
+        .select("pdf_filename", "original", "copies", "size_bytes")
+    )
+
+
 def replaced_files(files: DataFrame, texts: DataFrame, decoder: Decoder) -> DataFrame:
     """Decode only the files with a known name, and compare texts by SHA-256, so that none is shuffled."""
     named_files = pdf_files(files).select(F.col("file_path").alias("pdf_filename"), "modified_at", "file_bytes")

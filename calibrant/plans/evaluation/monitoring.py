@@ -85,9 +85,8 @@ def ambient_outliers(parsed: DataFrame, orders: DataFrame) -> DataFrame:
 
     offset = F.col("reading") - F.col("month_median")
     spread = with_median(with_median(readings, F.col("reading"), "month_median"), F.abs(offset), "deviation")
-    return spread.select(
-        "pdf_filename", "magnitude", "reading", "month_median", F.try_divide(MAD_TO_Z * offset, "deviation").alias("score")
-    ).where(F.abs("score") > OUTLIER_SCORE)
+    scored = spread.withColumn("score", F.try_divide(MAD_TO_Z * offset, "deviation"))
+    return scored.where(F.abs("score") > OUTLIER_SCORE).drop("month", "deviation")
 
 
 def spot_check_sample(parsed: DataFrame, labels: DataFrame, per_status: int = SAMPLE_PER_STATUS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from calibrant.functions import rules
 from calibrant.functions.numbers import sum_where
+from calibrant.functions.replies import OK
 from calibrant.operators.joins import attach_parameters, lookup
 from calibrant.operators.shaping import named, one_row, rows_by, union_all
 from calibrant.plans.compliance.reconciliation import registered_serials
@@ -39,9 +40,8 @@ def accuracy_summary(labels: DataFrame, ledger: DataFrame, trials: DataFrame) ->
         .groupBy("model_label")
         .agg(*(sum_where("count", field.matches()).alias(field.flag) for field in LABELLED_FIELDS.values()))
     )
-    totals = labels.agg(
-        F.count("*").alias("label_rows"), *(F.count(field.label).alias(field.label) for field in LABELLED_FIELDS.values())
-    )
+    filled = (F.count(field.label).alias(field.label) for field in LABELLED_FIELDS.values())
+    totals = labels.agg(F.count("*").alias("label_rows"), *filled)
     per_field = {
         name: {
             "label_rows": F.col("label_rows"),
@@ -82,7 +82,7 @@ def accuracy_intervals(summary: DataFrame, resamples: int = RESAMPLES, seed: int
 
 def error_breakdown(labels: DataFrame, parsed: DataFrame) -> DataFrame:
     fields = LABELLED_FIELDS.values()
-    is_accepted = F.col("ai_status") == "OK"
+    is_accepted = F.col("ai_status") == OK
     predictions = parsed.withColumns({field.extracted: F.when(is_accepted, F.col(field.extracted)) for field in fields})
     error_class = (
         F.when(~F.greatest(*(field.is_missed() for field in fields)), "correct")

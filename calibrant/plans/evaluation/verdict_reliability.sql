@@ -1,4 +1,4 @@
--- uses: audit_evidence
+-- uses: judged_certificates
 WITH verdicts AS (
     SELECT unnest(['is_serial_synchronized', 'is_temp_within_limits', 'is_humidity_within_limits']) AS rule_name,
         unnest([true_serial_number IS NOT NULL, true_temperature IS NOT NULL, true_humidity IS NOT NULL]) AS is_filled,
@@ -9,7 +9,7 @@ WITH verdicts AS (
             true_humidity BETWEEN humidity_lower AND humidity_upper
         ]) IS TRUE AS as_labelled
     FROM golden_dataset
-    JOIN (SELECT DISTINCT ON (pdf_filename) * FROM audit_evidence) USING (pdf_filename)
+    JOIN (SELECT DISTINCT ON (pdf_filename) * FROM judged_certificates) USING (pdf_filename)
 )
 SELECT rule_name,
     count(*) FILTER (as_extracted AND as_labelled) AS both_pass,

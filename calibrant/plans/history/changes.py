@@ -1,12 +1,21 @@
 """Comparing each record with itself from load to load."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calibrant.functions.times import format_seconds
 from calibrant.operators.joins import lookup
-from calibrant.operators.shaping import named, rows_by
-from calibrant.operators.snapshots import STAMP, differs_from, list_loads, value_columns, with_previous_copy
+from calibrant.operators.shaping import named, rows_by, stack
+from calibrant.operators.snapshots import (
+    STAMP,
+    current_rows,
+    differs_from,
+    list_loads,
+    value_columns,
+    with_previous_copy,
+)
 from calibrant.plans.models.certificates import accepted
 
 # The columns of an event that nobody should ever change. The notification flags do change.
@@ -70,10 +79,11 @@ def edits_after_approval(order_log: DataFrame, parsed: DataFrame) -> DataFrame:
     return edits.join(files, "order_id", "left").fillna({"accepted_files": 0})
 
 
-def deleted_at_source(logs: DataFrame) -> DataFrame:
-    """The ids that are absent from their table's newest load. ``logs`` is stacked by ``table_name``."""
-    last_seen = logs.groupBy("table_name", "id").agg(F.max(STAMP).alias(STAMP))
-    earlier_loads = list_loads(logs).where(F.col("later_loads") > 0)
+def deleted_at_source(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids that are absent from their log's newest load."""
+    entries = {name: log.select("id", STAMP) for name, log in logs.items()}
+    last_seen = stack("table_name", {name: current_rows(log) for name, log in entries.items()})
+    earlier_loads = list_loads(stack("table_name", entries)).where(F.col("later_loads") > 0)
     return lookup(last_seen, earlier_loads, ["table_name", STAMP], "inner").select(
         "table_name",
         "id",

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from calibrant.plans.history import changes
-from calibrant.plans.history.compaction import compact_log
+from calibrant.plans.history.compaction import CompactLog, compact_log, restore_log
 from calibrant.plans.models.catalog import Lab
-from calibrant.sources.schemas import INSTRUMENTS, ORDERS, STATE_CHANGES
-from calibrant.sources.warehouse import INTERMEDIATE, workspace
+from calibrant.sources.schemas import INSTRUMENTS, LOG_SCHEMAS, ORDERS, STATE_CHANGES
+from calibrant.sources.warehouse import INTERMEDIATE, Warehouse, workspace
 
 
 def order_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -28,14 +28,23 @@ def edits_after_approval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deleted_at_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that are gone from the database but still count in the current-state views."""
-    return changes.deleted_at_source(Lab.open(spark, data_dir).log_entries())
+    lab = Lab.open(spark, data_dir)
+    return changes.deleted_at_source({name: lab[name] for name in LOG_SCHEMAS})
 
 
 def compact_snapshot_log(
     spark: SparkSession, data_dir: str, target: str | None = None, table: str = INSTRUMENTS
 ) -> DataFrame:
     """Store a log as runs of unchanged rows and a list of loads, from which each load can be restored."""
-    warehouse = workspace(spark, data_dir, target)
+    return _store_compacted(workspace(spark, data_dir, target), table).runs
+
+
+def restore_snapshot_log(spark: SparkSession, data_dir: str, table: str = INSTRUMENTS) -> DataFrame:
+    """Compact a log and expand it again, to see that no load is lost before retiring the original."""
+    return restore_log(_store_compacted(workspace(spark, data_dir), table))
+
+
+def _store_compacted(warehouse: Warehouse, table: str) -> CompactLog:
     compact = compact_log(warehouse[table])
-    warehouse.replace_table(INTERMEDIATE, f"{table}_loads", compact.loads)
-    return warehouse.replace_table(INTERMEDIATE, f"{table}_runs", compact.runs)
+    loads = warehouse.replace_table(INTERMEDIATE, f"{table}_loads", compact.loads)
+    return CompactLog(warehouse.replace_table(INTERMEDIATE, f"{table}_runs", compact.runs), loads)

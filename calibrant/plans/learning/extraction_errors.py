@@ -32,25 +32,37 @@ def _text_signs() -> dict[str, Column]:
     for field in GROUNDED_FIELDS:
         signs[f"{field}_in_text"] = occurs_in(F.col("lowered"), field)
     for field, caption in CAPTIONS.items():
-        # A value follows its caption's colon; in a grid, where there is none, it stands a line below.
-        beside = F.regexp_extract("lowered", rf"{caption}[^:\n]*+[:\n]([^\n]*)", 1)
-        signs[f"{field}_by_caption"] = occurs_in(beside, field)
+        beside = F.regexp_extract("lowered", rf"{caption}[^:|\n]{{0,12}}+(?::([^\n]*)|\|)", 1)
+        signs[f"{field}_off_caption"] = beside.rlike("[0-9]") & ~occurs_in(beside, field).eqNullSafe(True)
     return signs
 
 
-def warning_signs(certificates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each certificate with ``signs``, an array of zeros and ones drawn from its reply and its whole texts."""
+def _warning_signs() -> list[Column]:
+    """Signs of one file, from its reply and its ``_text_signs``.
+
+    Each kind also has a sign for any field at all, which a handful of errors is enough to learn.
+    """
+    kinds = [
+        [F.isnull(field) for field in CAPTIONS],
+        [F.isnotnull(field) & ~F.col(f"{field}_in_text").eqNullSafe(True) for field in GROUNDED_FIELDS],
+        [F.col(f"{field}_off_caption").eqNullSafe(True) for field in CAPTIONS],
+    ]
+    layout = [F.col("has_text").eqNullSafe(True), F.col("has_grid").eqNullSafe(True)]
+    return [*layout, *(sign for kind in kinds for sign in (*kind, F.greatest(*kind)))]
+
+
+def with_warning_signs(certificates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``signs``, an array of zeros and ones drawn from a certificate's reply and its whole texts."""
     in_texts = _text_signs()
+    lowered = texts.select("pdf_filename", F.lower("raw_text").alias("lowered"))
     seen = (
-        lookup(texts.select("pdf_filename", F.lower("raw_text").alias("lowered")), certificates, "pdf_filename", "inner")
+        lookup(lowered, certificates, "pdf_filename", "inner")
         .select("pdf_filename", *named(in_texts))
         .groupBy("pdf_filename")
         .agg(*(F.bool_or(name).alias(name) for name in in_texts))
     )
-    signs = [*(F.col(name).eqNullSafe(True) for name in in_texts), *map(F.isnull, (*CAPTIONS, "calibration_date"))]
-    return certificates.join(seen, "pdf_filename", "left").select(
-        *certificates.columns, F.array(*signs).cast("array<double>").alias("signs")
-    )
+    signs = F.array(*_warning_signs()).cast("array<double>").alias("signs")
+    return certificates.join(seen, "pdf_filename", "left").select(*certificates.columns, signs)
 
 
 def learn_risk(training: DataFrame, sign_count: int) -> Column:
@@ -70,7 +82,7 @@ def learn_risk(training: DataFrame, sign_count: int) -> Column:
         weightCol="weight", standardization=False, regParam=PRIOR_WEIGHT / examples.agg(F.sum("weight")).first()[0]
     )
     model = regression.fit(
-        examples.select(array_to_vector("signs").alias("features"), F.col("has_error").cast("int").alias("label"), "weight")
+        examples.withColumns({"features": array_to_vector("signs"), "label": F.col("has_error").cast("int")})
     )
     log_odds = model.intercept + sum(F.col("signs")[at] * float(value) for at, value in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-log_odds))
@@ -88,9 +100,9 @@ def predict_extraction_errors(
         .otherwise("test")
     )
     files = materialize(
-        warning_signs(certificates, texts)
+        with_warning_signs(certificates, texts)
         .join(errors.agg(F.bool_or(is_wrong).alias("has_error")), "pdf_filename", "left")
         .select("pdf_filename", data_split.alias("data_split"), "has_error", "signs")
     )
-    risk = learn_risk(files.where(F.col("data_split") == "train"), len(_text_signs()) + len(CAPTIONS) + 1)
+    risk = learn_risk(files.where(F.col("data_split") == "train"), len(_warning_signs()))
     return files.withColumn("risk", risk).drop("signs")

@@ -53,7 +53,8 @@ def cluster_layouts(texts: DataFrame, parsed: DataFrame, labels: DataFrame, fami
     replies = materialize(parsed)
     is_accepted = F.col("ai_status") == OK
     is_wrong = ~is_accepted | F.greatest(*(field.is_missed() for field in LABELLED_FIELDS.values()))
-    verdicts = lookup(labels, replies, "pdf_filename", "inner").groupBy("pdf_filename").agg(F.bool_or(is_wrong).alias("is_wrong"))
+    labelled = lookup(labels, replies, "pdf_filename", "inner")
+    verdicts = labelled.groupBy("pdf_filename").agg(F.bool_or(is_wrong).alias("is_wrong"))
     tallies = {
         "documents": F.count("*"),
         "replies": F.count("ai_status"),

@@ -1,10 +1,32 @@
 """Learned reports over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from calibrant.plans.learning import extraction_errors, layouts, turnaround
+from calibrant.plans.documents import prompts, whole_texts
+from calibrant.plans.learning import extraction_errors, field_tagger, layouts, turnaround
 from calibrant.plans.models.catalog import Lab
-from calibrant.sources.schemas import LABELS, TEXTS
+from calibrant.sources.schemas import LABELS, LEDGER, TEXTS
+from calibrant.storage import materialize
+
+
+def extract_with_language_model(
+    spark: SparkSession, data_dir: str, extractor: prompts.Extractor | None = None
+) -> DataFrame:
+    """The eight fields of every pending document, from its whole text, in any layout.
+
+    Asks ``extractor``, or the served model that the session's settings name. Without either, it
+    falls back on a statistical tagger learned from the ledger. ``model_name`` tells which it was.
+    """
+    lab = Lab.open(spark, data_dir)
+    documents = prompts.pending_documents(lab[TEXTS], lab[LEDGER])
+    extractor = extractor or prompts.served_extractor(spark)
+    if extractor is None:
+        examples = field_tagger.tagged_examples(lab[TEXTS], lab["stg_pdf__parsed"])
+        return field_tagger.tag_fields(documents, examples).withColumn("model_name", F.lit(field_tagger.TAGGER_NAME))
+    parts = materialize(whole_texts.part_replies(documents, extractor))
+    fields = prompts.reply_values(whole_texts.merge_part_replies(parts, extractor.fields), extractor.fields)
+    return fields.drop("llm_raw_response").withColumn("model_name", F.lit(extractor.model))
 
 
 def predict_extraction_errors(spark: SparkSession, data_dir: str) -> DataFrame:

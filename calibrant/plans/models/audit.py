@@ -2,29 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.functions import rules
 from calibrant.operators.joins import attach_parameters, effective_join, lookup
-from calibrant.operators.shaping import named
 from calibrant.plans.models.certificates import accepted
 
 # The version of the calibration procedure that is in force.
 PROCEDURE_VERSION = "v00"
 # The room conditions that the procedure limits, and the certificate's column for each.
 MAGNITUDES = {"temperature": "nominal_temperature_c", "humidity": "nominal_humidity_pct"}
-RULES = (
-    "is_duty_segregation_compliant",
-    "has_missing_entry_note",
-    "is_date_synchronized",
-    "is_serial_synchronized",
-    "is_temp_within_limits",
-    "is_humidity_within_limits",
-    "is_temp_uncertainty_valid",
-    "is_hum_uncertainty_valid",
-)
+# Each rule and the columns that it judges. Its flag has the rule's own name.
+RULE_INPUTS = {
+    rules.is_duty_segregation_compliant: ("user_calibrated", "user_approved"),
+    rules.has_missing_entry_note: ("entry_note_id", "is_onsite_calibration"),
+    rules.is_date_synchronized: ("calibration_date", "calibrated_at"),
+    rules.is_serial_synchronized: ("serial_number", "registered_serial_number"),
+    rules.is_temp_within_limits: ("nominal_temperature_c", "temperature_lower", "temperature_upper"),
+    rules.is_humidity_within_limits: ("nominal_humidity_pct", "humidity_lower", "humidity_upper"),
+    rules.is_temp_uncertainty_valid: ("temperature_uncertainty_c", "min_temp_u"),
+    rules.is_hum_uncertainty_valid: ("humidity_uncertainty_pct", "min_hum_u"),
+}
+RULES = tuple(rule.__name__ for rule in RULE_INPUTS)
 AUDITED = ("order_id", "pdf_filename", "instrument_brand", "instrument_model")
+EVIDENCE_COLUMNS = (*AUDITED, *(name for rule, inputs in RULE_INPUTS.items() for name in (*inputs, rule.__name__)))
 AUDIT_SCHEMA = ", ".join([*(f"{name} string" for name in AUDITED), *(f"{rule} boolean" for rule in RULES)])
 
 
@@ -83,18 +85,7 @@ def audit_evidence(
 
 def with_verdicts(evidence: DataFrame) -> DataFrame:
     """Add one column per rule."""
-    inputs = {
-        rules.is_duty_segregation_compliant: ("user_calibrated", "user_approved"),
-        rules.has_missing_entry_note: ("entry_note_id", "is_onsite_calibration"),
-        rules.is_date_synchronized: ("calibration_date", "calibrated_at"),
-        rules.is_serial_synchronized: ("serial_number", "registered_serial_number"),
-        rules.is_temp_within_limits: ("nominal_temperature_c", "temperature_lower", "temperature_upper"),
-        rules.is_humidity_within_limits: ("nominal_humidity_pct", "humidity_lower", "humidity_upper"),
-        rules.is_temp_uncertainty_valid: ("temperature_uncertainty_c", "min_temp_u"),
-        rules.is_hum_uncertainty_valid: ("humidity_uncertainty_pct", "min_hum_u"),
-    }
-    verdicts: dict[str, Column] = {rule.__name__: rule(*map(F.col, columns)) for rule, columns in inputs.items()}
-    return evidence.select("*", *named(verdicts))
+    return evidence.withColumns({rule.__name__: rule(*map(F.col, inputs)) for rule, inputs in RULE_INPUTS.items()})
 
 
 def audit_columns(evidence: DataFrame) -> DataFrame:

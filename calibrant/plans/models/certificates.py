@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from calibrant.functions.numbers import parse_decimal_comma
-from calibrant.functions.replies import OK, find_json, first_field, json_field, json_texts, parse_json_or_null, triage
+from calibrant.functions.replies import OK, first_field, json_field, json_texts, reply_json, triage
 from calibrant.functions.text import extract_key, mask_invalid, matches_format
 from calibrant.functions.times import parse_day_first
 from calibrant.operators.shaping import named
@@ -32,7 +32,7 @@ REVIEW_SCHEMA = """
 def with_response_fields(replies: DataFrame) -> DataFrame:
     """Add the ``TEXT_FIELDS`` of each reply, from its stored JSON or else from its raw text."""
     has_stored_json = "clean_json" in replies.columns
-    json = F.col("clean_json") if has_stored_json else parse_json_or_null(find_json(F.col("llm_raw_response")))
+    json = F.col("clean_json") if has_stored_json else reply_json(F.col("llm_raw_response"))
     # Filters cannot move below a generator. Below a plain projection, a filter on the status would
     # get its own copy of the parse for each time that it mentions a field.
     parsed_once = replies.withColumn("_json", json).withColumn("_texts", F.explode(F.array(json_texts(F.col("_json")))))

@@ -30,7 +30,8 @@ STAGES = {
 
 def int_orders_pivoted(state_changes: DataFrame) -> DataFrame:
     durations = {
-        stage: elapsed_days(F.col(f"ts_{start.name}"), F.col(f"ts_{end.name}")) for stage, (start, end) in STAGES.items()
+        stage: elapsed_days(F.col(f"ts_{start.name}"), F.col(f"ts_{end.name}"))
+        for stage, (start, end) in STAGES.items()
     }
     return pivot_milestones(state_changes, "order_id", MILESTONES).withColumns(durations)
 

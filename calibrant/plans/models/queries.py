@@ -78,6 +78,11 @@ def fct_audit(spark: SparkSession, data_dir: str, target: str | None = None) ->
     return workspace(spark, data_dir, target).replace_table(ANALYTICS, "fct_audit", verdicts)
 
 
+def audit_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit's rows with the values behind each verdict, so that an auditor can retrace it."""
+    return Lab.open(spark, data_dir).audit_evidence().select(*audit.EVIDENCE_COLUMNS)
+
+
 def fct_ai_accuracy(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each label beside the extracted serial number, temperature and humidity."""
     matrix = Lab.open(spark, data_dir)["fct_ai_accuracy"]

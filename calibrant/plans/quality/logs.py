@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from calibrant.functions.bitmaps import id_bit, id_word
 from calibrant.functions.numbers import sum_where
 from calibrant.functions.times import elapsed_hours
 from calibrant.operators.checks import check_not_null, check_unique
@@ -59,24 +60,30 @@ def missing_values(log: DataFrame, columns: Sequence[str]) -> DataFrame:
 def load_volumes(entries: DataFrame) -> DataFrame:
     """Each load's size and how its ids differ from those of the load before.
 
-    An id is kept if the load in which it was last seen is the table's previous one, so no two loads
-    are ever joined.
+    Each block of ids is intersected with the same block in the load where it was last seen, so no
+    two loads are ever joined. The overlap counts if that load is the table's previous one.
     """
-    sightings = entries.groupBy("table_name", "id", STAMP).count()
-    last_seen = F.lag(STAMP).over(Window.partitionBy("table_name", "id").orderBy(STAMP))
+    blocks = entries.groupBy("table_name", id_word(F.col("id")).alias("word"), STAMP).agg(
+        F.bit_or(id_bit(F.col("id"))).alias("bits"), F.count("*").alias("rows")
+    )
+    earlier = F.lag(F.struct(STAMP, "bits")).over(Window.partitionBy("table_name", "word").orderBy(STAMP))
     cohorts = (
-        sightings.withColumn("last_seen", last_seen)
-        .groupBy("table_name", STAMP, "last_seen")
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("ids"))
+        blocks.withColumn("earlier", earlier)
+        .groupBy("table_name", STAMP, F.col("earlier")[STAMP].alias("last_seen"))
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum(F.bit_count("bits")).alias("ids"),
+            F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("earlier.bits")))).alias("shared"),
+        )
     )
     loads = cohorts.groupBy("table_name", F.col(STAMP).alias("loaded_at")).agg(
         F.sum("rows").alias("row_count"),
         F.sum("ids").alias("id_count"),
-        F.max(F.struct("last_seen", "ids")).alias("most_recent"),
+        F.max(F.struct("last_seen", "shared")).alias("most_recent"),
     )
     in_order = Window.partitionBy("table_name").orderBy("loaded_at")
     previous_load = F.lag("loaded_at").over(in_order)
-    kept = F.when(F.col("most_recent.last_seen") == previous_load, F.col("most_recent.ids")).otherwise(0)
+    kept = F.when(F.col("most_recent.last_seen") == previous_load, F.col("most_recent.shared")).otherwise(0)
     return loads.withColumns(
         {
             "ids_added": F.col("id_count") - kept,

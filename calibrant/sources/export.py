@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from calibrant import storage
 from calibrant.sources.schemas import LOG_SCHEMAS, SCHEMAS
 
+# Options of a file stream. By default Spark ignores files that are a week older than the newest, and
+# takes a backlog of any size as one batch, all of which a failure would repeat.
+EVERY_FILE = {"maxFileAge": "36500d", "maxBytesPerTrigger": 256 * 2**30}
+
 
 @dataclass(frozen=True)
 class Export:
@@ -23,13 +27,8 @@ class Export:
         log = self.spark.read.parquet(path)
         return log.toDF(*map(str.lower, log.columns))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's Parquet files as they arrive, under the declared schema.
-
-        A file is taken whatever its age; by default Spark ignores those a week behind the newest.
-        """
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, name: str, **options: object) -> DataFrame:
+        """The table's Parquet files as they arrive, under the declared schema."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**{**EVERY_FILE, **options})
         # A file stream refuses the plain path of a single file, but takes it as a pattern.
         return reader.parquet(f"{storage.escape_glob(self.folder)}/{{{name}.parquet}}")

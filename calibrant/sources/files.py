@@ -10,14 +10,17 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from calibrant import storage
 from calibrant.functions.text import has_extension
 from calibrant.functions.times import in_utc, whole_seconds
+from calibrant.sources.export import EVERY_FILE
 from calibrant.sources.schemas import FILES, SCHEMAS
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILES_PER_BATCH = 32
 
 
@@ -27,15 +30,26 @@ def scan_files(spark: SparkSession, folder: str, extension: str = "pdf") -> Data
     Empty files and names that start with ``.`` or ``_`` are skipped. No file is opened unless
     ``file_bytes`` is selected.
     """
+    return _file_table(spark, spark.read, folder, extension)
+
+
+def stream_files(spark: SparkSession, folder: str, extension: str = "pdf") -> DataFrame:
+    """``scan_files`` as a stream of arriving files, each taken once however old it is."""
+    reader = spark.readStream.schema(BINARY_FILE_SCHEMA).options(**EVERY_FILE)
+    return _file_table(spark, reader, folder, extension)
+
+
+def _file_table(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, extension: str
+) -> DataFrame:
     any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
     # Without recursive lookup, Spark takes a subfolder such as "year=2024" for a partition and then
     # ignores the files beside it. The filter on the path drops subfolders before any file is opened.
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
-    root = storage.qualified(spark, folder)
-    depth = F.size(F.split("_metadata.file_path", "/"))
+    reader = reader.format("binaryFile").options(pathGlobFilter=f"[^._]*.{any_case}", recursiveFileLookup=True)
+    depth = storage.qualified(spark, folder).rstrip("/").count("/") + 2
     return (
         reader.load(storage.escape_glob(folder))
-        .where(depth == root.rstrip("/").count("/") + 2)
+        .where(F.size(F.split("_metadata.file_path", "/")) == depth)
         .select(
             F.substring_index("path", "/", -1).alias("file_path"),
             in_utc(F.col("modificationTime")).alias("modified_at"),
@@ -56,7 +70,7 @@ def file_manifest(files: DataFrame) -> DataFrame:
 
 
 def fetch_files(listing: DataFrame, folder: str) -> DataFrame:
-    """Read just the listed files of a folder, on the executors. One that cannot be read is left out.
+    """Read just the listed files of a folder, on the executors. One that cannot be read has null bytes.
 
     Joining a listing to ``scan_files`` would open every file in the folder instead.
     """
@@ -82,7 +96,7 @@ def fetch_files(listing: DataFrame, folder: str) -> DataFrame:
 
     wanted = listing.select("file_path", "modified_at", "size_bytes")
     dealt = wanted.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return dealt.mapInArrow(fetch_batches, SCHEMAS[FILES]).where(F.col("file_bytes").isNotNull())
+    return dealt.mapInArrow(fetch_batches, SCHEMAS[FILES])
 
 
 def pdf_files(files: DataFrame) -> DataFrame:

@@ -200,13 +200,14 @@ class SnapshotLog:
     on_write: Callable[[], None] = lambda: None
 
     def exists(self) -> bool:
-        return self.initial is not None or self._has_loads()
+        return self.initial is not None or bool(self._load_days())
 
     def read(self) -> DataFrame:
-        """All loads, with lower-case column names. A column added at the source is null in older ones."""
+        """All loads, under the newest one's columns in lower case. A new column is null in older loads."""
         parts = [] if self.initial is None else [self.initial]
-        if self._has_loads():
-            stored = self.spark.read.parquet(storage.escape_glob(self.path), mergeSchema=True).drop(LOAD_DATE)
+        if days := self._load_days():
+            schema = self.spark.read.parquet(storage.escape_glob(days[-1]), mergeSchema=True).schema
+            stored = self.spark.read.schema(schema).parquet(storage.escape_glob(self.path)).drop(LOAD_DATE)
             parts.append(stored.toDF(*map(str.lower, stored.columns)))
         if not parts:
             raise MissingTable(self.path)
@@ -220,5 +221,5 @@ class SnapshotLog:
         self.on_write()
         return written.get["rows"]
 
-    def _has_loads(self) -> bool:
-        return bool(storage.glob(self.spark, self.path, f"{LOAD_DATE}=*"))
+    def _load_days(self) -> list[str]:
+        return storage.glob(self.spark, self.path, f"{LOAD_DATE}=*")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant import storage
-from calibrant.functions.replies import find_json, parse_json_or_null
+from calibrant.functions.replies import reply_json
 from calibrant.sources import schemas
 from calibrant.sources.export import Export
 from calibrant.sources.tables import SnapshotLog, Table
@@ -142,7 +142,7 @@ class Warehouse:
         replies = self._initial_rows(schemas.LEDGER)
         if replies is None:
             return None
-        added = {"clean_json": parse_json_or_null(find_json(F.col("llm_raw_response"))), "model_name": F.lit(None)}
+        added = {"clean_json": reply_json(F.col("llm_raw_response")), "model_name": F.lit(None)}
         return replies.withColumns({name: value for name, value in added.items() if name not in replies.columns})
 
 

@@ -1,14 +1,14 @@
 """Streams along a certificate's way: file to text, text to reply, reply to verdict."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calibrant.jobs.documents import append_text
+from calibrant.jobs.documents import append_text, without_text
 from calibrant.jobs.intake import Verdicts
 from calibrant.operators.decoding import Decoder
-from calibrant.operators.joins import lookup
+from calibrant.operators.joins import lookup, restrict_to_batch
 from calibrant.operators.shaping import union_all
 from calibrant.operators.snapshots import with_stored_row
 from calibrant.plans.documents.prompts import Extractor, choose_texts
@@ -25,12 +25,16 @@ REPLY_DEADLINE = timedelta(hours=48)
 
 def stream_documents(files: DataFrame, target: Warehouse, decoder: Decoder) -> Table:
     """Store the text of each arriving certificate file once. Returns the text table."""
-    catch_up(issued_certificates(files), target, "documents", lambda batch, tag: append_text(batch, target, decoder, tag))
+
+    def store(batch: DataFrame, tag: str) -> None:
+        append_text(without_text(batch, target), target, decoder, tag)
+
+    catch_up(issued_certificates(files), target, "documents", store)
     return target.texts
 
 
-def stream_extraction(texts: DataFrame, target: Warehouse, extractor: Extractor, now: datetime | None = None) -> Table:
-    """Keep the ledger at one reply per file, for that file's latest text. Returns the ledger.
+def stream_extraction(texts: DataFrame, target: Warehouse, extractor: Extractor) -> DataFrame:
+    """Keep the ledger at one reply per file, for that file's latest text. Returns this stream's rows.
 
     ``prompted_texts`` remembers which text each reply was for. A name is sent again only with a text
     that beats that one, and names that something else has answered are left alone.
@@ -39,13 +43,13 @@ def stream_extraction(texts: DataFrame, target: Warehouse, extractor: Extractor,
 
     def store(batch: DataFrame, tag: str) -> None:
         answered = target.ledger.read().select("pdf_filename", F.lit(True).alias("is_answered"))
-        arrived = lookup(with_stored_row(choose_texts(batch), prompted.read(), "pdf_filename"), answered, "pdf_filename")
+        arrived = lookup(with_stored_row(choose_texts(batch), prompted.read(), prompted.key), answered, prompted.key)
         wins = F.col("is_answered").isNull() | (F.struct("pdf_filename", "file_date", "raw_text") > F.col("stored"))
         documents = prompted.upsert(arrived.where(wins), tag=tag)
-        target.ledger.upsert(extractor.ledger_rows(documents, now), tag=tag)
+        target.ledger.upsert(extractor.ledger_rows(documents), tag=tag)
 
     catch_up(texts, target, "extraction", store)
-    return target.ledger
+    return restrict_to_batch(target.ledger.read(), prompted.read())
 
 
 def stream_audit(replies: DataFrame, target: Warehouse) -> Verdicts:
@@ -83,17 +87,16 @@ def stream_overdue_extractions(
     def store(batch: DataFrame, tag: str) -> None:
         reply_times.append(batch.dropna(subset="_processed_at"), tag)
         all_replies = reply_times.read()
-        waiting = (
-            union_all([unanswered.read(), batch.dropna(subset="file_date")])
-            .groupBy(*unanswered.key)
-            .agg(F.max("is_overdue").alias("was_overdue"))
-            .withColumn("deadline", F.col("file_date") + F.lit(allowed))
-        )
-        judged = lookup(waiting, all_replies, "pdf_filename").withColumns(
-            {
-                "is_answered": F.col("_processed_at").between(F.col("file_date"), F.col("deadline")).eqNullSafe(True),
-                "is_overdue": (F.col("deadline") < all_replies.agg(F.max("_processed_at")).scalar()).eqNullSafe(True),
-            }
+        waiting = union_all([unanswered.read(), batch.dropna(subset="file_date").select(*unanswered.key).distinct()])
+        deadline = F.col("file_date") + F.lit(allowed)
+        judged = (
+            lookup(waiting.withColumn("deadline", deadline), all_replies, "pdf_filename")
+            .groupBy(*unanswered.key, "deadline")
+            .agg(
+                F.max("is_overdue").alias("was_overdue"),
+                (F.count_if(F.col("_processed_at").between(F.col("file_date"), deadline)) > 0).alias("is_answered"),
+            )
+            .withColumn("is_overdue", (deadline < all_replies.agg(F.max("_processed_at")).scalar()).eqNullSafe(True))
         )
         state = F.when(~F.col("is_answered"), F.col("is_overdue"))
         changed = materialize(judged.where(~state.eqNullSafe(F.col("was_overdue"))))

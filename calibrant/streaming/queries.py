@@ -29,8 +29,8 @@ def stream_extraction(
 ) -> DataFrame:
     """The replies added to the ledger for arriving texts, parsed and triaged."""
     texts = Export(spark, data_dir).stream(TEXTS)
-    added = documents.stream_extraction(texts, workspace(spark, data_dir, target), extractor).without_initial()
-    return parse_replies(added.read()).select(
+    added = documents.stream_extraction(texts, workspace(spark, data_dir, target), extractor)
+    return parse_replies(added).select(
         "pdf_filename", "file_timestamp", "is_truncated", "order_id", "serial_number", "calibration_date", "ai_status"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from calibrant.functions.rules import is_duty_segregation_compliant
 from calibrant.functions.times import calendar_date
 from calibrant.jobs.merging import apply_state_changes, newer_rows
-from calibrant.operators.snapshots import STAMP, latest_per_key
+from calibrant.operators.snapshots import STAMP, current_rows
 from calibrant.plans.models.milestones import sign_offs
 from calibrant.plans.models.records import typed_orders
 from calibrant.sources.tables import Table
@@ -21,13 +21,15 @@ DAILY_COUNT_SCHEMA = "calendar_day date, state_id string, event_count bigint"
 
 def stream_current_orders(order_rows: DataFrame, target: Warehouse) -> Table:
     """Keep ``current_orders`` at each order's newest row. The table itself is the state."""
-    typed = typed_orders(order_rows, STAMP).withColumnRenamed(STAMP, "loaded_at")
-    current = target.table(STAGING, "current_orders", ["order_id"], typed.schema.toDDL())
+
+    def typed(rows: DataFrame) -> DataFrame:
+        return typed_orders(rows, STAMP).withColumnRenamed(STAMP, "loaded_at")
 
     def store(batch: DataFrame, tag: str) -> None:
-        current.upsert(newer_rows(latest_per_key(batch, "order_id", "loaded_at"), current, "loaded_at"), tag=tag)
+        current.upsert(newer_rows(typed(current_rows(batch)), current, "loaded_at"), tag=tag)
 
-    catch_up(typed, target, "current_orders", store)
+    current = target.table(STAGING, "current_orders", ["order_id"], typed(order_rows).schema.toDDL())
+    catch_up(order_rows, target, "current_orders", store)
     return current
 
 
@@ -40,11 +42,14 @@ def stream_duty_segregation(event_rows: DataFrame, target: Warehouse) -> Table:
     events = target.table(INTERMEDIATE, "duty_segregation_events", ["state_change_id"])
     verdicts = target.table(ANALYTICS, "duty_segregation", ["order_id"], DUTY_SCHEMA)
 
-    def judge(state_changes: DataFrame) -> DataFrame:
+    def with_verdict(state_changes: DataFrame) -> DataFrame:
         verdict = is_duty_segregation_compliant(F.col("user_calibrated"), F.col("user_approved"))
         return sign_offs(state_changes).withColumn("is_duty_segregation_compliant", verdict)
 
-    catch_up(event_rows, target, "duty_segregation", lambda batch, _: apply_state_changes(batch, events, verdicts, judge))
+    def store(batch: DataFrame, tag: str) -> None:
+        apply_state_changes(batch, events, verdicts, with_verdict)
+
+    catch_up(event_rows, target, "duty_segregation", store)
     return verdicts
 
 

@@ -18,8 +18,8 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)], [value is None for value in row]
+    exact = ["double" if isinstance(value, float) else repr(value) for value in row]
+    return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 
 def _same(left: object, right: object) -> bool:

@@ -1,12 +1,18 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from calibrant.session import get_session
+from calibrant.sources.database import Database
+from calibrant.sources.schemas import SCHEMAS
+from calibrant.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.building import CallLog, deliver
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark():
     # A zone with daylight saving shows any result that leans on the session's zone.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
@@ -18,3 +24,36 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward_tables().items():
+        deliver(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        deliver(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def calls(tmp_path) -> CallLog:
+    return CallLog(tmp_path)
+
+
+@pytest.fixture
+def database(spark) -> Database:
+    """A database in the memory of Spark's own process; no server runs."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", max_connections=3)
