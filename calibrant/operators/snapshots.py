@@ -17,7 +17,7 @@ from calibrant.storage import estimated_bytes, materialize
 
 STAMP = "_ingested_at"
 # Below this size, shuffling a whole log is quicker than first finding out which rows matter.
-THIN_ABOVE_BYTES = 32 * 2**20
+THIN_ABOVE_BYTES = 64 * 2**20
 # At 16 bytes a slot, 32 MB at most.
 BITMAP_SLOTS = 2**21
 
@@ -109,19 +109,17 @@ def differs_from(other: str, *columns: str) -> Column:
 def list_loads(stamps: DataFrame) -> DataFrame:
     """The loads of each ``table_name``: ``load_no``, the neighbouring stamps and ``later_loads``.
 
-    The list is stored, so that joining it to a log needs no shuffle of the log while it is small.
+    The stamps are stored first. Spark then knows how few they are, and joins them to a log without
+    shuffling the log.
     """
     table = Window.partitionBy("table_name")
     in_order = table.orderBy(STAMP)
-    loads = stamps.select("table_name", STAMP).distinct()
-    return materialize(
-        loads.select(
-            "*",
-            F.row_number().over(in_order).alias("load_no"),
-            F.lag(STAMP).over(in_order).alias("previous_load"),
-            F.lead(STAMP).over(in_order).alias("next_load"),
-            (F.count("*").over(table) - F.row_number().over(in_order)).alias("later_loads"),
-        )
+    return materialize(stamps.select("table_name", STAMP).distinct()).select(
+        "*",
+        F.row_number().over(in_order).alias("load_no"),
+        F.lag(STAMP).over(in_order).alias("previous_load"),
+        F.lead(STAMP).over(in_order).alias("next_load"),
+        (F.count("*").over(table) - F.row_number().over(in_order)).alias("later_loads"),
     )
 
 

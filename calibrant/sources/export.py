@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from calibrant import storage
-from calibrant.sources.schemas import LOG_SCHEMAS, SCHEMAS
+from calibrant.sources.schemas import ORDERS, SCHEMAS, STATE_CHANGES
 
+# Some loaders store business times as text, so these are read under the schema of their files.
+LOOSELY_TYPED = (ORDERS, STATE_CHANGES)
 # Options of a file stream. By default Spark ignores files that are a week older than the newest, and
 # takes a backlog of any size as one batch, all of which a failure would repeat.
 EVERY_FILE = {"maxFileAge": "36500d", "maxBytesPerTrigger": 256 * 2**30}
@@ -22,7 +24,7 @@ class Export:
 
     def __getitem__(self, name: str) -> DataFrame:
         path = storage.escape_glob(f"{self.folder}/{name}.parquet")
-        if name not in LOG_SCHEMAS:
+        if name not in LOOSELY_TYPED:
             return self.spark.read.schema(SCHEMAS[name]).parquet(path)
         log = self.spark.read.parquet(path)
         return log.toDF(*map(str.lower, log.columns))

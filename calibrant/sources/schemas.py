@@ -15,8 +15,8 @@ LABELS = "golden_dataset"
 LIMITS = "ambiental_limits"
 FLOORS = "ambiental_u"
 
-# Snapshot logs of the operational database. Batch reads take the schema that a log was stored
-# with; streams read under these.
+# Snapshot logs of the operational database. In a warehouse, a log has whatever columns the
+# database had; these are the ones that the models need.
 LOG_SCHEMAS = {
     ORDERS: """
         id bigint, id_instrumento_cliente bigint, remito_in bigint, remito_out bigint,
