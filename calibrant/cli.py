@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from calibrant.plans.quality.logs import ID_UNIQUE
 from calibrant.session import get_session
 from calibrant.sources.database import Database, read_jdbc_snapshot
 from calibrant.sources.files import stream_files
+from calibrant.sources.schemas import LOG_SCHEMAS
 from calibrant.sources.warehouse import Warehouse
 from calibrant.streaming import queries as stream_queries
 from calibrant.streaming.documents import stream_documents
@@ -38,7 +40,19 @@ from calibrant.streaming.documents import stream_documents
 Options = argparse.Namespace
 Outcome = DataFrame | str
 
-QUERY_MODULES = (
+
+def queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that some ``queries`` modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+STREAMS = queries_in(stream_queries)
+REPORTS = queries_in(
     model_queries,
     document_queries,
     quality_queries,
@@ -47,14 +61,7 @@ QUERY_MODULES = (
     process_queries,
     evaluation_queries,
     learning_queries,
-    stream_queries,
 )
-REPORTS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in QUERY_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
 
 
 class FailedCheck(Exception):
@@ -94,7 +101,7 @@ def sync_tables(target: Warehouse, options: Options) -> Outcome:
     properties = dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
     read = partial(read_jdbc_snapshot, target.spark, Database(options.jdbc_url, properties, options.connections))
     models = model_catalog(options.id_format, options.procedure_version)
-    return loading.sync_tables(read, target, _extractor(options), options.now, options.limit, models=models)
+    return loading.sync_tables(read, target, _extractor(options), options.now, options.limit, options.tables, models)
 
 
 def build_models(target: Warehouse, options: Options) -> Outcome:
@@ -139,7 +146,7 @@ def check(target: Warehouse, options: Options) -> Outcome:
 
 
 def report(target: Warehouse, options: Options) -> Outcome:
-    """Run a report or a stream by name, on the warehouse or on an export."""
+    """Run a report by name, on the warehouse or on an export."""
     query = REPORTS[options.name]
     stores = {"target": target.root} if "target" in inspect.signature(query).parameters else {}
     return query(target.spark, options.export or target.root, **stores)
@@ -151,9 +158,14 @@ def sql(target: Warehouse, options: Options) -> Outcome:
     return target.spark.sql(options.statement)
 
 
+def stream(target: Warehouse, options: Options) -> Outcome:
+    """Stream the Parquet files that have arrived in an export since the last run into the warehouse."""
+    return STREAMS[options.name](target.spark, options.folder, target.root)
+
+
 def make_parser() -> argparse.ArgumentParser:
-    common, folder, decoder, model, batch, rules, database, named, statement = (
-        argparse.ArgumentParser(add_help=False) for _ in range(9)
+    common, folder, decoder, model, batch, rules, database, named, streamed, statement = (
+        argparse.ArgumentParser(add_help=False) for _ in range(10)
     )
     common.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     common.add_argument("--now", type=datetime.fromisoformat, help="the run's clock (default: the time in UTC)")
@@ -173,8 +185,10 @@ def make_parser() -> argparse.ArgumentParser:
     database.add_argument("--jdbc-url", required=True)
     database.add_argument("--jdbc-properties", help="file of key=value lines, such as user and password")
     database.add_argument("--connections", type=int, default=Database.max_connections, help="per table")
+    database.add_argument("--tables", nargs="+", default=list(LOG_SCHEMAS), help="default: those the models need")
     named.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s")
     named.add_argument("--export", help="read this folder of NAME.parquet tables instead of the warehouse")
+    streamed.add_argument("name", choices=sorted(STREAMS), metavar="NAME", help="one of: %(choices)s")
     statement.add_argument("statement")
 
     commands = {
@@ -190,6 +204,7 @@ def make_parser() -> argparse.ArgumentParser:
         check: [],
         report: [named],
         sql: [statement],
+        stream: [streamed, folder],
     }
     parser = argparse.ArgumentParser(prog="calibrant", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")

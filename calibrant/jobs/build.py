@@ -1,15 +1,18 @@
 """Building all eleven models, each after its inputs."""
 
 from collections.abc import Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calibrant.jobs.concurrency import results, submit
 from calibrant.jobs.extraction import run_extraction
 from calibrant.operators.shaping import stack
 from calibrant.plans.documents.prompts import BATCH_LIMIT, Extractor
 from calibrant.plans.models.catalog import INCREMENTAL, MODELS, VIEW, Model, publish_model
+from calibrant.sources.schemas import SCHEMAS
 from calibrant.sources.warehouse import Warehouse
 
 
@@ -22,33 +25,31 @@ def build_models(
 ) -> dict[str, DataFrame]:
     """Publish the views, grow the ledger by one batch and replace the tables.
 
-    Returns the rows written to each stored model. A model that fails holds back only those that
-    depend on it; the others are built, and the errors are raised together at the end.
+    Returns the rows written to each stored model. Each model waits only for its own inputs, so the
+    cluster works on the milestones while the language model is busy. One that fails holds back only
+    those that depend on it, and the errors are raised together at the end.
     """
-    written: dict[str, DataFrame] = {}
-    unbuilt: list[str] = []
-    errors: list[Exception] = []
-    for name, model in models.items():
-        if any(upstream in unbuilt for upstream in model.inputs):
-            unbuilt.append(name)
-            continue
-        try:
-            is_ledger = model.stored_as == INCREMENTAL
-            rows = run_extraction(target, extractor, limit, now) if is_ledger else publish_model(target, name, model)
-        except Exception as error:
-            error.add_note(f"while building {name}")
-            errors.append(error)
-            unbuilt.append(name)
-        else:
-            if model.stored_as != VIEW:
-                written[name] = rows
-    if errors:
-        raise ExceptionGroup(f"Not built: {', '.join(unbuilt)}", errors)
-    return written
+    builds: dict[str, Future[DataFrame]] = {}
+
+    def build(name: str, model: Model, upstream: list[Future]) -> DataFrame:
+        for needed in upstream:
+            needed.result()
+        if model.stored_as == INCREMENTAL:
+            return run_extraction(target, extractor, limit, now)
+        return publish_model(target, name, model)
+
+    with ThreadPoolExecutor(len(models)) as pool:
+        for name, model in models.items():
+            upstream = [builds[each] for each in model.inputs if each in models]
+            builds[name] = submit(pool, target.spark, build, name, model, upstream)
+    return {name: rows for name, rows in results(builds, "Not built").items() if models[name].stored_as != VIEW}
 
 
 def publish_models(target: Warehouse) -> None:
-    """Offer a built warehouse to Spark SQL in this session, every model under its name. Writes nothing."""
+    """Offer a built warehouse's source tables and models to Spark SQL in this session. Writes nothing."""
+    for name in SCHEMAS:
+        if name in target:
+            target[name].createOrReplaceTempView(name)
     for name, model in MODELS.items():
         if model.stored_as == VIEW:
             publish_model(target, name, model)

@@ -10,7 +10,7 @@ from calibrant.functions.replies import OK
 from calibrant.functions.text import extract_key
 from calibrant.jobs.documents import FileSource, sync_documents, unfinished_landings
 from calibrant.operators.decoding import Decoder
-from calibrant.operators.joins import pending, restrict_to_batch
+from calibrant.operators.joins import narrow_for_batch, pending, restrict_to_batch
 from calibrant.operators.shaping import union_all
 from calibrant.plans.compliance.findings import FAIL, UNKNOWN, rule_outcomes, rules_with
 from calibrant.plans.documents.prompts import Extractor
@@ -42,8 +42,8 @@ class Verdicts:
         """Triage and audit some ledger rows against ``order_records``. The audit is written last."""
         self.review.append(certificates.review_queue(replies), tag)
         parsed = certificates.stg_pdf__parsed(replies)
-        evidence = audit.audit_evidence(parsed, records, self.target[LIMITS], self.target[FLOORS])
-        self.audit.append(evidence, tag)
+        relevant = narrow_for_batch(records, parsed, "order_id")
+        self.audit.append(audit.audit_evidence(parsed, relevant, self.target[LIMITS], self.target[FLOORS]), tag)
 
     def per_file(self) -> DataFrame:
         """Each file's status and, if it was audited, the rules that it failed or that stayed unknown."""

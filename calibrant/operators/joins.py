@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calibrant.storage import fits_broadcast
+
 Keys = str | Sequence[str]
 
 
@@ -38,6 +40,16 @@ def restrict_to_batch(rows: DataFrame, batch: DataFrame, key: Keys = "pdf_filena
     return lookup(rows, batch.select(*key_list(key)), key, "left_semi")
 
 
+def narrow_for_batch(table: DataFrame, batch: DataFrame, key: Keys) -> DataFrame:
+    """Cut a large table down to the keys of a small batch that is about to look it up.
+
+    Spark cannot broadcast the left side of a left join, and would shuffle the whole table for every
+    batch. If the batch is large too, or the table small, the table is returned as it is.
+    """
+    is_worthwhile = not fits_broadcast(table) and fits_broadcast(batch.select(*key_list(key)))
+    return restrict_to_batch(table, batch, key) if is_worthwhile else table
+
+
 def new_files(listing: DataFrame, landed: DataFrame) -> DataFrame:
     """The files whose exact name has not landed. A changed file under a known name is not new."""
     return pending(listing, landed.select("pdf_filename").distinct(), "pdf_filename")

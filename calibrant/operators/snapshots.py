@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType, StructField, TimestampNTZType, Times
 
 from calibrant.functions.bitmaps import id_bit, id_word
 from calibrant.functions.times import in_utc, instant, whole_seconds
-from calibrant.operators.joins import Keys, key_list, lookup
+from calibrant.operators.joins import Keys, key_list, lookup, narrow_for_batch
 from calibrant.storage import estimated_bytes, materialize
 
 STAMP = "_ingested_at"
@@ -125,7 +125,8 @@ def list_loads(stamps: DataFrame) -> DataFrame:
 
 def with_stored_row(rows: DataFrame, stored: DataFrame, key: Keys) -> DataFrame:
     """Add the struct ``stored``: the whole stored row of the same key, null if there is none."""
-    return lookup(rows, stored.select(*key_list(key), F.struct("*").alias("stored")), key)
+    packed = narrow_for_batch(stored, rows, key).select(*key_list(key), F.struct("*").alias("stored"))
+    return lookup(rows, packed, key)
 
 
 def describe_changes(before: DataFrame, after: DataFrame, key: Keys) -> DataFrame:

@@ -1,43 +1,63 @@
 """Families of certificate layouts, and how well the extraction copes with each."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.functions.replies import OK
-from calibrant.operators.joins import lookup
+from calibrant.operators.joins import attach_parameters, lookup
 from calibrant.operators.shaping import named
 from calibrant.plans.models.accuracy import LABELLED_FIELDS
 from calibrant.plans.models.certificates import is_incomplete
 from calibrant.storage import materialize
 
 # A caption is a few words without digits that start a line or a grid cell and end at a colon or a bar.
-CAPTION = r"(?m)(?:^|(?<=\|)) *+(\p{L}[^\n:|0-9]{0,40}+[:|])"
+# One that ends its line has lost its value, and is told apart by the line feed.
+CAPTION = r"(?:\A|(?<=[\n|])) *+(\p{L}[^\n:|0-9]{0,40}+(?:\||:\n?))"
 NO_CAPTIONS = "(no captions)"
-MAX_FAMILIES = 8
-HASHED_FEATURES = 2**12
+OTHER_LAYOUTS = "(other layouts)"
+MAX_FAMILIES = 16
+# A layout founds a family if it has at least this share of the documents of the most common one.
+FOUNDING_SHARE = 0.02
+# The Jaccard similarity from which a layout counts as a variant of a founder.
+RESEMBLANCE = 0.4
 
 
-def layout_of(text: Column) -> Column:
-    """A text's distinct captions in reading order: what is left of it without values and prose."""
-    captions = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(CAPTION), 1))
-    return F.when(F.size(captions) > 0, captions).otherwise(F.lit([NO_CAPTIONS]))
+def _neighbours(captions: Column) -> Column:
+    """Each caption with the one before it."""
+    before = F.array_prepend(captions, "")
+    return F.slice(F.arrays_zip(before.alias("before"), captions.alias("caption")), 1, F.size(captions))
+
+
+def layout_of(captions: Column) -> Column:
+    """A text's captions in reading order, without those that repeat a pair, as further pages do."""
+    layout = F.array_distinct(_neighbours(captions))["caption"]
+    return F.when(F.size(captions) > 0, layout).otherwise(F.lit([NO_CAPTIONS]))
 
 
 def assign_families(layouts: DataFrame, families: int) -> DataFrame:
-    """Add ``family`` to distinct layouts, by k-means over their captions and pairs of neighbouring captions.
+    """Add to distinct layouts their ``family``: the common layout that each resembles most.
 
-    A layout weighs as much as its ``documents``, so rare variants join the common layout they resemble.
+    Certificates are printed from templates, so each family has one very frequent layout and a tail
+    of variants with a line more or less. Layouts are compared by their captions and pairs of them.
     """
-    neighbours = F.transform("layout", lambda caption, at: F.concat_ws(" > ", F.get("layout", at - 1), caption))
-    terms = layouts.withColumn("terms", F.concat("layout", neighbours))
-    counted = HashingTF(numFeatures=HASHED_FEATURES, binary=True, inputCol="terms", outputCol="counts").transform(terms)
-    points = Normalizer(inputCol="counts", outputCol="features").transform(counted)
-    if points.isEmpty():
-        return layouts.withColumn("family", F.lit(0))
-    model = KMeans(k=families, weightCol="documents", predictionCol="family", seed=1).fit(points)
-    return model.transform(points).select(*layouts.columns, "family")
+    pairs = F.transform(_neighbours(F.col("layout")), lambda pair: F.concat_ws(">", pair["before"], pair["caption"]))
+    described = layouts.withColumn("terms", F.array_union("layout", pairs))
+    is_common = F.col("documents") >= FOUNDING_SHARE * layouts.agg(F.max("documents")).scalar()
+    name = F.translate(F.array_join("layout", " "), "\n", "¶").alias("name")
+    founders = (
+        described.where(is_common)
+        .orderBy(F.desc("documents"), "layout")
+        .limit(families)
+        .agg(F.collect_list(F.struct("terms", "documents", name)).alias("founders"))
+    )
+
+    def likeness(founder: Column) -> Column:
+        shared, either = (F.size(merge("terms", founder["terms"])) for merge in (F.array_intersect, F.array_union))
+        return F.struct((shared / either).alias("similarity"), founder["documents"], founder["name"].alias("name"))
+
+    nearest = attach_parameters(described, founders).withColumn("best", F.array_max(F.transform("founders", likeness)))
+    family = F.when(F.col("best.similarity") >= RESEMBLANCE, F.col("best.name")).otherwise(OTHER_LAYOUTS)
+    return nearest.select(*layouts.columns, family.alias("family"))
 
 
 def cluster_layouts(texts: DataFrame, parsed: DataFrame, labels: DataFrame, families: int = MAX_FAMILIES) -> DataFrame:
@@ -46,7 +66,8 @@ def cluster_layouts(texts: DataFrame, parsed: DataFrame, labels: DataFrame, fami
     Texts are reduced to their layout where they lie, and only distinct layouts are clustered.
     """
     documents = (
-        texts.select("pdf_filename", F.struct("file_date", layout_of(F.col("raw_text")).alias("layout")).alias("text"))
+        texts.withColumn("captions", F.regexp_extract_all("raw_text", F.lit(CAPTION), 1))
+        .select("pdf_filename", F.struct("file_date", layout_of(F.col("captions")).alias("layout")).alias("text"))
         .groupBy("pdf_filename")
         .agg(F.max("text")["layout"].alias("layout"))
     )
@@ -69,18 +90,15 @@ def cluster_layouts(texts: DataFrame, parsed: DataFrame, labels: DataFrame, fami
         .groupBy("layout")
         .agg(*named(tallies), F.min("pdf_filename").alias("example_file"))
     )
-    typical = F.max(F.struct("documents", "layout", "example_file"))
     return (
         assign_families(layouts, families)
         .groupBy("family")
         .agg(
-            F.array_join(typical["layout"], " ").alias("typical_layout"),
-            typical["example_file"].alias("example_file"),
+            F.max_by("example_file", F.struct("documents", "layout")).alias("example_file"),
             F.count("*").alias("layouts"),
             *(F.sum(name).alias(name) for name in ("documents", "replies", "labelled")),
             F.try_divide(F.sum("rejected"), F.sum("replies")).alias("rejected_rate"),
             F.try_divide(F.sum("incomplete"), F.sum("replies")).alias("incomplete_rate"),
             F.try_divide(F.sum("wrong"), F.sum("labelled")).alias("label_error_rate"),
         )
-        .drop("family")
     )

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from calibrant.jobs.documents import append_text, without_text
 from calibrant.jobs.intake import Verdicts
 from calibrant.operators.decoding import Decoder
-from calibrant.operators.joins import lookup, restrict_to_batch
+from calibrant.operators.joins import lookup, narrow_for_batch, pending, restrict_to_batch
 from calibrant.operators.shaping import union_all
 from calibrant.operators.snapshots import with_stored_row
-from calibrant.plans.documents.prompts import Extractor, choose_texts
+from calibrant.plans.documents.prompts import Extractor, documents_named
 from calibrant.plans.models.catalog import Lab
 from calibrant.sources.files import issued_certificates
 from calibrant.sources.schemas import SCHEMAS, TEXTS
@@ -42,10 +42,11 @@ def stream_extraction(texts: DataFrame, target: Warehouse, extractor: Extractor)
     prompted = target.table(STAGING, "prompted_texts", ["pdf_filename"], SCHEMAS[TEXTS])
 
     def store(batch: DataFrame, tag: str) -> None:
-        answered = target.ledger.read().select("pdf_filename", F.lit(True).alias("is_answered"))
-        arrived = lookup(with_stored_row(choose_texts(batch), prompted.read(), prompted.key), answered, prompted.key)
-        wins = F.col("is_answered").isNull() | (F.struct("pdf_filename", "file_date", "raw_text") > F.col("stored"))
-        documents = prompted.upsert(arrived.where(wins), tag=tag)
+        arrived = batch.select("pdf_filename").distinct()
+        answered_elsewhere = pending(restrict_to_batch(target.ledger.read(), arrived), prompted.read(), prompted.key)
+        candidates = documents_named(batch, pending(arrived, answered_elsewhere, prompted.key))
+        wins = F.col("stored").isNull() | (F.struct(*candidates.columns) > F.col("stored"))
+        documents = prompted.upsert(with_stored_row(candidates, prompted.read(), prompted.key).where(wins), tag=tag)
         target.ledger.upsert(extractor.ledger_rows(documents), tag=tag)
 
     catch_up(texts, target, "extraction", store)
@@ -90,8 +91,8 @@ def stream_overdue_extractions(
         waiting = union_all([unanswered.read(), batch.dropna(subset="file_date").select(*unanswered.key).distinct()])
         deadline = F.col("file_date") + F.lit(allowed)
         judged = (
-            lookup(waiting.withColumn("deadline", deadline), all_replies, "pdf_filename")
-            .groupBy(*unanswered.key, "deadline")
+            lookup(waiting, narrow_for_batch(all_replies, waiting, "pdf_filename"), "pdf_filename")
+            .groupBy(*unanswered.key, deadline.alias("deadline"))
             .agg(
                 F.max("is_overdue").alias("was_overdue"),
                 (F.count_if(F.col("_processed_at").between(F.col("file_date"), deadline)) > 0).alias("is_answered"),

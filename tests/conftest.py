@@ -16,7 +16,8 @@ from tests.building import CallLog, deliver
 def spark():
     # A zone with daylight saving shows any result that leans on the session's zone.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    session = get_session("local[*]", {**settings, "spark.driver.memory": "6g"})
+    # As on a cluster, a task that fails is tried again.
+    session = get_session("local[*,2]", {**settings, "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

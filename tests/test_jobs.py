@@ -5,10 +5,11 @@ from itertools import permutations
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from calibrant.jobs import build, documents, extraction, intake, loading, merging, queries
-from calibrant.plans.documents.prompts import STAND_IN
+from calibrant.plans.documents.prompts import STAND_IN, Extractor
 from calibrant.plans.models.catalog import MODELS
 from calibrant.plans.models.certificates import stg_pdf__parsed
 from calibrant.plans.models.milestones import int_orders_pivoted
@@ -94,6 +95,21 @@ def test_capped_runs_take_the_oldest_documents_and_pay_for_each_once(warehouse,
     assert calls.count("prompt") == 5
 
 
+def test_tasks_that_die_halfway_and_are_tried_again_leave_one_reply_per_document(warehouse):
+    answered_calls = []
+
+    def flaky(model, prompts):
+        if answered_calls and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("stopped on purpose")
+        answered_calls.append(prompts)
+        return [str(TaskContext.get().attemptNumber())] * len(prompts)
+
+    warehouse.texts.append(frame(TEXTS, backlog(300)))
+    extraction.run_extraction(warehouse, Extractor(flaky, tasks=2), limit=None)
+    stored = warehouse[LEDGER].select("pdf_filename", "llm_raw_response")
+    assert_same_rows(stored.collect(), [(name, "1") for name, _, _ in backlog(300)])
+
+
 def test_a_drain_that_meets_an_outage_goes_on_from_the_stored_ledger(warehouse, calls):
     warehouse.texts.append(frame(TEXTS, [*backlog(4), ("last.pdf", LOAD_2, "OUTAGE")]))
     calls.set_outage(True)

@@ -96,7 +96,7 @@ def test_layouts_fall_into_families_with_their_own_failure_rates():
         **{f"plain{at}": certificate_text(serial=str(at)) + "Some prose.\n" * at for at in range(6)},
         "plain, no date": certificate_text().replace("Calibrado el: 5/3/2025\n", ""),
         **{f"grid{at}": f"Serial | Day | Heat | Damp\n{at} | 1/1/2025 | 20 | 40\n" for at in range(4)},
-        **{"empty": "", "null": None},
+        **{"empty": "", "null": None, "stray": "Invoice: 7\n"},
     }
     ledger = [(name, LOAD_1, False, "{}" if "grid" in name else '{"id": "1234/25"}') for name in texts]
     stored_twice = [(name, LOAD_1, text) for name, text in texts.items()] * 2
@@ -104,7 +104,12 @@ def test_layouts_fall_into_families_with_their_own_failure_rates():
     families = cluster_layouts(lab[TEXTS], lab["stg_pdf__parsed"], frame(LABELS, [("grid0", 1, "0")]), families=3)
     assert_same_rows(
         families.select("example_file", "layouts", "documents", "rejected_rate", "label_error_rate").collect(),
-        [("plain0", 2, 7, 0.0, None), ("grid0", 1, 4, 1.0, 1.0), ("empty", 1, 2, 0.0, None)],
+        [
+            ("plain0", 2, 7, 0.0, None),
+            ("grid0", 1, 4, 1.0, 1.0),
+            ("empty", 1, 2, 0.0, None),
+            ("stray", 1, 1, 0.0, None),
+        ],
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.cli import REPORTS
-from calibrant.operators.joins import lookup
+from calibrant.operators.joins import lookup, narrow_for_batch
 from calibrant.operators.ordered import in_sequence
 from calibrant.plans.models.catalog import Lab
 
@@ -69,6 +69,12 @@ def test_a_hot_key_is_split_in_a_lookup_even_against_a_freshly_grouped_table(spa
         assert largest_share(joined.where(~F.col("id").eqNullSafe(F.col("first") - 1))) < 0.2
 
 
+def test_a_small_batch_is_broadcast_to_a_large_table_and_a_large_one_is_not(spark):
+    table = spark.range(10**9)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(narrow_for_batch(table, spark.range(10), "id")))
+    assert narrow_for_batch(table, spark.range(10**8), "id") is table
+
+
 def test_one_ordered_group_is_spread_over_tasks(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = in_sequence(spark.range(100_000), [], ["id"], slices=64)

@@ -1,20 +1,13 @@
 """Every query that has SQL beside it returns exactly what that SQL does."""
 
-import inspect
-
 import pytest
 
-from calibrant.cli import REPORTS
+from calibrant.cli import REPORTS, STREAMS, queries_in
 from calibrant.jobs import queries as rehearsals
 from calibrant.statements import statement, statement_names
 from tests.comparing import assert_matches_sql
 
-REHEARSALS = {
-    name: function
-    for name, function in inspect.getmembers(rehearsals, inspect.isfunction)
-    if function.__module__ == rehearsals.__name__
-}
-QUERIES = {**REPORTS, **REHEARSALS}
+QUERIES = {**REPORTS, **STREAMS, **queries_in(rehearsals)}
 STATED = sorted(statement_names().intersection(QUERIES))
 
 
