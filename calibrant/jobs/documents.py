@@ -56,8 +56,8 @@ def unfinished_landings(target: Warehouse, outcome: Table) -> dict[str, DataFram
 
 def without_text(files: DataFrame, target: Warehouse) -> DataFrame:
     """Drop the few files that already have a text. They are found by name first, so no bytes are shuffled."""
-    stored = target.texts.read().select("pdf_filename")
-    return new_files(_by_name(files), materialize(restrict_to_batch(stored, _by_name(files)).distinct()))
+    stored = target.texts.read().select("pdf_filename").distinct()
+    return new_files(_by_name(files), materialize(restrict_to_batch(_by_name(files).select("pdf_filename"), stored)))
 
 
 def append_text(files: DataFrame, target: Warehouse, decoder: Decoder, tag: str | None = None) -> DataFrame:

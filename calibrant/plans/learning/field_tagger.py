@@ -92,7 +92,8 @@ def tag_fields(documents: DataFrame, examples: DataFrame) -> DataFrame:
     hashing = HashingTF(numFeatures=HASHED_TERMS, inputCol="terms", outputCol="features")
     model = NaiveBayes(smoothing=SMOOTHING, weightCol="count").fit(hashing.transform(union_all([examples, every_tag])))
 
-    tagged = model.transform(hashing.transform(cells(documents.select("pdf_filename", "raw_text"))))
+    documents = materialize(documents.select("pdf_filename", "raw_text"))
+    tagged = model.transform(hashing.transform(cells(documents)))
     doubt = F.struct(-F.array_max(vector_to_array("probability")), "place").alias("doubt")
     surest = {tag: F.min_by("cell", F.when(F.col("prediction") == at, F.col("doubt"))) for at, tag in enumerate(TAGS)}
     candidates = [tagged.select("pdf_filename", "cell", "prediction", doubt), documents.select("pdf_filename")]

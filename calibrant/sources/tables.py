@@ -96,8 +96,9 @@ class Table:
         if not upserts:
             return rows
         changes = self.read_writes(*upserts)
-        newest = latest_per_key(changes, self.key, "_write") if len(upserts) > 1 else changes
-        return pending(rows, changes, self.key).unionByName(_upserted_rows(newest))
+        key = changes.schema["_write"].metadata["key"]
+        newest = latest_per_key(changes, key, "_write") if len(upserts) > 1 else changes
+        return pending(rows, changes, key).unionByName(_upserted_rows(newest))
 
     def read_writes(self, *writes: Write) -> DataFrame:
         """What some writes of the same kind stored."""
@@ -138,7 +139,8 @@ class Table:
         number = Write.at(attempts[-1]).number + 1 if attempts else 1
         write = Write.at(f"{self.path}/{number:08d}-{kind}" + (f"-{tag}" if tag else ""))
         if kind == UPSERT:
-            rows = rows.withColumn("_write", F.lit(number))
+            # The key is stored with the change, so that a reader need not know it.
+            rows = rows.select("*", F.lit(number).alias("_write", metadata={"key": list(self.key)}))
         rows.write.option(MARK_SUCCESS, True).parquet(write.path)
         self._schemas[number] = rows.schema
         self.on_write()

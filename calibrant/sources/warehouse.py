@@ -156,5 +156,6 @@ def workspace(spark: SparkSession, data_dir: str, target: str | None = None, wit
 
     Without a target it is a new one in the cluster's shared folder.
     """
-    initial = None if data_dir == target else open_sources(spark, data_dir)
-    return Warehouse(spark, target or storage.scratch_path(spark, "warehouse"), initial, without)
+    root = target or storage.scratch_path(spark, "warehouse")
+    is_in_place = storage.qualified(spark, root) == storage.qualified(spark, data_dir)
+    return Warehouse(spark, root, None if is_in_place else open_sources(spark, data_dir), without)

@@ -71,9 +71,9 @@ def test_upserts_behave_like_a_dictionary_through_folding(spark, table, monkeypa
         rows = {key: draw.choice([str(step), None]) for key in written}
         table.upsert(frame(SCHEMA, rows.items()), removed=frame("k int", [(removed,)]))
         expected = {key: value for key, value in {**expected, **rows}.items() if key != removed}
-        assert_same_rows(table.read().collect(), list(expected.items()))
+        for reader in (table, Table(spark, table.path, initial=table.initial)):
+            assert_same_rows(reader.read().collect(), list(expected.items()))
     assert table.superseded()
-    assert_same_rows(Table(spark, table.path, ["k"]).read().collect(), list(expected.items()))
 
 
 def test_an_incremental_write_adds_each_key_once(table):
