@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from calibrant.plans.history import changes
 from calibrant.plans.history.compaction import CompactLog, compact_log, restore_log
 from calibrant.plans.models.catalog import Lab
-from calibrant.sources.schemas import INSTRUMENTS, LOG_SCHEMAS, ORDERS, STATE_CHANGES
+from calibrant.sources.schemas import INSTRUMENTS, ORDERS, STATE_CHANGES
 from calibrant.sources.warehouse import INTERMEDIATE, Warehouse, workspace
 
 
@@ -28,8 +28,7 @@ def edits_after_approval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deleted_at_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that are gone from the database but still count in the current-state views."""
-    lab = Lab.open(spark, data_dir)
-    return changes.deleted_at_source({name: lab[name] for name in LOG_SCHEMAS})
+    return changes.deleted_at_source(Lab.open(spark, data_dir).logs())
 
 
 def compact_snapshot_log(

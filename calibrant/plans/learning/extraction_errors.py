@@ -7,10 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from calibrant.functions.text import normalize_text
 from calibrant.functions.times import instant
 from calibrant.operators.joins import lookup
 from calibrant.operators.shaping import named, one_row, union_all
-from calibrant.plans.evaluation.grounding import GROUNDED_FIELDS, occurs_in
+from calibrant.plans.evaluation.grounding import GROUNDED_FIELDS, GROUNDED_TEXTS, occurs_in
 from calibrant.plans.learning import TEST_PERIOD_START
 from calibrant.plans.models.accuracy import LABELLED_FIELDS
 from calibrant.plans.models.certificates import accepted
@@ -22,18 +23,28 @@ CAPTIONS = {
     "nominal_temperature_c": "temperatur",
     "nominal_humidity_pct": "hum[ei]d",
 }
+# The heading above the bench standard, whose serial number models mistake for the instrument's.
+BENCH_HEADING = "patrón del banco"
 # The ridge penalty, in training files. It keeps a sign that was seen only a few times from deciding alone.
 PRIOR_WEIGHT = 1.0
 
 
 def _text_signs() -> dict[str, Column]:
-    """What one ``lowered`` text says for the extraction beside it."""
-    signs = {"has_text": F.length("lowered") > 0, "has_grid": F.col("lowered").contains(" | ")}
+    """For one ``lowered`` text: whether it has each field's caption, its value, and that in the right place."""
+    text = F.col("lowered")
+    # A serial is a whole cell above the bench standard, and a room reading stands before its uncertainty.
+    cells = F.split(F.substring_index(text, BENCH_HEADING, 1), r" *+[:|\n] *+")
+    readings = F.array_join(F.regexp_extract_all(text, F.lit(r"(?<![0-9.,])[0-9.,]++ *+±"), 0), " ")
+    signs = {"has_text": F.length(text) > 0, "has_torn_values": text.contains(":\n"), "has_grid": text.contains("|")}
     for field in GROUNDED_FIELDS:
-        signs[f"{field}_in_text"] = occurs_in(F.col("lowered"), field)
+        signs[f"{field}_in_text"] = occurs_in(text, field)
     for field, caption in CAPTIONS.items():
-        beside = F.regexp_extract("lowered", rf"{caption}[^:|\n]{{0,12}}+(?::([^\n]*)|\|)", 1)
-        signs[f"{field}_off_caption"] = beside.rlike("[0-9]") & ~occurs_in(beside, field).eqNullSafe(True)
+        signs[f"{field}_announced"] = text.rlike(rf"{caption}[^:|\n]{{0,12}}+[:|\n]")
+        signs[f"{field}_in_place"] = (
+            F.array_contains(cells, normalize_text(F.col(field)))
+            if field in GROUNDED_TEXTS
+            else occurs_in(readings, field) & (F.col(field) >= 0)
+        )
     return signs
 
 
@@ -42,13 +53,18 @@ def _warning_signs() -> list[Column]:
 
     Each kind also has a sign for any field at all, which a handful of errors is enough to learn.
     """
+
+    def seen(name: str) -> Column:
+        return F.col(name).eqNullSafe(True)
+
     kinds = [
-        [F.isnull(field) for field in CAPTIONS],
-        [F.isnotnull(field) & ~F.col(f"{field}_in_text").eqNullSafe(True) for field in GROUNDED_FIELDS],
-        [F.col(f"{field}_off_caption").eqNullSafe(True) for field in CAPTIONS],
+        [F.isnull(field) & seen(f"{field}_announced") for field in CAPTIONS],
+        [F.isnotnull(field) & ~seen(f"{field}_in_text") for field in GROUNDED_FIELDS],
+        [F.isnotnull(field) & ~seen(f"{field}_in_place") for field in CAPTIONS],
     ]
-    layout = [F.col("has_text").eqNullSafe(True), F.col("has_grid").eqNullSafe(True)]
-    return [*layout, *(sign for kind in kinds for sign in (*kind, F.greatest(*kind)))]
+    looks_swapped = (F.col("nominal_temperature_c") >= F.col("nominal_humidity_pct")).eqNullSafe(True)
+    layout = map(seen, ["has_text", "has_torn_values", "has_grid"])
+    return [looks_swapped, *layout, *(sign for kind in kinds for sign in (*kind, F.greatest(*kind)))]
 
 
 def with_warning_signs(certificates: DataFrame, texts: DataFrame) -> DataFrame:

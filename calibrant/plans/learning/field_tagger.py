@@ -90,7 +90,8 @@ def tag_fields(documents: DataFrame, examples: DataFrame) -> DataFrame:
         F.lit(1).alias("count"),
     )
     hashing = HashingTF(numFeatures=HASHED_TERMS, inputCol="terms", outputCol="features")
-    model = NaiveBayes(smoothing=SMOOTHING, weightCol="count").fit(hashing.transform(union_all([examples, every_tag])))
+    training = hashing.transform(materialize(union_all([examples, every_tag])))
+    model = NaiveBayes(smoothing=SMOOTHING, weightCol="count").fit(training)
 
     documents = materialize(documents.select("pdf_filename", "raw_text"))
     tagged = model.transform(hashing.transform(cells(documents)))

@@ -6,8 +6,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calibrant.operators.shaping import stack
-from calibrant.operators.snapshots import STAMP
 from calibrant.plans.models import accuracy, audit, certificates, milestones, records
 from calibrant.sources.schemas import (
     BRANDS,
@@ -107,9 +105,9 @@ class Lab:
             self._known[name] = model.define(*(self[each] for each in model.inputs)) if model else self._sources[name]
         return self._known[name]
 
-    def log_entries(self) -> DataFrame:
-        """The ``table_name``, id and stamp of every row of the five snapshot logs."""
-        return stack("table_name", {name: self[name].select("id", STAMP) for name in LOG_SCHEMAS})
+    def logs(self) -> dict[str, DataFrame]:
+        """The five snapshot logs by name."""
+        return {name: self[name] for name in LOG_SCHEMAS}
 
     def order_records(self) -> DataFrame:
         """What the database says about each order, as the audit needs it."""

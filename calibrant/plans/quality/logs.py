@@ -1,9 +1,6 @@
-"""Checks on ids, load volumes and links between tables.
+"""Checks on the ids and load volumes of snapshot logs, and on the links between them."""
 
-``entries`` is the ``table_name``, ``id`` and ``_ingested_at`` of every row of some snapshot logs.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,25 +16,22 @@ from calibrant.operators.snapshots import STAMP, current_rows
 ID_NOT_NULL, ID_UNIQUE, ID_UNIQUE_PER_LOAD = ID_CHECKS = ("id_not_null", "id_unique", "id_unique_per_load")
 
 
-def failing_ids(entries: DataFrame) -> DataFrame:
+def failing_ids(log: DataFrame) -> DataFrame:
     """Each key that fails an id check, with the number of rows that hold it.
 
     A log of full snapshots fails ``id_unique`` from its second load on; ``id_unique_per_load`` is
     the one that reveals a faulty load.
     """
-    null_ids = check_not_null(entries, "id").groupBy("table_name", "id", STAMP).agg(F.count("*").alias("row_count"))
     failures = {
-        ID_NOT_NULL: null_ids,
-        ID_UNIQUE: check_unique(entries, ["table_name", "id"]),
-        ID_UNIQUE_PER_LOAD: check_unique(entries, ["table_name", "id", STAMP]),
+        ID_NOT_NULL: check_not_null(log, "id").groupBy("id", STAMP).agg(F.count("*").alias("row_count")),
+        ID_UNIQUE: check_unique(log, "id"),
+        ID_UNIQUE_PER_LOAD: check_unique(log, ["id", STAMP]),
     }
-    return stack("check_name", failures).select(
-        "table_name", "check_name", "id", F.col(STAMP).alias("loaded_at"), "row_count"
-    )
+    return stack("check_name", failures).withColumnRenamed(STAMP, "loaded_at")
 
 
 def summarize_id_checks(failing: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """One row per table and check, passed ones included, from ``failing_ids``."""
+    """One row per table and check, passed ones included, from ``failing_ids`` stacked by ``table_name``."""
     failures = F.when(F.col("check_name") == ID_NOT_NULL, F.col("row_count")).otherwise(1)
     totals = failing.groupBy("table_name", "check_name").agg(
         F.sum(failures).alias("failures"), F.sum("row_count").alias("failing_rows")
@@ -57,15 +51,15 @@ def missing_values(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     return check_not_null(current_rows(log), columns).select("id", "column_name", F.col(STAMP).alias("loaded_at"))
 
 
-def load_volumes(entries: DataFrame) -> DataFrame:
+def load_volumes(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Each load's size and how its ids differ from those of the load before.
 
     Each block of ids is intersected with the same block in the load where it was last seen, so no
     two loads are ever joined. The overlap counts if that load is the table's previous one.
     """
-    blocks = entries.groupBy("table_name", id_word(F.col("id")).alias("word"), STAMP).agg(
-        F.bit_or(id_bit(F.col("id"))).alias("bits"), F.count("*").alias("rows")
-    )
+    block = [id_word(F.col("id")).alias("word"), STAMP]
+    content = [F.bit_or(id_bit(F.col("id"))).alias("bits"), F.count("*").alias("rows")]
+    blocks = stack("table_name", {name: log.groupBy(*block).agg(*content) for name, log in logs.items()})
     earlier = F.lag(F.struct(STAMP, "bits")).over(Window.partitionBy("table_name", "word").orderBy(STAMP))
     cohorts = (
         blocks.withColumn("earlier", earlier)

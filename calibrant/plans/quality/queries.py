@@ -34,7 +34,7 @@ LINKS = {
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id that is null, repeated in its log or repeated within one load, with its row count."""
-    return logs.failing_ids(Lab.open(spark, data_dir).log_entries())
+    return stack("table_name", {name: logs.failing_ids(log) for name, log in Lab.open(spark, data_dir).logs().items()})
 
 
 def check_sources(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every load, in which missed days, broken loads and doubled rows stand out."""
-    return logs.load_volumes(Lab.open(spark, data_dir).log_entries())
+    return logs.load_volumes(Lab.open(spark, data_dir).logs())
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,12 +87,8 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
         live = self._live_writes()
-        whole = [write for write in live if write.kind != UPSERT]
         upserts = [write for write in live if write.kind == UPSERT]
-        parts = [self.read_writes(*whole)] if whole else []
-        if self._starts_from_initial(live):
-            parts.append(self._conform(self.initial))
-        rows = union_all(parts) if parts else self._empty()
+        rows = self._base(live)
         if not upserts:
             return rows
         changes = self.read_writes(*upserts)
@@ -117,8 +113,8 @@ class Table:
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, tag: str | None = None) -> DataFrame:
         """Insert or replace one row per key, drop the ``removed`` keys, and return the rows read back.
 
-        Only the change is written, and reads apply it. Once the changes outweigh the table or grow
-        too many, they are folded into a new copy.
+        Only the change is written, and reads apply it. Once the changes are many, or so large that
+        every read would shuffle much of the table, they are folded into a new copy.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
@@ -151,19 +147,23 @@ class Table:
         start = max((index for index, write in enumerate(writes) if write.kind == REPLACE), default=0)
         return writes[start:]
 
-    def _starts_from_initial(self, live: list[Write]) -> bool:
-        return self.initial is not None and not any(write.kind == REPLACE for write in live)
+    def _base(self, live: list[Write]) -> DataFrame:
+        """The rows that the upserts apply to."""
+        whole = [write for write in live if write.kind != UPSERT]
+        parts = [self.read_writes(*whole)] if whole else []
+        if self.initial is not None and not any(write.kind == REPLACE for write in whole):
+            parts.append(self._conform(self.initial))
+        return union_all(parts) if parts else self._empty()
 
     def _needs_folding(self) -> bool:
         live = self._live_writes()
         upserts = [write for write in live if write.kind == UPSERT]
         if len(upserts) > MAX_UNFOLDED_UPSERTS:
             return True
-        if len(upserts) < 2 or self._starts_from_initial(live):
+        changes = self.read_writes(*upserts)
+        if storage.fits_broadcast(changes.select(*self.key)):
             return False
-        sizes = {write: storage.size_in_bytes(self.spark, write.path) for write in live}
-        changed = sum(sizes[write] for write in upserts)
-        return changed > 2 * (sum(sizes.values()) - changed)
+        return 2 * storage.estimated_bytes(changes) > storage.estimated_bytes(self._base(live))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if not self.schema:

@@ -34,11 +34,6 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, located = _locate(spark, path)
-    return file_system.getContentSummary(located).getLength()
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's idea of a DataFrame's size, which for a table is that of its files. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -84,6 +85,18 @@ def pdf(*pages: str) -> bytes:
     return "\n".join([*lines, "%%EOF"]).encode("latin-1")
 
 
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Change some of the session's settings for a while."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 def fails_when(condition: Column) -> Column:
     """True, except that it makes the task fail on a row that meets the condition."""
     return F.when(condition, F.raise_error("stopped on purpose")).isNull()

@@ -5,6 +5,7 @@ import json
 import sys
 import urllib.error
 from types import SimpleNamespace
+from urllib.parse import quote
 
 import pytest
 
@@ -14,10 +15,12 @@ from calibrant.functions.replies import prompt_header
 from calibrant.jobs.queries import complete_prompts
 from calibrant.operators.decoding import extract_text
 from calibrant.operators.inference import complete
-from calibrant.plans.documents.prompts import CERTIFICATE_FIELDS, served_extractor
+from calibrant.plans.documents.prompts import CERTIFICATE_FIELDS
 from calibrant.plans.documents.queries import build_prompts
+from calibrant.plans.learning.queries import extract_with_language_model
+from calibrant.sources.schemas import LEDGER, TEXTS
 from calibrant.statements import statement
-from tests.building import frame, pdf
+from tests.building import deliver, frame, pdf, settings
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -129,8 +132,12 @@ def test_the_served_client_gives_up(endpoint, failures, requests):
     assert len(endpoint.requests) == requests
 
 
-def test_a_session_can_name_a_served_model():
-    assert served_extractor(SimpleNamespace(conf={})) is None
-    settings = {"spark.calibrant.model.url": "http://model.invalid", "spark.calibrant.model.name": "m"}
-    extractor = served_extractor(SimpleNamespace(conf=settings))
-    assert (extractor.client.url, extractor.model) == ("http://model.invalid", "m")
+def test_executors_call_the_served_model_that_the_session_names(spark, tmp_path):
+    # A data URL answers every request with its own content, so no server is needed.
+    answer = {"choices": [{"message": {"content": 'Here: {"id": "1234/25", "raw_temperature": 21.50}'}}]}
+    url = f"data:application/json,{quote(json.dumps(answer))}"
+    deliver(tmp_path, TEXTS, [{"pdf_filename": "a.pdf", "raw_text": "any layout"}])
+    deliver(tmp_path, LEDGER, [])
+    with settings(spark, {"spark.calibrant.model.url": url, "spark.calibrant.model.name": "served"}):
+        fields = extract_with_language_model(spark, str(tmp_path))
+    assert fields.select("certificate_id", "raw_temperature", "model_name").collect() == [("1234/25", "21.5", "served")]

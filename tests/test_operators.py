@@ -155,9 +155,10 @@ def test_null_and_repeated_keys_are_reported_apart():
 
 
 def test_a_failed_id_check_does_not_stop_the_others():
-    entries = frame("table_name string, id long, _ingested_at timestamp_ntz", [("t", None, LOAD_1)] * 2)
+    log = frame("id long, _ingested_at timestamp_ntz", [(None, LOAD_1)] * 2)
+    failing = failing_ids(log).withColumn("table_name", F.lit("t"))
     expected = [("id_not_null", 2, 2, "fail"), ("id_unique", 0, 0, "pass"), ("id_unique_per_load", 0, 0, "pass")]
-    assert_same_rows(summarize_id_checks(failing_ids(entries), ["t"]).drop("table_name").collect(), expected)
+    assert_same_rows(summarize_id_checks(failing, ["t"]).drop("table_name").collect(), expected)
 
 
 def test_freshness_thresholds_are_exclusive():

@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether the work scales."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,23 +10,13 @@ from calibrant.cli import REPORTS
 from calibrant.operators.joins import lookup, narrow_for_batch
 from calibrant.operators.ordered import in_sequence
 from calibrant.plans.models.catalog import Lab
+from tests.building import settings
 
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 def largest_share(rows: DataFrame) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
