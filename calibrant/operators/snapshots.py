@@ -3,7 +3,7 @@
 Rows of a log that agree in ``id`` and ``_ingested_at`` are copies of each other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegralType, StructField, TimestampNTZType, Times
 from calibrant.functions.bitmaps import id_bit, id_word
 from calibrant.functions.times import in_utc, instant, whole_seconds
 from calibrant.operators.joins import Keys, key_list, lookup, narrow_for_batch
+from calibrant.operators.shaping import stack
 from calibrant.storage import estimated_bytes, materialize
 
 STAMP = "_ingested_at"
@@ -106,7 +107,7 @@ def differs_from(other: str, *columns: str) -> Column:
     return F.struct(*columns) != F.struct(*(F.col(other)[name].alias(name) for name in columns))
 
 
-def list_loads(stamps: DataFrame) -> DataFrame:
+def list_loads(logs: Mapping[str, DataFrame]) -> DataFrame:
     """The loads of each ``table_name``: ``load_no``, the neighbouring stamps and ``later_loads``.
 
     The stamps are stored first. Spark then knows how few they are, and joins them to a log without
@@ -114,7 +115,8 @@ def list_loads(stamps: DataFrame) -> DataFrame:
     """
     table = Window.partitionBy("table_name")
     in_order = table.orderBy(STAMP)
-    return materialize(stamps.select("table_name", STAMP).distinct()).select(
+    stamps = stack("table_name", {name: log.select(STAMP).distinct() for name, log in logs.items()})
+    return materialize(stamps).select(
         "*",
         F.row_number().over(in_order).alias("load_no"),
         F.lag(STAMP).over(in_order).alias("previous_load"),

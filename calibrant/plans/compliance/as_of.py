@@ -1,6 +1,5 @@
 """The audit as it stood on past load days, from only what was known then."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,13 +7,13 @@ from pyspark.sql import functions as F
 
 from calibrant.functions.times import calendar_date
 from calibrant.operators.joins import attach_parameters, lookup
-from calibrant.operators.shaping import stack, union_all
+from calibrant.operators.shaping import union_all
 from calibrant.operators.snapshots import STAMP, latest_per_key, list_loads
 from calibrant.plans.compliance.findings import count_outcomes, rule_outcomes
 from calibrant.plans.models import audit, records
 from calibrant.plans.models.certificates import accepted, parse_replies
 from calibrant.plans.models.milestones import sign_offs
-from calibrant.sources.schemas import FLOORS, LEDGER, LIMITS, LOG_SCHEMAS, ORDERS
+from calibrant.sources.schemas import FLOORS, LEDGER, LIMITS, LOG_SCHEMAS
 from calibrant.sources.warehouse import Sources
 from calibrant.storage import materialize
 
@@ -30,9 +29,10 @@ class LoadDays:
     """The days on which a log was loaded, numbered from 1 in ``day_no``."""
 
     def __init__(self, log: DataFrame):
-        days = list_loads(stack("table_name", {ORDERS: log.select(calendar_date(F.col(STAMP)).alias(STAMP))}))
+        days = list_loads({"days": log.select(calendar_date(F.col(STAMP)).alias(STAMP))})
         self.days = days.select(F.col("load_no").alias("day_no"), F.col(STAMP).alias("as_of_date"))
         since = F.coalesce(F.date_add("previous_load", 1), STAMP)
+        # For every date, the first load day on or after it.
         self._calendar = materialize(
             days.select(
                 F.explode(F.sequence(since, STAMP)).alias("_date"),
@@ -74,16 +74,16 @@ def audit_as_of(
     limits: DataFrame,
     floors: DataFrame,
 ) -> DataFrame:
+    """Run the ordinary audit for all load days at once, with the day as a further key of every join."""
     load_days = LoadDays(order_log)
-    per_day: Sequence[str] = ["day_no"]
+    orders = records.typed_orders(load_days.current_rows(order_log), "day_no")
+    instruments = records.typed_instruments(load_days.current_rows(instrument_log), "day_no")
+    events = records.typed_state_changes(load_days.current_rows(event_log), "day_no")
     daily_records = audit.order_records(
-        records.typed_orders(load_days.current_rows(order_log), *per_day),
-        records.audited_instruments(records.typed_instruments(load_days.current_rows(instrument_log), *per_day)),
-        sign_offs(records.typed_state_changes(load_days.current_rows(event_log), *per_day), *per_day),
-        per_day,
+        orders, records.audited_instruments(instruments), sign_offs(events, "day_no"), also_on=["day_no"]
     )
     certificates = audit.attach_thresholds(accepted(parse_replies(ledger)), limits, floors)
-    evidence = lookup(load_days.from_arrival(certificates, "_processed_at"), daily_records, ["order_id", *per_day])
-    outcomes = rule_outcomes(audit.with_verdicts(evidence), *per_day)
+    evidence = lookup(load_days.from_arrival(certificates, "_processed_at"), daily_records, ["order_id", "day_no"])
+    outcomes = rule_outcomes(audit.with_verdicts(evidence), "day_no")
     totals = count_outcomes(union_all([outcomes, load_days.days.select("day_no")]), "day_no")
     return load_days.days.join(totals, "day_no").drop("day_no")

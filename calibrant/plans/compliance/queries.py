@@ -59,6 +59,13 @@ def relink_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.relink_certificates(lab["stg_pdf__parsed"], lab["stg_orders"], instruments)
 
 
+def misfiled_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Certificates that are audited under one order although their serial and date point to another."""
+    lab = Lab.open(spark, data_dir)
+    instruments = lab["stg_customer_instruments"]
+    return reconciliation.misfiled_certificates(lab["stg_pdf__parsed"], lab["stg_orders"], instruments)
+
+
 def limits_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many certificates would pass the room limits under each version of the procedure."""
     lab = Lab.open(spark, data_dir)

@@ -96,6 +96,37 @@ def mismatch_causes(parsed: DataFrame, orders: DataFrame, instruments: DataFrame
     )
 
 
+def _comparable_serial() -> Column:
+    return F.nullif(normalize_text(F.col("serial_number")), F.lit("")).alias("serial")
+
+
+def _calibrations(orders: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The ``serial``, ``day`` and numeric ``order_id`` of every order that has all three."""
+    day = calendar_date(F.col("calibrated_at")).alias("day")
+    registered = lookup(orders, instruments, "instrument_id", "inner")
+    return registered.select(_comparable_serial(), day, F.col("order_id").cast("long")).dropna()
+
+
+def misfiled_certificates(parsed: DataFrame, orders: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Accepted certificates whose serial and date fit exactly one order, and not the one that they name.
+
+    A misread number that is still well formed passes triage, and the certificate is then audited
+    against another order's records.
+    """
+    unambiguous = (
+        _calibrations(orders, instruments)
+        .groupBy("serial", "day")
+        .agg(F.min("order_id").cast("string").alias("likely_order_id"), F.count("*").alias("orders"))
+        .where(F.col("orders") == 1)
+    )
+    claims = accepted(parsed).select("*", _comparable_serial(), F.col("calibration_date").alias("day"))
+    return (
+        lookup(claims, unambiguous, ["serial", "day"], "inner")
+        .where(F.col("order_id") != F.col("likely_order_id"))
+        .select("pdf_filename", "order_id", "likely_order_id", "serial_number", "calibration_date")
+    )
+
+
 def relink_certificates(parsed: DataFrame, orders: DataFrame, instruments: DataFrame) -> DataFrame:
     """Propose, for each certificate without a known order, the nearest calibration of its serial.
 
@@ -103,17 +134,13 @@ def relink_certificates(parsed: DataFrame, orders: DataFrame, instruments: DataF
     paired. Both are reduced to one timeline per serial with a row per day, on which a certificate's
     best candidate is simply the nearest calibration day before or after.
     """
-    serial = F.nullif(normalize_text(F.col("serial_number")), F.lit("")).alias("serial")
     unlinked = materialize(
         pending(parsed, orders, "order_id").select(
-            "pdf_filename", "ai_status", serial, F.col("calibration_date").alias("day")
+            "pdf_filename", "ai_status", _comparable_serial(), F.col("calibration_date").alias("day")
         )
     )
-    calibrations = lookup(orders, instruments, "instrument_id", "inner").select(
-        serial, calendar_date(F.col("calibrated_at")).alias("day"), F.col("order_id").cast("long")
-    )
     days = (
-        union_all([calibrations, unlinked.select("serial", "day")])
+        union_all([_calibrations(orders, instruments), unlinked.select("serial", "day")])
         .dropna(subset=["serial", "day"])
         .groupBy("serial", "day")
         .agg(F.min("order_id").alias("order_id"), F.count("order_id").alias("orders"))

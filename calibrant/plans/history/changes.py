@@ -81,9 +81,8 @@ def edits_after_approval(order_log: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def deleted_at_source(logs: Mapping[str, DataFrame]) -> DataFrame:
     """The ids that are absent from their log's newest load."""
-    entries = {name: log.select("id", STAMP) for name, log in logs.items()}
-    last_seen = stack("table_name", {name: current_rows(log) for name, log in entries.items()})
-    earlier_loads = list_loads(stack("table_name", entries)).where(F.col("later_loads") > 0)
+    last_seen = stack("table_name", {name: current_rows(log).select("id", STAMP) for name, log in logs.items()})
+    earlier_loads = list_loads(logs).where(F.col("later_loads") > 0)
     return lookup(last_seen, earlier_loads, ["table_name", STAMP], "inner").select(
         "table_name",
         "id",

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from calibrant.functions.times import instant
 from calibrant.operators.joins import lookup
-from calibrant.operators.shaping import stack
 from calibrant.operators.snapshots import STAMP, list_loads, value_columns
 
 
@@ -21,7 +20,7 @@ class CompactLog(NamedTuple):
 
 def compact_log(log: DataFrame) -> CompactLog:
     values = value_columns(log)
-    loads = list_loads(stack("table_name", {"log": log})).select(STAMP, "load_no")
+    loads = list_loads({"log": log}).select(STAMP, "load_no")
     # Along a run, the load's number and the count of the row's sightings rise in step.
     sightings = F.row_number().over(Window.partitionBy("id", *values).orderBy("load_no"))
     runs = (
