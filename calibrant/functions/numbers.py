@@ -31,6 +31,11 @@ def within_limits(value: Column, lower: Column, upper: Column) -> Column:
     return F.coalesce(value.between(lower, upper), F.lit(False))
 
 
+def total(amount: str) -> Column:
+    """Aggregate: the sum of a count column, 0 without rows."""
+    return F.coalesce(F.sum(amount), F.lit(0))
+
+
 def sum_where(amount: str, condition: Column) -> Column:
     """Aggregate: the total of a count column over the rows that meet a condition, 0 without any."""
     return F.coalesce(F.sum(F.when(condition, F.col(amount))), F.lit(0))

@@ -90,16 +90,22 @@ def drop_superseded(log: DataFrame, slots: int = BITMAP_SLOTS) -> DataFrame:
     )
 
 
-def with_previous_copy(log: DataFrame, columns: Sequence[str] = (), key: Keys = "id") -> DataFrame:
-    """One row per key and load, with the struct ``previous``: the key's row in its load before.
+def row_changes(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The loads in which an id first appears or changes in ``columns``, with the ``previous`` values.
 
-    ``previous`` holds ``columns`` and the stamp, and is null for a key's first row. Copies are
-    merged first, so the window sees at most one row per load for any key.
+    ``previous`` is a struct, null on first appearance. Before the shuffle, equal rows shrink to one
+    with the set of its stamps, at most one per load. Only the ids that ever changed are spread out
+    load by load again.
     """
-    keys = key_list(key)
-    copies = log.select(*keys, STAMP, *columns).distinct()
-    previous = F.lag(F.struct(STAMP, *columns)).over(Window.partitionBy(*keys).orderBy(STAMP))
-    return copies.withColumn("previous", previous)
+    same_id = Window.partitionBy("id")
+    variants = log.groupBy("id", *columns).agg(F.collect_set(STAMP).alias("_stamps"))
+    telling = F.when(F.count("*").over(same_id) > 1, F.col("_stamps")).otherwise(F.array(F.array_min("_stamps")))
+    return (
+        variants.withColumn("_stamps", telling)
+        .select("id", F.explode("_stamps").alias(STAMP), *columns)
+        .withColumn("previous", F.lag(F.struct(*columns)).over(same_id.orderBy(STAMP)))
+        .where(F.col("previous").isNull() | differs_from("previous", *columns))
+    )
 
 
 def differs_from(other: str, *columns: str) -> Column:

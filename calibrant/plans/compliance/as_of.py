@@ -2,20 +2,25 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from calibrant.functions.numbers import total
+from calibrant.functions.rules import is_duty_segregation_compliant
 from calibrant.functions.times import calendar_date
-from calibrant.operators.joins import attach_parameters, lookup
-from calibrant.operators.shaping import union_all
-from calibrant.operators.snapshots import STAMP, latest_per_key, list_loads
+from calibrant.operators.milestones import event_order
+from calibrant.operators.shaping import named, rows_by, union_all
+from calibrant.operators.snapshots import STAMP, row_changes
+from calibrant.operators.timelines import FOR_EVER, lookup_timeline, timeline
 from calibrant.plans.compliance.findings import count_outcomes, rule_outcomes
+from calibrant.plans.history.changes import AUDITED_COLUMNS
 from calibrant.plans.models import audit, records
 from calibrant.plans.models.certificates import accepted, parse_replies
-from calibrant.plans.models.milestones import sign_offs
+from calibrant.plans.models.milestones import APPROVED, CALIBRATED
 from calibrant.sources.schemas import FLOORS, LEDGER, LIMITS, LOG_SCHEMAS
 from calibrant.sources.warehouse import Sources
-from calibrant.storage import materialize
+
+TOTALS = ("certificates", "failed", "undecided")
 
 
 def known_on(sources: Sources, day: date | None) -> dict[str, DataFrame]:
@@ -25,47 +30,6 @@ def known_on(sources: Sources, day: date | None) -> dict[str, DataFrame]:
     return {**known, LIMITS: sources[LIMITS], FLOORS: sources[FLOORS]}
 
 
-class LoadDays:
-    """The days on which a log was loaded, numbered from 1 in ``day_no``."""
-
-    def __init__(self, log: DataFrame):
-        days = list_loads({"days": log.select(calendar_date(F.col(STAMP)).alias(STAMP))})
-        self.days = days.select(F.col("load_no").alias("day_no"), F.col(STAMP).alias("as_of_date"))
-        since = F.coalesce(F.date_add("previous_load", 1), STAMP)
-        # For every date, the first load day on or after it.
-        self._calendar = materialize(
-            days.select(
-                F.explode(F.sequence(since, STAMP)).alias("_date"),
-                F.col("load_no").alias("_first_day"),
-                (F.col("load_no") + F.col("later_loads")).alias("_last_day"),
-            )
-        )
-
-    def from_arrival(self, rows: DataFrame, arrived_at: str) -> DataFrame:
-        """Each row once for every load day on or after its arrival."""
-        return self._repeat(self._with_first_day(rows, arrived_at), F.col("_last_day"))
-
-    def current_rows(self, log: DataFrame) -> DataFrame:
-        """For every load day, each id's newest row by then.
-
-        A log of full snapshots already holds about one row per id and load day, so this is no
-        larger than the log, and all days are audited in one pass over it.
-        """
-        versions = latest_per_key(self._with_first_day(log, STAMP), ["id", "_first_day"])
-        superseded_on = F.lead("_first_day").over(Window.partitionBy("id").orderBy("_first_day"))
-        lasting = versions.withColumn("_until", F.coalesce(superseded_on - 1, "_last_day"))
-        return self._repeat(lasting, F.col("_until"))
-
-    def _with_first_day(self, rows: DataFrame, arrived_at: str) -> DataFrame:
-        started = attach_parameters(rows, self.days.agg(F.min("as_of_date").alias("_start")))
-        dated = started.withColumn("_date", F.greatest(calendar_date(F.col(arrived_at)), "_start"))
-        return lookup(dated, self._calendar, "_date", "inner")
-
-    @staticmethod
-    def _repeat(rows: DataFrame, until: Column) -> DataFrame:
-        return rows.withColumn("day_no", F.explode(F.sequence("_first_day", until)))
-
-
 def audit_as_of(
     ledger: DataFrame,
     order_log: DataFrame,
@@ -74,16 +38,76 @@ def audit_as_of(
     limits: DataFrame,
     floors: DataFrame,
 ) -> DataFrame:
-    """Run the ordinary audit for all load days at once, with the day as a further key of every join."""
-    load_days = LoadDays(order_log)
-    orders = records.typed_orders(load_days.current_rows(order_log), "day_no")
-    instruments = records.typed_instruments(load_days.current_rows(instrument_log), "day_no")
-    events = records.typed_state_changes(load_days.current_rows(event_log), "day_no")
-    daily_records = audit.order_records(
-        orders, records.audited_instruments(instruments), sign_offs(events, "day_no"), also_on=["day_no"]
+    """Audit each certificate once for every period in which its records stood still, not once per day."""
+    certificates = audit.attach_thresholds(accepted(parse_replies(ledger)), limits, floors).withColumns(
+        {"since": calendar_date(F.col("_processed_at")), "until": F.lit(FOR_EVER)}
+    )
+    for periods in (_order_timeline(order_log, instrument_log), _sign_off_timeline(event_log)):
+        certificates = lookup_timeline(certificates, periods, "order_id")
+    outcomes = rule_outcomes(audit.with_verdicts(certificates), "since", "until")
+    load_days = order_log.select(calendar_date(F.col(STAMP)).alias("as_of_date")).distinct()
+    return _totals_on(load_days, count_outcomes(outcomes, "since", "until"))
+
+
+def _changes_in(log: DataFrame, *columns: str) -> DataFrame:
+    """The rows at which some columns change, in the shape of the log, with its other columns null."""
+    return union_all([log.where(F.lit(False)), row_changes(log, columns)])
+
+
+def _order_timeline(order_log: DataFrame, instrument_log: DataFrame) -> DataFrame:
+    orders = records.typed_orders(_changes_in(order_log, *AUDITED_COLUMNS.values()), STAMP)
+    instruments = records.typed_instruments(_changes_in(instrument_log, "id_cliente", "nro_serie"), STAMP)
+    serial = F.when(F.col("customer_id") != records.OWN_LABORATORY, F.col("serial_number"))
+    serials = instruments.select("instrument_id", STAMP, serial.alias("registered_serial_number"))
+    order_periods = timeline(orders.select("order_id", STAMP, *audit.ORDER_FACTS), "order_id", STAMP)
+    return lookup_timeline(order_periods, timeline(serials, "instrument_id", STAMP), "instrument_id")
+
+
+def _sign_off_timeline(event_log: DataFrame) -> DataFrame:
+    """Each order's first calibrator and last approver, in a new period whenever their verdict changes.
+
+    An event that still stands is listed on the day it became known and carried forward from there.
+    Only the few that were corrected later are listed on each day until then.
+    """
+    changes = _changes_in(event_log, "id_orden", "id_estado", "id_usuario", "created_at")
+    events = timeline(records.typed_state_changes(changes, STAMP), "state_change_id", STAMP)
+    stands = F.col("until") == F.lit(FOR_EVER)
+    days = F.when(stands, F.array("since")).otherwise(F.sequence("since", "until"))
+    event = F.struct(*event_order(), "user_id")
+    so_far = Window.partitionBy("order_id").orderBy("day")
+
+    candidates, users = {}, {}
+    for milestone, pick, pick_of in ((CALIBRATED, F.min, F.least), (APPROVED, F.max, F.greatest)):
+        counts = (F.col("state_id") == milestone.state) & (F.col("day") < F.col("until"))
+        today, lasting = f"{milestone.name}_today", f"{milestone.name}_lasting"
+        candidates |= {today: pick(F.when(counts, event)), lasting: pick(F.when(counts & stands, event))}
+        users[f"user_{milestone.name}"] = pick_of(today, pick(lasting).over(so_far))["user_id"]
+
+    verdict = is_duty_segregation_compliant(*map(F.col, users))
+    turns = (
+        events.where(F.col("order_id").isNotNull() & F.col("state_id").isin(CALIBRATED.state, APPROVED.state))
+        .withColumn("day", F.explode(days))
+        .groupBy("order_id", "day")
+        .agg(*named(candidates))
+        .select("order_id", "day", *named(users))
+        .withColumn("is_turn", ~verdict.eqNullSafe(F.lag(verdict).over(so_far)))
+    )
+    return timeline(turns.where("is_turn").drop("is_turn"), "order_id", "day")
+
+
+def _totals_on(load_days: DataFrame, per_period: DataFrame) -> DataFrame:
+    """Add each period's counts where it begins, take them off where it ends, and read the running sums."""
+    edges = {
+        edge: {"as_of_date": F.col(edge), **{name: sign * F.col(name) for name in TOTALS}}
+        for edge, sign in (("since", 1), ("until", -1))
+    }
+    readings = load_days.withColumns({"rule_name": F.explode(F.lit(list(audit.RULES))), "is_read": F.lit(True)})
+    so_far = Window.partitionBy("rule_name").orderBy("as_of_date")
+    return (
+        union_all([per_period.select("rule_name", rows_by("edge", edges)), readings])
+        .groupBy("as_of_date", "rule_name")
+        .agg(*(total(name).alias(name) for name in TOTALS), F.bool_or("is_read").alias("is_read"))
+        .withColumns({name: F.sum(name).over(so_far) for name in TOTALS})
+        .where("is_read")
+        .drop("is_read")
     )
-    certificates = audit.attach_thresholds(accepted(parse_replies(ledger)), limits, floors)
-    evidence = lookup(load_days.from_arrival(certificates, "_processed_at"), daily_records, ["order_id", "day_no"])
-    outcomes = rule_outcomes(audit.with_verdicts(evidence), "day_no")
-    totals = count_outcomes(union_all([outcomes, load_days.days.select("day_no")]), "day_no")
-    return load_days.days.join(totals, "day_no").drop("day_no")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from calibrant.functions.numbers import sum_where
+from calibrant.functions.numbers import total
 from calibrant.functions.times import month_start
 from calibrant.operators.joins import lookup
 from calibrant.operators.milestones import event_order
@@ -43,15 +43,15 @@ def rules_with(wanted: int) -> Column:
     return F.concat_ws(",", *(F.when(F.col(rule) == wanted, rule) for rule in sorted(RULES)))
 
 
-def count_outcomes(outcomes: DataFrame, by: str) -> DataFrame:
+def count_outcomes(outcomes: DataFrame, *by: str) -> DataFrame:
     """Per ``by`` and rule: the certificates, and how many of them failed it or were undecided."""
     counted = {"failed": FAIL, "undecided": UNKNOWN}
-    totals = outcomes.groupBy(by).agg(
+    totals = outcomes.groupBy(*by).agg(
         F.count("pdf_filename").alias("certificates"),
         *(F.count_if(F.col(rule) == code).alias(f"{rule}_{name}") for rule in RULES for name, code in counted.items()),
     )
     per_rule = {rule: {name: F.col(f"{rule}_{name}") for name in counted} for rule in RULES}
-    return totals.select("*", rows_by("rule_name", per_rule)).select(by, "rule_name", "certificates", *counted)
+    return totals.select("*", rows_by("rule_name", per_rule)).select(*by, "rule_name", "certificates", *counted)
 
 
 def audit_findings(audit: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def compliance_by_instrument(audit: DataFrame) -> DataFrame:
     figures = {
         "grain": F.get(F.lit(["model", "brand", None, "total"]), F.grouping_id().cast("int")),
         "certificates": F.count("pdf_filename"),
-        "findings": sum_where("failures", F.lit(True)),
+        "findings": total("failures"),
         "failing_certificates": F.count_if(F.col("failures") > 0),
         "serial_mismatches": F.count_if(F.col("is_serial_synchronized") == FAIL),
     }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from calibrant.functions.numbers import sum_where, within_limits
+from calibrant.functions.numbers import sum_where, total, within_limits
 from calibrant.operators.joins import effective_join
 from calibrant.operators.ordered import in_sequence
 from calibrant.operators.shaping import one_row, rows_by, union_all
@@ -67,5 +67,5 @@ def check_floor_coverage(floors: DataFrame, parsed: DataFrame) -> DataFrame:
         union_all([stretches, affected])
         .withColumn("problem", F.when(F.col("periods") == 0, "gap").otherwise("overlap"))
         .groupBy(*stretches.columns, "problem")
-        .agg(sum_where("count", F.lit(True)).alias("certificates"))
+        .agg(total("count").alias("certificates"))
     )

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from calibrant.functions.times import format_seconds
 from calibrant.operators.joins import lookup
 from calibrant.operators.shaping import named, rows_by, stack
-from calibrant.operators.snapshots import (
-    STAMP,
-    current_rows,
-    differs_from,
-    list_loads,
-    value_columns,
-    with_previous_copy,
-)
+from calibrant.operators.snapshots import STAMP, current_rows, differs_from, list_loads, row_changes, value_columns
 from calibrant.plans.models.certificates import accepted
 
 # The columns of an event that nobody should ever change. The notification flags do change.
@@ -32,9 +25,8 @@ AUDITED_COLUMNS = {
 def version_history(log: DataFrame) -> DataFrame:
     """The type 2 history of any log. ``valid_to`` is exclusive; absence from a load ends nothing."""
     values = value_columns(log)
-    starts = with_previous_copy(log, values).where(F.col("previous").isNull() | differs_from("previous", *values))
     versions = Window.partitionBy("id").orderBy(STAMP)
-    return starts.select(
+    return row_changes(log, values).select(
         "id",
         F.row_number().over(versions).alias("version_no"),
         F.col(STAMP).alias("valid_from"),
@@ -56,8 +48,8 @@ def audit_trail_edits(event_log: DataFrame) -> DataFrame:
         for name in TRAIL_COLUMNS
     }
     return (
-        with_previous_copy(event_log, TRAIL_COLUMNS)
-        .where(F.col("previous").isNotNull() & differs_from("previous", *TRAIL_COLUMNS))
+        row_changes(event_log, TRAIL_COLUMNS)
+        .where(F.col("previous").isNotNull())
         .select("id", F.col(STAMP).alias("loaded_at"), rows_by("column_name", comparisons))
         .where("is_edited")
         .drop("is_edited")
@@ -66,7 +58,7 @@ def audit_trail_edits(event_log: DataFrame) -> DataFrame:
 
 def edits_after_approval(order_log: DataFrame, parsed: DataFrame) -> DataFrame:
     edits = (
-        with_previous_copy(order_log, [*AUDITED_COLUMNS.values(), "fecha_aprobado"])
+        row_changes(order_log, [*AUDITED_COLUMNS.values(), "fecha_aprobado"])
         .where(F.col("previous.fecha_aprobado").isNotNull() & differs_from("previous", *AUDITED_COLUMNS.values()))
         .select(
             F.col("id").cast("string").alias("order_id"),

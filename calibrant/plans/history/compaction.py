@@ -3,7 +3,7 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.functions.times import instant
@@ -19,17 +19,29 @@ class CompactLog(NamedTuple):
 
 
 def compact_log(log: DataFrame) -> CompactLog:
+    """Gather the loads that hold each distinct row, at most one entry per load, and cut them at the gaps."""
     values = value_columns(log)
     loads = list_loads({"log": log}).select(STAMP, "load_no")
-    # Along a run, the load's number and the count of the row's sightings rise in step.
-    sightings = F.row_number().over(Window.partitionBy("id", *values).orderBy("load_no"))
+    seen_in = F.sort_array(F.collect_set(F.struct(*loads.columns))).alias("seen_in")
+
+    def edges(step: int) -> Column:
+        """The loads whose neighbour on one side does not hold the row."""
+        return F.filter("seen_in", lambda load, i: ~F.get("seen_in", i + step).load_no.eqNullSafe(load.load_no + step))
+
     runs = (
-        lookup(log.distinct(), loads, STAMP)
-        .withColumn("_run", F.col("load_no") - sightings)
-        .groupBy("id", *values, "_run")
-        .agg(F.min(STAMP).alias("first_load"), F.max(STAMP).alias("last_load"), F.count("*").alias("load_count"))
+        lookup(log, loads, STAMP)
+        .groupBy("id", *values)
+        .agg(seen_in)
+        .select("*", F.inline(F.arrays_zip(edges(-1).alias("opening"), edges(1).alias("closing"))))
+        .select(
+            "id",
+            F.col("opening")[STAMP].alias("first_load"),
+            F.col("closing")[STAMP].alias("last_load"),
+            (F.col("closing.load_no") - F.col("opening.load_no") + 1).cast("long").alias("load_count"),
+            *values,
+        )
     )
-    return CompactLog(runs.select("id", "first_load", "last_load", "load_count", *values), loads)
+    return CompactLog(runs, loads)
 
 
 def restore_log(compact: CompactLog) -> DataFrame:

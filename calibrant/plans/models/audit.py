@@ -1,7 +1,5 @@
 """The compliance audit: each accepted certificate against the records that it should agree with."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ RULE_INPUTS = {
     rules.is_hum_uncertainty_valid: ("humidity_uncertainty_pct", "min_hum_u"),
 }
 RULES = tuple(rule.__name__ for rule in RULE_INPUTS)
+ORDER_FACTS = ("instrument_id", "entry_note_id", "is_onsite_calibration", "calibrated_at")
 AUDITED = ("order_id", "pdf_filename", "instrument_brand", "instrument_model")
 EVIDENCE_COLUMNS = (*AUDITED, *(name for rule, inputs in RULE_INPUTS.items() for name in (*inputs, rule.__name__)))
 AUDIT_SCHEMA = ", ".join([*(f"{name} string" for name in AUDITED), *(f"{rule} boolean" for rule in RULES)])
@@ -48,19 +47,16 @@ def attach_limits(certificates: DataFrame, limits: DataFrame, version: str = PRO
     return certificates
 
 
-def order_records(
-    orders: DataFrame, instruments: DataFrame, milestones: DataFrame, also_on: Sequence[str] = ()
-) -> DataFrame:
+def order_records(orders: DataFrame, instruments: DataFrame, milestones: DataFrame) -> DataFrame:
     """One row per order with all that the database says about it.
 
     The state log may know an order that the order table lacks. Joining these here, where every
     order is one row, leaves a single join in which one order can have very many certificates.
     """
-    key = ["order_id", *also_on]
-    facts = orders.select(*key, "instrument_id", "entry_note_id", "is_onsite_calibration", "calibrated_at")
     registered = instruments.withColumnRenamed("serial_number", "registered_serial_number")
-    people = milestones.select(*key, "user_calibrated", "user_approved").where(F.col("order_id").isNotNull())
-    return lookup(facts, registered, ["instrument_id", *also_on]).join(people, key, "full")
+    facts = lookup(orders.select("order_id", *ORDER_FACTS), registered, "instrument_id")
+    people = milestones.select("order_id", "user_calibrated", "user_approved").where(F.col("order_id").isNotNull())
+    return facts.join(people, "order_id", "full")
 
 
 def attach_records(certificates: DataFrame, records: DataFrame) -> DataFrame:

@@ -36,12 +36,12 @@ def int_orders_pivoted(state_changes: DataFrame) -> DataFrame:
     return pivot_milestones(state_changes, "order_id", MILESTONES).withColumns(durations)
 
 
-def sign_offs(state_changes: DataFrame, *also_by: str) -> DataFrame:
+def sign_offs(state_changes: DataFrame) -> DataFrame:
     """Only the calibration and approval milestones, for the known orders that have either."""
     signed = state_changes.where(
         F.col("order_id").isNotNull() & F.col("state_id").isin(CALIBRATED.state, APPROVED.state)
     )
-    return pivot_milestones(signed, ["order_id", *also_by], [CALIBRATED, APPROVED])
+    return pivot_milestones(signed, "order_id", [CALIBRATED, APPROVED])
 
 
 def canceled_orders(state_changes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calibrant.functions.numbers import total
 from calibrant.functions.text import normalize_text
 from calibrant.functions.times import calendar_date
 from calibrant.operators.components import connected_components
@@ -46,7 +47,5 @@ def instrument_identity_groups(instruments: DataFrame, orders: DataFrame) -> Dat
         .join(order_counts, "node", "left")
         .select("instrument_id", F.coalesce("component", "node").cast("string").alias("group_id"), "count")
     )
-    groups = members.groupBy("group_id").agg(
-        F.count("*").alias("group_size"), F.coalesce(F.sum("count"), F.lit(0)).alias("group_orders")
-    )
+    groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), total("count").alias("group_orders"))
     return lookup(members.drop("count"), groups, "group_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from calibrant.functions.bitmaps import id_bit, id_word
-from calibrant.functions.numbers import sum_where
+from calibrant.functions.numbers import sum_where, total
 from calibrant.functions.times import elapsed_hours
 from calibrant.operators.checks import check_not_null, check_unique
 from calibrant.operators.joins import attach_parameters
@@ -94,7 +94,7 @@ def link_health(child_log: DataFrame, column: str, target_log: DataFrame) -> Dat
     newest = target_log.agg(F.max(STAMP).alias("newest_load"))
     is_dangling = F.col("target").isNotNull() & F.col("last_seen").isNull()
     return attach_parameters(pointers.join(targets, "target", "left"), newest).agg(
-        sum_where("count", F.lit(True)).alias("child_rows"),
+        total("count").alias("child_rows"),
         sum_where("count", F.col("target").isNull()).alias("null_rows"),
         sum_where("count", is_dangling).alias("dangling_rows"),
         F.count_if(is_dangling).alias("dangling_keys"),

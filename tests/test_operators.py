@@ -20,8 +20,10 @@ from calibrant.operators.snapshots import (
     describe_changes,
     drop_superseded,
     latest_per_key,
+    row_changes,
     stamp_snapshot,
 )
+from calibrant.operators.timelines import FOR_EVER, lookup_timeline, timeline
 from calibrant.plans.history.compaction import compact_log, restore_load
 from calibrant.plans.quality.logs import failing_ids, summarize_id_checks
 from calibrant.sources.schemas import INSTRUMENTS, STATE_CHANGES
@@ -112,6 +114,26 @@ def test_changes_treat_null_as_a_value():
     assert_same_rows(describe_changes(before, after, "k").collect(), expected)
 
 
+def test_a_return_to_earlier_values_is_a_change_and_an_absence_is_not():
+    rows = [(1, "a", LOAD_1), (1, None, LOAD_2), (1, "a", LOAD_3), (2, "b", LOAD_1), (2, "b", LOAD_3)]
+    changes = row_changes(frame("id long, v string, _ingested_at timestamp_ntz", rows * 2), ["v"])
+    assert sorted(changes.collect()) == [
+        (1, LOAD_1, "a", None),
+        (1, LOAD_2, None, ("a",)),
+        (1, LOAD_3, "a", (None,)),
+        (2, LOAD_1, "b", None),
+    ]
+
+
+def test_a_period_is_split_where_its_keys_timeline_changes():
+    first, second, third = (load.date() for load in (LOAD_1, LOAD_2, LOAD_3))
+    changes = [("k", LOAD_2, "overtaken"), ("k", LOAD_2 + timedelta(hours=1), "a"), ("k", LOAD_3, "b")]
+    periods = timeline(frame("key string, at timestamp_ntz, v string", changes), "key", "at")
+    rows = frame("key string, since date, until date", [("k", first, FOR_EVER), ("other", first, third)])
+    expected = [("k", first, second, None), ("k", second, third, "a"), ("k", third, FOR_EVER, "b")]
+    assert_same_rows(lookup_timeline(rows, periods, "key").collect(), [*expected, ("other", first, third, None)])
+
+
 def test_each_load_can_be_restored_from_the_compact_log():
     rows = awkward_tables()[INSTRUMENTS]
     compact = compact_log(frame(INSTRUMENTS, rows))
