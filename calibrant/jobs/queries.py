@@ -147,6 +147,6 @@ def findings_register(spark: SparkSession, data_dir: str) -> DataFrame:
     register = target.table(ANALYTICS, "findings_register", merging.REGISTER_KEY, merging.REGISTER_SCHEMA)
     lab = Lab(target)
     first_day = lab[ORDERS].agg(calendar_date(F.min(STAMP))).first()[0]
-    merging.register_findings(audit_findings(Lab(known_on(lab, first_day)).audit_evidence()), register, "first load")
-    merging.register_findings(audit_findings(lab.audit_evidence()), register, "all loads")
+    for run, known in {"first load day": Lab(known_on(target, first_day)), "all loads": lab}.items():
+        merging.register_findings(audit_findings(known.audit_evidence()), register, run)
     return register.read().select("pdf_filename", "rule_name", "order_id", "status")

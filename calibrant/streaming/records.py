@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calibrant.functions.bitmaps import id_bit, id_word
 from calibrant.functions.rules import is_duty_segregation_compliant
 from calibrant.functions.times import calendar_date
 from calibrant.jobs.merging import apply_state_changes, newer_rows
+from calibrant.operators.joins import restrict_to_batch
 from calibrant.operators.snapshots import STAMP, current_rows
 from calibrant.plans.models.milestones import sign_offs
 from calibrant.plans.models.records import typed_orders
@@ -56,16 +58,28 @@ def stream_duty_segregation(event_rows: DataFrame, target: Warehouse) -> Table:
 def stream_daily_state_counts(event_rows: DataFrame, target: Warehouse) -> Table:
     """Keep ``daily_state_counts`` at the exact number of events per day and state.
 
-    Every load repeats all old events; Spark's state store remembers which ones have been counted.
+    Every load repeats all old events, so Spark's state store keeps the ids already counted, as a
+    bitmap per block of ids. Unlike ``dropDuplicates``, that merges copies before the shuffle, and a
+    busy day is spread over many keys. Each batch adds up the blocks of the days that it touched.
     """
     groups = ["calendar_day", "state_id"]
+    blocks = target.table(INTERMEDIATE, "daily_state_blocks", [*groups, "block"])
     counts = target.table(ANALYTICS, "daily_state_counts", groups, DAILY_COUNT_SCHEMA)
-    running = (
+    per_block = (
         event_rows.dropna(subset="created_at")
-        .select("id", calendar_date(F.col("created_at")).alias("calendar_day"), F.col("id_estado").alias("state_id"))
-        .dropDuplicates()
-        .groupBy(*groups)
-        .agg(F.count("*").alias("event_count"))
+        .groupBy(
+            calendar_date(F.col("created_at")).alias("calendar_day"),
+            F.col("id_estado").alias("state_id"),
+            id_word(F.col("id")).alias("block"),
+        )
+        .agg(F.bit_count(F.bit_or(id_bit(F.col("id")))).alias("events"))
     )
-    catch_up(running, target, "daily_state_counts", lambda updated, _: counts.upsert(updated), mode="update")
+
+    def store(updated: DataFrame, tag: str) -> None:
+        # The write is not tagged: a replayed batch must be computed in full for its state to be saved.
+        touched = blocks.upsert(updated).select(*groups).distinct()
+        their_blocks = restrict_to_batch(blocks.read(), touched, groups)
+        counts.upsert(their_blocks.groupBy(*groups).agg(F.sum("events").alias("event_count")))
+
+    catch_up(per_block, target, "daily_state_counts", store, mode="update")
     return counts

@@ -1,4 +1,4 @@
-"""Decoding, prompting and inference."""
+"""Decoding, prompting and inference. Replies, keys and broken files are made up for the tests."""
 
 import io
 import json

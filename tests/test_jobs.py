@@ -1,4 +1,4 @@
-"""The batch jobs: first runs, repeated runs, and restarts after a failure."""
+"""The batch jobs: first runs, repeated runs and restarts. Replies and broken files are made up for the tests."""
 
 from datetime import datetime, timedelta
 from itertools import permutations

@@ -12,7 +12,7 @@ from calibrant.sources.files import stream_files
 from calibrant.sources.schemas import FILES, LEDGER, ORDERS, STATE_CHANGES, TEXTS
 from calibrant.sources.tables import Table
 from calibrant.statements import statement
-from calibrant.streaming import documents, queries
+from calibrant.streaming import documents, queries, records
 from tests.awkward import awkward_tables
 from tests.building import LOAD_1, LOAD_2, LOAD_3, deliver, pdf
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -63,6 +63,23 @@ def test_shuffled_arrivals_and_a_crash_end_with_the_stated_result(spark, tmp_pat
     assert spark.streams.active == []
 
 
+@pytest.mark.parametrize(
+    ("stream", "name"),
+    [
+        (records.stream_current_orders, ORDERS),
+        (records.stream_duty_segregation, STATE_CHANGES),
+        (records.stream_daily_state_counts, STATE_CHANGES),
+    ],
+)
+def test_loads_may_arrive_newest_first_in_many_batches_of_one_run(spark, tmp_path, warehouse, stream, name):
+    rows, export = awkward_tables(seed=2)[name], tmp_path / "export"
+    for stamp in sorted({row[-1] for row in rows}, reverse=True):
+        deliver(export, name, [row for row in rows if row[-1] == stamp])
+    table = stream(Export(spark, str(export)).stream(name, maxBytesPerTrigger=1), warehouse)
+    assert len(table.writes()) > 2
+    assert_matches_sql(table.read(), statement(stream.__name__), str(export))
+
+
 def test_a_folder_is_streamed_once_per_file(spark, tmp_path, warehouse, calls):
     folder = tmp_path / "server"
     (folder / "drafts").mkdir(parents=True)
