@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from calibrant.adapters.clients import ChatCompletionsClient
 from calibrant.adapters.decoders import decode_plain_pdf, pypdf_decoder
 from calibrant.functions.times import utc_now
-from calibrant.jobs import build, documents, extraction, intake, loading
+from calibrant.jobs import build, documents, extraction, intake, loading, merging
 from calibrant.operators.decoding import Decoder
 from calibrant.plans.compliance import queries as compliance_queries
 from calibrant.plans.documents import queries as document_queries
@@ -32,8 +32,8 @@ from calibrant.plans.quality.logs import ID_UNIQUE
 from calibrant.session import get_session
 from calibrant.sources.database import Database, read_jdbc_snapshot
 from calibrant.sources.files import stream_files
-from calibrant.sources.schemas import LOG_SCHEMAS
-from calibrant.sources.warehouse import Warehouse
+from calibrant.sources.schemas import LOG_SCHEMAS, STATE_CHANGES
+from calibrant.sources.warehouse import INTERMEDIATE, Warehouse
 from calibrant.streaming import queries as stream_queries
 from calibrant.streaming.documents import stream_documents
 
@@ -133,6 +133,27 @@ def audit_new_files(target: Warehouse, options: Options) -> Outcome:
     return verdicts.per_file()
 
 
+def merge_loads(target: Warehouse, options: Options) -> Outcome:
+    """Merge each log's new loads into a stored table of its current rows."""
+    for name in LOG_SCHEMAS:
+        current = target.table(INTERMEDIATE, f"{name}_current", ["id"])
+        merging.merge_current_state(merging.unmerged_loads(target[name], current), current)
+    return f"Merged {', '.join(LOG_SCHEMAS)}"
+
+
+def refresh_milestones(target: Warehouse, options: Options) -> Outcome:
+    """Apply the state log's new loads to the stored live milestones."""
+    milestones = merging.live_milestones(target)
+    milestones.apply(merging.unmerged_loads(target[STATE_CHANGES], milestones.events))
+    return milestones.table.read()
+
+
+def register_findings(target: Warehouse, options: Options) -> Outcome:
+    """Audit now, and mark each failure in the register as new, open or resolved."""
+    findings = compliance_queries.audit_findings(target.spark, target.root)
+    return merging.register_findings(findings, target, run=f"{options.now or utc_now():%Y-%m-%d}")
+
+
 def check(target: Warehouse, options: Options) -> Outcome:
     """Fail if a log is stale, has a null id or holds an id twice in one load."""
     ids = quality_queries.check_sources(target.spark, target.root, target.root).where(F.col("check_name") != ID_UNIQUE)
@@ -201,6 +222,9 @@ def make_parser() -> argparse.ArgumentParser:
         retry_failures: [model],
         reread_truncated: [model],
         audit_new_files: [folder, decoder, model],
+        merge_loads: [],
+        refresh_milestones: [],
+        register_findings: [],
         check: [],
         report: [named],
         sql: [statement],

@@ -8,11 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calibrant.functions.times import calendar_date
 from calibrant.operators.joins import pending, restrict_to_batch
-from calibrant.operators.shaping import union_all
 from calibrant.operators.snapshots import STAMP, current_rows, differs_from, with_stored_row
+from calibrant.plans.models.milestones import int_orders_pivoted
 from calibrant.plans.models.records import typed_state_changes
-from calibrant.sources.tables import Table
+from calibrant.sources.tables import SnapshotLog, Table
+from calibrant.sources.warehouse import ANALYTICS, INTERMEDIATE, Warehouse
 from calibrant.storage import materialize
 
 FIRST_STAMP = "first_ingested_at"
@@ -23,6 +25,12 @@ REGISTER_SCHEMA = """
     pdf_filename string, rule_name string, order_id string, status string, found_in string, changed_in string"""
 
 
+def unmerged_loads(log: SnapshotLog, merged: Table) -> DataFrame:
+    """A log from the day of the newest load in ``merged`` on."""
+    last_day = merged.read().agg(calendar_date(F.max(STAMP))).first()[0] if merged.exists() else None
+    return log.read(since=last_day)
+
+
 def merge_current_state(delivery: DataFrame, current: Table) -> None:
     """Upsert raw log rows: each id keeps its newest row whole, and the stamp of its oldest."""
     values = [name for name in delivery.columns if name not in current.key]
@@ -46,47 +54,72 @@ def merge_current_state(delivery: DataFrame, current: Table) -> None:
 
 def newer_rows(arrived: DataFrame, current: Table, stamp: str = STAMP) -> DataFrame:
     """The arrived rows, one per key, that are unknown or newer, each with the ``stored`` row it displaces."""
-    stored = current.read() if current.exists() else arrived.where(F.lit(False))
-    compared = with_stored_row(arrived, stored, current.key)
+    compared = with_stored_row(arrived, current.read(), current.key)
     return compared.where(F.col("stored").isNull() | (F.col(stamp) > F.col("stored")[stamp]))
 
 
-def apply_state_changes(
-    delivery: DataFrame, events: Table, summaries: Table, summarize: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge raw state changes into ``events``, and redo the ``summaries`` of just the orders they alter.
+class OrderSummaries:
+    """A ``table`` with a row per order, kept current from raw state changes.
 
-    ``summarize`` gives at most one row per order from current events. An event that moves alters
-    both orders, and an order that is left without a summary is removed. The summaries are written
-    first: until the events are stored too, a rerun finds the same changes and writes the same rows.
+    ``summarize`` gives at most one row per order from current events. Beside the table lie every
+    event's newest copy, and the orders whose row is out of date.
     """
-    arrived = typed_state_changes(current_rows(delivery), STAMP).select(*EVENT_COLUMNS, STAMP)
-    if not events.exists():
-        arrived = materialize(arrived)
-        summaries.replace(summarize(arrived))
-        events.append(arrived)
-        return
 
-    newer = materialize(newer_rows(arrived, events))
-    if newer.isEmpty():
-        return
+    def __init__(
+        self, target: Warehouse, name: str, summarize: Callable[[DataFrame], DataFrame], schema: str | None = None
+    ):
+        self.table = target.table(ANALYTICS, name, ["order_id"], schema)
+        self.events = target.table(INTERMEDIATE, f"{name}_events", ["state_change_id"])
+        self._stale = target.table(INTERMEDIATE, f"{name}_stale_orders", schema="order_id string")
+        self._summarize = summarize
+
+    def apply(self, delivery: DataFrame) -> None:
+        """Merge a delivery, and redo just the orders that it alters.
+
+        Orders are marked stale before their events change and cleared only once they are redone, so
+        whatever a stopped run leaves undone, the next one finishes.
+        """
+        arrived = typed_state_changes(current_rows(delivery), STAMP).select(*EVENT_COLUMNS, STAMP)
+        if not self.events.exists():
+            arrived = materialize(arrived)
+            self.table.replace(self._summarize(arrived))
+            self.events.append(arrived)
+            return
+        newer = materialize(newer_rows(arrived, self.events))
+        if not newer.isEmpty():
+            self._stale.append(_altered_orders(newer))
+            self.events.upsert(newer.drop("stored"))
+        self._redo_stale_orders()
+
+    def _redo_stale_orders(self) -> None:
+        orders = self._stale.read()
+        if orders.isEmpty():
+            return
+        redone = materialize(self._summarize(restrict_to_batch(self.events.read(), orders, "order_id")))
+        self.table.upsert(redone, removed=pending(orders, redone, "order_id"))
+        self._stale.replace(orders.where(F.lit(False)))
+
+
+def _altered_orders(newer: DataFrame) -> DataFrame:
+    """The orders of new or changed events. An event that moves alters both orders."""
     is_known = F.col("stored").isNotNull()
+    both = F.when(is_known, F.array("order_id", "stored.order_id")).otherwise(F.array("order_id"))
     altered = newer.where(~is_known | differs_from("stored", *EVENT_COLUMNS))
-    both_orders = F.when(is_known, F.array("order_id", "stored.order_id")).otherwise(F.array("order_id"))
-    orders = materialize(altered.select(F.explode(both_orders).alias("order_id")).distinct())
+    return altered.select(F.explode(both).alias("order_id")).distinct()
+
 
-    unaltered = pending(restrict_to_batch(events.read(), orders, "order_id"), altered, events.key)
-    redone = materialize(summarize(union_all([unaltered, altered.drop("stored")])))
-    summaries.upsert(redone, removed=pending(orders, redone, "order_id"))
-    events.upsert(newer.drop("stored"))
+def live_milestones(target: Warehouse) -> OrderSummaries:
+    """The rows of ``int_orders_pivoted``, kept current load by load instead of rebuilt from the whole log."""
+    return OrderSummaries(target, "live_milestones", int_orders_pivoted)
 
 
-def register_findings(findings: DataFrame, register: Table, run: str) -> None:
-    """Merge the findings of a complete audit, named ``run``, into the register, which never loses a row.
+def register_findings(findings: DataFrame, target: Warehouse, run: str) -> DataFrame:
+    """Merge the findings of a complete audit into ``findings_register``, which loses no row, and return it.
 
     A failure is ``new`` in the run that first finds it, ``open`` when a later run finds it too, and
     ``resolved`` when one does not. Runs must be merged in order; repeating the last changes nothing.
     """
+    register = target.table(ANALYTICS, "findings_register", REGISTER_KEY, REGISTER_SCHEMA)
     failures = findings.where(F.col("outcome") == "fail").select(*REGISTER_KEY, F.struct("order_id").alias("failure"))
     found_in = F.coalesce("found_in", F.lit(run))
     status = F.when(F.col("failure").isNull(), "resolved").when(found_in == run, "new").otherwise("open")
@@ -96,3 +129,4 @@ def register_findings(findings: DataFrame, register: Table, run: str) -> None:
         .where(~status.eqNullSafe(F.col("status")) | (order_id != F.col("order_id")))
         .withColumns({"order_id": order_id, "status": status, "found_in": found_in, "changed_in": F.lit(run)})
     )
+    return register.read()

@@ -24,9 +24,8 @@ from calibrant.plans.compliance.findings import audit_findings
 from calibrant.plans.documents.prompts import BATCH_LIMIT, STAND_IN, Extractor, pending_names, reply_values
 from calibrant.plans.models.catalog import Lab
 from calibrant.plans.models.certificates import parse_replies, stg_pdf__parsed, with_response_fields
-from calibrant.plans.models.milestones import int_orders_pivoted
 from calibrant.sources.schemas import FILES, LEDGER, ORDERS, STATE_CHANGES
-from calibrant.sources.warehouse import ANALYTICS, INTERMEDIATE, open_sources, workspace
+from calibrant.sources.warehouse import open_sources, workspace
 
 REHEARSAL_CLOCK = datetime(2026, 6, 2)
 
@@ -132,21 +131,19 @@ def audit_new_files(
 def refresh_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the newest load to the milestones of all earlier ones. Returns them with what changed."""
     target = workspace(spark, data_dir)
-    events = target.table(INTERMEDIATE, "milestone_events", key=["state_change_id"])
-    milestones = target.table(INTERMEDIATE, "int_orders_pivoted", key=["order_id"])
+    milestones = merging.live_milestones(target)
     earlier, newest = split_newest_load(target[STATE_CHANGES])
-    merging.apply_state_changes(earlier, events, milestones, int_orders_pivoted)
-    before = milestones.read()
-    merging.apply_state_changes(newest, events, milestones, int_orders_pivoted)
-    return describe_changes(before, milestones.read(), "order_id")
+    milestones.apply(earlier)
+    before = milestones.table.read()
+    milestones.apply(newest)
+    return describe_changes(before, milestones.table.read(), "order_id")
 
 
 def findings_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the audit of the first load day, then today's. Returns each failure as new, open or resolved."""
     target = workspace(spark, data_dir)
-    register = target.table(ANALYTICS, "findings_register", merging.REGISTER_KEY, merging.REGISTER_SCHEMA)
     lab = Lab(target)
     first_day = lab[ORDERS].agg(calendar_date(F.min(STAMP))).first()[0]
     for run, known in {"first load day": Lab(known_on(target, first_day)), "all loads": lab}.items():
-        merging.register_findings(audit_findings(known.audit_evidence()), register, run)
-    return register.read().select("pdf_filename", "rule_name", "order_id", "status")
+        register = merging.register_findings(audit_findings(known.audit_evidence()), target, run)
+    return register.select("pdf_filename", "rule_name", "order_id", "status")

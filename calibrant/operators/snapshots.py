@@ -44,7 +44,7 @@ def value_columns(log: DataFrame) -> list[str]:
 
 
 def split_newest_load(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of all earlier loads, and those of the newest. A literal stamp lets the scans skip files."""
+    """The rows of all earlier loads, and those of the newest. Its stamp is looked up once, now."""
     newest = F.lit(log.agg(F.max(STAMP).cast("string")).first()[0]).cast("timestamp_ntz")
     return log.where(F.col(STAMP) < newest), log.where(F.col(STAMP) == newest)
 

@@ -111,7 +111,7 @@ def audited_instruments(instruments: DataFrame) -> DataFrame:
 
 def flatten_hierarchy(instruments: DataFrame, models: DataFrame, brands: DataFrame) -> DataFrame:
     """Add each instrument's model and brand; a dangling id gives nulls and keeps the instrument."""
-    return lookup(instruments, lookup(models, brands, "brand_id"), "model_id")
+    return lookup(lookup(instruments, models, "model_id"), brands, "brand_id")
 
 
 def dim_instruments(instruments: DataFrame, models: DataFrame, brands: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ policy may remove ``superseded()`` folders. A table has one writer at a time.
 import copy
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -204,16 +205,20 @@ class SnapshotLog:
     def exists(self) -> bool:
         return self.initial is not None or bool(self._load_days())
 
-    def read(self) -> DataFrame:
-        """All loads, under the newest one's columns in lower case. A new column is null in older loads."""
-        parts = [] if self.initial is None else [self.initial]
+    def read(self, since: date | None = None) -> DataFrame:
+        """All loads, or those from a day on, without opening the others.
+
+        The columns are those of the newest load, in lower case. A new column is null in older loads.
+        """
+        parts = [] if self.initial is None else [self.initial.withColumn(LOAD_DATE, calendar_date(F.col(STAMP)))]
         if days := self._load_days():
             schema = self.spark.read.parquet(storage.escape_glob(days[-1]), mergeSchema=True).schema
-            stored = self.spark.read.schema(schema).parquet(storage.escape_glob(self.path)).drop(LOAD_DATE)
+            stored = self.spark.read.schema(schema).parquet(storage.escape_glob(self.path))
             parts.append(stored.toDF(*map(str.lower, stored.columns)))
         if not parts:
             raise MissingTable(self.path)
-        return union_all(parts)
+        loads = union_all(parts)
+        return (loads.where(F.col(LOAD_DATE) >= since) if since else loads).drop(LOAD_DATE)
 
     def append(self, snapshot: DataFrame) -> int:
         """Add stamped rows, creating the log if need be, and return their number."""

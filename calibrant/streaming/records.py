@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from calibrant.functions.bitmaps import id_bit, id_word
 from calibrant.functions.rules import is_duty_segregation_compliant
 from calibrant.functions.times import calendar_date
-from calibrant.jobs.merging import apply_state_changes, newer_rows
+from calibrant.jobs.merging import OrderSummaries, newer_rows
 from calibrant.operators.joins import restrict_to_batch
 from calibrant.operators.snapshots import STAMP, current_rows
 from calibrant.plans.models.milestones import sign_offs
@@ -41,18 +41,14 @@ def stream_duty_segregation(event_rows: DataFrame, target: Warehouse) -> Table:
     A correction can withdraw any event, so all of them must be remembered. They are kept by event
     id: state per order would put all events of a standing order into one value.
     """
-    events = target.table(INTERMEDIATE, "duty_segregation_events", ["state_change_id"])
-    verdicts = target.table(ANALYTICS, "duty_segregation", ["order_id"], DUTY_SCHEMA)
 
     def with_verdict(state_changes: DataFrame) -> DataFrame:
         verdict = is_duty_segregation_compliant(F.col("user_calibrated"), F.col("user_approved"))
         return sign_offs(state_changes).withColumn("is_duty_segregation_compliant", verdict)
 
-    def store(batch: DataFrame, tag: str) -> None:
-        apply_state_changes(batch, events, verdicts, with_verdict)
-
-    catch_up(event_rows, target, "duty_segregation", store)
-    return verdicts
+    verdicts = OrderSummaries(target, "duty_segregation", with_verdict, DUTY_SCHEMA)
+    catch_up(event_rows, target, "duty_segregation", lambda batch, tag: verdicts.apply(batch))
+    return verdicts.table
 
 
 def stream_daily_state_counts(event_rows: DataFrame, target: Warehouse) -> Table:

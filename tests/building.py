@@ -5,6 +5,7 @@ import os
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from calibrant.adapters.clients import read_labelled_lines
 from calibrant.adapters.decoders import decode_plain_pdf
 from calibrant.plans.documents.prompts import Extractor
 from calibrant.sources.schemas import LOG_SCHEMAS, SCHEMAS
+from calibrant.sources.tables import Table
 
 LOAD_1, LOAD_2, LOAD_3 = (datetime(2026, 5, day) for day in (1, 2, 3))
 # Values for the columns that are never null, where a test does not care about them.
@@ -102,6 +104,19 @@ def fails_when(condition: Column) -> Column:
     return F.when(condition, F.raise_error("stopped on purpose")).isNull()
 
 
+def stop_after_writes(monkeypatch, allowed: int) -> None:
+    """Make the job die right after a number of table writes."""
+    write, done = Table._write, count(1)
+
+    def write_and_stop(*arguments, **options):
+        stored = write(*arguments, **options)
+        if next(done) >= allowed:
+            raise RuntimeError("stopped on purpose")
+        return stored
+
+    monkeypatch.setattr(Table, "_write", write_and_stop)
+
+
 class CallLog:
     """Counts, across Python workers, what reaches a decoder or a model client. Can make them fail."""
 

@@ -12,7 +12,6 @@ from calibrant.jobs import build, documents, extraction, intake, loading, mergin
 from calibrant.plans.documents.prompts import STAND_IN, Extractor
 from calibrant.plans.models.catalog import MODELS
 from calibrant.plans.models.certificates import stg_pdf__parsed
-from calibrant.plans.models.milestones import int_orders_pivoted
 from calibrant.sources.schemas import BRANDS, FILES, LEDGER, ORDERS, STATE_CHANGES, TEXTS
 from calibrant.sources.warehouse import ANALYTICS, INTERMEDIATE, STAGING, Warehouse
 from calibrant.statements import statement
@@ -28,6 +27,7 @@ from tests.building import (
     operational_tables,
     pdf,
     sources,
+    stop_after_writes,
 )
 from tests.comparing import assert_same_rows, run_sql
 
@@ -231,24 +231,45 @@ def test_deliveries_can_be_merged_in_any_order(warehouse):
         assert_same_rows(current.read().collect(), expected)
 
 
+def calibrations(stamp: datetime, orders: dict[int, int | None]):
+    """A load in which each event calibrates an order, by a user with the event's own id."""
+    rows = [(event, order, 3, event, LOAD_1, None, None, None, stamp) for event, order in orders.items()]
+    return frame(STATE_CHANGES, rows)
+
+
 def test_a_load_rewrites_only_the_orders_that_it_alters(warehouse):
-    def load(stamp: datetime, orders: dict[int, int | None]):
-        rows = [(event, order, 3, event, LOAD_1, None, None, None, stamp) for event, order in orders.items()]
-        earlier = len(milestones.writes())
-        merging.apply_state_changes(frame(STATE_CHANGES, rows), events, milestones, int_orders_pivoted)
-        written = milestones.writes()[earlier:]
-        return {row.order_id for write in written for row in milestones.read_writes(write).collect()}
-
-    events = warehouse.table(INTERMEDIATE, "events", ["state_change_id"])
-    milestones = warehouse.table(INTERMEDIATE, "milestones", ["order_id"])
-    load(LOAD_1, {1: 10, 2: 20, 3: 30, 4: None})
-    moved = {1: 10, 2: 30, 3: 30, 4: None, 5: 50}
-    assert load(LOAD_2, moved) == {"20", "30", "50"}
-    assert load(LOAD_2, moved) == set()
-    stored = milestones.read().select("order_id", "user_calibrated")
+    def rewritten_by(load) -> set:
+        earlier = len(table.writes())
+        milestones.apply(load)
+        return {row.order_id for write in table.writes()[earlier:] for row in table.read_writes(write).collect()}
+
+    milestones = merging.live_milestones(warehouse)
+    table = milestones.table
+    milestones.apply(calibrations(LOAD_1, {1: 10, 2: 20, 3: 30, 4: None}))
+    moved = calibrations(LOAD_2, {1: 10, 2: 30, 3: 30, 4: None, 5: 50})
+    assert rewritten_by(moved) == {"20", "30", "50"}
+    assert rewritten_by(moved) == set()
+    stored = table.read().select("order_id", "user_calibrated")
     assert_same_rows(stored.collect(), [("10", "1"), ("30", "2"), (None, "4"), ("50", "5")])
 
 
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_a_stopped_refresh_is_put_right_even_if_the_next_load_undoes_the_change(warehouse, monkeypatch, writes):
+    def load_and_refresh(stamp: datetime, orders: dict[int, int]):
+        target = Warehouse(warehouse.spark, warehouse.root)
+        log, milestones = target.log(STATE_CHANGES), merging.live_milestones(target)
+        log.append(calibrations(stamp, orders))
+        milestones.apply(merging.unmerged_loads(log, milestones.events))
+        return milestones.table.read()
+
+    load_and_refresh(LOAD_1, {1: 10})
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped on purpose"):
+        stop_after_writes(patched, writes)
+        load_and_refresh(LOAD_2, {1: 20, 2: 30})
+    stored = load_and_refresh(LOAD_3, {1: 10, 2: 30})
+    assert_same_rows(stored.select("order_id", "user_calibrated").collect(), [("10", "1"), ("30", "2")])
+
+
 def test_refreshed_milestones_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     log = awkward_tables()[STATE_CHANGES]
     newest = max(row[-1] for row in log)
@@ -260,13 +281,10 @@ def test_refreshed_milestones_equal_a_full_rebuild(spark, awkward_dir, tmp_path)
 
 
 def test_findings_are_opened_resolved_and_reopened(warehouse):
-    register = warehouse.table(ANALYTICS, "register", merging.REGISTER_KEY, merging.REGISTER_SCHEMA)
-
     def audit(run: str, **outcomes: str) -> dict[str, str]:
         rows = [(name, "rule", "1234", outcome) for name, outcome in outcomes.items()]
         findings = frame("pdf_filename string, rule_name string, order_id string, outcome string", rows)
-        merging.register_findings(findings, register, run)
-        return dict(register.read().select("pdf_filename", "status").collect())
+        return dict(merging.register_findings(findings, warehouse, run).select("pdf_filename", "status").collect())
 
     assert audit("1", a="fail", b="fail", d="unknown") == {"a": "new", "b": "new"}
     for _ in range(2):

@@ -2,7 +2,6 @@
 
 import random
 from datetime import timedelta
-from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,11 +9,10 @@ from pyspark.errors import StreamingQueryException
 from calibrant.sources.export import Export
 from calibrant.sources.files import stream_files
 from calibrant.sources.schemas import FILES, LEDGER, ORDERS, STATE_CHANGES, TEXTS
-from calibrant.sources.tables import Table
 from calibrant.statements import statement
 from calibrant.streaming import documents, queries, records
 from tests.awkward import awkward_tables
-from tests.building import LOAD_1, LOAD_2, LOAD_3, deliver, pdf
+from tests.building import LOAD_1, LOAD_2, LOAD_3, deliver, pdf, stop_after_writes
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 STREAMED = {
@@ -28,19 +26,6 @@ STREAMED = {
 }
 
 
-def stop_after_writes(monkeypatch, allowed: int) -> None:
-    """Make the job die right after a number of table writes, before the stream records its progress."""
-    write, done = Table._write, count(1)
-
-    def write_and_stop(*arguments, **options):
-        stored = write(*arguments, **options)
-        if next(done) >= allowed:
-            raise RuntimeError("stopped on purpose")
-        return stored
-
-    monkeypatch.setattr(Table, "_write", write_and_stop)
-
-
 @pytest.mark.parametrize("stream", STREAMED, ids=lambda stream: stream.__name__)
 def test_shuffled_arrivals_and_a_crash_end_with_the_stated_result(spark, tmp_path, monkeypatch, stream):
     export, target = tmp_path / "export", str(tmp_path / "warehouse")

@@ -93,6 +93,17 @@ def test_a_log_is_plain_parquet_in_upper_case_and_takes_new_columns(spark, wareh
     assert_same_rows(stored.collect(), [(1, None, LOAD_1), (2, None, LOAD_1), (1, "x", LOAD_2)])
 
 
+def test_reading_recent_loads_does_not_open_earlier_ones(warehouse):
+    log = warehouse.log(BRANDS)
+    for stamp in (LOAD_1, LOAD_2, LOAD_3):
+        append_snapshot(frame("id long", [(1,)]), log, stamp)
+    for file in Path(log.path).glob(f"*={LOAD_1.date()}/*.parquet"):
+        file.write_text("corrupted on purpose")
+    assert_same_rows(log.read(since=LOAD_2.date()).collect(), [(1, LOAD_2), (1, LOAD_3)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        log.read().collect()
+
+
 def test_views_follow_later_loads_through_other_views(spark, warehouse):
     database = operational_tables(
         instrumentos_clientes=[{"id": 1, "id_cliente": 7, "id_modelo": 2}],
