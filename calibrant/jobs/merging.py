@@ -1,11 +1,8 @@
-"""Keeping stored tables current by writing only what a delivery changes.
-
-Deliveries may come late, twice or in any order; the tables end up the same.
-"""
+"""Keeping stored tables current by writing only what a delivery changes. Repeating one changes nothing."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.functions.times import calendar_date
@@ -32,7 +29,7 @@ def unmerged_loads(log: SnapshotLog, merged: Table) -> DataFrame:
 
 
 def merge_current_state(delivery: DataFrame, current: Table) -> None:
-    """Upsert raw log rows: each id keeps its newest row whole, and the stamp of its oldest."""
+    """Upsert raw log rows, delivered in any order: each id keeps its newest row whole, and the stamp of its oldest."""
     values = [name for name in delivery.columns if name not in current.key]
     first_seen = delivery.groupBy("id").agg(F.min(STAMP).alias(FIRST_STAMP))
     arrived = current_rows(delivery).join(first_seen, "id")
@@ -73,23 +70,29 @@ class OrderSummaries:
         self._stale = target.table(INTERMEDIATE, f"{name}_stale_orders", schema="order_id string")
         self._summarize = summarize
 
-    def apply(self, delivery: DataFrame) -> None:
+    def apply(self, delivery: DataFrame, may_be_late: bool = False) -> None:
         """Merge a delivery, and redo just the orders that it alters.
 
         Orders are marked stale before their events change and cleared only once they are redone, so
         whatever a stopped run leaves undone, the next one finishes.
+
+        An unchanged event is not written again. If deliveries ``may_be_late``, it has to be: only its
+        newer stamp can turn away an older copy that is still on its way.
         """
         arrived = typed_state_changes(current_rows(delivery), STAMP).select(*EVENT_COLUMNS, STAMP)
-        if not self.events.exists():
-            arrived = materialize(arrived)
-            self.table.replace(self._summarize(arrived))
+        if self.events.exists():
+            newer = newer_rows(arrived, self.events)
+            self._change_events(materialize(newer if may_be_late else newer.where(_is_altered())))
+        else:
             self.events.append(arrived)
-            return
-        newer = materialize(newer_rows(arrived, self.events))
+        if not self.table.exists():
+            self.table.replace(self._summarize(self.events.read()))
+        self._redo_stale_orders()
+
+    def _change_events(self, newer: DataFrame) -> None:
         if not newer.isEmpty():
             self._stale.append(_altered_orders(newer))
             self.events.upsert(newer.drop("stored"))
-        self._redo_stale_orders()
 
     def _redo_stale_orders(self) -> None:
         orders = self._stale.read()
@@ -100,12 +103,14 @@ class OrderSummaries:
         self._stale.replace(orders.where(F.lit(False)))
 
 
+def _is_altered() -> Column:
+    return F.col("stored").isNull() | differs_from("stored", *EVENT_COLUMNS)
+
+
 def _altered_orders(newer: DataFrame) -> DataFrame:
     """The orders of new or changed events. An event that moves alters both orders."""
-    is_known = F.col("stored").isNotNull()
-    both = F.when(is_known, F.array("order_id", "stored.order_id")).otherwise(F.array("order_id"))
-    altered = newer.where(~is_known | differs_from("stored", *EVENT_COLUMNS))
-    return altered.select(F.explode(both).alias("order_id")).distinct()
+    both = F.when(F.col("stored").isNull(), F.array("order_id")).otherwise(F.array("order_id", "stored.order_id"))
+    return newer.where(_is_altered()).select(F.explode(both).alias("order_id")).distinct()
 
 
 def live_milestones(target: Warehouse) -> OrderSummaries:

@@ -47,7 +47,7 @@ def stream_duty_segregation(event_rows: DataFrame, target: Warehouse) -> Table:
         return sign_offs(state_changes).withColumn("is_duty_segregation_compliant", verdict)
 
     verdicts = OrderSummaries(target, "duty_segregation", with_verdict, DUTY_SCHEMA)
-    catch_up(event_rows, target, "duty_segregation", lambda batch, tag: verdicts.apply(batch))
+    catch_up(event_rows, target, "duty_segregation", lambda batch, tag: verdicts.apply(batch, may_be_late=True))
     return verdicts.table
 
 
