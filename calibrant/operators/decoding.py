@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from calibrant.operators.spreading import spread
+
 Decoder = Callable[[bytes], Iterable[str | None]]
 """Takes a file's bytes and gives the text of each page. Raises if the file cannot be read."""
 
@@ -39,4 +41,4 @@ def extract_text(files: DataFrame, decoder: Decoder) -> DataFrame:
                 .append_column("raw_text", pa.array([text for _, text in decoded], pa.string()))
             )
 
-    return files.mapInArrow(decode_batches, StructType([*files.drop("file_bytes").schema, *added]))
+    return spread(files).mapInArrow(decode_batches, StructType([*files.drop("file_bytes").schema, *added]))

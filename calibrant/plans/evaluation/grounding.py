@@ -7,6 +7,7 @@ from calibrant.functions.numbers import numbers_in
 from calibrant.functions.text import normalize_text
 from calibrant.operators.joins import lookup
 from calibrant.operators.shaping import named, rows_by
+from calibrant.operators.spreading import spread
 from calibrant.plans.models.audit import MAGNITUDES
 from calibrant.plans.models.certificates import accepted
 
@@ -24,7 +25,7 @@ def occurs_in(lowered: Column, field: str) -> Column:
 def ungrounded_values(parsed: DataFrame, texts: DataFrame) -> DataFrame:
     """Look for each extracted value in the whole of every text stored under the file's name."""
     extracted = accepted(parsed).select("pdf_filename", *GROUNDED_FIELDS)
-    searchable = texts.dropna(subset="raw_text").select("pdf_filename", F.lower("raw_text").alias("lowered"))
+    searchable = spread(texts).dropna(subset="raw_text").select("pdf_filename", F.lower("raw_text").alias("lowered"))
     sightings = {f"has_{field}": occurs_in(F.col("lowered"), field) for field in GROUNDED_FIELDS}
     grounded = (
         lookup(searchable, extracted, "pdf_filename", "inner")

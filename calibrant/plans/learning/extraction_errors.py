@@ -11,6 +11,7 @@ from calibrant.functions.text import normalize_text
 from calibrant.functions.times import instant
 from calibrant.operators.joins import lookup
 from calibrant.operators.shaping import named, one_row, union_all
+from calibrant.operators.spreading import spread
 from calibrant.plans.evaluation.grounding import GROUNDED_FIELDS, GROUNDED_TEXTS, occurs_in
 from calibrant.plans.learning import TEST_PERIOD_START
 from calibrant.plans.models.accuracy import LABELLED_FIELDS
@@ -70,7 +71,7 @@ def _warning_signs() -> list[Column]:
 def with_warning_signs(certificates: DataFrame, texts: DataFrame) -> DataFrame:
     """Add ``signs``, an array of zeros and ones drawn from a certificate's reply and its whole texts."""
     in_texts = _text_signs()
-    lowered = texts.select("pdf_filename", F.lower("raw_text").alias("lowered"))
+    lowered = spread(texts).select("pdf_filename", F.lower("raw_text").alias("lowered"))
     seen = (
         lookup(lowered, certificates, "pdf_filename", "inner")
         .select("pdf_filename", *named(in_texts))

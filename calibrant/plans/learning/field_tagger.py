@@ -17,6 +17,7 @@ from calibrant.functions.text import extract_key, same_text
 from calibrant.functions.times import parse_day_first
 from calibrant.operators.joins import lookup
 from calibrant.operators.shaping import named, one_row, union_all
+from calibrant.operators.spreading import spread
 from calibrant.plans.models.certificates import CERTIFICATE_ID, accepted, is_incomplete
 from calibrant.storage import materialize
 
@@ -78,7 +79,7 @@ def tagged_examples(texts: DataFrame, parsed: DataFrame) -> DataFrame:
         "humidity": reading == F.col("nominal_humidity_pct"),
     }
     label = F.coalesce(*(F.when(matches, TAGS.index(tag)) for tag, matches in holds.items()), F.lit(0))
-    answered = lookup(texts, materialize(accepted(parsed).where(~is_incomplete())), "pdf_filename", "inner")
+    answered = lookup(spread(texts), materialize(accepted(parsed).where(~is_incomplete())), "pdf_filename", "inner")
     return cells(answered).groupBy("terms", label.alias("label")).count()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from calibrant.functions.replies import OK
 from calibrant.operators.joins import attach_parameters, lookup
 from calibrant.operators.shaping import named
+from calibrant.operators.spreading import spread
 from calibrant.plans.models.accuracy import LABELLED_FIELDS
 from calibrant.plans.models.certificates import is_incomplete
 from calibrant.storage import materialize
@@ -66,7 +67,8 @@ def cluster_layouts(texts: DataFrame, parsed: DataFrame, labels: DataFrame, fami
     Texts are reduced to their layout where they lie, and only distinct layouts are clustered.
     """
     documents = (
-        texts.withColumn("captions", F.regexp_extract_all("raw_text", F.lit(CAPTION), 1))
+        spread(texts)
+        .withColumn("captions", F.regexp_extract_all("raw_text", F.lit(CAPTION), 1))
         .select("pdf_filename", F.struct("file_date", layout_of(F.col("captions")).alias("layout")).alias("text"))
         .groupBy("pdf_filename")
         .agg(F.max("text")["layout"].alias("layout"))

@@ -9,6 +9,7 @@ from calibrant.functions.replies import OK, first_field, json_field, json_texts,
 from calibrant.functions.text import extract_key, mask_invalid, matches_format
 from calibrant.functions.times import parse_day_first
 from calibrant.operators.shaping import named
+from calibrant.operators.spreading import spread
 
 # A certificate's number is its order's id, a slash and a two-digit year. Group 1 is the order's id.
 CERTIFICATE_ID = r"([0-9]{4,})/[0-9]{2}"
@@ -35,7 +36,8 @@ def with_response_fields(replies: DataFrame) -> DataFrame:
     json = F.col("clean_json") if has_stored_json else reply_json(F.col("llm_raw_response"))
     # Filters cannot move below a generator. Below a plain projection, a filter on the status would
     # get its own copy of the parse for each time that it mentions a field.
-    parsed_once = replies.withColumn("_json", json).withColumn("_texts", F.explode(F.array(json_texts(F.col("_json")))))
+    behind_generator = F.explode(F.array(json_texts(F.col("_json"))))
+    parsed_once = spread(replies).withColumn("_json", json).withColumn("_texts", behind_generator)
     texts = F.col("_texts")
     fields = {
         "has_json": texts.isNotNull(),
