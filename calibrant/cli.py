@@ -137,14 +137,14 @@ def merge_loads(target: Warehouse, options: Options) -> Outcome:
     """Merge each log's new loads into a stored table of its current rows."""
     for name in LOG_SCHEMAS:
         current = target.table(INTERMEDIATE, f"{name}_current", ["id"])
-        merging.merge_current_state(merging.unmerged_loads(target[name], current), current)
+        merging.merge_current_state(merging.unmerged_loads(target.log(name), current), current)
     return f"Merged {', '.join(LOG_SCHEMAS)}"
 
 
 def refresh_milestones(target: Warehouse, options: Options) -> Outcome:
     """Apply the state log's new loads to the stored live milestones."""
     milestones = merging.live_milestones(target)
-    milestones.apply(merging.unmerged_loads(target[STATE_CHANGES], milestones.events))
+    milestones.apply(merging.unmerged_loads(target.log(STATE_CHANGES), milestones.events))
     return milestones.table.read()
 
 

@@ -23,7 +23,7 @@ REGISTER_SCHEMA = """
 
 
 def unmerged_loads(log: SnapshotLog, merged: Table) -> DataFrame:
-    """A log from the day of the newest load in ``merged`` on."""
+    """A log from the day of the newest load in ``merged`` on. A load backdated before that is missed."""
     last_day = merged.read().agg(calendar_date(F.max(STAMP))).first()[0] if merged.exists() else None
     return log.read(since=last_day)
 
