@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from calibrant.cli import REPORTS
 from calibrant.operators.joins import lookup, narrow_for_batch
 from calibrant.operators.ordered import in_sequence
+from calibrant.operators.spreading import spread
 from calibrant.plans.models.catalog import Lab
 from tests.building import settings
 
@@ -64,6 +65,13 @@ def test_a_small_batch_is_broadcast_to_a_large_table_and_a_large_one_is_not(spar
     assert narrow_for_batch(table, spark.range(10**8), "id") is table
 
 
+def test_only_inputs_too_small_to_occupy_all_cores_are_spread(spark):
+    trivial, small, large = (spark.range(0, size, 1, 1) for size in (10, 100_000, 10**12))
+    assert spread(trivial) is trivial
+    assert spread(large) is large
+    assert largest_share(spread(small)) == pytest.approx(1 / spark.sparkContext.defaultParallelism, rel=0.01)
+
+
 def test_one_ordered_group_is_spread_over_tasks(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = in_sequence(spark.range(100_000), [], ["id"], slices=64)
