@@ -35,6 +35,7 @@ def rule_outcomes(audit: DataFrame, *details: str, rules: Sequence[str] = RULES)
 
 
 def failed_rule_count() -> Column:
+    """How many rules a row of ``rule_outcomes`` fails."""
     return sum((F.col(rule) == FAIL).cast("long") for rule in RULES)
 
 
@@ -55,6 +56,7 @@ def count_outcomes(outcomes: DataFrame, *by: str) -> DataFrame:
 
 
 def audit_findings(audit: DataFrame) -> DataFrame:
+    """Each certificate and rule that does not pass, once, as ``fail`` or ``unknown``."""
     outcomes = rule_outcomes(audit, "order_id").unpivot(["pdf_filename", "order_id"], list(RULES), "rule_name", "code")
     return outcomes.where(F.col("code") != PASS).select(
         "pdf_filename",
@@ -65,6 +67,7 @@ def audit_findings(audit: DataFrame) -> DataFrame:
 
 
 def compliance_trend(evidence: DataFrame) -> DataFrame:
+    """The rolling rate spans calendar months, not rows. Undated certificates form a month without one."""
     dated = evidence.withColumn("month_start", month_start(F.col("calibration_date")))
     monthly = count_outcomes(rule_outcomes(dated, "month_start"), "month_start")
     month_number = F.year("month_start") * 12 + F.month("month_start")
@@ -79,6 +82,7 @@ def compliance_trend(evidence: DataFrame) -> DataFrame:
 
 
 def compliance_by_instrument(audit: DataFrame) -> DataFrame:
+    """Groups go by name, and ``grain`` tells an unknown name from a subtotal."""
     names = ("instrument_brand", "instrument_model")
     # Spark's rollup of no rows has no grand total; a blank row, which counts for nothing, gives it one.
     outcomes = union_all([rule_outcomes(audit, *names), one_row(audit.sparkSession)])
@@ -95,6 +99,7 @@ def compliance_by_instrument(audit: DataFrame) -> DataFrame:
 
 
 def customer_exposure(evidence: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Outside customers with a failing certificate. Dates are those of the failing ones; ties share a rank."""
     is_failing = failed_rule_count() > 0
     failed_on = F.when(is_failing, F.col("calibration_date"))
     per_instrument = (
@@ -127,6 +132,7 @@ def customer_exposure(evidence: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def self_approval_by_user(state_changes: DataFrame) -> DataFrame:
+    """The audit compares only the first calibrator and the last approver; this counts any overlap of roles."""
     state, event = F.col("state_id"), F.struct(*event_order())
     roles = (
         state_changes.where(F.col("order_id").isNotNull() & state.isin(CALIBRATED.state, APPROVED.state))

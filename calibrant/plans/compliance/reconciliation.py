@@ -15,6 +15,7 @@ from calibrant.storage import materialize
 
 
 def certificate_coverage(parsed: DataFrame, orders: DataFrame, canceled: DataFrame) -> DataFrame:
+    """Stack every mention of an order id and group once. Ids are compared as text: 0997 is not 997."""
     is_accepted = F.col("ai_status") == OK
     mentions = union_all(
         [
@@ -45,6 +46,7 @@ def certificate_coverage(parsed: DataFrame, orders: DataFrame, canceled: DataFra
 
 
 def conflicting_certificates(parsed: DataFrame) -> DataFrame:
+    """Count the distinct values of each field per order. A missing value conflicts with nothing."""
     compared = {
         "serials": normalize_text(F.col("serial_number")),
         "dates": F.col("calibration_date"),
@@ -74,6 +76,7 @@ def registered_serials(orders: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def mismatch_causes(parsed: DataFrame, orders: DataFrame, instruments: DataFrame) -> DataFrame:
+    """A small ``edit_distance`` or ``day_offset`` points to a slip, a large one to the wrong record."""
     printed, registered = F.col("serial_number"), F.col("registered_serial_number")
     serials_agree = rules.is_serial_synchronized(printed, registered)
     dates_agree = rules.is_date_synchronized(F.col("calibration_date"), F.col("calibrated_at"))

@@ -12,6 +12,7 @@ from calibrant.storage import materialize
 
 
 def document_status(files: DataFrame, texts: DataFrame, parsed: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per name known to the file server, the text table or the ledger, at its furthest stage."""
     known_orders = orders.select("order_id", F.lit(True).alias("has_order"))
     traces = union_all(
         [

@@ -27,6 +27,7 @@ SAMPLE_PER_STATUS = 30
 
 
 def strict_id_triage(ledger: DataFrame) -> DataFrame:
+    """``is_outgrown`` marks the files whose status would differ if longer order numbers were allowed."""
     usual_status = triage(F.col("has_json"), F.col("raw_certificate_id"), F.col("is_truncated"), CERTIFICATE_ID)
     return parse_replies(ledger, FOUR_DIGIT_CERTIFICATE_ID).select(
         "pdf_filename",
@@ -38,6 +39,7 @@ def strict_id_triage(ledger: DataFrame) -> DataFrame:
 
 
 def triage_trend(ledger: DataFrame) -> DataFrame:
+    """``ok_incomplete`` counts the accepted replies that lack a field, which triage alone does not show."""
     waited = elapsed_seconds(F.col("file_timestamp"), F.col("_processed_at"))
     return (
         parse_replies(ledger)
@@ -52,6 +54,7 @@ def triage_trend(ledger: DataFrame) -> DataFrame:
 
 
 def model_consensus(trials: DataFrame) -> DataFrame:
+    """A value needs more than half of the accepted replies, counting those that left the field empty."""
     is_voter = F.col("ai_status") == OK
     ballots = parse_replies(trials).withColumn("serial_number", normalize_text(F.col("serial_number")))
     # One tally for the file as a whole, and one for each value of each field.

@@ -81,6 +81,7 @@ def accuracy_intervals(summary: DataFrame, resamples: int = RESAMPLES, seed: int
 
 
 def error_breakdown(labels: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Give each label row one class of error. Here a blank label is not held against the model."""
     fields = LABELLED_FIELDS.values()
     is_accepted = F.col("ai_status") == OK
     predictions = parsed.withColumns({field.extracted: F.when(is_accepted, F.col(field.extracted)) for field in fields})
@@ -135,6 +136,7 @@ def compare_models(labels: DataFrame, trials: DataFrame) -> DataFrame:
 def verdict_reliability(
     labels: DataFrame, parsed: DataFrame, orders: DataFrame, instruments: DataFrame, limits: DataFrame
 ) -> DataFrame:
+    """Apply three rules to each labelled, accepted file twice: to the extracted value and to the label."""
     # Each rule, the labelled field that it judges and what it judges it against.
     judged = {
         rules.is_serial_synchronized: ("serial", ["registered_serial_number"]),

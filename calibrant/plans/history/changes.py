@@ -36,6 +36,8 @@ def version_history(log: DataFrame) -> DataFrame:
 
 
 def audit_trail_edits(event_log: DataFrame) -> DataFrame:
+    """One row per event, load and column that differs from the last load that held the event."""
+
     def as_text(value: Column, name: str) -> Column:
         return format_seconds(value.cast("timestamp_ntz")) if name == "created_at" else value.cast("string")
 
@@ -57,6 +59,7 @@ def audit_trail_edits(event_log: DataFrame) -> DataFrame:
 
 
 def edits_after_approval(order_log: DataFrame, parsed: DataFrame) -> DataFrame:
+    """One row per load that changed an audited column of an order which was approved by the load before."""
     edits = (
         row_changes(order_log, [*AUDITED_COLUMNS.values(), "fecha_aprobado"])
         .where(F.col("previous.fecha_aprobado").isNotNull() & differs_from("previous", *AUDITED_COLUMNS.values()))

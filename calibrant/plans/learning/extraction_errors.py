@@ -108,6 +108,7 @@ def learn_risk(training: DataFrame, sign_count: int) -> Column:
 def predict_extraction_errors(
     parsed: DataFrame, texts: DataFrame, labels: DataFrame, test_from: datetime = TEST_PERIOD_START
 ) -> DataFrame:
+    """Score every accepted file. Labels from ``test_from`` on are reported but never learned from."""
     certificates = materialize(accepted(parsed))
     is_wrong = F.greatest(*(field.is_missed() for field in LABELLED_FIELDS.values()))
     errors = lookup(labels, certificates, "pdf_filename", "inner").groupBy("pdf_filename")

@@ -51,6 +51,7 @@ def align_with_truth(truth: DataFrame, predictions: DataFrame, key: str = "pdf_f
 
 
 def fct_ai_accuracy(truth: DataFrame, parsed: DataFrame) -> DataFrame:
+    """One row per label row. A blank label and a missing or rejected reply are all misses."""
     columns = [
         column
         for field in LABELLED_FIELDS.values()

@@ -98,5 +98,6 @@ def fct_audit(
     floors: DataFrame,
     version: str = PROCEDURE_VERSION,
 ) -> DataFrame:
+    """One row per accepted certificate and floor period that covers it. Orphans and canceled orders count."""
     records = order_records(orders, instruments, milestones)
     return audit_columns(audit_evidence(parsed, records, limits, floors, version))

@@ -64,6 +64,7 @@ def parse_replies(replies: DataFrame, id_format: str = CERTIFICATE_ID) -> DataFr
 
 
 def stg_pdf__parsed(ledger: DataFrame, id_format: str = CERTIFICATE_ID) -> DataFrame:
+    """One row per reply. The ids are null unless well formed; other fields are kept whatever the status."""
     return parse_replies(ledger, id_format).select("pdf_filename", "file_timestamp", "is_truncated", *PARSED_FIELDS)
 
 

@@ -29,6 +29,7 @@ STAGES = {
 
 
 def int_orders_pivoted(state_changes: DataFrame) -> DataFrame:
+    """Every order with an event gets a row, as do the events without an order. Durations may be negative."""
     durations = {
         stage: elapsed_days(F.col(f"ts_{start.name}"), F.col(f"ts_{end.name}"))
         for stage, (start, end) in STAGES.items()

@@ -20,10 +20,12 @@ OWN_LABORATORY = "124"
 
 
 def stg_brands(log: DataFrame) -> DataFrame:
+    """One row per brand. Brands of equal name stay apart."""
     return rename_and_cast(current_rows(log), {"brand_id": ("id", "string"), "instrument_brand": F.col("nombre")})
 
 
 def stg_models(log: DataFrame) -> DataFrame:
+    """One row per instrument model. Its brand need not exist."""
     return rename_and_cast(
         current_rows(log),
         {
@@ -36,14 +38,17 @@ def stg_models(log: DataFrame) -> DataFrame:
 
 
 def stg_customer_instruments(log: DataFrame) -> DataFrame:
+    """One row per registered instrument, of any customer, with its serial exactly as typed."""
     return typed_instruments(current_rows(log))
 
 
 def stg_orders(log: DataFrame) -> DataFrame:
+    """One row per work order."""
     return typed_orders(current_rows(log))
 
 
 def stg_order_state_changes(log: DataFrame) -> DataFrame:
+    """One row per recorded event. Events with different ids stay apart even if otherwise equal."""
     return typed_state_changes(current_rows(log))
 
 
@@ -115,5 +120,6 @@ def flatten_hierarchy(instruments: DataFrame, models: DataFrame, brands: DataFra
 
 
 def dim_instruments(instruments: DataFrame, models: DataFrame, brands: DataFrame) -> DataFrame:
+    """One row per audited instrument, with the names of its model and brand."""
     described = flatten_hierarchy(audited_instruments(instruments), models, brands)
     return described.select("instrument_id", "serial_number", "instrument_brand", "instrument_model")

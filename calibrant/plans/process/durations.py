@@ -18,6 +18,7 @@ SKETCH_BITS = 14
 
 
 def cycle_time_summary(milestones: DataFrame, orders: DataFrame) -> DataFrame:
+    """Negative durations, from backdated events, stay in all figures and are counted as well."""
     groups = ["priority_level", "stage"]
     durations = (
         milestones.where(F.col("order_id").isNotNull())
@@ -79,6 +80,7 @@ def approx_orders_per_user(event_log: DataFrame) -> DataFrame:
 
 
 def promised_date_performance(orders: DataFrame, canceled: DataFrame) -> DataFrame:
+    """Canceled orders are left out, and undelivered ones do not enter the rate."""
     days_late = F.datediff(calendar_date(F.col("delivered_at")), "promised_date")
     on_time = F.count_if(days_late <= 0)
     return (

@@ -50,6 +50,7 @@ def open_orders_by_day(state_changes: DataFrame) -> DataFrame:
 
 
 def state_transitions(state_changes: DataFrame) -> DataFrame:
+    """Every two neighbouring events of an order are a transition, also when their states are equal."""
     steps = in_sequence(
         _placed_events(state_changes),
         ["order_id"],
@@ -71,6 +72,7 @@ def state_transitions(state_changes: DataFrame) -> DataFrame:
 
 
 def process_variants(state_changes: DataFrame) -> DataFrame:
+    """A path lists an order's distinct states as first reached, such as ``1>2>3>4>8>5``."""
     visits = (
         _placed_events(state_changes)
         .groupBy("order_id", "state_id")
@@ -93,6 +95,7 @@ def process_variants(state_changes: DataFrame) -> DataFrame:
 
 
 def order_log_reconciliation(orders: DataFrame, state_changes: DataFrame) -> DataFrame:
+    """Dates are compared by day. A value that only one side has is a disagreement."""
     last_event = F.struct("changed_at", F.col("state_change_id").cast("long"))
     logged = (
         state_changes.dropna(subset=["order_id", "changed_at"])

@@ -17,6 +17,7 @@ IDENTIFYING_MARKS = {"serial_number": "model_id", "internal_id": "customer_id"}
 
 
 def recalibration_intervals(orders: DataFrame) -> DataFrame:
+    """One row per calibrated order, canceled or not. Orders at the same time go by their id."""
     calibrations = orders.select("order_id", "instrument_id", "calibrated_at").dropna()
     order = ["calibrated_at", F.col("order_id").cast("long")]
     days_between = F.datediff(calendar_date(F.col("calibrated_at")), calendar_date(F.col("previous.calibrated_at")))
