@@ -1,27 +1,33 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.operators.joins import lookup
 from calibrant.storage import materialize
 
+TASK_EDGES = 100_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For each ``node`` that is linked to another, the smallest node of its ``component``.
 
     ``links`` has two columns of node ids. In each step every node joins the lowest of its
     neighbours in a fresh pseudo-random order, and links within a merged node disappear. The graph
     shrinks by a constant factor, so even a long chain takes a logarithmic number of ever smaller
     steps. Neighbours are only aggregated, never listed, so a node may have any number of them.
+    Once a step leaves at most ``task_edges`` links, one task merges these, which spares the last steps.
     """
     edges = materialize(links.toDF("one", "other").where(F.col("one") != F.col("other")))
     steps: list[DataFrame] = []
-    while not edges.isEmpty():
+    while not steps or edges.count() > task_edges:
         steps.append(materialize(_choose_leaders(edges, seed=len(steps))))
         edges = materialize(_link_leaders(edges, steps[-1]))
 
-    roots = edges.toDF("node", "root")
+    roots = edges.coalesce(1).mapInArrow(_merge_remainder, edges.schema).toDF("node", "root")
     for leaders in reversed(steps):
         followed = lookup(leaders, roots.withColumnRenamed("node", "leader"), "leader")
         roots = followed.select("node", F.coalesce("root", "leader").alias("root"))
@@ -44,3 +50,20 @@ def _link_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         edges = lookup(edges, leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
     between = edges.where(F.col("one") != F.col("other"))
     return between.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).distinct()
+
+
+def _merge_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find: each node of the links beside one chosen node of its component."""
+    parents, schema = {}, None
+
+    def root(node: object) -> object:
+        while parents.setdefault(node, node) != node:
+            parents[node] = node = parents[parents[node]]
+        return node
+
+    for batch in batches:
+        schema = batch.schema
+        for one, other in zip(*batch.to_pydict().values()):
+            parents[root(one)] = root(other)
+    if parents:
+        yield pa.record_batch([list(parents), list(map(root, parents))], schema)
