@@ -1,5 +1,7 @@
 """Reading a corpus, and telling its rows apart when ids are null or repeated."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
 def text_key() -> Column:
     """What exact copies share. Never null."""
     return F.xxhash64("text")

@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calibrant.llm import decontamination, license_scan, quality, secret_scan, sharding
-from calibrant.llm.corpus import read_documents, read_table
+from calibrant.llm import decontamination, jaccard, license_scan, line_dedup, quality, secret_scan, sharding, toxicity
+from calibrant.llm.corpus import read_documents, read_table, tokenizer_file
+from calibrant.llm.piece_coding import encode_documents
+from calibrant.llm.piece_model import load_piece_model
 
 SHARDS = 16
+TOXIC_SCORE = 0.3
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,3 +61,33 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, its counts, the probability that it is good, and whether it is kept."""
     return quality.assess_quality(read_documents(spark, sf_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, the least id that a chain of documents with 80% of their five-word shingles in common reaches."""
+    components = jaccard.JaccardJoin(read_documents(spark, sf_dir)).components()
+    return components.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without the lines that occur, or nearly occur, earlier in the corpus."""
+    return line_dedup.deduplicate_lines(read_documents(spark, sf_dir)).select("doc.doc_id", "n_lines", "n_removed", "text")
+
+
+def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document as SentencePiece ids, and whether they decode to its text."""
+    return encode_documents(read_documents(spark, sf_dir), load_piece_model(tokenizer_file(PIECE_MODEL)))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from three quarters of the labels, so that the rest can test it."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    return toxicity.flag_toxicity(read_documents(spark, sf_dir), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.col("threshold").alias("language_threshold"),
+        "is_toxic",
+    )
