@@ -1,6 +1,6 @@
 """Data-quality checks. Each returns its evidence as rows and never raises over the data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,11 +18,20 @@ def check_not_null(rows: DataFrame, columns: Keys) -> DataFrame:
     return incomplete.select("*", rows_by("column_name", gaps)).where("_is_null").drop("_is_null")
 
 
+def count_keys(rows: DataFrame, keys: Mapping[str, Keys]) -> DataFrame:
+    """The ``row_count`` of every value of several named keys, told apart by ``key_name``, in one scan and shuffle."""
+    sets = {name: key_list(key) for name, key in keys.items()}
+    columns = list(dict.fromkeys(column for key in sets.values() for column in key))
+    left_out = F.array(*[F.grouping(column) == 1 for column in columns])
+    names = [F.when(left_out == F.lit([column not in key for column in columns]), name) for name, key in sets.items()]
+    grouped = rows.groupingSets(list(sets.values()), *columns)
+    return grouped.agg(F.coalesce(*names).alias("key_name"), F.count("*").alias("row_count"))
+
+
 def check_unique(rows: DataFrame, columns: Keys) -> DataFrame:
     """The keys that occur more than once, with their ``row_count``. Keys with a null are ignored."""
-    keys = key_list(columns)
-    counts = rows.select(*keys).dropna().groupBy(*keys).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
+    counts = count_keys(rows.dropna(subset=key_list(columns)), {"key": columns})
+    return counts.where(F.col("row_count") > 1).drop("key_name")
 
 
 def check_freshness(

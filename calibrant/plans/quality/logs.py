@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from calibrant.functions.bitmaps import id_bit, id_word
 from calibrant.functions.numbers import sum_where, total
 from calibrant.functions.times import elapsed_hours
-from calibrant.operators.checks import check_not_null, check_unique
+from calibrant.operators.checks import check_not_null, count_keys
 from calibrant.operators.joins import attach_parameters
 from calibrant.operators.shaping import one_row, stack
 from calibrant.operators.snapshots import STAMP, current_rows
@@ -20,14 +20,13 @@ def failing_ids(log: DataFrame) -> DataFrame:
     """Each key that fails an id check, with the number of rows that hold it.
 
     A log of full snapshots fails ``id_unique`` from its second load on; ``id_unique_per_load`` is
-    the one that reveals a faulty load.
+    the one that reveals a faulty load. All three checks share one scan and one shuffle.
     """
-    failures = {
-        ID_NOT_NULL: check_not_null(log, "id").groupBy("id", STAMP).agg(F.count("*").alias("row_count")),
-        ID_UNIQUE: check_unique(log, "id"),
-        ID_UNIQUE_PER_LOAD: check_unique(log, ["id", STAMP]),
-    }
-    return stack("check_name", failures).withColumnRenamed(STAMP, "loaded_at")
+    counts = count_keys(log, {ID_UNIQUE: "id", ID_UNIQUE_PER_LOAD: ["id", STAMP]})
+    has_no_id = F.col("id").isNull()
+    fails = F.when(has_no_id, F.col("key_name") == ID_UNIQUE_PER_LOAD).otherwise(F.col("row_count") > 1)
+    check_name = F.when(has_no_id, ID_NOT_NULL).otherwise(F.col("key_name"))
+    return counts.where(fails).select(check_name.alias("check_name"), "id", F.col(STAMP).alias("loaded_at"), "row_count")
 
 
 def summarize_id_checks(failing: DataFrame, tables: Sequence[str]) -> DataFrame:

@@ -38,6 +38,11 @@ def test_copies_are_dropped_before_the_shuffle(spark, sample_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(Lab.open(spark, sample_dir)["stg_orders"]))
 
 
+def test_each_log_is_scanned_and_shuffled_once_for_all_its_id_checks(spark, sample_dir):
+    plan = plan_of(REPORTS["check_unique"](spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (5, 5)
+
+
 @pytest.mark.parametrize(
     ("report", "unread"),
     [("audit_findings", "motivo"), ("document_status", "file_bytes|raw_text"), ("new_files", "file_bytes|raw_text")],
