@@ -8,4 +8,4 @@ SELECT pdf_filename, order_id, any_value(candidate) AS likely_order_id, serial_n
 FROM accepted_certificates
 JOIN calibrations ON serial = trim(lower(serial_number), ' ') AND serial <> '' AND calibrated_on = calibration_date
 GROUP BY ALL
-HAVING count(*) = 1 AND likely_order_id <> order_id
+HAVING count(*) = 1 AND ltrim(likely_order_id, '0') <> ltrim(order_id, '0')

@@ -114,7 +114,7 @@ def misfiled_certificates(parsed: DataFrame, orders: DataFrame, instruments: Dat
     """Accepted certificates whose serial and date fit exactly one order, and not the one that they name.
 
     A misread number that is still well formed passes triage, and the certificate is then audited
-    against another order's records.
+    against another order's records. A number that is only padded with zeros names the same order.
     """
     unambiguous = (
         _calibrations(orders, instruments)
@@ -125,7 +125,7 @@ def misfiled_certificates(parsed: DataFrame, orders: DataFrame, instruments: Dat
     claims = accepted(parsed).select("*", _comparable_serial(), F.col("calibration_date").alias("day"))
     return (
         lookup(claims, unambiguous, ["serial", "day"], "inner")
-        .where(F.col("order_id") != F.col("likely_order_id"))
+        .where(F.regexp_replace("order_id", "^0+(?=.)", "") != F.col("likely_order_id"))
         .select("pdf_filename", "order_id", "likely_order_id", "serial_number", "calibration_date")
     )
 
