@@ -1,4 +1,7 @@
-"""Document reports over a data folder."""
+"""Document reports over a data folder.
+
+Those that compare with the file server read it from ``folder``. An export holds a copy of it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,15 +9,24 @@ from calibrant.adapters.decoders import decode_plain_pdf
 from calibrant.operators import decoding, joins
 from calibrant.plans.documents import prompts, tracking
 from calibrant.plans.models.catalog import Lab
-from calibrant.sources.files import issued_certificates, pdf_files
+from calibrant.sources.files import issued_certificates, pdf_files, scan_files
 from calibrant.sources.schemas import FILES, LEDGER, TEXTS
+from calibrant.sources.warehouse import Warehouse
+
+
+def _file_server(spark: SparkSession, lab: Lab, folder: str | None) -> DataFrame:
+    if folder:
+        return scan_files(spark, folder)
+    if isinstance(lab.sources, Warehouse):
+        raise ValueError("A warehouse holds only the files already taken in: name the file server's folder")
+    return lab[FILES]
 
 
-def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The files that the next document run would take, found without opening any of them."""
     lab = Lab.open(spark, data_dir)
-    listing = issued_certificates(lab[FILES]).drop("file_bytes").withColumnRenamed("file_path", "pdf_filename")
-    return joins.new_files(listing, lab[TEXTS])
+    listing = issued_certificates(_file_server(spark, lab, folder)).drop("file_bytes")
+    return joins.new_files(listing.withColumnRenamed("file_path", "pdf_filename"), lab[TEXTS])
 
 
 def extract_text(spark: SparkSession, data_dir: str, decoder: decoding.Decoder = decode_plain_pdf) -> DataFrame:
@@ -29,18 +41,21 @@ def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.build_prompts(prompts.pending_documents(lab[TEXTS], lab[LEDGER]))
 
 
-def document_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_status(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """How far each file has come: awaiting its text, awaiting the model, in review, orphan or audited."""
     lab = Lab.open(spark, data_dir)
-    return tracking.document_status(lab[FILES], lab[TEXTS], lab["stg_pdf__parsed"], lab["stg_orders"])
+    files = _file_server(spark, lab, folder)
+    return tracking.document_status(files, lab[TEXTS], lab["stg_pdf__parsed"], lab["stg_orders"])
 
 
-def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_files(spark: SparkSession, data_dir: str, decoder: decoding.Decoder = decode_plain_pdf) -> DataFrame:
     """Certificates saved again under another name, which would be extracted and audited twice."""
-    return tracking.duplicate_files(Lab.open(spark, data_dir)[FILES])
+    return tracking.duplicate_files(Lab.open(spark, data_dir)[FILES], decoder)
 
 
-def replaced_files(spark: SparkSession, data_dir: str, decoder: decoding.Decoder = decode_plain_pdf) -> DataFrame:
+def replaced_files(
+    spark: SparkSession, data_dir: str, decoder: decoding.Decoder = decode_plain_pdf, folder: str | None = None
+) -> DataFrame:
     """Files whose text on the server is none of those stored under their name."""
     lab = Lab.open(spark, data_dir)
-    return tracking.replaced_files(lab[FILES], lab[TEXTS], decoder)
+    return tracking.replaced_files(_file_server(spark, lab, folder), lab[TEXTS], decoder)

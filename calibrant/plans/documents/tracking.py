@@ -36,14 +36,20 @@ def document_status(files: DataFrame, texts: DataFrame, parsed: DataFrame, order
     )
 
 
-def duplicate_files(files: DataFrame) -> DataFrame:
-    """Each later copy beside the oldest file with the same bytes. Only digests are shuffled."""
-    manifest = materialize(file_manifest(issued_certificates(files)))
-    originals = manifest.groupBy("sha256").agg(
-        F.min(F.struct("modified_at", "pdf_filename"))["pdf_filename"].alias("original"), F.count("*").alias("copies")
-    )
+def duplicate_files(files: DataFrame, decoder: Decoder) -> DataFrame:
+    """Each later copy beside the oldest file with the same bytes. Only digests are shuffled.
+
+    Files that yield no text are never audited, so they are left out. Only originals are decoded to tell.
+    """
+    certificates = issued_certificates(files)
+    manifest = materialize(file_manifest(certificates))
+    oldest = F.min(F.struct("modified_at", "pdf_filename"))["pdf_filename"].alias("original")
+    originals = materialize(manifest.groupBy("sha256").agg(oldest, F.count("*").alias("copies")).where("copies > 1"))
+    contents = certificates.select(F.col("file_path").alias("original"), "file_bytes")
+    decoded = extract_text(restrict_to_batch(contents, originals, "original"), decoder)
+    readable = decoded.where(F.col("page_count").isNotNull() & (F.col("raw_text") != ""))
     return (
-        lookup(manifest, originals.where(F.col("copies") > 1), "sha256", "inner")
+        lookup(manifest, restrict_to_batch(originals, readable, "original"), "sha256", "inner")
         .where(F.col("pdf_filename") != F.col("original"))
         .select("pdf_filename", "original", "copies", "size_bytes")
     )
