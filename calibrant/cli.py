@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from calibrant.adapters.clients import ChatCompletionsClient
 from calibrant.adapters.decoders import decode_plain_pdf, pypdf_decoder
 from calibrant.functions.times import utc_now
-from calibrant.jobs import build, documents, extraction, intake, loading, merging
+from calibrant.jobs import build, documents, extraction, intake, loading, merging, trials
 from calibrant.operators.decoding import Decoder
 from calibrant.plans.compliance import queries as compliance_queries
 from calibrant.plans.documents import queries as document_queries
@@ -23,9 +24,7 @@ from calibrant.plans.evaluation import queries as evaluation_queries
 from calibrant.plans.history import queries as history_queries
 from calibrant.plans.learning import queries as learning_queries
 from calibrant.plans.models import queries as model_queries
-from calibrant.plans.models.audit import PROCEDURE_VERSION
-from calibrant.plans.models.catalog import model_catalog
-from calibrant.plans.models.certificates import CERTIFICATE_ID
+from calibrant.plans.models.settings import change_settings
 from calibrant.plans.process import queries as process_queries
 from calibrant.plans.quality import queries as quality_queries
 from calibrant.plans.quality.logs import ID_UNIQUE
@@ -33,7 +32,7 @@ from calibrant.session import get_session
 from calibrant.sources.database import Database, read_jdbc_snapshot
 from calibrant.sources.files import stream_files
 from calibrant.sources.schemas import LOG_SCHEMAS, STATE_CHANGES
-from calibrant.sources.warehouse import INTERMEDIATE, Warehouse
+from calibrant.sources.warehouse import Warehouse
 from calibrant.streaming import queries as stream_queries
 from calibrant.streaming.documents import stream_documents
 
@@ -100,20 +99,20 @@ def sync_tables(target: Warehouse, options: Options) -> Outcome:
     lines = Path(options.jdbc_properties).read_text().splitlines() if options.jdbc_properties else []
     properties = dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
     read = partial(read_jdbc_snapshot, target.spark, Database(options.jdbc_url, properties, options.connections))
-    models = model_catalog(options.id_format, options.procedure_version)
-    return loading.sync_tables(read, target, _extractor(options), options.now, options.limit, options.tables, models)
+    change_settings(target, options.id_format, options.procedure_version)
+    return loading.sync_tables(read, target, _extractor(options), options.now, options.limit, options.tables)
 
 
 def build_models(target: Warehouse, options: Options) -> Outcome:
     """Extract one batch of documents and rebuild the models."""
-    models = model_catalog(options.id_format, options.procedure_version)
-    build.build_models(target, _extractor(options), options.limit, options.now, models)
+    change_settings(target, options.id_format, options.procedure_version)
+    build.build_models(target, _extractor(options), options.limit, options.now)
     return build.describe_models(target)
 
 
 def drain_backlog(target: Warehouse, options: Options) -> Outcome:
-    """Extract batch after batch until no document is pending."""
-    runs = extraction.drain_backlog(target, _extractor(options), options.limit, options.now)
+    """Extract every pending document, in a few equal runs that are each stored before the next."""
+    runs = extraction.drain_backlog(target, _extractor(options), now=options.now, runs=options.runs)
     return f"Finished after {len(runs)} runs"
 
 
@@ -127,6 +126,12 @@ def reread_truncated(target: Warehouse, options: Options) -> Outcome:
     return f"Reread {extraction.reread_truncated(target, _extractor(options), options.now).count()} documents"
 
 
+def run_trial(target: Warehouse, options: Options) -> Outcome:
+    """Ask candidate models about the labelled files, and compare them head to head."""
+    trials.run_trial(target, [replace(_extractor(options), model=name) for name in options.candidates])
+    return evaluation_queries.compare_models(target.spark, target.root)
+
+
 def audit_new_files(target: Warehouse, options: Options) -> Outcome:
     """Carry new certificate files all the way to their verdicts."""
     verdicts = intake.audit_new_files(options.folder, target, _decoder(options), _extractor(options), options.now)
@@ -136,15 +141,14 @@ def audit_new_files(target: Warehouse, options: Options) -> Outcome:
 def merge_loads(target: Warehouse, options: Options) -> Outcome:
     """Merge each log's new loads into a stored table of its current rows."""
     for name in LOG_SCHEMAS:
-        current = target.table(INTERMEDIATE, f"{name}_current", ["id"])
-        merging.merge_current_state(merging.unmerged_loads(target.log(name), current), current)
+        merging.merge_new_loads(target, name)
     return f"Merged {', '.join(LOG_SCHEMAS)}"
 
 
 def refresh_milestones(target: Warehouse, options: Options) -> Outcome:
     """Apply the state log's new loads to the stored live milestones."""
     milestones = merging.live_milestones(target)
-    milestones.apply(merging.unmerged_loads(target.log(STATE_CHANGES), milestones.events))
+    milestones.catch_up(target.log(STATE_CHANGES))
     return milestones.table.read()
 
 
@@ -169,8 +173,12 @@ def check(target: Warehouse, options: Options) -> Outcome:
 def report(target: Warehouse, options: Options) -> Outcome:
     """Run a report by name, on the warehouse or on an export."""
     query = REPORTS[options.name]
-    stores = {"target": target.root} if "target" in inspect.signature(query).parameters else {}
-    return query(target.spark, options.export or target.root, **stores)
+    takes = inspect.signature(query).parameters
+    offered = {"target": target.root, "folder": options.folder, "clocks": [options.now or utc_now()]}
+    arguments = {name: value for name, value in offered.items() if name in takes}
+    if "decoder" in takes:
+        arguments["decoder"] = _decoder(options)
+    return query(target.spark, options.export or target.root, **arguments)
 
 
 def sql(target: Warehouse, options: Options) -> Outcome:
@@ -185,8 +193,8 @@ def stream(target: Warehouse, options: Options) -> Outcome:
 
 
 def make_parser() -> argparse.ArgumentParser:
-    common, folder, decoder, model, batch, rules, database, named, streamed, statement = (
-        argparse.ArgumentParser(add_help=False) for _ in range(10)
+    common, folder, decoder, model, batch, backlog, trial, rules, database, named, streamed, statement = (
+        argparse.ArgumentParser(add_help=False) for _ in range(12)
     )
     common.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     common.add_argument("--now", type=datetime.fromisoformat, help="the run's clock (default: the time in UTC)")
@@ -201,14 +209,17 @@ def make_parser() -> argparse.ArgumentParser:
     model.add_argument("--key-variable", help="environment variable with the access key, set on the executors")
     model.add_argument("--model-tasks", type=int, help="tasks that call the model (default: one per core)")
     batch.add_argument("--limit", type=int, default=BATCH_LIMIT, help="documents per extraction run")
-    rules.add_argument("--id-format", default=CERTIFICATE_ID, help="pattern of a valid number; group 1 is the order")
-    rules.add_argument("--procedure-version", default=PROCEDURE_VERSION)
+    backlog.add_argument("--runs", type=int, default=4, help="how many runs share the backlog")
+    trial.add_argument("candidates", nargs="+", help="names of the models to try")
+    rules.add_argument("--id-format", help="pattern of a valid number, whose group 1 is the order; is remembered")
+    rules.add_argument("--procedure-version", help="version of the room limits to audit against; is remembered")
     database.add_argument("--jdbc-url", required=True)
     database.add_argument("--jdbc-properties", help="file of key=value lines, such as user and password")
     database.add_argument("--connections", type=int, default=Database.max_connections, help="per table")
     database.add_argument("--tables", nargs="+", default=list(LOG_SCHEMAS), help="default: those the models need")
     named.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s")
     named.add_argument("--export", help="read this folder of NAME.parquet tables instead of the warehouse")
+    named.add_argument("--folder", help="the file server's folder, for the reports that compare with it")
     streamed.add_argument("name", choices=sorted(STREAMS), metavar="NAME", help="one of: %(choices)s")
     statement.add_argument("statement")
 
@@ -218,15 +229,16 @@ def make_parser() -> argparse.ArgumentParser:
         watch_documents: [folder, decoder],
         sync_tables: [database, model, batch, rules],
         build_models: [model, batch, rules],
-        drain_backlog: [model, batch],
+        drain_backlog: [model, backlog],
         retry_failures: [model],
         reread_truncated: [model],
+        run_trial: [model, trial],
         audit_new_files: [folder, decoder, model],
         merge_loads: [],
         refresh_milestones: [],
         register_findings: [],
         check: [],
-        report: [named],
+        report: [named, decoder],
         sql: [statement],
         stream: [streamed, folder],
     }

@@ -7,12 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calibrant import storage
 from calibrant.jobs.concurrency import results, submit
 from calibrant.jobs.extraction import run_extraction
+from calibrant.jobs.merging import merge_new_loads
 from calibrant.operators.shaping import stack
 from calibrant.plans.documents.prompts import BATCH_LIMIT, Extractor
-from calibrant.plans.models.catalog import INCREMENTAL, MODELS, VIEW, Model, publish_model
-from calibrant.sources.schemas import SCHEMAS
+from calibrant.plans.models.catalog import INCREMENTAL, MODELS, TABLE, VIEW, Model, model_catalog, publish_model
+from calibrant.plans.models.settings import settings_of
+from calibrant.sources.schemas import LOG_SCHEMAS, SCHEMAS
 from calibrant.sources.warehouse import Warehouse
 
 
@@ -21,19 +24,23 @@ def build_models(
     extractor: Extractor,
     limit: int | None = BATCH_LIMIT,
     now: datetime | None = None,
-    models: Mapping[str, Model] = MODELS,
+    models: Mapping[str, Model] | None = None,
 ) -> dict[str, DataFrame]:
-    """Publish the views, grow the ledger by one batch and replace the tables.
+    """Merge new loads, publish the views, grow the ledger by one batch and replace the tables.
 
     Returns the rows written to each stored model. Each model waits only for its own inputs, so the
     cluster works on the milestones while the language model is busy. One that fails holds back only
-    those that depend on it, and the errors are raised together at the end.
+    those that depend on it, and the errors are raised together at the end. Loads that an earlier
+    build has merged are not opened again.
     """
+    models = models or model_catalog(settings_of(target))
     builds: dict[str, Future[DataFrame]] = {}
 
     def build(name: str, model: Model, upstream: list[Future]) -> DataFrame:
         for needed in upstream:
             needed.result()
+        for log in LOG_SCHEMAS.keys() & model.inputs:
+            merge_new_loads(target, log)
         if model.stored_as == INCREMENTAL:
             return run_extraction(target, extractor, limit, now)
         return publish_model(target, name, model)
@@ -42,19 +49,37 @@ def build_models(
         for name, model in models.items():
             upstream = [builds[each] for each in model.inputs if each in models]
             builds[name] = submit(pool, target.spark, build, name, model, upstream)
-    return {name: rows for name, rows in results(builds, "Not built").items() if models[name].stored_as != VIEW}
+    built = results(builds, "Not built")
+    if not target.initial:
+        register_tables(target)
+    return {name: rows for name, rows in built.items() if models[name].stored_as != VIEW}
+
+
+def register_tables(target: Warehouse) -> None:
+    """Point ``LAYER.NAME`` in Spark's catalog at the newest copy of each stored model, for other sessions and tools.
+
+    The names are views of plain Parquet folders, so they switch at once and dropping one deletes
+    nothing. A rehearsal, which starts from tables kept elsewhere, leaves them alone.
+    """
+    for name, model in MODELS.items():
+        if model.stored_as == TABLE and (writes := target.table(model.layer, name).writes()):
+            home = storage.qualified(target.spark, f"{target.root}/catalog/{model.layer}").replace("'", "\\'")
+            folder = storage.escape_glob(writes[-1].path).replace("`", "``")
+            target.spark.sql(f"CREATE DATABASE IF NOT EXISTS {model.layer} LOCATION '{home}'")
+            target.spark.sql(f"CREATE OR REPLACE VIEW {model.layer}.{name} AS SELECT * FROM parquet.`{folder}`")
 
 
 def publish_models(target: Warehouse) -> None:
-    """Offer a built warehouse's source tables and models to Spark SQL in this session. Writes nothing."""
+    """Offer a built warehouse's source tables and models to Spark SQL in this session. Writes no data."""
     for name in SCHEMAS:
         if name in target:
             target[name].createOrReplaceTempView(name)
-    for name, model in MODELS.items():
+    for name, model in model_catalog(settings_of(target)).items():
         if model.stored_as == VIEW:
             publish_model(target, name, model)
         else:
             target.read_table(model.layer, name).createOrReplaceTempView(name)
+    register_tables(target)
 
 
 def describe_models(target: Warehouse) -> DataFrame:

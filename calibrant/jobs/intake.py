@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from calibrant.plans.compliance.findings import FAIL, UNKNOWN, rule_outcomes, ru
 from calibrant.plans.documents.prompts import Extractor
 from calibrant.plans.models import audit, certificates
 from calibrant.plans.models.catalog import Lab
+from calibrant.plans.models.settings import AuditSettings, settings_of
 from calibrant.sources.schemas import FLOORS, LIMITS
 from calibrant.sources.tables import Table
 from calibrant.sources.warehouse import ANALYTICS, Warehouse
+from calibrant.storage import materialize
 
 NEW_FILES = "new_files"
 
@@ -30,6 +33,10 @@ class Verdicts:
     target: Warehouse
     name: str
 
+    @cached_property
+    def settings(self) -> AuditSettings:
+        return settings_of(self.target)
+
     @property
     def audit(self) -> Table:
         return self.target.table(ANALYTICS, f"{self.name}_audit", schema=audit.AUDIT_SCHEMA)
@@ -40,10 +47,12 @@ class Verdicts:
 
     def append(self, replies: DataFrame, records: DataFrame, tag: str) -> None:
         """Triage and audit some ledger rows against ``order_records``. The audit is written last."""
-        self.review.append(certificates.review_queue(replies), tag)
-        parsed = certificates.stg_pdf__parsed(replies)
+        id_format, version = self.settings
+        self.review.append(certificates.review_queue(replies, id_format), tag)
+        parsed = certificates.stg_pdf__parsed(replies, id_format)
         relevant = narrow_for_batch(records, parsed, "order_id")
-        self.audit.append(audit.audit_evidence(parsed, relevant, self.target[LIMITS], self.target[FLOORS]), tag)
+        evidence = audit.audit_evidence(parsed, relevant, self.target[LIMITS], self.target[FLOORS], version)
+        self.audit.append(evidence, tag)
 
     def per_file(self) -> DataFrame:
         """Each file's status and, if it was audited, the rules that it failed or that stayed unknown."""
@@ -54,7 +63,7 @@ class Verdicts:
             rules_with(FAIL).alias("failed_rules"),
             rules_with(UNKNOWN).alias("unknown_rules"),
         )
-        order_id = extract_key(F.col("raw_certificate_id"), certificates.CERTIFICATE_ID).alias("order_id")
+        order_id = extract_key(F.col("raw_certificate_id"), self.settings.id_format).alias("order_id")
         return union_all([audited, self.review.read().select("pdf_filename", "ai_status", order_id)])
 
 
@@ -68,8 +77,10 @@ def audit_new_files(
     """
     sync_documents(source, target, decoder)
     verdicts = Verdicts(target, NEW_FILES)
-    for tag in unfinished_landings(target, verdicts.audit):
+    landings = list(unfinished_landings(target, verdicts.audit))
+    records = materialize(Lab(target).order_records()) if landings else None
+    for tag in landings:
         texts = target.texts.read_writes(target.texts.tagged()[tag])
         target.ledger.append(extractor.ledger_rows(pending(texts, target.ledger.read(), "pdf_filename"), now), tag)
-        verdicts.append(restrict_to_batch(target.ledger.read(), texts), Lab(target).order_records(), tag)
+        verdicts.append(restrict_to_batch(target.ledger.read(), texts), records, tag)
     return verdicts

@@ -5,16 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calibrant.functions.times import calendar_date
 from calibrant.operators.joins import pending, restrict_to_batch
-from calibrant.operators.snapshots import STAMP, current_rows, differs_from, with_stored_row
+from calibrant.operators.shaping import union_all
+from calibrant.operators.snapshots import FIRST_STAMP, STAMP, current_rows, differs_from, with_stored_row
 from calibrant.plans.models.milestones import int_orders_pivoted
 from calibrant.plans.models.records import typed_state_changes
-from calibrant.sources.tables import SnapshotLog, Table
-from calibrant.sources.warehouse import ANALYTICS, INTERMEDIATE, Warehouse
+from calibrant.sources.tables import SnapshotLog, Table, UnmergedLoads
+from calibrant.sources.warehouse import ANALYTICS, CURRENT, INTERMEDIATE, Warehouse
 from calibrant.storage import materialize
 
-FIRST_STAMP = "first_ingested_at"
 # All that a summary of an order may depend on.
 EVENT_COLUMNS = ("state_change_id", "order_id", "state_id", "user_id", "changed_at")
 REGISTER_KEY = ("pdf_filename", "rule_name")
@@ -22,20 +21,28 @@ REGISTER_SCHEMA = """
     pdf_filename string, rule_name string, order_id string, status string, found_in string, changed_in string"""
 
 
-def unmerged_loads(log: SnapshotLog, merged: Table) -> DataFrame:
-    """A log from the day of the newest load in ``merged`` on. A load backdated before that is missed."""
-    last_day = merged.read().agg(calendar_date(F.max(STAMP))).first()[0] if merged.exists() else None
-    return log.read(since=last_day)
+def merge_new_loads(target: Warehouse, log: str) -> None:
+    """Bring a log's stored current rows up to date, opening only the loads that they have not taken in."""
+    unmerged = UnmergedLoads(target.log(log), target.merged(log))
+    if unmerged.files:
+        merge_current_state(unmerged.read(), target.merged(log))
+        unmerged.mark_merged()
+        target.follow((CURRENT, log))
 
 
 def merge_current_state(delivery: DataFrame, current: Table) -> None:
     """Upsert raw log rows, delivered in any order: each id keeps its newest row whole, and the stamp of its oldest."""
-    values = [name for name in delivery.columns if name not in current.key]
     first_seen = delivery.groupBy("id").agg(F.min(STAMP).alias(FIRST_STAMP))
     arrived = current_rows(delivery).join(first_seen, "id")
     if not current.exists():
         current.append(arrived)
         return
+    # The source table may have gained or lost a column; it is null where it was not loaded.
+    known = current.read()
+    arrived = union_all([known.limit(0), arrived])
+    if arrived.columns != known.columns:
+        current.replace(union_all([known, arrived.limit(0)]))
+    values = [name for name in arrived.columns if name not in (*current.key, FIRST_STAMP)]
     stored = F.col("stored")
     is_newer = stored.isNull() | (F.col(STAMP) > stored[STAMP])
     current.upsert(
@@ -89,6 +96,12 @@ class OrderSummaries:
             self.table.replace(self._summarize(self.events.read()))
         self._redo_stale_orders()
 
+    def catch_up(self, log: SnapshotLog) -> None:
+        """Apply the loads of the state log that have not been applied, backdated ones included."""
+        unmerged = UnmergedLoads(log, self.events)
+        self.apply(unmerged.read(), may_be_late=True)
+        unmerged.mark_merged()
+
     def _change_events(self, newer: DataFrame) -> None:
         if not newer.isEmpty():
             self._stale.append(_altered_orders(newer))

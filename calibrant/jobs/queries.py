@@ -5,7 +5,7 @@ starts from the folder's tables. A fixed clock, the plain PDF decoder and the of
 the model make a rehearsal free and repeatable.
 """
 
-import math
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 from calibrant.adapters.decoders import decode_plain_pdf
 from calibrant.functions.replies import ERRORS
 from calibrant.functions.times import calendar_date
-from calibrant.jobs import build, documents, extraction, intake, merging
+from calibrant.jobs import build, documents, extraction, intake, merging, trials
 from calibrant.operators.decoding import Decoder
 from calibrant.operators.joins import lookup, restrict_to_batch
 from calibrant.operators.shaping import union_all
 from calibrant.operators.snapshots import STAMP, describe_changes, split_newest_load
 from calibrant.plans.compliance.as_of import known_on
 from calibrant.plans.compliance.findings import audit_findings
-from calibrant.plans.documents.prompts import BATCH_LIMIT, STAND_IN, Extractor, pending_names, reply_values
+from calibrant.plans.documents.prompts import BATCH_LIMIT, STAND_IN, Extractor, reply_values
+from calibrant.plans.evaluation.scoring import compare_models
 from calibrant.plans.models.catalog import Lab
 from calibrant.plans.models.certificates import parse_replies, stg_pdf__parsed, with_response_fields
-from calibrant.sources.schemas import FILES, LEDGER, ORDERS, STATE_CHANGES
+from calibrant.plans.models.settings import settings_of
+from calibrant.sources.schemas import FILES, LABELS, LEDGER, ORDERS, STATE_CHANGES, TRIALS
 from calibrant.sources.warehouse import open_sources, workspace
 
 REHEARSAL_CLOCK = datetime(2026, 6, 2)
@@ -71,17 +73,17 @@ def drain_extraction_backlog(
 ) -> DataFrame:
     """Work off the backlog in a few equal runs. Returns each new ledger row with the run that took it."""
     target = workspace(spark, data_dir)
-    backlog = pending_names(target.texts.read(), target.ledger.read()).count()
     nothing = target.ledger.without_initial().read()
-    appended = extraction.drain_backlog(target, extractor, max(1, math.ceil(backlog / runs)), REHEARSAL_CLOCK)
+    appended = extraction.drain_backlog(target, extractor, now=REHEARSAL_CLOCK, runs=runs)
     numbered = union_all(rows.withColumn("run_no", F.lit(no)) for no, rows in enumerate([nothing, *appended]))
-    return parse_replies(numbered).select("pdf_filename", "run_no", "file_timestamp", "order_id", "ai_status")
+    parsed = parse_replies(numbered, settings_of(target).id_format)
+    return parsed.select("pdf_filename", "run_no", "file_timestamp", "order_id", "ai_status")
 
 
 def retry_failed_extractions(spark: SparkSession, data_dir: str, extractor: Extractor = STAND_IN) -> DataFrame:
     """Ask the model again where it failed. Returns the ledger with each file's status before and after."""
     target = workspace(spark, data_dir)
-    before = parse_replies(target.ledger.read()).select("pdf_filename", F.col("ai_status").alias("old_status"))
+    before = Lab(target)["stg_pdf__parsed"].select("pdf_filename", F.col("ai_status").alias("old_status"))
     attempts = extraction.retry_failures(target, extractor, REHEARSAL_CLOCK)
     retried = restrict_to_batch(before, attempts)
     outcome = (
@@ -89,7 +91,7 @@ def retry_failed_extractions(spark: SparkSession, data_dir: str, extractor: Extr
         .when(F.col("ai_status").isin(*ERRORS), "still_failed")
         .otherwise("replaced")
     )
-    return lookup(parse_replies(target.ledger.read()), retried, "pdf_filename").select(
+    return lookup(Lab(target)["stg_pdf__parsed"], retried, "pdf_filename").select(
         "pdf_filename",
         F.coalesce("old_status", "ai_status").alias("old_status"),
         F.col("ai_status").alias("new_status"),
@@ -103,7 +105,14 @@ def reread_truncated_documents(spark: SparkSession, data_dir: str, extractor: Ex
     """Extract overlong documents from their whole text. Returns their ledger rows afterwards, parsed."""
     target = workspace(spark, data_dir)
     reread = extraction.reread_truncated(target, extractor, REHEARSAL_CLOCK)
-    return stg_pdf__parsed(restrict_to_batch(target.ledger.read(), reread))
+    return stg_pdf__parsed(restrict_to_batch(target.ledger.read(), reread), settings_of(target).id_format)
+
+
+def run_model_trial(spark: SparkSession, data_dir: str, candidates: Sequence[Extractor] = (STAND_IN,)) -> DataFrame:
+    """Try further candidates on every labelled file. Returns all models of the trial head to head."""
+    target = workspace(spark, data_dir)
+    trials.run_trial(target, candidates)
+    return compare_models(target[LABELS], target[TRIALS])
 
 
 def build_models(
@@ -144,6 +153,6 @@ def findings_register(spark: SparkSession, data_dir: str) -> DataFrame:
     target = workspace(spark, data_dir)
     lab = Lab(target)
     first_day = lab[ORDERS].agg(calendar_date(F.min(STAMP))).first()[0]
-    for run, known in {"first load day": Lab(known_on(target, first_day)), "all loads": lab}.items():
+    for run, known in {"first load day": Lab(known_on(target, first_day), lab.settings), "all loads": lab}.items():
         register = merging.register_findings(audit_findings(known.audit_evidence()), target, run)
     return register.select("pdf_filename", "rule_name", "order_id", "status")

@@ -8,19 +8,15 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
-from calibrant.functions.bitmaps import id_bit, id_word
 from calibrant.functions.times import in_utc, instant, whole_seconds
 from calibrant.operators.joins import Keys, key_list, lookup, narrow_for_batch
 from calibrant.operators.shaping import stack
-from calibrant.storage import estimated_bytes, materialize
+from calibrant.storage import materialize
 
 STAMP = "_ingested_at"
-# Below this size, shuffling a whole log is quicker than first finding out which rows matter.
-THIN_ABOVE_BYTES = 64 * 2**20
-# At 16 bytes a slot, 32 MB at most.
-BITMAP_SLOTS = 2**21
+FIRST_STAMP = "first_ingested_at"
 
 
 def stamp_snapshot(source: DataFrame, ingested_at: datetime) -> DataFrame:
@@ -59,35 +55,9 @@ def latest_per_key(rows: DataFrame, key: Keys = "id", order: Keys = STAMP) -> Da
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def current_rows(log: DataFrame, thin_above_bytes: int = THIN_ABOVE_BYTES) -> DataFrame:
-    """Each id's newest row in a log. Of a large log, only about one load's worth is shuffled."""
-    has_integer_ids = isinstance(log.select("id").schema[0].dataType, IntegralType)
-    is_large = estimated_bytes(log) > thin_above_bytes
-    return latest_per_key(drop_superseded(log) if has_integer_ids and is_large else log)
-
-
-def drop_superseded(log: DataFrame, slots: int = BITMAP_SLOTS) -> DataFrame:
-    """Drop, without shuffling them, most older rows of the ids that the newest load holds too.
-
-    The few ids that the newest load lacks are found as a bitmap, which is folded into a fixed
-    number of slots to bound the broadcast. Ids that come to share a bit only let more rows through,
-    so no row that could be an id's newest is ever dropped.
-    """
-    word, bit = id_word(F.col("id")), id_bit(F.col("id"))
-    dated = log.withColumn("_is_newest", F.col(STAMP) == log.agg(F.max(STAMP)).scalar())
-    in_newest = F.bit_or(F.when(F.col("_is_newest"), bit).otherwise(0))
-    lacking = (
-        dated.groupBy(word.alias("word"))
-        .agg(F.bit_or(bit).bitwiseXOR(in_newest).alias("bits"))
-        .where(F.col("bits") != 0)
-        .groupBy(F.pmod("word", F.lit(slots)).alias("_slot"))
-        .agg(F.bit_or("bits").alias("_lacking"))
-    )
-    return (
-        dated.join(F.broadcast(lacking), F.pmod(word, F.lit(slots)) == F.col("_slot"), "left")
-        .where(F.col("_is_newest") | (F.col("_lacking").bitwiseAND(bit) != 0))
-        .select(*log.columns)
-    )
+def current_rows(log: DataFrame) -> DataFrame:
+    """Each id's newest row in a log; null is an id like any other. A table without stamps is current as it is."""
+    return latest_per_key(log) if STAMP in map(str.lower, log.columns) else log
 
 
 def row_changes(log: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from calibrant.plans.history.changes import AUDITED_COLUMNS
 from calibrant.plans.models import audit, records
 from calibrant.plans.models.certificates import accepted, parse_replies
 from calibrant.plans.models.milestones import APPROVED, CALIBRATED
+from calibrant.plans.models.settings import AuditSettings
 from calibrant.sources.schemas import FLOORS, LEDGER, LIMITS, LOG_SCHEMAS
 from calibrant.sources.warehouse import Sources
 
@@ -37,9 +38,11 @@ def audit_as_of(
     instrument_log: DataFrame,
     limits: DataFrame,
     floors: DataFrame,
+    settings: AuditSettings = AuditSettings(),
 ) -> DataFrame:
     """Audit each certificate once for every period in which its records stood still, not once per day."""
-    certificates = audit.attach_thresholds(accepted(parse_replies(ledger)), limits, floors).withColumns(
+    parsed = accepted(parse_replies(ledger, settings.id_format))
+    certificates = audit.attach_thresholds(parsed, limits, floors, settings.procedure_version).withColumns(
         {"since": calendar_date(F.col("_processed_at")), "until": F.lit(FOR_EVER)}
     )
     for periods in (_order_timeline(order_log, instrument_log), _sign_off_timeline(event_log)):

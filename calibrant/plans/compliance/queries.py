@@ -10,7 +10,7 @@ from calibrant.sources.schemas import FLOORS, INSTRUMENTS, LEDGER, LIMITS, ORDER
 
 def audit_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each rule that a certificate fails or that cannot be judged for it."""
-    return findings.audit_findings(Lab.open(spark, data_dir).audit_evidence())
+    return findings.audit_findings(Lab.open(spark, data_dir).verdicts())
 
 
 def compliance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def compliance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compliance_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures by instrument model, with a subtotal per brand and a grand total."""
-    return findings.compliance_by_instrument(Lab.open(spark, data_dir).audit_evidence())
+    return findings.compliance_by_instrument(Lab.open(spark, data_dir).verdicts())
 
 
 def customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def misfiled_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
 def limits_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many certificates would pass the room limits under each version of the procedure."""
     lab = Lab.open(spark, data_dir)
-    return limits.limits_by_version(lab["stg_pdf__parsed"], lab[LIMITS])
+    return limits.limits_by_version(lab["stg_pdf__parsed"], lab[LIMITS], lab.settings.procedure_version)
 
 
 def check_floor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +81,5 @@ def check_floor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit's totals per rule as they stood on each day that orders were loaded."""
     lab = Lab.open(spark, data_dir)
-    return as_of.audit_as_of(lab[LEDGER], lab[ORDERS], lab[STATE_CHANGES], lab[INSTRUMENTS], lab[LIMITS], lab[FLOORS])
+    tables = [lab[name] for name in (LEDGER, ORDERS, STATE_CHANGES, INSTRUMENTS, LIMITS, FLOORS)]
+    return as_of.audit_as_of(*tables, lab.settings)

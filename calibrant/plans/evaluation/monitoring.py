@@ -38,11 +38,11 @@ def strict_id_triage(ledger: DataFrame) -> DataFrame:
     )
 
 
-def triage_trend(ledger: DataFrame) -> DataFrame:
+def triage_trend(ledger: DataFrame, id_format: str = CERTIFICATE_ID) -> DataFrame:
     """``ok_incomplete`` counts the accepted replies that lack a field, which triage alone does not show."""
     waited = elapsed_seconds(F.col("file_timestamp"), F.col("_processed_at"))
     return (
-        parse_replies(ledger)
+        parse_replies(ledger, id_format)
         .groupBy(month_start(F.col("_processed_at")).alias("month_start"))
         .agg(
             F.count("*").alias("file_count"),
@@ -53,10 +53,10 @@ def triage_trend(ledger: DataFrame) -> DataFrame:
     )
 
 
-def model_consensus(trials: DataFrame) -> DataFrame:
+def model_consensus(trials: DataFrame, id_format: str = CERTIFICATE_ID) -> DataFrame:
     """A value needs more than half of the accepted replies, counting those that left the field empty."""
     is_voter = F.col("ai_status") == OK
-    ballots = parse_replies(trials).withColumn("serial_number", normalize_text(F.col("serial_number")))
+    ballots = parse_replies(trials, id_format).withColumn("serial_number", normalize_text(F.col("serial_number")))
     # One tally for the file as a whole, and one for each value of each field.
     tallies = ballots.groupingSets(
         [["pdf_filename"], *(["pdf_filename", field] for field in VOTED_FIELDS)], "pdf_filename", *VOTED_FIELDS

@@ -10,7 +10,7 @@ from calibrant.sources.schemas import LABELS, LEDGER, LIMITS, TEXTS, TRIALS
 def accuracy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of labels that the model in use and each candidate get right, per field."""
     lab = Lab.open(spark, data_dir)
-    return scoring.accuracy_summary(lab[LABELS], lab[LEDGER], lab[TRIALS])
+    return scoring.accuracy_summary(lab[LABELS], lab[LEDGER], lab[TRIALS], lab.settings.id_format)
 
 
 def accuracy_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,15 +27,14 @@ def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate models head to head on the same labels, with McNemar's statistic."""
     lab = Lab.open(spark, data_dir)
-    return scoring.compare_models(lab[LABELS], lab[TRIALS])
+    return scoring.compare_models(lab[LABELS], lab[TRIALS], lab.settings.id_format)
 
 
 def verdict_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a misread value raises a false alarm in the audit or hides a real violation."""
     lab = Lab.open(spark, data_dir)
-    return scoring.verdict_reliability(
-        lab[LABELS], lab["stg_pdf__parsed"], lab["stg_orders"], lab["stg_customer_instruments"], lab[LIMITS]
-    )
+    tables = [lab[name] for name in (LABELS, "stg_pdf__parsed", "stg_orders", "stg_customer_instruments", LIMITS)]
+    return scoring.verdict_reliability(*tables, lab.settings.procedure_version)
 
 
 def strict_id_triage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,8 @@ def strict_id_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triage statuses and the wait for a reply, per month of extraction."""
-    return monitoring.triage_trend(Lab.open(spark, data_dir)[LEDGER])
+    lab = Lab.open(spark, data_dir)
+    return monitoring.triage_trend(lab[LEDGER], lab.settings.id_format)
 
 
 def ungrounded_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,8 @@ def ungrounded_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each field on which most candidate models agree, and the files without one."""
-    return monitoring.model_consensus(Lab.open(spark, data_dir)[TRIALS])
+    lab = Lab.open(spark, data_dir)
+    return monitoring.model_consensus(lab[TRIALS], lab.settings.id_format)
 
 
 def ambient_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from calibrant.operators.joins import attach_parameters, lookup
 from calibrant.operators.shaping import named, one_row, rows_by, union_all
 from calibrant.plans.compliance.reconciliation import registered_serials
 from calibrant.plans.models.accuracy import LABELLED_FIELDS, align_with_truth
-from calibrant.plans.models.audit import attach_limits
-from calibrant.plans.models.certificates import accepted, parse_replies
+from calibrant.plans.models.audit import PROCEDURE_VERSION, attach_limits
+from calibrant.plans.models.certificates import CERTIFICATE_ID, accepted, parse_replies
 
 LEDGER_LABEL = "ledger"
 LABEL_COLUMNS = ("pdf_filename", *(field.label for field in LABELLED_FIELDS.values()))
@@ -23,12 +23,15 @@ RESAMPLES = 20_000
 INTERVAL_PERCENTILES = (2.5, 97.5)
 
 
-def _labelled_replies(labels: DataFrame, replies: DataFrame) -> DataFrame:
+def _labelled_replies(labels: DataFrame, replies: DataFrame, id_format: str) -> DataFrame:
     """Each distinct label, weighted by its ``count``, beside every accepted reply for its file."""
-    return lookup(labels.groupBy(*LABEL_COLUMNS).count(), accepted(parse_replies(replies)), "pdf_filename", "inner")
+    parsed = accepted(parse_replies(replies, id_format))
+    return lookup(labels.groupBy(*LABEL_COLUMNS).count(), parsed, "pdf_filename", "inner")
 
 
-def accuracy_summary(labels: DataFrame, ledger: DataFrame, trials: DataFrame) -> DataFrame:
+def accuracy_summary(
+    labels: DataFrame, ledger: DataFrame, trials: DataFrame, id_format: str = CERTIFICATE_ID
+) -> DataFrame:
     """Count the matches only. Every other label row is a miss, so labels are never listed per model."""
     reply = ("pdf_filename", "is_truncated", "llm_raw_response")
     in_use = F.lit(LEDGER_LABEL).alias("model_label")
@@ -36,7 +39,7 @@ def accuracy_summary(labels: DataFrame, ledger: DataFrame, trials: DataFrame) ->
     replies = union_all([ledger.select(in_use, *reply), trials.select(on_trial, *reply)])
     every_model = [one_row(labels.sparkSession).select(in_use), trials.select(on_trial)]
     matches = (
-        union_all([_labelled_replies(labels, replies), *every_model])
+        union_all([_labelled_replies(labels, replies, id_format), *every_model])
         .groupBy("model_label")
         .agg(*(sum_where("count", field.matches()).alias(field.flag) for field in LABELLED_FIELDS.values()))
     )
@@ -99,11 +102,11 @@ def error_breakdown(labels: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def compare_models(labels: DataFrame, trials: DataFrame) -> DataFrame:
+def compare_models(labels: DataFrame, trials: DataFrame, id_format: str = CERTIFICATE_ID) -> DataFrame:
     """Count the labels by the set of models that match them; pairs are formed from those few counts."""
     flags = rows_by("field_name", {name: {"is_match": field.matches()} for name, field in LABELLED_FIELDS.items()})
     matched_by = (
-        _labelled_replies(labels, trials)
+        _labelled_replies(labels, trials, id_format)
         .select(*LABEL_COLUMNS, "count", "model_name", flags)
         .where("is_match")
         .groupBy(*LABEL_COLUMNS, "count", "field_name")
@@ -134,7 +137,12 @@ def compare_models(labels: DataFrame, trials: DataFrame) -> DataFrame:
 
 
 def verdict_reliability(
-    labels: DataFrame, parsed: DataFrame, orders: DataFrame, instruments: DataFrame, limits: DataFrame
+    labels: DataFrame,
+    parsed: DataFrame,
+    orders: DataFrame,
+    instruments: DataFrame,
+    limits: DataFrame,
+    version: str = PROCEDURE_VERSION,
 ) -> DataFrame:
     """Apply three rules to each labelled, accepted file twice: to the extracted value and to the label."""
     # Each rule, the labelled field that it judges and what it judges it against.
@@ -157,5 +165,5 @@ def verdict_reliability(
         tallies[rule.__name__] = F.struct(*named(counts))
 
     labelled = lookup(labels, accepted(parsed), "pdf_filename", "inner")
-    evidence = attach_limits(lookup(labelled, registered_serials(orders, instruments), "order_id"), limits)
+    evidence = attach_limits(lookup(labelled, registered_serials(orders, instruments), "order_id"), limits, version)
     return evidence.agg(*named(tallies)).unpivot([], list(tallies), "rule_name", "tally").select("rule_name", "tally.*")

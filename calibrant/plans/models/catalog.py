@@ -1,5 +1,6 @@
 """How the models fit together: what each is made from, and where and how it is kept."""
 
+import hashlib
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -7,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from calibrant.plans.models import accuracy, audit, certificates, milestones, records
+from calibrant.plans.models.settings import SETTINGS_ADDRESS, AuditSettings, settings_of
 from calibrant.sources.schemas import (
     BRANDS,
     FLOORS,
@@ -22,6 +24,7 @@ from calibrant.sources.schemas import (
 )
 from calibrant.sources.warehouse import (
     ANALYTICS,
+    CURRENT,
     INTERMEDIATE,
     LEDGER_MODEL,
     STAGING,
@@ -44,10 +47,9 @@ class Model(NamedTuple):
     inputs: tuple[str, ...]
 
 
-def model_catalog(
-    id_format: str = certificates.CERTIFICATE_ID, version: str = audit.PROCEDURE_VERSION
-) -> dict[str, Model]:
+def model_catalog(settings: AuditSettings = AuditSettings()) -> dict[str, Model]:
     """The eleven models by name, each after its inputs."""
+    id_format, version = settings
     return {
         "stg_brands": Model(STAGING, VIEW, records.stg_brands, (BRANDS,)),
         "stg_models": Model(STAGING, VIEW, records.stg_models, (INSTRUMENT_MODELS,)),
@@ -76,44 +78,92 @@ MODELS = model_catalog()
 
 
 def address_of(name: str) -> Address:
+    """Where a model finds an input. Of a log, models need only the current rows."""
+    if name in LOG_SCHEMAS:
+        return CURRENT, name
     return (MODELS[name].layer, name) if name in MODELS else source_address(name)
 
 
+def inputs_digest(warehouse: Warehouse, name: str) -> str | None:
+    """A digest of the settings and of every write beneath a model. None if some input is kept elsewhere."""
+
+    def beneath(each: str) -> set[Address]:
+        if each == LEDGER_MODEL:
+            return {address_of(each)}
+        return set().union(*map(beneath, MODELS[each].inputs)) if each in MODELS else {source_address(each)}
+
+    states = [warehouse.state_of(*address) for address in sorted({SETTINGS_ADDRESS, *beneath(name)})]
+    return None if None in states else hashlib.sha256(repr(states).encode()).hexdigest()[:16]
+
+
 def publish_model(warehouse: Warehouse, name: str, model: Model) -> DataFrame:
     """Publish a view, or replace a stored table, from inputs that the warehouse already holds."""
     inputs = [address_of(each) for each in model.inputs]
     if model.stored_as == VIEW:
         return warehouse.publish_view(model.layer, name, model.define, inputs)
-    return warehouse.replace_table(model.layer, name, model.define(*(warehouse.read_table(*each) for each in inputs)))
+    digest = inputs_digest(warehouse, name) if name in MODELS else None
+    rows = model.define(*(warehouse.read_table(*each) for each in inputs))
+    return warehouse.table(model.layer, name).replace(rows, digest)
 
 
 class Lab:
-    """Source tables and models by name. Models are derived lazily, so a report is a single plan."""
+    """Source tables and models by name, under the sources' own settings unless others are given.
+
+    A warehouse supplies its merged current rows, and those stored models whose inputs have not
+    changed since they were built. All else is derived lazily, so a report is a single plan.
+    """
 
-    def __init__(self, sources: Sources):
-        self._sources = sources
+    def __init__(self, sources: Sources, settings: AuditSettings | None = None):
+        self.sources = sources
+        self.settings = settings or settings_of(sources)
+        self._models = model_catalog(self.settings)
         self._known: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "Lab":
-        return cls(open_sources(spark, data_dir))
+    def open(cls, spark: SparkSession, data_dir: str, settings: AuditSettings | None = None) -> "Lab":
+        return cls(open_sources(spark, data_dir), settings)
 
     def __getitem__(self, name: str) -> DataFrame:
         name = LEDGER if name == LEDGER_MODEL else name
         if name not in self._known:
-            model = MODELS.get(name)
-            self._known[name] = model.define(*(self[each] for each in model.inputs)) if model else self._sources[name]
+            self._known[name] = self._model(name) if name in self._models else self.sources[name]
         return self._known[name]
 
     def logs(self) -> dict[str, DataFrame]:
         """The five snapshot logs by name."""
         return {name: self[name] for name in LOG_SCHEMAS}
 
+    def current(self, log: str, keep_stamps: bool = False) -> DataFrame:
+        """As little of a log as has the same ``current_rows``."""
+        return self.sources.current(log, keep_stamps) if isinstance(self.sources, Warehouse) else self[log]
+
     def order_records(self) -> DataFrame:
         """What the database says about each order, as the audit needs it."""
-        people = milestones.sign_offs(self["stg_order_state_changes"])
+        if self._is_up_to_date("int_orders_pivoted"):
+            people = self["int_orders_pivoted"]
+        else:
+            people = milestones.sign_offs(self["stg_order_state_changes"])
         return audit.order_records(self["stg_orders"], self["dim_instruments"], people)
 
     def audit_evidence(self) -> DataFrame:
         """The rows of the audit, with every value behind the verdicts."""
-        return audit.audit_evidence(self["stg_pdf__parsed"], self.order_records(), self[LIMITS], self[FLOORS])
+        parsed, version = self["stg_pdf__parsed"], self.settings.procedure_version
+        return audit.audit_evidence(parsed, self.order_records(), self[LIMITS], self[FLOORS], version)
+
+    def verdicts(self) -> DataFrame:
+        """The rows of ``fct_audit``: the stored ones, or else derived without the milestones that no rule reads."""
+        return self["fct_audit"] if self._is_up_to_date("fct_audit") else audit.audit_columns(self.audit_evidence())
+
+    def _model(self, name: str) -> DataFrame:
+        if self._is_up_to_date(name):
+            return self.sources.table(*address_of(name)).read()
+        model = self._models[name]
+        return model.define(*(self.current(each) if each in LOG_SCHEMAS else self[each] for each in model.inputs))
+
+    def _is_up_to_date(self, name: str) -> bool:
+        if not isinstance(self.sources, Warehouse) or MODELS[name].stored_as != TABLE:
+            return False
+        built_from = next((write.tag for write in reversed(self.sources.table(*address_of(name)).writes())), None)
+        if built_from is None or self.settings != settings_of(self.sources):
+            return False
+        return built_from == inputs_digest(self.sources, name)

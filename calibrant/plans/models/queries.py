@@ -1,57 +1,73 @@
 """Build one model from a data folder.
 
-Views are published to the session under their names. Tables are stored in the warehouse at
-``target``, or in a new one in the cluster's shared folder, and returned as read back.
+Views are published to the session under their names, and those of a warehouse follow its later
+writes. Tables are stored in the warehouse at ``target``, or in a new one in the cluster's shared
+folder, and returned as read back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from calibrant.plans.models import audit, certificates
-from calibrant.plans.models.catalog import MODELS, VIEW, Lab, Model, model_catalog, publish_model
+from calibrant.plans.models.catalog import VIEW, Lab, model_catalog, publish_model
+from calibrant.plans.models.settings import settings_of
 from calibrant.sources.schemas import LEDGER
-from calibrant.sources.warehouse import ANALYTICS, INTERMEDIATE, Warehouse, workspace
+from calibrant.sources.warehouse import ANALYTICS, INTERMEDIATE, Warehouse, open_sources, workspace
 
 
-def _publish_view(warehouse: Warehouse, name: str, models: dict[str, Model] = MODELS) -> DataFrame:
-    for upstream in models[name].inputs:
-        if upstream in models and models[upstream].stored_as == VIEW:
-            _publish_view(warehouse, upstream, models)
-    return publish_model(warehouse, name, models[name])
+def _publish_view(spark: SparkSession, data_dir: str, name: str, id_format: str | None = None) -> DataFrame:
+    sources = open_sources(spark, data_dir)
+    warehouse = sources if isinstance(sources, Warehouse) else workspace(spark, data_dir)
+    settings = settings_of(warehouse)
+    models = model_catalog(settings._replace(id_format=id_format or settings.id_format))
+
+    def publish(each: str) -> DataFrame:
+        for upstream in models[each].inputs:
+            if upstream in models and models[upstream].stored_as == VIEW:
+                publish(upstream)
+        return publish_model(warehouse, each, models[each])
+
+    return publish(name)
+
+
+def _open(spark: SparkSession, data_dir: str, target: str | None) -> tuple[Lab, Warehouse]:
+    """The data under the settings of the warehouse that is to store the result, and that warehouse."""
+    warehouse = workspace(spark, data_dir, target)
+    return Lab.open(spark, data_dir, settings_of(warehouse)), warehouse
 
 
 def stg_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current brands."""
-    return _publish_view(workspace(spark, data_dir), "stg_brands")
+    return _publish_view(spark, data_dir, "stg_brands")
 
 
 def stg_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current instrument models."""
-    return _publish_view(workspace(spark, data_dir), "stg_models")
+    return _publish_view(spark, data_dir, "stg_models")
 
 
 def stg_customer_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current customer instruments."""
-    return _publish_view(workspace(spark, data_dir), "stg_customer_instruments")
+    return _publish_view(spark, data_dir, "stg_customer_instruments")
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current work orders, with priority and on-site flag decoded."""
-    return _publish_view(workspace(spark, data_dir), "stg_orders")
+    return _publish_view(spark, data_dir, "stg_orders")
 
 
 def stg_order_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state log: each event once, as last corrected."""
-    return _publish_view(workspace(spark, data_dir), "stg_order_state_changes")
+    return _publish_view(spark, data_dir, "stg_order_state_changes")
 
 
 def dim_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outside customer's instrument with its model and brand."""
-    return _publish_view(workspace(spark, data_dir), "dim_instruments")
+    return _publish_view(spark, data_dir, "dim_instruments")
 
 
-def stg_pdf__parsed(spark: SparkSession, data_dir: str, id_format: str = certificates.CERTIFICATE_ID) -> DataFrame:
+def stg_pdf__parsed(spark: SparkSession, data_dir: str, id_format: str | None = None) -> DataFrame:
     """Typed certificate fields and a triage status for every reply in the ledger."""
-    return _publish_view(workspace(spark, data_dir), "stg_pdf__parsed", model_catalog(id_format))
+    return _publish_view(spark, data_dir, "stg_pdf__parsed", id_format)
 
 
 def response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,20 +78,21 @@ def response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The replies that triage keeps out of the audit, for a person to look at."""
-    queue = certificates.review_queue(Lab.open(spark, data_dir)[LEDGER])
-    return workspace(spark, data_dir, target).replace_table(ANALYTICS, "review_queue", queue)
+    lab, warehouse = _open(spark, data_dir, target)
+    queue = certificates.review_queue(lab[LEDGER], lab.settings.id_format)
+    return warehouse.replace_table(ANALYTICS, "review_queue", queue)
 
 
 def int_orders_pivoted(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Milestone times, responsible users and stage durations for each order."""
-    pivoted = Lab.open(spark, data_dir)["int_orders_pivoted"]
-    return workspace(spark, data_dir, target).replace_table(INTERMEDIATE, "int_orders_pivoted", pivoted)
+    lab, warehouse = _open(spark, data_dir, target)
+    return warehouse.replace_table(INTERMEDIATE, "int_orders_pivoted", lab["int_orders_pivoted"])
 
 
 def fct_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The compliance audit: eight verdicts for every accepted certificate."""
-    verdicts = audit.audit_columns(Lab.open(spark, data_dir).audit_evidence())
-    return workspace(spark, data_dir, target).replace_table(ANALYTICS, "fct_audit", verdicts)
+    lab, warehouse = _open(spark, data_dir, target)
+    return warehouse.replace_table(ANALYTICS, "fct_audit", lab.verdicts())
 
 
 def audit_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,5 +102,5 @@ def audit_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_ai_accuracy(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each label beside the extracted serial number, temperature and humidity."""
-    matrix = Lab.open(spark, data_dir)["fct_ai_accuracy"]
-    return workspace(spark, data_dir, target).replace_table(ANALYTICS, "fct_ai_accuracy", matrix)
+    lab, warehouse = _open(spark, data_dir, target)
+    return warehouse.replace_table(ANALYTICS, "fct_ai_accuracy", lab["fct_ai_accuracy"])

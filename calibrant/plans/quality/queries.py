@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,8 +52,8 @@ def check_freshness(spark: SparkSession, data_dir: str, clocks: Sequence[datetim
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current records that lack a value which the audit needs."""
-    lab = Lab.open(spark, data_dir)
-    gaps = {name: logs.missing_values(lab[name], columns) for name, columns in REQUIRED_COLUMNS.items()}
+    current = partial(Lab.open(spark, data_dir).current, keep_stamps=True)
+    gaps = {name: logs.missing_values(current(name), columns) for name, columns in REQUIRED_COLUMNS.items()}
     return stack("table_name", gaps)
 
 
@@ -63,6 +64,6 @@ def check_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and dangling ids along the chain from event to order, instrument, model and brand."""
-    lab = Lab.open(spark, data_dir)
-    health = {column: logs.link_health(lab[child], column, lab[parent]) for column, (child, parent) in LINKS.items()}
+    current = partial(Lab.open(spark, data_dir).current, keep_stamps=True)
+    health = {name: logs.link_health(current(child), name, current(parent)) for name, (child, parent) in LINKS.items()}
     return stack("link_column", health)

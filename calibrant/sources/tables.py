@@ -7,6 +7,8 @@ policy may remove ``superseded()`` folders. A table has one writer at a time.
 """
 
 import copy
+import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -26,6 +28,8 @@ REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 MAX_UNFOLDED_UPSERTS = 24
 LOAD_DATE = "_LOAD_DATE"
+# Spark puts the same UUID into the names of all files of one write.
+WRITING_JOB = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
 class MissingTable(LookupError):
@@ -52,7 +56,7 @@ class Table:
 
     ``schema`` fixes the columns, and lets the table be read as empty before its first write.
     ``initial`` gives existing rows that the table starts from, without copying them.
-    A write with a ``tag`` happens once: repeating it computes nothing and returns the stored rows.
+    An append or upsert with a ``tag`` happens once: repeating it computes nothing and returns the stored rows.
     """
 
     spark: SparkSession
@@ -105,11 +109,15 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows, creating the table if need be, and return them read back."""
+        upserts = [write for write in self._live_writes() if write.kind == UPSERT]
+        if upserts and not self.read_writes(*upserts).where("_removed").isEmpty():
+            # An earlier removal must not hide the rows that come now.
+            self.replace(self.read())
         return self._write(APPEND, self._conform(rows), tag)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them read back. They may derive from the table."""
-        return self._write(REPLACE, self._conform(rows))
+        return self._write(REPLACE, self._conform(rows), tag)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, tag: str | None = None) -> DataFrame:
         """Insert or replace one row per key, drop the ``removed`` keys, and return the rows read back.
@@ -130,7 +138,7 @@ class Table:
         return _upserted_rows(stored)
 
     def _write(self, kind: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        if tag and (done := self.tagged().get(tag)):
+        if tag and kind != REPLACE and (done := self.tagged().get(tag)):
             return self.read_writes(done)
         attempts = storage.glob(self.spark, self.path, "[0-9]*-*")
         number = Write.at(attempts[-1]).number + 1 if attempts else 1
@@ -210,16 +218,22 @@ class SnapshotLog:
 
         The columns are those of the newest load, in lower case. A new column is null in older loads.
         """
-        parts = [] if self.initial is None else [self.initial.withColumn(LOAD_DATE, calendar_date(F.col(STAMP)))]
-        if days := self._load_days():
-            schema = self.spark.read.parquet(storage.escape_glob(days[-1]), mergeSchema=True).schema
-            stored = self.spark.read.schema(schema).parquet(storage.escape_glob(self.path))
-            parts.append(stored.toDF(*map(str.lower, stored.columns)))
-        if not parts:
-            raise MissingTable(self.path)
-        loads = union_all(parts)
+        loads = self._read([self.path], self._load_days()[-1:])
         return (loads.where(F.col(LOAD_DATE) >= since) if since else loads).drop(LOAD_DATE)
 
+    def deliveries(self) -> dict[str, list[str]]:
+        """The files of each append, under a name that no other set of files has. Opens none of them."""
+        written = defaultdict(list)
+        for file in storage.glob(self.spark, self.path, f"{LOAD_DATE}=*/[^._]*"):
+            name = "/".join(file.split("/")[-2:])
+            job = WRITING_JOB.search(name)
+            written[job.group() if job else name].append(file)
+        return {f"{job}:{len(files)}": files for job, files in written.items()}
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """As ``read``, but of the stored loads only these files, with the columns that they have."""
+        return self._read(files, files or self._load_days()[-1:]).drop(LOAD_DATE)
+
     def append(self, snapshot: DataFrame) -> int:
         """Add stamped rows, creating the log if need be, and return their number."""
         written = Observation()
@@ -228,5 +242,35 @@ class SnapshotLog:
         self.on_write()
         return written.get["rows"]
 
+    def _read(self, paths: Sequence[str], columns_of: Sequence[str]) -> DataFrame:
+        parts = [] if self.initial is None else [self.initial.withColumn(LOAD_DATE, calendar_date(F.col(STAMP)))]
+        if columns_of:
+            schema = self.spark.read.parquet(*map(storage.escape_glob, columns_of), mergeSchema=True).schema
+            reader = self.spark.read.schema(schema.add(LOAD_DATE, "date")).option("basePath", self.path)
+            stored = reader.parquet(*map(storage.escape_glob, paths))
+            parts.append(stored.toDF(*map(str.lower, stored.columns)))
+        if not parts:
+            raise MissingTable(self.path)
+        return union_all(parts)
+
     def _load_days(self) -> list[str]:
         return storage.glob(self.spark, self.path, f"{LOAD_DATE}=*")
+
+
+class UnmergedLoads:
+    """What a log holds beyond the deliveries that a table has taken in, however their loads are dated."""
+
+    def __init__(self, log: SnapshotLog, merged: Table):
+        self._log = log
+        self._receipts = Table(merged.spark, f"{merged.path}_deliveries", schema="delivery string")
+        taken = {row.delivery for row in self._receipts.read().collect()} if self._receipts.exists() else set()
+        self._all = log.deliveries()
+        self.files = [file for name, files in self._all.items() if name not in taken for file in files]
+
+    def read(self) -> DataFrame:
+        """Their rows, and always those that the log keeps elsewhere."""
+        return self._log.read_files(self.files)
+
+    def mark_merged(self) -> None:
+        """Call once the table holds them. A stop before that only has them merged again."""
+        self._receipts.replace(one_row(self._log.spark).select(F.explode(F.lit(list(self._all))).alias("delivery")))

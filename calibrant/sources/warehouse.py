@@ -1,5 +1,6 @@
 """The warehouse: stored tables and published views under one root folder, by layer and name."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple, Protocol
 
@@ -8,12 +9,16 @@ from pyspark.sql import functions as F
 
 from calibrant import storage
 from calibrant.functions.replies import reply_json
+from calibrant.operators.shaping import union_all
+from calibrant.operators.snapshots import FIRST_STAMP, STAMP
 from calibrant.sources import schemas
 from calibrant.sources.export import Export
-from calibrant.sources.tables import SnapshotLog, Table
+from calibrant.sources.tables import SnapshotLog, Table, UnmergedLoads
 
 RAW, SEEDS, STAGING, INTERMEDIATE, ANALYTICS = "raw", "seeds", "staging", "intermediate", "analytics"
 LEDGER_MODEL = "stg_pdf__extracted"
+# Not a folder: under this layer, a log is read as ``Warehouse.current`` gives it.
+CURRENT = "current"
 
 Address = tuple[str, str]
 """A layer and a name."""
@@ -33,6 +38,10 @@ class View(NamedTuple):
     rows: DataFrame
 
 
+# For each session, the warehouse that last published a view of each name.
+_publishers: dict[SparkSession, dict[str, "Warehouse"]] = defaultdict(dict)
+
+
 def source_address(name: str) -> Address:
     """Where a warehouse keeps a source table."""
     if name == schemas.LEDGER:
@@ -51,7 +60,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, initial: Sources | None = None, without: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._initial = {} if initial is None else initial
+        self.initial = {} if initial is None else initial
+        self._location = storage.qualified(spark, root)
         self._without = without
         self._tables: dict[Address, Table | SnapshotLog] = {}
         self._views: dict[Address, View] = {}
@@ -81,10 +91,31 @@ class Warehouse:
         address = (RAW, name.lower())
         if address not in self._tables:
             path = f"{self.root}/{RAW}/{name.upper()}"
-            initial = self._initial_rows(name.lower())
-            self._tables[address] = SnapshotLog(self.spark, path, initial, lambda: self._follow(address))
+            initial, current = self._initial_rows(name.lower()), (CURRENT, name.lower())
+            self._tables[address] = SnapshotLog(self.spark, path, initial, lambda: self.follow(address, current))
         return self._tables[address]
 
+    def merged(self, name: str) -> Table:
+        """Each id's newest row among the loads of a log that have been merged."""
+        return self.table(INTERMEDIATE, f"{name}_current", ["id"])
+
+    def current(self, name: str, keep_stamps: bool = False) -> DataFrame:
+        """Rows with the same ``current_rows`` as a whole log, read without opening any merged load."""
+        log, merged = self.log(name), self.merged(name)
+        if not merged.exists():
+            return log.read()
+        unmerged, stored = UnmergedLoads(log, merged), merged.read().drop(FIRST_STAMP)
+        if unmerged.files or log.initial is not None:
+            return union_all([stored, unmerged.read()])
+        return stored if keep_stamps else stored.drop(STAMP)
+
+    def state_of(self, layer: str, name: str) -> list | None:
+        """Something that changes with every write to a table or log. None if it starts from rows kept elsewhere."""
+        stored = self._stored(layer, name)
+        if stored.initial is not None:
+            return None
+        return list(stored.deliveries()) if isinstance(stored, SnapshotLog) else [w.number for w in stored.writes()]
+
     def table(self, layer: str, name: str, key: Sequence[str] = (), schema: str | None = None) -> Table:
         """A stored table, which need not exist yet. One that is upserted needs its ``key``."""
         address = (layer, name)
@@ -93,13 +124,15 @@ class Warehouse:
             if address == source_address(schemas.LEDGER):
                 key, schema, initial = ["pdf_filename"], schemas.STORED_LEDGER_SCHEMA, self._initial_ledger()
             path = f"{self.root}/{layer}/{name}"
-            self._tables[address] = Table(self.spark, path, key, schema, initial, lambda: self._follow(address))
+            self._tables[address] = Table(self.spark, path, key, schema, initial, lambda: self.follow(address))
         table = self._tables[address]
         table.key, table.schema = key or table.key, schema or table.schema
         return table
 
     def read_table(self, layer: str, name: str) -> DataFrame:
         """A published view or a stored table."""
+        if layer == CURRENT:
+            return self.current(name)
         view = self._views.get((layer, name))
         return view.rows if view else self._stored(layer, name).read()
 
@@ -112,31 +145,41 @@ class Warehouse:
     ) -> DataFrame:
         """Offer ``define(*inputs)`` to Spark SQL as ``name``, computed whenever it is read.
 
-        Spark remembers the files that a view was made from, so the warehouse renews the view after
-        each write to anything beneath it.
+        Spark remembers the files that a view was made from, so the view is renewed after each write
+        to anything beneath it, through whichever object of this session stands for the same root.
         """
-        rows = define(*(self.read_table(*address) for address in inputs))
-        rows.createOrReplaceTempView(name)
-        self._views[layer, name] = View(define, inputs, rows)
+        _publishers[self.spark][name] = self
+        self._define_view((layer, name), define, inputs)
         return self.spark.table(name)
 
     def refresh_views(self) -> None:
         """Bring all views up to date with what other applications have written."""
-        self._follow(*self._tables)
-
-    def _follow(self, *written: Address) -> None:
-        changed = set(written)
-        for address, view in list(self._views.items()):
-            if changed.intersection(view.inputs):
-                self.publish_view(*address, view.define, view.inputs)
-                changed.add(address)
+        self.follow(*(address for each in self._namesakes() for view in each._views.values() for address in view.inputs))
+
+    def follow(self, *written: Address) -> None:
+        """Renew the views above some tables."""
+        for warehouse in self._namesakes():
+            changed = set(written)
+            for address, view in list(warehouse._views.items()):
+                if changed.intersection(view.inputs):
+                    warehouse._define_view(address, view.define, view.inputs)
+                    changed.add(address)
+
+    def _namesakes(self) -> set["Warehouse"]:
+        return {self, *(each for each in list(_publishers[self.spark].values()) if each._location == self._location)}
+
+    def _define_view(self, address: Address, define: Callable[..., DataFrame], inputs: Sequence[Address]) -> None:
+        rows = define(*(self.read_table(*each) for each in inputs))
+        self._views[address] = View(define, inputs, rows)
+        if _publishers[self.spark][address[1]] is self:
+            rows.createOrReplaceTempView(address[1])
 
     def _stored(self, layer: str, name: str) -> Table | SnapshotLog:
         is_log = layer == RAW and name not in schemas.DOCUMENT_SCHEMAS
         return self.log(name) if is_log else self.table(layer, name)
 
     def _initial_rows(self, name: str) -> DataFrame | None:
-        return self._initial[name] if name not in self._without and name in self._initial else None
+        return self.initial[name] if name not in self._without and name in self.initial else None
 
     def _initial_ledger(self) -> DataFrame | None:
         replies = self._initial_rows(schemas.LEDGER)
@@ -156,6 +199,6 @@ def workspace(spark: SparkSession, data_dir: str, target: str | None = None, wit
 
     Without a target it is a new one in the cluster's shared folder.
     """
-    root = target or storage.scratch_path(spark, "warehouse")
+    root = target or storage.scratch_folder(spark, "warehouse")
     is_in_place = storage.qualified(spark, root) == storage.qualified(spark, data_dir)
     return Warehouse(spark, root, None if is_in_place else open_sources(spark, data_dir), without)

@@ -61,6 +61,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/calibrant/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder. It goes when the application ends."""
+    path = scratch_path(spark, purpose)
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+    file_system.deleteOnExit(located)
+    return path
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 

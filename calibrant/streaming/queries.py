@@ -10,6 +10,7 @@ from calibrant.adapters.decoders import decode_plain_pdf
 from calibrant.operators.decoding import Decoder
 from calibrant.plans.documents.prompts import STAND_IN, Extractor
 from calibrant.plans.models.certificates import parse_replies
+from calibrant.plans.models.settings import settings_of
 from calibrant.sources.export import Export
 from calibrant.sources.schemas import FILES, LEDGER, ORDERS, STATE_CHANGES, TEXTS
 from calibrant.sources.warehouse import workspace
@@ -29,8 +30,9 @@ def stream_extraction(
 ) -> DataFrame:
     """The replies added to the ledger for arriving texts, parsed and triaged."""
     texts = Export(spark, data_dir).stream(TEXTS)
-    added = documents.stream_extraction(texts, workspace(spark, data_dir, target), extractor)
-    return parse_replies(added).select(
+    warehouse = workspace(spark, data_dir, target)
+    added = documents.stream_extraction(texts, warehouse, extractor)
+    return parse_replies(added, settings_of(warehouse).id_format).select(
         "pdf_filename", "file_timestamp", "is_truncated", "order_id", "serial_number", "calibration_date", "ai_status"
     )
 

@@ -259,7 +259,7 @@ def test_a_stopped_refresh_is_put_right_even_if_the_next_load_undoes_the_change(
         target = Warehouse(warehouse.spark, warehouse.root)
         log, milestones = target.log(STATE_CHANGES), merging.live_milestones(target)
         log.append(calibrations(stamp, orders))
-        milestones.apply(merging.unmerged_loads(log, milestones.events))
+        milestones.catch_up(log)
         return milestones.table.read()
 
     load_and_refresh(LOAD_1, {1: 10})

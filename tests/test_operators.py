@@ -18,7 +18,6 @@ from calibrant.operators.quantiles import quantile, rank_values
 from calibrant.operators.snapshots import (
     current_rows,
     describe_changes,
-    drop_superseded,
     latest_per_key,
     row_changes,
     stamp_snapshot,
@@ -66,7 +65,8 @@ def test_quantiles_are_exact():
     assert_same_rows(result.collect(), expected)
 
 
-def test_components_follow_long_chains_and_big_stars():
+@pytest.mark.parametrize("task_edges", [0, 20, 100_000])
+def test_components_follow_long_chains_and_big_stars(task_edges):
     chain = random.Random(0).sample(range(-50, 150), 200)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 1500)), (7000, 7001), (7001, 7000), (9, 9)]
     expected = [
@@ -74,23 +74,22 @@ def test_components_follow_long_chains_and_big_stars():
         *((node, 1000) for node in [*range(1000, 1500), 5000]),
         *[(7000, 7000), (7001, 7000)],
     ]
-    assert_same_rows(connected_components(frame("a long, b long", links)).collect(), expected)
+    assert_same_rows(connected_components(frame("a long, b long", links), task_edges).collect(), expected)
 
 
-@pytest.mark.parametrize("slots", [1, 3, 2**21])
-def test_thinning_a_log_keeps_every_newest_row(slots):
-    rows = awkward_tables(slots)[STATE_CHANGES]
+@pytest.mark.parametrize("seed", [1, 3])
+def test_current_rows_are_the_newest_of_every_id(seed):
+    rows = awkward_tables(seed)[STATE_CHANGES]
     newest = {row[0]: row for row in sorted(rows, key=lambda row: row[-1])}
-    log = frame(STATE_CHANGES, rows)
-    assert_same_rows(latest_per_key(drop_superseded(log, slots)).collect(), list(newest.values()))
-    assert_same_rows(current_rows(log, thin_above_bytes=0).collect(), list(newest.values()))
+    assert_same_rows(current_rows(frame(STATE_CHANGES, rows)).collect(), list(newest.values()))
 
 
-def test_thinning_leaves_one_load_and_the_deleted_ids():
-    rows = [(row_id, load) for row_id in range(500) for load in (LOAD_1, LOAD_2, LOAD_3)]
-    rows.remove((77, LOAD_3))
-    kept = drop_superseded(frame("id long, _ingested_at timestamp_ntz", rows))
-    assert_same_rows(kept.collect(), [row for row in rows if row[1] == LOAD_3 or row[0] == 77])
+@pytest.mark.parametrize("copies", [1, 10_000_000])
+def test_deleted_and_null_ids_live_on_in_a_log_of_any_size(spark, copies):
+    old = [(None, LOAD_1), (None, LOAD_2), (77, LOAD_2), (5, LOAD_1)]
+    newest = spark.range(copies).select(F.lit(5), F.lit(str(LOAD_3)).cast("timestamp_ntz"))
+    log = frame("id long, _ingested_at timestamp_ntz", old).union(newest)
+    assert_same_rows(current_rows(log).collect(), [(None, LOAD_2), (77, LOAD_2), (5, LOAD_3)])
 
 
 def test_further_order_columns_break_ties():
