@@ -24,17 +24,17 @@ CAPTIONS = {
     "nominal_temperature_c": "temperatur",
     "nominal_humidity_pct": "hum[ei]d",
 }
-# The heading above the bench standard, whose serial number models mistake for the instrument's.
-BENCH_HEADING = "patrón del banco"
+# A pattern for the heading above the measurement standard, whose serial number models mistake for the instrument's.
+BENCH_HEADING = r"(?m)^(?:patr[oó]n|(?:bench|reference|measurement) standard)"
 # The ridge penalty, in training files. It keeps a sign that was seen only a few times from deciding alone.
 PRIOR_WEIGHT = 1.0
 
 
-def _text_signs() -> dict[str, Column]:
+def _text_signs(bench_heading: str) -> dict[str, Column]:
     """For one ``lowered`` text: whether it has each field's caption, its value, and that in the right place."""
     text = F.col("lowered")
     # A serial is a whole cell above the bench standard, and a room reading stands before its uncertainty.
-    cells = F.split(F.substring_index(text, BENCH_HEADING, 1), r" *+[:|\n] *+")
+    cells = F.split(F.split(text, bench_heading, 2)[0], r" *+[:|\n] *+")
     readings = F.array_join(F.regexp_extract_all(text, F.lit(r"(?<![0-9.,])[0-9.,]++ *+±"), 0), " ")
     signs = {"has_text": F.length(text) > 0, "has_torn_values": text.contains(":\n"), "has_grid": text.contains("|")}
     for field in GROUNDED_FIELDS:
@@ -68,9 +68,9 @@ def _warning_signs() -> list[Column]:
     return [looks_swapped, *layout, *(sign for kind in kinds for sign in (*kind, F.greatest(*kind)))]
 
 
-def with_warning_signs(certificates: DataFrame, texts: DataFrame) -> DataFrame:
+def with_warning_signs(certificates: DataFrame, texts: DataFrame, bench_heading: str = BENCH_HEADING) -> DataFrame:
     """Add ``signs``, an array of zeros and ones drawn from a certificate's reply and its whole texts."""
-    in_texts = _text_signs()
+    in_texts = _text_signs(bench_heading)
     lowered = spread(texts).select("pdf_filename", F.lower("raw_text").alias("lowered"))
     seen = (
         lookup(lowered, certificates, "pdf_filename", "inner")
@@ -106,7 +106,11 @@ def learn_risk(training: DataFrame, sign_count: int) -> Column:
 
 
 def predict_extraction_errors(
-    parsed: DataFrame, texts: DataFrame, labels: DataFrame, test_from: datetime = TEST_PERIOD_START
+    parsed: DataFrame,
+    texts: DataFrame,
+    labels: DataFrame,
+    test_from: datetime = TEST_PERIOD_START,
+    bench_heading: str = BENCH_HEADING,
 ) -> DataFrame:
     """Score every accepted file. Labels from ``test_from`` on are reported but never learned from."""
     certificates = materialize(accepted(parsed))
@@ -118,7 +122,7 @@ def predict_extraction_errors(
         .otherwise("test")
     )
     files = materialize(
-        with_warning_signs(certificates, texts)
+        with_warning_signs(certificates, texts, bench_heading)
         .join(errors.agg(F.bool_or(is_wrong).alias("has_error")), "pdf_filename", "left")
         .select("pdf_filename", data_split.alias("data_split"), "has_error", "signs")
     )

@@ -25,8 +25,8 @@ TAGGER_NAME = "field-tagger"
 TAGS = ("other", "certificate_id", "serial_number", "calibration_date", "temperature", "humidity")
 HASHED_TERMS = 2**14
 SMOOTHING = 0.001
-# A row of a results table: three or more numbers and nothing else.
-TABLE_ROW = r"^(?: *+[+-]?[0-9.,]++(?= |$)){3,}+ *$"
+# The first terms of a cell describe its surroundings, and the others its content.
+CONTEXT_TERMS = 2
 
 
 def _reading_part(cell: Column, part: int) -> Column:
@@ -35,14 +35,13 @@ def _reading_part(cell: Column, part: int) -> Column:
 
 
 def cells(documents: DataFrame) -> DataFrame:
-    """One row for each ``cell`` with a digit in ``raw_text``, with its ``place`` and describing ``terms``."""
+    """One row for each ``cell`` of ``raw_text`` that is not blank, with its ``place`` and describing ``terms``."""
     kept = [name for name in documents.columns if name != "raw_text"]
     with_line_above = F.arrays_zip(F.col("lines").alias("line"), F.array_prepend("lines", "").alias("above"))
     lines = (
         documents.withColumn("lines", F.split("raw_text", "\n"))
         .select(*kept, F.posexplode(with_line_above).alias("line_no", "pair"))
         .select(*kept, "line_no", "pair.*")
-        .where(F.col("line").rlike("[0-9]") & ~F.col("line").rlike(TABLE_ROW))
     )
     line, above, cell = F.col("line"), F.col("above"), F.trim("cell")
     in_grid = line.contains("|")
@@ -57,7 +56,7 @@ def cells(documents: DataFrame) -> DataFrame:
     }
     return (
         lines.select("*", F.posexplode(contents).alias("cell_no", "cell"))
-        .where(cell.rlike("[0-9]"))
+        .where(cell != "")
         .select(
             *kept,
             cell.alias("cell"),
@@ -83,8 +82,11 @@ def tagged_examples(texts: DataFrame, parsed: DataFrame) -> DataFrame:
     return cells(answered).groupBy("terms", label.alias("label")).count()
 
 
-def tag_fields(documents: DataFrame, examples: DataFrame) -> DataFrame:
-    """The eight fields of each document, as text. Each is taken from the cell that is most surely it."""
+def tag_fields(documents: DataFrame, examples: DataFrame, id_format: str = CERTIFICATE_ID) -> DataFrame:
+    """The eight fields of each document, as text. Each is taken from the cell that is most surely it.
+
+    Where no cell looks like a field, one may still be it by its surroundings, such as a serial of letters only.
+    """
     every_tag = one_row(examples.sparkSession).select(
         F.lit(["unseen"]).alias("terms"),
         F.explode(F.lit(list(range(len(TAGS))))).alias("label"),
@@ -95,14 +97,15 @@ def tag_fields(documents: DataFrame, examples: DataFrame) -> DataFrame:
     model = NaiveBayes(smoothing=SMOOTHING, weightCol="count").fit(training)
 
     documents = materialize(documents.select("pdf_filename", "raw_text"))
-    tagged = model.transform(hashing.transform(cells(documents)))
-    doubt = F.struct(-F.array_max(vector_to_array("probability")), "place").alias("doubt")
+    descriptions = F.posexplode(F.array("terms", F.slice("terms", 1, CONTEXT_TERMS))).alias("vagueness", "terms")
+    tagged = model.transform(hashing.transform(cells(documents).select("pdf_filename", "cell", "place", descriptions)))
+    doubt = F.struct("vagueness", -F.array_max(vector_to_array("probability")), "place").alias("doubt")
     surest = {tag: F.min_by("cell", F.when(F.col("prediction") == at, F.col("doubt"))) for at, tag in enumerate(TAGS)}
     candidates = [tagged.select("pdf_filename", "cell", "prediction", doubt), documents.select("pdf_filename")]
     found = union_all(candidates).groupBy("pdf_filename").agg(*named(surest))
     fields = {
         "certificate_id": F.col("certificate_id"),
-        "order_id": extract_key(F.col("certificate_id"), CERTIFICATE_ID),
+        "order_id": extract_key(F.col("certificate_id"), id_format),
         "serial_number": F.col("serial_number"),
         "calibration_date": F.col("calibration_date"),
         "raw_temperature": _reading_part(F.col("temperature"), 1),

@@ -4,22 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.functions.replies import OK
-from calibrant.operators.joins import attach_parameters, lookup
+from calibrant.operators.components import connected_components
+from calibrant.operators.joins import lookup
 from calibrant.operators.shaping import named
 from calibrant.operators.spreading import spread
 from calibrant.plans.models.accuracy import LABELLED_FIELDS
 from calibrant.plans.models.certificates import is_incomplete
 from calibrant.storage import materialize
 
-# A caption is a few words without digits that start a line or a grid cell and end at a colon or a bar.
+# A caption is a run of words without digits that starts a line or a grid cell and ends at a colon or a bar.
 # One that ends its line has lost its value, and is told apart by the line feed.
-CAPTION = r"(?:\A|(?<=[\n|])) *+(\p{L}[^\n:|0-9]{0,40}+(?:\||:\n?))"
+CAPTION = r"(?:\A|(?<=[\n|])) *+(\p{L}[^\n:|0-9]*+(?:\||:\n?))"
 NO_CAPTIONS = "(no captions)"
-OTHER_LAYOUTS = "(other layouts)"
-MAX_FAMILIES = 16
-# A layout founds a family if it has at least this share of the documents of the most common one.
-FOUNDING_SHARE = 0.02
-# The Jaccard similarity from which a layout counts as a variant of a founder.
+# The Jaccard similarity from which a layout counts as a variant of a more common one.
 RESEMBLANCE = 0.4
 
 
@@ -35,33 +32,32 @@ def layout_of(captions: Column) -> Column:
     return F.when(F.size(captions) > 0, layout).otherwise(F.lit([NO_CAPTIONS]))
 
 
-def assign_families(layouts: DataFrame, families: int) -> DataFrame:
-    """Add to distinct layouts their ``family``: the common layout that each resembles most.
+def assign_families(layouts: DataFrame, resemblance: float = RESEMBLANCE) -> DataFrame:
+    """Add to distinct layouts the ``family_id`` that variants of one template share, however rare it is.
 
-    Certificates are printed from templates, so each family has one very frequent layout and a tail
-    of variants with a line more or less. Layouts are compared by their captions and pairs of them.
+    A layout's terms are its captions and the pairs of neighbouring ones. Each term's hash is a bucket,
+    and a layout is compared only with the most common layout of each of its buckets. It is linked to
+    the one that it resembles most, so a stray mixture of two templates cannot join their families.
     """
     pairs = F.transform(_neighbours(F.col("layout")), lambda pair: F.concat_ws(">", pair["before"], pair["caption"]))
-    described = layouts.withColumn("terms", F.array_union("layout", pairs))
-    is_common = F.col("documents") >= FOUNDING_SHARE * layouts.agg(F.max("documents")).scalar()
-    name = F.translate(F.array_join("layout", " "), "\n", "¶").alias("name")
-    founders = (
-        described.where(is_common)
-        .orderBy(F.desc("documents"), "layout")
-        .limit(families)
-        .agg(F.collect_list(F.struct("terms", "documents", name)).alias("founders"))
-    )
-
-    def likeness(founder: Column) -> Column:
-        shared, either = (F.size(merge("terms", founder["terms"])) for merge in (F.array_intersect, F.array_union))
-        return F.struct((shared / either).alias("similarity"), founder["documents"], founder["name"].alias("name"))
+    terms = F.transform(F.array_union("layout", pairs), lambda term: F.xxhash64(term))
+    described = layouts.withColumns({"node": F.xxhash64("layout"), "terms": terms})
+    postings = described.select("node", "documents", F.explode("terms").alias("bucket"))
+    leaders = postings.groupBy("bucket").agg(F.max_by("node", F.struct("documents", "node")).alias("leader"))
+    candidates = lookup(postings, leaders, "bucket").select("node", "leader").where("node != leader").distinct()
+    for end in ("node", "leader"):
+        candidates = lookup(candidates, described.select("node", "terms").toDF(end, f"{end}_terms"), end)
 
-    nearest = attach_parameters(described, founders).withColumn("best", F.array_max(F.transform("founders", likeness)))
-    family = F.when(F.col("best.similarity") >= RESEMBLANCE, F.col("best.name")).otherwise(OTHER_LAYOUTS)
-    return nearest.select(*layouts.columns, family.alias("family"))
+    shared, either = (F.size(merge("node_terms", "leader_terms")) for merge in (F.array_intersect, F.array_union))
+    alike = candidates.where(shared / either >= resemblance)
+    links = alike.groupBy("node").agg(F.max_by("leader", F.struct(shared / either, "leader")))
+    joined = lookup(described, connected_components(links), "node")
+    return joined.select(*layouts.columns, F.coalesce("component", "node").alias("family_id"))
 
 
-def cluster_layouts(texts: DataFrame, parsed: DataFrame, labels: DataFrame, families: int = MAX_FAMILIES) -> DataFrame:
+def cluster_layouts(
+    texts: DataFrame, parsed: DataFrame, labels: DataFrame, resemblance: float = RESEMBLANCE
+) -> DataFrame:
     """One row per family, named by its most common layout, with its rates of each kind of failure.
 
     Texts are reduced to their layout where they lie, and only distinct layouts are clustered.
@@ -92,15 +88,18 @@ def cluster_layouts(texts: DataFrame, parsed: DataFrame, labels: DataFrame, fami
         .groupBy("layout")
         .agg(*named(tallies), F.min("pdf_filename").alias("example_file"))
     )
+    commonness = F.struct("documents", "layout")
     return (
-        assign_families(layouts, families)
-        .groupBy("family")
+        assign_families(layouts, resemblance)
+        .groupBy("family_id")
         .agg(
-            F.max_by("example_file", F.struct("documents", "layout")).alias("example_file"),
+            F.translate(F.array_join(F.max(commonness)["layout"], " "), "\n", "¶").alias("family"),
+            F.max_by("example_file", commonness).alias("example_file"),
             F.count("*").alias("layouts"),
             *(F.sum(name).alias(name) for name in ("documents", "replies", "labelled")),
             F.try_divide(F.sum("rejected"), F.sum("replies")).alias("rejected_rate"),
             F.try_divide(F.sum("incomplete"), F.sum("replies")).alias("incomplete_rate"),
             F.try_divide(F.sum("wrong"), F.sum("labelled")).alias("label_error_rate"),
         )
+        .drop("family_id")
     )

@@ -15,24 +15,34 @@ def extract_with_language_model(
 ) -> DataFrame:
     """The eight fields of every pending document, from its whole text, in any layout.
 
-    Asks ``extractor``, or the served model that the session's settings name. Without either, it
-    falls back on a statistical tagger learned from the ledger. ``model_name`` tells which it was.
+    Asks ``extractor``, or the served model that the session's settings name, and fails without either.
     """
-    lab = Lab.open(spark, data_dir)
-    documents = prompts.pending_documents(lab[TEXTS], lab[LEDGER])
     extractor = extractor or prompts.served_extractor(spark)
     if extractor is None:
-        examples = field_tagger.tagged_examples(lab[TEXTS], lab["stg_pdf__parsed"])
-        return field_tagger.tag_fields(documents, examples).withColumn("model_name", F.lit(field_tagger.TAGGER_NAME))
+        raise ValueError("No language model: pass an extractor or set spark.calibrant.model.url")
+    lab = Lab.open(spark, data_dir)
+    documents = prompts.pending_documents(lab[TEXTS], lab[LEDGER])
     parts = materialize(whole_texts.part_replies(documents, extractor))
     fields = prompts.reply_values(whole_texts.merge_part_replies(parts, extractor.fields), extractor.fields)
     return fields.drop("llm_raw_response").withColumn("model_name", F.lit(extractor.model))
 
 
-def predict_extraction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_certificate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight fields of every pending document, read offline by a naive Bayes tagger learned from the ledger."""
+    lab = Lab.open(spark, data_dir)
+    examples = field_tagger.tagged_examples(lab[TEXTS], lab["stg_pdf__parsed"])
+    documents = prompts.pending_documents(lab[TEXTS], lab[LEDGER])
+    fields = field_tagger.tag_fields(documents, examples, lab.settings.id_format)
+    return fields.withColumn("model_name", F.lit(field_tagger.TAGGER_NAME))
+
+
+def predict_extraction_errors(
+    spark: SparkSession, data_dir: str, bench_heading: str = extraction_errors.BENCH_HEADING
+) -> DataFrame:
     """The risk that each accepted extraction is wrong, learned from the labels of files before 2025."""
     lab = Lab.open(spark, data_dir)
-    return extraction_errors.predict_extraction_errors(lab["stg_pdf__parsed"], lab[TEXTS], lab[LABELS])
+    tables = (lab["stg_pdf__parsed"], lab[TEXTS], lab[LABELS])
+    return extraction_errors.predict_extraction_errors(*tables, bench_heading=bench_heading)
 
 
 def predict_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:

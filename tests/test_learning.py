@@ -1,8 +1,8 @@
 """Learned models, on data that they did not learn from."""
 
 import math
-import os
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -25,8 +25,8 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(scope="module")
-def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def large_dir(sample_dir) -> str:
+    return str(Path(sample_dir).with_name("sf0.1"))
 
 
 def test_risk_ranks_later_errors_above_later_correct_files(spark, large_dir):
@@ -101,7 +101,7 @@ def test_layouts_fall_into_families_with_their_own_failure_rates():
     ledger = [(name, LOAD_1, False, "{}" if "grid" in name else '{"id": "1234/25"}') for name in texts]
     stored_twice = [(name, LOAD_1, text) for name, text in texts.items()] * 2
     lab = Lab(sources(certificate_texts=stored_twice, extraction_ledger=ledger))
-    families = cluster_layouts(lab[TEXTS], lab["stg_pdf__parsed"], frame(LABELS, [("grid0", 1, "0")]), families=3)
+    families = cluster_layouts(lab[TEXTS], lab["stg_pdf__parsed"], frame(LABELS, [("grid0", 1, "0")]))
     assert_same_rows(
         families.select("example_file", "layouts", "documents", "rejected_rate", "label_error_rate").collect(),
         [
@@ -113,6 +113,25 @@ def test_layouts_fall_into_families_with_their_own_failure_rates():
     )
 
 
+def test_every_template_has_its_own_family_however_many_or_rare_they_are():
+    def text(template: str, fields: str) -> str:
+        return "".join(f"The {'very ' * 9}long caption {field} of template {template}: 1\n" for field in fields)
+
+    variants = ["uvwxyz"] * 60 + ["uvwxy"] * 40 + ["uvxyz", "uvwxyzt"]
+    texts = [(f"{template}{at}", LOAD_1, text(template, fields)) for template in "abcdefghijklmnopqrst" for at, fields in enumerate(variants)]
+    lab = Lab(sources(certificate_texts=[*texts, ("rare", LOAD_1, text("rare", "uv"))], extraction_ledger=[("rare", LOAD_1)]))
+    families = cluster_layouts(lab[TEXTS], lab["stg_pdf__parsed"], lab[LABELS])
+    expected = [(4, len(variants), None)] * 20 + [(1, 1, 1.0)]
+    assert_same_rows(families.select("layouts", "documents", "rejected_rate").collect(), expected)
+
+
+def test_the_tagger_reads_a_serial_without_digits(spark, sample_dir):
+    lab = Lab.open(spark, sample_dir)
+    document = frame(TEXTS, [("a.pdf", LOAD_1, certificate_text(serial="ABCDEF"))])
+    fields = field_tagger.tag_fields(document, field_tagger.tagged_examples(lab[TEXTS], lab["stg_pdf__parsed"]))
+    assert fields.select("certificate_id", "serial_number").collect() == [("1234/25", "ABCDEF")]
+
+
 def test_the_tagger_reads_unseen_documents_better_than_the_ledger_it_learned_from(spark, sample_dir):
     lab = Lab.open(spark, sample_dir)
     examples = field_tagger.tagged_examples(pending(lab[TEXTS], lab[LABELS], "pdf_filename"), lab["stg_pdf__parsed"])
@@ -125,9 +144,20 @@ def test_the_tagger_reads_unseen_documents_better_than_the_ledger_it_learned_fro
     assert min(tagged) >= 0.85 > max(stored)
 
 
-@pytest.mark.parametrize(("extractor", "model_name"), [(None, field_tagger.TAGGER_NAME), (STAND_IN, STAND_IN.model)])
-def test_every_pending_document_gets_its_fields_and_the_name_of_what_read_it(spark, awkward_dir, extractor, model_name):
-    fields = queries.extract_with_language_model(spark, awkward_dir, extractor)
+def test_no_other_method_stands_in_for_a_missing_language_model(spark, awkward_dir):
+    with pytest.raises(ValueError, match="No language model"):
+        queries.extract_with_language_model(spark, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "model_name"),
+    [
+        (queries.tag_certificate_fields, field_tagger.TAGGER_NAME),
+        (partial(queries.extract_with_language_model, extractor=STAND_IN), STAND_IN.model),
+    ],
+)
+def test_every_pending_document_gets_its_fields_and_the_name_of_what_read_it(spark, awkward_dir, query, model_name):
+    fields = query(spark, awkward_dir)
     assert fields.columns == ["pdf_filename", *CERTIFICATE_FIELDS, "model_name"]
     sql = f"SELECT pdf_filename, '{model_name}' AS model_name FROM ({statement('pending_replies')})"
     assert_matches_sql(fields.select("pdf_filename", "model_name"), sql, awkward_dir)

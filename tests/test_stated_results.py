@@ -1,13 +1,17 @@
 """Every query that has SQL beside it returns exactly what that SQL does."""
 
+from functools import partial
+
 import pytest
 
 from calibrant.cli import REPORTS, STREAMS, queries_in
 from calibrant.jobs import queries as rehearsals
+from calibrant.plans.documents.prompts import STAND_IN
 from calibrant.statements import statement, statement_names
 from tests.comparing import assert_matches_sql
 
 QUERIES = {**REPORTS, **STREAMS, **queries_in(rehearsals)}
+QUERIES["extract_with_language_model"] = partial(QUERIES["extract_with_language_model"], extractor=STAND_IN)
 STATED = sorted(statement_names().intersection(QUERIES))
 
 
