@@ -67,6 +67,7 @@ NAMED = {
     "CC0-1.0": (PERMISSIVE, "(?:(?:creative commons )?cc0|creative commons zero)"),
     "MPL-2.0": (SHARE_ALIKE, f"(?:mozilla public license|mpl){_version('2')}"),
     "EPL-2.0": (SHARE_ALIKE, f"(?:eclipse public license|epl){_version('2')}"),
+    **{f"{name}-or-later": (SHARE_ALIKE, f"{pattern} or later") for name, pattern in GNU_NAMES.items()},
     **{f"{name}-only": (SHARE_ALIKE, pattern) for name, pattern in GNU_NAMES.items()},
     **{family: (SHARE_ALIKE, f"(?:gnu )?(?:{name})") for family, (name, _) in GNU.items()},
     "GFDL": (SHARE_ALIKE, "(?:gnu free documentation license|gfdl)"),
@@ -96,7 +97,7 @@ CLAUSES = {
     "zlib_grant": "permission is granted to anyone to use this software for any purpose",
     "zlib_origin": "the origin of this software must not be misrepresented",
     "dedication": "this is free and unencumbered software released into the public domain",
-    "any_later": "or (?:at your option )?(?:any )?later",
+    "any_later": "or (?:at your option )?any later version",
     "reserved": "all rights reserved",
 }
 
