@@ -43,6 +43,10 @@ MEASURES = ("n_words", *BYTE_COUNTS, "n_lines", "n_dup_lines", "n_repeat_words",
 
 AGAINST, ABSTAIN, FOR = range(3)
 NEVER = (inf, inf)
+# How a rule is believed to vote beforehand: on bad documents, which fail only some rules, and on good ones.
+BELIEF = np.array([[0.3, 0.12, 0.58], [0.01, 0.14, 0.85]])
+# The belief weighs as much as this many documents of each kind.
+BELIEF_DOCUMENTS = 20
 
 
 class Rule(NamedTuple):
@@ -56,7 +60,12 @@ class Rule(NamedTuple):
 
     def vote(self) -> Column:
         ratio = F.try_divide(self.part, self.whole)
-        return F.when(ratio.between(*self.typical), FOR).when(~ratio.between(*self.tolerated), AGAINST).otherwise(ABSTAIN)
+        is_typical, is_tolerated = ratio.between(*self.typical), ratio.between(*self.tolerated)
+        return F.when(is_typical, FOR).when(~is_tolerated, AGAINST).otherwise(ABSTAIN)
+
+    def belief(self) -> np.ndarray:
+        """``BELIEF``, in which a rule that never votes for a document abstains instead."""
+        return BELIEF @ np.eye(3)[[AGAINST, ABSTAIN, ABSTAIN if self.typical == NEVER else FOR]]
 
 
 RULES = (
@@ -73,9 +82,6 @@ RULES = (
     Rule("commonest_word", "n_top_word", "n_words", tolerated=(0, 0.3), typical=(0, 0.15)),
 )
 
-# What is believed of any rule before the data: how it votes on bad documents, and on good ones.
-BELIEF = np.array([[0.4, 0.35, 0.25], [0.05, 0.35, 0.6]])
-
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -93,7 +99,7 @@ class LabelModel:
 
     def probability(self) -> Column:
         """The posterior probability that a measured document is good."""
-        evidence = np.log(self.vote_shares[:, 1] / self.vote_shares[:, 0]).tolist()
+        evidence = _evidence(self.vote_shares).tolist()
         prior = F.lit(float(np.log(self.good_share / (1 - self.good_share))))
         log_odds = sum((F.lit(weights)[rule.vote()] for rule, weights in zip(self.rules, evidence)), prior)
         return 1 / (1 + F.exp(-log_odds))
@@ -131,10 +137,12 @@ def fit_label_model(docs: DataFrame, rules: Sequence[Rule] = RULES) -> LabelMode
     return _fit(_measure(docs), rules)
 
 
-def estimate_votes(patterns: np.ndarray, counts: np.ndarray, belief_share: float = 0.05) -> tuple[float, np.ndarray]:
+def estimate_votes(
+    patterns: np.ndarray, counts: np.ndarray, beliefs: np.ndarray = BELIEF, belief_share: float = 0.1
+) -> tuple[float, np.ndarray]:
     """The share of good documents and the vote shares that best explain counted vote patterns.
 
-    It starts from the guess that any objection marks a bad document. ``BELIEF`` is mixed into each
+    It starts from the guess that any objection marks a bad document. The beliefs are mixed into each
     estimate, which keeps a lone rule from proving itself infallible however large the corpus.
     """
     cast = np.eye(3)[patterns]
@@ -142,20 +150,27 @@ def estimate_votes(patterns: np.ndarray, counts: np.ndarray, belief_share: float
     for _ in range(500):
         members = np.stack([1 - is_good, is_good]) * counts
         sizes = members.sum(axis=1)
-        seen = (np.einsum("cp,prv->rcv", members, cast) + BELIEF) / (sizes[:, None] + 1)
-        shares = (1 - belief_share) * seen + belief_share * BELIEF
+        votes = np.einsum("cp,prv->rcv", members, cast)
+        seen = (votes + BELIEF_DOCUMENTS * beliefs) / (sizes[:, None] + BELIEF_DOCUMENTS)
+        shares = (1 - belief_share) * seen + belief_share * beliefs
         prior_odds = (sizes[1] + 1) / (sizes[0] + 1)
-        odds = prior_odds * np.exp(np.einsum("prv,rv->p", cast, np.log(shares[:, 1] / shares[:, 0])))
+        odds = prior_odds * np.exp(np.einsum("prv,rv->p", cast, _evidence(shares)))
         before, is_good = is_good, odds / (1 + odds)
         if np.allclose(before, is_good, rtol=0, atol=1e-9):
             break
     return float(prior_odds / (1 + prior_odds)), shares
 
 
+def _evidence(shares: np.ndarray) -> np.ndarray:
+    """For each rule and vote, the log-likelihood ratio of good to bad; 0 for a vote that is never cast."""
+    return np.log((shares[:, 1] + 1e-12) / (shares[:, 0] + 1e-12))
+
+
 def _fit(measured: DataFrame, rules: Sequence[Rule]) -> LabelModel:
     counted = measured.groupBy(*[rule.vote() for rule in rules]).count().collect()
     table = np.array(sorted(counted), np.int64).reshape(-1, len(rules) + 1)
-    return LabelModel(rules, *estimate_votes(table[:, :-1], table[:, -1]))
+    beliefs = np.array([rule.belief() for rule in rules])
+    return LabelModel(rules, *estimate_votes(table[:, :-1], table[:, -1], beliefs))
 
 
 def _base_failed() -> Column:
