@@ -1,6 +1,7 @@
 """A convolutional text classifier (Kim, EMNLP 2014) over hashed word embeddings, in NumPy."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 # Bucket 0 stays zero, and rows of it follow each text so that no filter sees two.
 PADDING = max(FILTER_WIDTHS)
+# Texts are scored this many positions at a time, however long they are.
+BLOCK = 2**14
 
 
 @dataclass(frozen=True)
@@ -60,15 +63,22 @@ class ConvNet:
     bias: np.ndarray
 
     def probabilities(self, texts: Encoded) -> np.ndarray:
-        return self._forward(texts)[-1]
+        peaks = np.full((len(texts.offsets) - 1, len(self.weights)), -np.inf, self.embeddings.dtype)
+        for start in range(0, texts.offsets[-1], BLOCK):
+            offsets = texts.offsets - start
+            responses = self._convolve(texts.buckets[:, start : start + BLOCK + PADDING], offsets[1:])[1][:, :BLOCK]
+            within = np.flatnonzero((offsets[1:] > 0) & (offsets[:-1] < BLOCK))
+            block_peaks = np.maximum.reduceat(responses, np.maximum(offsets[within], 0), axis=1).T
+            peaks[within] = np.maximum(peaks[within], block_peaks)
+        return self._classify(peaks)[1]
 
     def gradients(self, texts: Encoded, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The embedding rows in use, and the mean log loss's gradients for them and for ``dense_parameters``."""
-        vectors, responses, peaks, hidden, probabilities = self._forward(texts)
+        vectors, responses = self._convolve(texts.buckets, texts.offsets[1:])
+        winners = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in pairwise(texts.offsets)])
+        hidden, probabilities = self._classify(responses[np.arange(len(responses)), winners])
         d_logit = (probabilities - labels) / len(labels)
         d_peak = np.outer(d_logit, self.weights) * (hidden > 0)
-        bounds = zip(texts.offsets, texts.offsets[1:])
-        winners = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in bounds])
 
         d_taps, rows, d_rows = [], [], []
         for shift, tap in enumerate(self.taps):
@@ -78,27 +88,34 @@ class ConvNet:
             d_rows.append(np.tile((d_seen * tap).reshape(-1, DIMENSIONS), (len(texts.buckets), 1)))
         used, which = np.unique(np.concatenate(rows), return_inverse=True)
         d_used = np.stack([np.bincount(which, column) for column in np.concatenate(d_rows).T], axis=1)
-        return used[used > 0], [d_used[used > 0], *d_taps, d_peak.sum(axis=0), d_logit @ hidden, d_logit.sum(keepdims=True)]
+        d_dense = [*d_taps, d_peak.sum(axis=0), d_logit @ hidden, d_logit.sum(keepdims=True)]
+        return used[used > 0], [d_used[used > 0], *d_dense]
 
     def dense_parameters(self) -> list[np.ndarray]:
         return [*self.taps, self.filter_bias, self.weights, self.bias]
 
-    def _forward(self, texts: Encoded) -> tuple[np.ndarray, ...]:
-        vectors = self.embeddings.take(texts.buckets[0], axis=0)
-        for stems in texts.buckets[1:]:
+    def _convolve(self, buckets: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The embedding at each position, and each filter's response to the window that begins there."""
+        vectors = self.embeddings.take(buckets[0], axis=0)
+        for stems in buckets[1:]:
             vectors += self.embeddings.take(stems, axis=0)
         responses = self.taps[0] @ vectors.T
         for shift, tap in enumerate(self.taps[1:], start=1):
             responses[-len(tap) :, :-shift] += tap @ vectors[shift:].T
             # A window that begins this late in the padding reaches into the next text.
-            responses[:, texts.offsets[1:] - shift] = -np.inf
-        peaks = np.maximum.reduceat(responses, texts.offsets[:-1], axis=1).T
+            late = text_ends - shift
+            responses[:, late[(late >= 0) & (late < len(vectors))]] = -np.inf
+        return vectors, responses
+
+    def _classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(peaks + self.filter_bias, 0)
         logits = (hidden @ self.weights + self.bias).astype(np.float64)
-        return vectors, responses, peaks, hidden, np.exp(-np.logaddexp(0, -logits))
+        return hidden, np.exp(-np.logaddexp(0, -logits))
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, steps: int = 400, batch_size: int = 32, seed: int = 0) -> ConvNet:
+def train(
+    texts: list[np.ndarray], labels: np.ndarray, steps: int = 400, batch_size: int = 32, seed: int = 0
+) -> ConvNet:
     """Fit all layers with Adam to encoded texts and their labels, 0 or 1."""
     random = np.random.default_rng(seed)
     net = _initial_net(texts, labels, random)

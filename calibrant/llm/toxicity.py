@@ -6,7 +6,6 @@ come from the scores of all labelled documents, which Spark reduces to a histogr
 """
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +38,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 8000,
         for label, quota in quotas.items()
     )
     chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
-    distinct = materialize(chosen.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("key", text_key()))
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    distinct = chosen.where(size <= max_bytes).groupBy("text").agg(F.max("toxic").alias("toxic"))
+    distinct = materialize(distinct.withColumns({"key": text_key(), "size": size}))
 
-    sized = distinct.select("key", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
-    listed = sized.where(F.col("size") <= max_bytes).orderBy("key").limit(max_documents).collect()
-    fitting = [row.key for row, total in zip(listed, accumulate(row.size for row in listed)) if total <= max_bytes]
-    is_taken = (F.col("key") <= max(fitting, default=None)) & (F.coalesce(F.octet_length("text"), F.lit(0)) <= max_bytes)
-    sample = distinct.where(is_taken).toArrow().sort_by("key")
+    queue = distinct.select("key", "size").orderBy("key").limit(max_documents).toArrow()
+    fitting = np.asarray(queue["key"])[np.cumsum(queue["size"]) <= max_bytes].tolist()
+    sample = distinct.where(F.col("key") <= max(fitting, default=None)).toArrow().sort_by("key")
     texts = sample["text"].combine_chunks()
     encoded = [text for part in slice_bounds(pc.binary_length(texts)) for text in Encoded.of(texts[part]).each_text()]
     return train(encoded, np.asarray(sample["toxic"]))
@@ -74,8 +73,9 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, min_toxic: int =
     """
     labelled = lookup(scores, _one_label_each(labels), "doc_id", "inner")
     score_bin = F.least(F.floor(F.col("score") * SCORE_BINS), F.lit(SCORE_BINS - 1)).alias("bin")
-    histogram = materialize(labelled.groupBy("lang", score_bin).agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")))
-    pooled = histogram.groupBy(F.lit("").alias("lang"), "bin").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    sums = [F.sum(name).alias(name) for name in ("n", "toxic")]
+    histogram = materialize(labelled.withColumn("n", F.lit(1)).groupBy("lang", score_bin).agg(*sums))
+    pooled = histogram.groupBy(F.lit("all").alias("lang"), "bin").agg(*sums)
     overall = _best_thresholds(pooled, 1).first()
     return _best_thresholds(histogram, min_toxic), overall.threshold if overall else DEFAULT_THRESHOLD
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from calibrant.llm import toxicity
+from calibrant.llm import convnet, toxicity
 from calibrant.llm.convnet import ConvNet, Encoded, train
 from calibrant.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxicity
 from tests.llm.corpora import documents, odd_rows, prose
@@ -77,10 +77,12 @@ def test_gradients_equal_finite_differences():
             values[at] -= 1e-7
 
 
-def test_wider_filters_learn_word_order_and_no_text_affects_another():
+def test_wider_filters_learn_word_order_and_no_text_affects_another(monkeypatch):
     texts = [f"{prose(n, 4)} {'dog bites man' if n % 2 else 'man bites dog'}" for n in range(400)]
     truth = np.arange(400) % 2
     net = train(encoded(*texts[:300]).each_text(), truth[:300], steps=1500)
     together = net.probabilities(encoded(*texts[300:]))
     assert ((together > 0.5) == truth[300:]).mean() > 0.9
     assert [net.probabilities(encoded(text))[0] for text in texts[300:]] == pytest.approx(together, abs=1e-5)
+    monkeypatch.setattr(convnet, "BLOCK", 7)
+    assert net.probabilities(encoded(*texts[300:])) == pytest.approx(together, abs=1e-5)
