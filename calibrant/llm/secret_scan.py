@@ -6,10 +6,11 @@ first explains it far better. Spark counts the models' transitions from labelled
 log-likelihood ratios, 128 by 128, then travel with the plan. Scanning needs no shuffle.
 """
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import log2
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +34,13 @@ SPAN_TYPE = "array<struct<start:int, rank:int, kind:string, end:int, score:doubl
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """``ratios[a, b]``: by how many bits character ``b`` after ``a`` speaks for a random string."""
+    """``ratios[a * 128 + b]``: by how many bits character ``b`` after ``a`` speaks for a random string."""
 
-    ratios: np.ndarray
+    ratios: Sequence[float]
 
     def score(self, token: Column) -> Column:
         """The log-likelihood ratio of an ASCII token, in bits."""
-        table = constant_array(self.ratios.round(4).ravel().tolist())
+        table = constant_array(self.ratios)
         return F.aggregate(_transitions(token), F.lit(0.0), lambda bits, transition: bits + table[transition])
 
 
@@ -50,19 +51,24 @@ def fit_randomness(samples: DataFrame, smoothing: float = 0.5) -> RandomnessMode
     """
     usable = samples.where(F.col("is_secret").isNotNull() & F.col("value").rlike(r"\A\p{ASCII}+\z"))
     counted = usable.select("is_secret", F.explode(_transitions(F.col("value"))).alias("transition"))
-    counts = np.full((2, ASCII * ASCII), smoothing)
+    counts, totals = Counter(), Counter()
     for is_secret, transition, count in counted.groupBy("is_secret", "transition").count().collect():
-        counts[int(is_secret), transition] += count
-    counts = counts.reshape(2, ASCII, ASCII)
-    ordinary, random = np.log2(counts / counts.sum(axis=2, keepdims=True))
-    return RandomnessModel(random - ordinary)
+        counts[is_secret, transition] = count
+        totals[is_secret, transition // ASCII] += count
+
+    def probability(is_secret: bool, transition: int) -> float:
+        smoothed_total = totals[is_secret, transition // ASCII] + smoothing * ASCII
+        return (counts[is_secret, transition] + smoothing) / smoothed_total
+
+    return RandomnessModel([round(log2(probability(True, n) / probability(False, n)), 4) for n in range(ASCII**2)])
 
 
 def bootstrap_samples(docs: DataFrame, max_documents: int = 2000) -> DataFrame:
     """Labelled samples for a corpus that has none, from at most ``max_documents`` of its texts.
 
     Three words from anywhere in a text, joined as programmers join them, are ordinary identifiers in
-    the corpus's own languages. A digest, in the alphabets that key generators use, is a random string.
+    the corpus's own languages, and so are placeholders of one repeated character. A digest, in the
+    alphabets that key generators use, is a random string.
     """
     chosen = bounded_sample(docs.select(document_key().alias("key"), "text"), "key", max_documents, docs.count())
     phrases = F.regexp_extract_all("text", F.lit("(?<![A-Za-z])[A-Za-z]++ [A-Za-z]++ [A-Za-z]++"), 0)
@@ -77,9 +83,10 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 2000) -> DataFrame:
         F.translate(F.upper(phrase), " ", "_"),
         F.concat(F.translate(phrase, " ", "_"), F.lit("_"), number),
         F.concat(F.translate(phrase, " ", "/"), F.regexp_replace(number, "(....)", "-$1")),
+        F.repeat(F.substring(base64, 1, 1), 8),
     ]
-    letters_and_digits = F.translate(base64, "+/=", "")
-    secrets = [F.col("hex"), base64, F.translate(base64, "+/=", "-_"), F.upper(letters_and_digits), F.lower(letters_and_digits)]
+    url_safe, alphanumeric = F.translate(base64, "+/=", "-_"), F.translate(base64, "+/=", "")
+    secrets = [F.col("hex"), base64, url_safe, F.upper(alphanumeric), F.lower(alphanumeric)]
     labelled = [
         F.struct(value.alias("value"), F.lit(is_secret).alias("is_secret"))
         for is_secret, values in ((False, identifiers), (True, secrets))
@@ -117,8 +124,10 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 16.0
 
 def _transitions(token: Column) -> Column:
     """Each character with the one before it, as one number. The first follows code 0."""
-    codes = F.transform(F.split(token, ""), lambda character: F.ascii(character))
-    return let(codes, lambda all_: F.transform(all_, lambda code, i: F.coalesce(F.get(all_, i - 1), F.lit(0)) * ASCII + code))
+    return let(
+        F.transform(F.split(token, ""), lambda character: F.ascii(character)),
+        lambda codes: F.transform(codes, lambda code, at: F.coalesce(F.get(codes, at - 1), F.lit(0)) * ASCII + code),
+    )
 
 
 def _spans(kind: str, pattern: str, accepts: Callable[[Column], Column], model: RandomnessModel) -> Column:
