@@ -50,8 +50,9 @@ GNU_NAMES = {
 }
 
 # The Creative Commons licences: their elements beyond attribution, and their versions.
+CC_BY = "(?:cc by|creative commons attribution)"
 CC_ELEMENTS = {"NC": " (?:nc|non ?commercial)", "ND": " (?:nd|no ?deriv[a-z]*)", "SA": " (?:sa|share ?alike)"}
-CC_KINDS = {"-NC-ND": RESTRICTED, "-NC-SA": RESTRICTED, "-NC": RESTRICTED, "-ND": RESTRICTED, "-SA": SHARE_ALIKE, "": PERMISSIVE}
+CC_KINDS = {**dict.fromkeys(["-NC-ND", "-NC-SA", "-NC", "-ND"], RESTRICTED), "-SA": SHARE_ALIKE, "": PERMISSIVE}
 CC_VERSIONS = {"-4.0": " 4 0", "-3.0": " 3 0", "": ""}
 
 # Licences that one sentence grants by name. Where one name begins another, the longer comes first.
@@ -72,10 +73,7 @@ NAMED = {
     **{family: (SHARE_ALIKE, f"(?:gnu )?(?:{name})") for family, (name, _) in GNU.items()},
     "GFDL": (SHARE_ALIKE, "(?:gnu free documentation license|gfdl)"),
     **{
-        f"CC-BY{kind}{version}": (
-            category,
-            "(?:cc by|creative commons attribution)" + "".join(CC_ELEMENTS[part] for part in kind.split("-")[1:]) + number,
-        )
+        f"CC-BY{kind}{version}": (category, CC_BY + "".join(map(CC_ELEMENTS.get, kind.split("-")[1:])) + number)
         for kind, category in CC_KINDS.items()
         for version, number in CC_VERSIONS.items()
     },
@@ -84,10 +82,10 @@ NAMED = {
 # Sentences of licence texts that do not name their licence.
 CLAUSES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
-    "mit_notice": "the above copyright notice and this permission notice (?:[a-z]+ ){0,4}shall be included in all copies",
+    "mit_notice": "copyright notice and this permission notice (?:[a-z]+ ){0,4}shall be included in all copies",
     "boost_grant": "permission is hereby granted free of charge to any person or organization obtaining a copy",
     "boost_notice": "the copyright notices in the software and this entire statement",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
     "no_warranty": "(?:the|this) software is provided (?:[a-z0-9]+ ){0,10}as is",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the (?:above )?copyright notice",

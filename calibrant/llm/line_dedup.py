@@ -30,6 +30,7 @@ from calibrant.llm.words import NOT_ALPHANUMERIC, Words, mix, offsets_of, ranges
 from calibrant.operators.joins import lookup
 
 TO_SPACES = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
+OCCURRENCES = "doc_key long, doc_id long, number int, line long, simhash long"
 LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
@@ -74,17 +75,7 @@ def deduplicate_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> Da
     null and empty texts come back as they are. Lines of any length are compared whole. Rows equal in
     id and text are one document and come back once, and no rows give no rows.
     """
-    texts = docs.select(document_key().alias("doc_key"), "doc_id", "text")
-    occurrences = store(map_texts(texts, _fingerprint, "doc_key long, doc_id long, number int, line long, simhash long"))
-    worded = occurrences.where("line IS NOT NULL")
-    lines = store(worded.groupBy("line", "simhash").agg(F.min(seniority("number")).alias("first"), F.count("*").alias("n")))
-    later = _later_variants(lines, texts.drop("doc_id"), fuzziness)
-
-    firsts = lines.join(later, "line", "left_anti").select("first.doc_key", "first.number", F.lit(False).alias("is_blank"))
-    blanks = occurrences.where("line IS NULL").select("doc_key", "number", F.lit(True)).distinct()
-    staying = firsts.union(blanks).groupBy("doc_key")
-    staying = store(staying.agg(F.sort_array(F.collect_list("number")).alias("kept"), F.count_if("is_blank").alias("n_blank")))
-
+    staying = store(_staying_lines(docs.select(document_key().alias("doc_key"), "doc_id", "text"), fuzziness))
     kept, parts = F.coalesce("kept", F.array()), F.col("parts")
     n_parts = F.coalesce(F.array_size(parts), F.lit(1)).cast("long")
     rewritten = let(parts, lambda all_parts: F.array_join(F.transform(kept, lambda number: all_parts[number]), "\n"))
@@ -138,6 +129,17 @@ def _fingerprint(batch: pa.RecordBatch) -> Iterator[Columns]:
     }
 
 
+def _staying_lines(texts: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+    """For each document that has any, the numbers of the lines that are ``kept``, and how many of them are blank."""
+    occurrences = store(map_texts(texts, _fingerprint, OCCURRENCES))
+    copies = occurrences.where("line IS NOT NULL").groupBy("line", "simhash")
+    lines = store(copies.agg(F.min(seniority("number")).alias("first"), F.count("*").alias("n")))
+    firsts = lines.join(_later_variants(lines, texts.drop("doc_id"), fuzziness), "line", "left_anti")
+    blanks = occurrences.where("line IS NULL").select("doc_key", "number", F.lit(True).alias("is_blank")).distinct()
+    staying = blanks.union(firsts.select("first.doc_key", "first.number", F.lit(False))).groupBy("doc_key")
+    return staying.agg(F.sort_array(F.collect_list("number")).alias("kept"), F.count_if("is_blank").alias("n_blank"))
+
+
 def _later_variants(lines: DataFrame, texts: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     """The distinct lines that are connected with a line that occurs before them."""
 
@@ -155,7 +157,8 @@ def _later_variants(lines: DataFrame, texts: DataFrame, fuzziness: Fuzziness) ->
 
     crossing = across_labels(postings(labelled, F.col("label")), compatible)
     crossing = crossing.select("one.line", "other.line", "one.label", "other.label").toDF("one", "other", "from", "to")
-    grouped = store(label_by_links(labelled, "label", _verify(crossing, spelled, fuzziness.min_percent).select("from", "to")))
+    bridges = _verify(crossing, spelled, fuzziness.min_percent).select("from", "to")
+    grouped = store(label_by_links(labelled, "label", bridges))
     earliest = grouped.groupBy("label").agg(F.min_by("line", "first").alias("line"))
     return grouped.select("line").join(earliest, "line", "left_anti")
 
@@ -180,7 +183,8 @@ def _spell(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         hashes = words.sequence_hashes(lines.offsets)
         chosen = wanted(hashes)
         spans = map(slice, lines.starts[chosen].tolist(), lines.ends[chosen].tolist())
-        yield {"line": hashes[chosen], "text": [b" ".join(words.data[span].translate(TO_SPACES).split()) for span in spans]}
+        spelled = [b" ".join(words.data[span].translate(TO_SPACES).split()) for span in spans]
+        yield {"line": hashes[chosen], "text": spelled}
 
     return map_texts(texts, spell, "line long, text string").distinct()
 

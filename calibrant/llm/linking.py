@@ -4,6 +4,7 @@ A *posting* is a row (bucket, entry); two items can be similar only if they shar
 entries are compatible. Groups then come from two rounds. First each item is verified against the
 leaders of its buckets, which gives a mass of near copies one label at linear cost. Then only pairs
 with different labels are verified, since no other pair can join two groups. No connection is lost.
+Items that share a bucket but resemble none of its leaders are still compared with all in it.
 """
 
 from collections.abc import Callable

@@ -64,14 +64,15 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each document, the least id that a chain of documents with 80% of their five-word shingles in common reaches."""
+    """For each document, the least id that it reaches through texts that share 80% of their five-word shingles."""
     components = jaccard.JaccardJoin(read_documents(spark, sf_dir)).components()
     return components.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the lines that occur, or nearly occur, earlier in the corpus."""
-    return line_dedup.deduplicate_lines(read_documents(spark, sf_dir)).select("doc.doc_id", "n_lines", "n_removed", "text")
+    rewritten = line_dedup.deduplicate_lines(read_documents(spark, sf_dir))
+    return rewritten.select("doc.doc_id", "n_lines", "n_removed", "text")
 
 
 def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:

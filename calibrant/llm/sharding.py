@@ -126,7 +126,8 @@ def _place(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     first_places = rows.groupBy("text_key").agg(F.min(F.array(*scaled)).alias("scaled"))
     ties = F.shiftleft(top_bits("text_key", TEXT_BITS), ROW_BITS) + top_bits("doc_key", ROW_BITS)
     positions = F.transform("scaled", lambda value: F.shiftleft(value, TEXT_BITS + ROW_BITS) + ties)
-    return lookup(rows, first_places, "text_key").withColumn("positions", positions).drop("values", "scaled", "text_key")
+    placed = lookup(rows, first_places, "text_key").withColumn("positions", positions)
+    return placed.drop("values", "scaled", "text_key")
 
 
 def _plan_splits(points: DataFrame, leaves: dict[int, int], dimensions: int) -> list[Split]:
