@@ -25,8 +25,8 @@ def failing_ids(log: DataFrame) -> DataFrame:
     counts = count_keys(log, {ID_UNIQUE: "id", ID_UNIQUE_PER_LOAD: ["id", STAMP]})
     has_no_id = F.col("id").isNull()
     fails = F.when(has_no_id, F.col("key_name") == ID_UNIQUE_PER_LOAD).otherwise(F.col("row_count") > 1)
-    check_name = F.when(has_no_id, ID_NOT_NULL).otherwise(F.col("key_name"))
-    return counts.where(fails).select(check_name.alias("check_name"), "id", F.col(STAMP).alias("loaded_at"), "row_count")
+    check_name = F.when(has_no_id, ID_NOT_NULL).otherwise(F.col("key_name")).alias("check_name")
+    return counts.where(fails).select(check_name, "id", F.col(STAMP).alias("loaded_at"), "row_count")
 
 
 def summarize_id_checks(failing: DataFrame, tables: Sequence[str]) -> DataFrame:

@@ -154,7 +154,8 @@ class Warehouse:
 
     def refresh_views(self) -> None:
         """Bring all views up to date with what other applications have written."""
-        self.follow(*(address for each in self._namesakes() for view in each._views.values() for address in view.inputs))
+        views = [view for each in self._namesakes() for view in each._views.values()]
+        self.follow(*(address for view in views for address in view.inputs))
 
     def follow(self, *written: Address) -> None:
         """Renew the views above some tables."""
