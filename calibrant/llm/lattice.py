@@ -1,4 +1,9 @@
-"""Spelling words with pieces: the cheapest path through a lattice that is built and folded relationally."""
+"""Spelling words with pieces: the cheapest path through a lattice that is built and folded relationally.
+
+Spark interprets higher-order functions, so edges and paths are flat arrays of integers, which cost it
+least. A *step* is one integer for a piece's end, width and id, and is greater than any cost. An edge
+is its step and then its costs. A path is its costs and then its steps, so paths compare by cost.
+"""
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -7,12 +12,13 @@ from pyspark.sql import functions as F
 from calibrant.llm.arrays import constant_array
 from calibrant.llm.piece_model import PieceModel
 
-# Ends every list of merges, so that of two lists that begin alike the longer comes first.
-NO_MERGE = 2**31 - 1
+STEP = 2**62
+END_SHIFT, WIDTH_SHIFT, FIELD = 48, 32, 2**12 - 1
+NO_PIECE = 2**31 - 1
 
 
 def spell_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Each of the distinct, non-empty ``words`` (one column ``word``) with the ``ids`` of its pieces.
+    """Each of the distinct ``words`` (one column ``word``, from ``model.split``) with the ``ids`` of its pieces.
 
     Substrings up to the length of the longest piece are joined to the piece table, which is
     broadcast since a model's size is fixed. Words that are partitioned by their value are not shuffled.
@@ -25,46 +31,50 @@ def spell_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table))
     matched = substrings.join(pieces, F.substring("tail", 1, width) == F.col("piece"), "left")
-    # A character without a piece is an edge too, known by its negated position until the path is found.
-    edge = F.struct((start + width).alias("end"), width, F.coalesce("id", -start - 1).alias("id"), "cost")
+    step = STEP + (start + width) * 2**END_SHIFT + width * 2**WIDTH_SHIFT + F.coalesce("id", F.lit(NO_PIECE))
+    costs = F.coalesce("costs", F.array())
+    edge = F.array_prepend(F.transform(costs, lambda merge: merge + start) if model.is_bpe else costs, step)
     lattices = matched.where("id IS NOT NULL OR width = 1").groupBy("word").agg(F.collect_list(edge).alias("edges"))
-    paths = lattices.select("word", _viterbi(F.sort_array("edges"), model, longest).alias("path"))
-    ids = F.when(F.array_min("path") >= 0, F.col("path")).otherwise(_spell_unknown(F.col("path"), model))
-    return paths.select("word", ids.alias("ids"))
+
+    path = _viterbi(F.sort_array("edges"), model.is_bpe, longest)
+    paths = lattices.select("word", F.filter(path, lambda entry: entry >= STEP).alias("steps"))
+    spelled = paths.withColumn("ids", F.transform("steps", _piece_id))
+    has_unknown = F.array_contains("ids", NO_PIECE)
+    return spelled.select("word", F.when(has_unknown, _with_fallback(model)).otherwise(F.col("ids")).alias("ids"))
 
 
-def _viterbi(edges: Column, model: PieceModel, longest: int) -> Column:
+def _viterbi(edges: Column, is_bpe: bool, longest: int) -> Column:
     """Fold edges, ordered by end and width, over the best paths to the last few positions, latest first."""
 
-    def extend(path: Column, edge: Column, is_character: bool) -> Column:
-        if not model.is_bpe:
-            cost = path["cost"] + F.coalesce(edge["cost"], F.lit(0.0))
-        elif is_character:
-            cost = path["cost"]
-        else:
-            merges = F.transform(edge["cost"], lambda merge: merge + edge["end"] - edge["width"])
-            cost = F.sort_array(F.concat(path["cost"], merges))
-        return F.struct(cost.alias("cost"), F.concat(path["ids"], F.array(edge["id"])).alias("ids"))
-
-    def step(best: Column, edge: Column) -> Column:
+    def extend(path: Column, edge: Column, is_character: bool = False) -> Column:
+        if is_bpe:
+            return F.array_append(path, edge[0]) if is_character else F.sort_array(F.concat(path, edge))
+        total = path[0] + F.coalesce(F.get(edge, 1), F.lit(0))
+        return F.concat(F.array(total), F.slice(path, 2, F.size(path)), F.array(edge[0]))
+
+    def advance(best: Column, edge: Column) -> Column:
+        width = F.shiftright(edge[0], WIDTH_SHIFT).bitwiseAND(FIELD)
         # The first edge to reach a position is a single character; wider ones can only improve on it.
-        reached = F.concat(F.array(extend(best[0], edge, True)), best)
-        improved = F.least(best[0], extend(best[edge["width"]], edge, False))
-        return F.when(edge["width"] == 1, reached).otherwise(F.concat(F.array(improved), F.slice(best, 2, longest)))
+        reached = F.array_prepend(best, extend(best[0], edge, is_character=True))
+        improved = F.array_prepend(F.slice(best, 2, longest), F.least(best[0], extend(best[width], edge)))
+        return F.when(width == 1, reached).otherwise(improved)
+
+    return F.aggregate(edges, F.lit([[0]]).cast("array<array<long>>"), advance)[0]
+
 
-    nothing = F.array(F.struct(F.lit([NO_MERGE] if model.is_bpe else 0.0), F.array()))
-    cost_type = "array<bigint>" if model.is_bpe else "double"
-    return F.aggregate(edges, nothing.cast(f"array<struct<cost:{cost_type}, ids:array<int>>>"), step)[0]["ids"]
+def _piece_id(step: Column) -> Column:
+    return step.bitwiseAND(NO_PIECE).cast("int")
 
 
-def _spell_unknown(path: Column, model: PieceModel) -> Column:
-    """Replace each character without a piece by the pieces of its bytes, or else by the unknown piece."""
+def _with_fallback(model: PieceModel) -> Column:
+    """The ids of ``steps``, with a character that has no piece spelled by its bytes, or else as unknown."""
 
-    def fall_back(position: Column) -> Column:
-        if not model.byte_ids:
-            return F.lit([model.unknown_id])
-        octets = F.regexp_extract_all(F.hex(F.substring("word", position, 1)), F.lit(".."), 0)
+    def spell(step: Column) -> Column:
+        character = F.substring("word", F.shiftright(step, END_SHIFT).bitwiseAND(FIELD), 1)
+        octets = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
         byte_ids = constant_array(model.byte_ids).cast("array<int>")
-        return F.transform(octets, lambda octet: byte_ids[F.conv(octet, 16, 10).cast("int")])
+        by_bytes = F.transform(octets, lambda octet: byte_ids[F.conv(octet, 16, 10).cast("int")])
+        unknown = by_bytes if model.byte_ids else F.lit([model.unknown_id])
+        return F.when(_piece_id(step) == NO_PIECE, unknown).otherwise(F.array(_piece_id(step)))
 
-    return F.flatten(F.transform(path, lambda id_: F.when(id_ >= 0, F.array(id_)).otherwise(fall_back(-id_))))
+    return F.flatten(F.transform("steps", spell))

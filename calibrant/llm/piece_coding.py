@@ -30,6 +30,7 @@ PART_BYTES = 2**22
 # The lattice takes far more time and memory than its words suggest, so it gets several tasks per chunk.
 LATTICE_TASKS_PER_CHUNK = 4
 BATCHES_PER_BUNDLING = 16
+PACKED = "chunk int, doc_id long, size long, packed binary"
 ENCODED = "doc_id long, n_tokens long, ids array<int>, round_trip boolean"
 
 
@@ -58,14 +59,16 @@ def encode_documents(docs: DataFrame, model: PieceModel, chunk_bytes: int = CHUN
         parts = (_encode(ids, texts, lexicon, coder) for ids, texts in _unpack(chunk))
         return pa.Table.from_batches([to_batch(part, schema) for part in parts], schema)
 
-    chunk_number = F.pmod(document_key(), F.lit(max(full_chunks, context.defaultParallelism))).alias("chunk")
-    packed = map_texts(docs.select(chunk_number, "doc_id", "text"), _pack, "chunk int, doc_id long, size long, packed binary")
+    chunks = max(full_chunks, context.defaultParallelism)
+    dealt = docs.select(F.pmod(document_key(), F.lit(chunks)).alias("chunk"), "doc_id", "text")
+    packed = map_texts(dealt, _pack, PACKED).repartitionById(chunks, "chunk")
     asked = packed.groupBy("chunk").applyInArrow(ask, "chunk int, word string").where("word IS NOT NULL")
     asked = asked.repartition(max(LATTICE_TASKS_PER_CHUNK * full_chunks, context.defaultParallelism), "word")
     # Unlike ``distinct``, this reads the very shuffle that the join below reads.
     turn = F.row_number().over(Window.partitionBy("word").orderBy("chunk"))
     vocabulary = asked.withColumn("turn", turn).where("turn = 1").select("word")
-    answers = asked.join(spell_words(vocabulary, model), "word").mapInArrow(_write_answers, "chunk int, bundle array<binary>")
+    spelled = asked.join(spell_words(vocabulary, model), "word")
+    answers = spelled.mapInArrow(_write_answers, "chunk int, bundle array<binary>").repartitionById(chunks, "chunk")
     return packed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(encode, ENCODED)
 
 

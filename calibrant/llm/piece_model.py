@@ -15,17 +15,18 @@ Kind = ModelProto.SentencePiece
 SPACE_MARK = "▁"
 # The work on a word grows with the square of its length.
 MAX_WORD_BYTES = 256
+SCORE_UNIT = 2.0**-22
 
 
 @dataclass(frozen=True)
 class PieceModel:
     """A unigram or BPE model that leaves text unnormalised, so that decoding gives back what was encoded.
 
-    ``table`` lists each ``piece``, with spaces for the space mark, its ``id`` and its ``cost``. The
+    ``table`` lists each ``piece``, with spaces for the space mark, its ``id`` and its ``costs``. The
     cheapest way to spell a word is the one that SentencePiece gives:
 
-    - In a unigram model a cost is the negated score, and costs add up.
-    - In a BPE model it is the list of the merges that build the piece, each as one number for its
+    - In a unigram model there is one, the negated score in fixed point, and costs add up.
+    - In a BPE model they list the merges that build the piece, each as one number for its
       rank and place. Lists are united, sorted and compared in dictionary order. Always taking the
       best merge left, as BPE does, ends with the first such list.
     """
@@ -89,13 +90,15 @@ def load_piece_model(path: str) -> PieceModel:
     if is_bpe := trainer.model_type == TrainerSpec.BPE:
         ranks = dict(zip(costs, np.unique(list(costs.values()), return_inverse=True)[1].tolist()))
         costs = {piece: merges for piece in ids if len(merges := _merges(piece, ranks)) == len(piece) - 1}
+    else:
+        costs = {piece: [round(cost / SCORE_UNIT)] for piece, cost in costs.items()}
 
     is_boundary = np.ones((256, 256), bool)
     is_boundary[0x80:0xC0] = False
     for pair in {pair for piece in map(str.encode, costs) for pair in zip(piece[1:], piece)}:
         is_boundary[pair] = False
     return PieceModel(
-        pa.table({"piece": list(costs), "id": pa.array(map(ids.get, costs), pa.int32()), "cost": list(costs.values())}),
+        pa.table({"piece": list(costs), "id": list(map(ids.get, costs)), "costs": list(costs.values())}),
         is_bpe,
         prefix=b" " if normalizer.add_dummy_prefix else b"",
         unknown_id=trainer.unk_id,
