@@ -22,9 +22,11 @@ REGISTER_SCHEMA = """
 
 
 def merge_new_loads(target: Warehouse, log: str) -> None:
-    """Bring a log's stored current rows up to date, opening only the loads that they have not taken in."""
-    unmerged = UnmergedLoads(target.log(log), target.merged(log))
-    if unmerged.files:
+    """Bring a log's stored current rows up to date, opening only the loads that they have not taken in.
+
+    A log that lies wholly elsewhere is left there until the warehouse gets its first load.
+    """
+    if target.log(log).deliveries() and (unmerged := UnmergedLoads(target.log(log), target.merged(log))):
         merge_current_state(unmerged.read(), target.merged(log))
         unmerged.mark_merged()
         target.follow((CURRENT, log))

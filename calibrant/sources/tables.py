@@ -7,6 +7,7 @@ policy may remove ``superseded()`` folders. A table has one writer at a time.
 """
 
 import copy
+import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -218,7 +219,7 @@ class SnapshotLog:
 
         The columns are those of the newest load, in lower case. A new column is null in older loads.
         """
-        loads = self._read([self.path], self._load_days()[-1:])
+        loads = self._read(self.initial, [self.path], self._load_days()[-1:])
         return (loads.where(F.col(LOAD_DATE) >= since) if since else loads).drop(LOAD_DATE)
 
     def deliveries(self) -> dict[str, list[str]]:
@@ -230,9 +231,17 @@ class SnapshotLog:
             written[job.group() if job else name].append(file)
         return {f"{job}:{len(files)}": files for job, files in written.items()}
 
-    def read_files(self, files: Sequence[str]) -> DataFrame:
-        """As ``read``, but of the stored loads only these files, with the columns that they have."""
-        return self._read(files, files or self._load_days()[-1:]).drop(LOAD_DATE)
+    def initial_delivery(self) -> str | None:
+        """A name for the loads that are stored elsewhere, which changes with their files."""
+        if self.initial is None:
+            return None
+        origin = (self.initial.semanticHash(), sorted(self.initial.inputFiles()))
+        return hashlib.sha256(repr(origin).encode()).hexdigest()
+
+    def read_files(self, files: Sequence[str], with_initial: bool) -> DataFrame:
+        """The rows of some of the log's files, with the columns that these have."""
+        initial = self.initial if with_initial or self.initial is None else self.initial.limit(0)
+        return self._read(initial, files, files or self._load_days()[-1:]).drop(LOAD_DATE)
 
     def append(self, snapshot: DataFrame) -> int:
         """Add stamped rows, creating the log if need be, and return their number."""
@@ -242,8 +251,8 @@ class SnapshotLog:
         self.on_write()
         return written.get["rows"]
 
-    def _read(self, paths: Sequence[str], columns_of: Sequence[str]) -> DataFrame:
-        parts = [] if self.initial is None else [self.initial.withColumn(LOAD_DATE, calendar_date(F.col(STAMP)))]
+    def _read(self, initial: DataFrame | None, paths: Sequence[str], columns_of: Sequence[str]) -> DataFrame:
+        parts = [] if initial is None else [initial.withColumn(LOAD_DATE, calendar_date(F.col(STAMP)))]
         if columns_of:
             schema = self.spark.read.parquet(*map(storage.escape_glob, columns_of), mergeSchema=True).schema
             reader = self.spark.read.schema(schema.add(LOAD_DATE, "date")).option("basePath", self.path)
@@ -264,13 +273,17 @@ class UnmergedLoads:
         self._log = log
         self._receipts = Table(merged.spark, f"{merged.path}_deliveries", schema="delivery string")
         taken = {row.delivery for row in self._receipts.read().collect()} if self._receipts.exists() else set()
-        self._all = log.deliveries()
-        self.files = [file for name, files in self._all.items() if name not in taken for file in files]
+        stored, initial = log.deliveries(), log.initial_delivery()
+        self._names = [*stored, *filter(None, [initial])]
+        self._files = [file for name, files in stored.items() if name not in taken for file in files]
+        self._with_initial = initial is not None and initial not in taken
+
+    def __bool__(self) -> bool:
+        return bool(self._files) or self._with_initial
 
     def read(self) -> DataFrame:
-        """Their rows, and always those that the log keeps elsewhere."""
-        return self._log.read_files(self.files)
+        return self._log.read_files(self._files, self._with_initial)
 
     def mark_merged(self) -> None:
         """Call once the table holds them. A stop before that only has them merged again."""
-        self._receipts.replace(one_row(self._log.spark).select(F.explode(F.lit(list(self._all))).alias("delivery")))
+        self._receipts.replace(one_row(self._log.spark).select(F.explode(F.lit(self._names)).alias("delivery")))

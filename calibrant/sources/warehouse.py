@@ -105,7 +105,7 @@ class Warehouse:
         if not merged.exists():
             return log.read()
         unmerged, stored = UnmergedLoads(log, merged), merged.read().drop(FIRST_STAMP)
-        if unmerged.files or log.initial is not None:
+        if unmerged:
             return union_all([stored, unmerged.read()])
         return stored if keep_stamps else stored.drop(STAMP)
 

@@ -3,9 +3,14 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -70,16 +75,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove the folders that ``materialize`` makes inside the block as soon as it is left."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     The result survives the loss of any executor, and Spark knows its true size, so a later join
     broadcasts it only if it is under the broadcast threshold. The new folder goes when the
-    application ends.
+    application ends, or with the enclosing ``temporary_steps``.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path, partitionBy=partition_by)
     file_system, located = _locate(spark, path)
-    file_system.deleteOnExit(located)
+    if cleanup := _cleanup.get():
+        cleanup.callback(file_system.delete, located, True)
+    else:
+        file_system.deleteOnExit(located)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from calibrant.sources.warehouse import Warehouse
+from calibrant.storage import temporary_steps
 
 # State without a watermark only grows, so it belongs on disk, not on the heap.
 DISK_STATE = {
@@ -27,7 +28,8 @@ def catch_up(
 
     def store_tagged(batch: DataFrame, batch_id: int) -> None:
         query_id = target.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(batch, f"{query_id}.{batch_id}")
+        with temporary_steps():
+            store(batch, f"{query_id}.{batch_id}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(store_tagged).trigger(availableNow=True)
     with _defaults(stream.sparkSession, DISK_STATE):

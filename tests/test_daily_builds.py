@@ -14,8 +14,9 @@ from calibrant.jobs import build, extraction, intake, loading, merging, trials
 from calibrant.plans.documents.prompts import STAND_IN, Extractor
 from calibrant.plans.models.catalog import MODELS, VIEW, Lab
 from calibrant.plans.models.settings import change_settings, settings_of
-from calibrant.sources.schemas import BRANDS, FILES, FLOORS, LABELS, LEDGER, LIMITS, SCHEMAS, STATE_CHANGES, TEXTS
-from calibrant.sources.warehouse import ANALYTICS, SEEDS, Warehouse
+from calibrant.sources.schemas import BRANDS, FILES, FLOORS, LABELS, LEDGER, LIMITS, SCHEMAS, TEXTS
+from calibrant.sources.warehouse import ANALYTICS, SEEDS, Warehouse, workspace
+from calibrant.storage import exists, materialize, temporary_steps
 from calibrant.streaming import queries as streams
 from tests.building import LOAD_1, LOAD_2, LOAD_3, certificate_text, deliver, frame, operational_tables, pdf
 from tests.comparing import assert_same_rows
@@ -78,7 +79,9 @@ def test_a_daily_build_opens_no_merged_load_and_equals_a_full_rebuild(spark, lab
     assert {row.order_id for row in built["stg_orders"]} == {"1001", "10002", "1003"}
 
     elsewhere = spark.newSession().table("analytics.fct_audit")
-    assert dict(elsewhere.select("order_id", "is_duty_segregation_compliant").collect()) == {"1001": False, "10002": True}
+    assert dict(
+        elsewhere.select("order_id", "is_duty_segregation_compliant").collect()
+    ) == {"1001": False, "10002": True}
 
 
 def test_reports_read_stored_models_only_while_these_are_up_to_date(spark, lab):
@@ -96,7 +99,9 @@ def test_reports_read_stored_models_only_while_these_are_up_to_date(spark, lab):
 def test_both_merge_commands_take_in_a_backdated_load_and_a_new_column(lab):
     late = database_with(1001, 1003, approver=9)
     widened = {BRANDS: database_with(1001)[BRANDS].selectExpr("*", "'new' AS pais")}
-    for tables, stamp in ((database_with(1001), LOAD_1), (database_with(1001), LOAD_3), (late, LOAD_2), (widened, LOAD_4)):
+    for tables, stamp in (
+        (database_with(1001), LOAD_1), (database_with(1001), LOAD_3), (late, LOAD_2), (widened, LOAD_4)
+    ):
         load(lab, tables, stamp)
         command(lab, "merge-loads")
         command(lab, "refresh-milestones")
@@ -106,6 +111,18 @@ def test_both_merge_commands_take_in_a_backdated_load_and_a_new_column(lab):
     assert dict(approvers.collect()) == {"1001": "8", "1003": "9"}
 
 
+def test_an_adopted_export_is_merged_once_and_read_again_only_when_it_grows(spark, tmp_path):
+    def adopted() -> Warehouse:
+        return workspace(spark, str(tmp_path / "export"), str(tmp_path / "warehouse"))
+
+    deliver(tmp_path / "export", BRANDS, [(1, "exported", LOAD_1)])
+    load(adopted(), {BRANDS: database_with(2)[BRANDS]}, LOAD_3)
+    merging.merge_new_loads(adopted(), BRANDS)
+    assert all("marcas_current" in file for file in Lab(adopted())["stg_brands"].inputFiles())
+    deliver(tmp_path / "export", BRANDS, [(3, "late", LOAD_2)])
+    assert dict(Lab(adopted())["stg_brands"].collect()) == {"1": "exported", "2": "brand of 8", "3": "late"}
+
+
 def test_the_views_that_queries_publish_follow_later_writes(spark, lab):
     load(lab, database_with(1001), LOAD_1)
     extraction.run_extraction(lab, STAND_IN, limit=1)
@@ -128,13 +145,17 @@ def test_everything_audits_under_the_settings_of_the_last_build(spark, lab, tmp_
     command(lab, "report", "fct_audit")
     assert lab.read_table(ANALYTICS, "fct_audit").collect() == stored
     humidity = "rule_name = 'is_humidity_within_limits'"
-    assert REPORTS["audit_as_of"](spark, lab.root).where(humidity).select("certificates", "failed").collect() == [(1, 1)]
+    assert REPORTS["audit_as_of"](spark, lab.root).where(humidity).select(
+        "certificates", "failed"
+    ).collect() == [(1, 1)]
     command(lab, "register-findings")
     assert lab.read_table(ANALYTICS, "findings_register").where(humidity).count() == 1
 
     deliver(tmp_path / "arrivals", LEDGER, lab.ledger.read().drop("clean_json").collect())
     assert streams.stream_audit(spark, str(tmp_path / "arrivals"), lab.root).collect() == stored
-    files = frame(FILES, [{"file_path": f"new {n}.pdf", "file_bytes": pdf(certificate_text(f"{n}/25"))} for n in (1001, 10002)])
+    files = frame(
+        FILES, [{"file_path": f"new {n}.pdf", "file_bytes": pdf(certificate_text(f"{n}/25"))} for n in (1001, 10002)]
+    )
     verdicts = intake.audit_new_files(files, lab, decode_plain_pdf, STAND_IN)
     assert [row[2:] for row in verdicts.audit.read().collect()] == [stored[0][2:]]
 
@@ -199,3 +220,11 @@ def test_a_key_that_was_removed_can_be_appended_again(warehouse):
     table.upsert(frame("k int, v string"), removed=frame("k int", [(1,)]))
     table.append(frame("k int, v string", [(1, "again")]))
     assert dict(table.read().collect()) == {1: "again", 2: "other"}
+
+
+def test_temporary_steps_take_only_their_own_folders_with_them(spark):
+    before = materialize(spark.range(3))
+    with temporary_steps():
+        files = materialize(before).inputFiles()
+    assert not any(exists(spark, file) for file in files)
+    assert before.count() == materialize(before).count() == 3

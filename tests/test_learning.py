@@ -118,8 +118,14 @@ def test_every_template_has_its_own_family_however_many_or_rare_they_are():
         return "".join(f"The {'very ' * 9}long caption {field} of template {template}: 1\n" for field in fields)
 
     variants = ["uvwxyz"] * 60 + ["uvwxy"] * 40 + ["uvxyz", "uvwxyzt"]
-    texts = [(f"{template}{at}", LOAD_1, text(template, fields)) for template in "abcdefghijklmnopqrst" for at, fields in enumerate(variants)]
-    lab = Lab(sources(certificate_texts=[*texts, ("rare", LOAD_1, text("rare", "uv"))], extraction_ledger=[("rare", LOAD_1)]))
+    texts = [
+        (f"{template}{at}", LOAD_1, text(template, fields))
+        for template in "abcdefghijklmnopqrst"
+        for at, fields in enumerate(variants)
+    ]
+    lab = Lab(
+        sources(certificate_texts=[*texts, ("rare", LOAD_1, text("rare", "uv"))], extraction_ledger=[("rare", LOAD_1)])
+    )
     families = cluster_layouts(lab[TEXTS], lab["stg_pdf__parsed"], lab[LABELS])
     expected = [(4, len(variants), None)] * 20 + [(1, 1, 1.0)]
     assert_same_rows(families.select("layouts", "documents", "rejected_rate").collect(), expected)

@@ -19,7 +19,9 @@ def export(spark, tmp_path):
             deliver(tmp_path, name, tables.get(name, []))
 
         def expect(report, rows, columns="*", where="true"):
-            assert_same_rows(REPORTS[report](spark, str(tmp_path)).where(where).select(*columns.split()).collect(), rows)
+            assert_same_rows(
+                REPORTS[report](spark, str(tmp_path)).where(where).select(*columns.split()).collect(), rows
+            )
 
         return expect
 
@@ -28,7 +30,9 @@ def export(spark, tmp_path):
 
 def answer(number, serial=None, day=None, heat=None, damp=None):
     dated = day and f"{day}/3/2025"
-    return reply(id=f"{number}/25", serial_number=serial, calibration_date=dated, raw_temperature=heat, raw_humidity=damp)
+    return reply(
+        id=f"{number}/25", serial_number=serial, calibration_date=dated, raw_temperature=heat, raw_humidity=damp
+    )
 
 
 def read(name, *values, filed=LOAD_1, cut=False, processed=LOAD_1, **named):
@@ -54,7 +58,9 @@ def event(number, order_id, state, user, at, remark=None, load=LOAD_1):
 
 def test_accuracy_counts_blank_repeated_and_unanswered_labels(export):
     labels = [("a", 1, "X1", 20.0, 40.0)] * 2 + [("b", 1, "X2", 20.0, None), ("c", 1, "X3", 20.0, 40.0)]
-    labels += [("d", 1, "X4", 20.0, 40.0), (None, 1, "X5", None, None), ("e", 1, None, None, None), ("f", 1, "X6", 20.0, None)]
+    labels += [
+        ("d", 1, "X4", 20.0, 40.0), (None, 1, "X5", None, None), ("e", 1, None, None, None), ("f", 1, "X6", 20.0, None)
+    ]
     ledger = [
         read("a", 1001, " x1 ", heat="20,0625", damp=40),
         read("b", 1002, "X2", heat=20.25, damp=40),
@@ -87,7 +93,11 @@ def test_accuracy_counts_blank_repeated_and_unanswered_labels(export):
             ("total_failure", "NOT_EXTRACTED", 1, 0.125),
         ],
     )
-    pairs = [("M", "m", "serial", 0, 1, 2, 5, 1 / 3), ("M", "n", "serial", 0, 1, 0, 7, 1.0), ("m", "n", "serial", 0, 2, 0, 6, 2.0)]
+    pairs = [
+        ("M", "m", "serial", 0, 1, 2, 5, 1 / 3),
+        ("M", "n", "serial", 0, 1, 0, 7, 1.0),
+        ("m", "n", "serial", 0, 2, 0, 6, 2.0),
+    ]
     expect("compare_models", pairs, where="field_name = 'serial'")
 
 
@@ -107,17 +117,28 @@ def test_a_consensus_needs_more_than_half_of_the_accepted_replies(export):
 def test_outliers_are_judged_against_the_median_of_in_house_readings(export):
     heats = {"a": 19, "b": 20, "c": 21, "d": 22, "e": 23, "f": 35}
     ledger = [read(name, 1001, day=5, heat=heat, damp=90 if name == "f" else 40) for name, heat in heats.items()]
-    ledger += [read("on site", 1002, day=5, heat=99), read("orphan", 1003, day=5, heat=99), read("undated", 1001, heat=99)]
+    ledger += [
+        read("on site", 1002, day=5, heat=99), read("orphan", 1003, day=5, heat=99), read("undated", 1001, heat=99)
+    ]
     expect = export(extraction_ledger=ledger, ordenes=[order(1001), order(1002, calibracion_in_situ="si")])
     expect("ambient_outliers", [("f", "temperature", 35.0, 21.5, 0.6745 * 13.5 / 1.5)])
 
 
 def test_a_value_is_grounded_by_any_whole_text_of_its_file(export):
     ledger = [read("a", 1001, " ab-1 ", heat=-21.5, damp=4), read("b", 1002, "ZZ"), read("no text", 1003, "ZZ")]
-    texts = [("a", LOAD_1, "1001/25 40"), ("a", LOAD_2, " " * 20_000 + "AB-1 21,50"), ("b", LOAD_1, ""), ("no text", LOAD_1, None)]
+    texts = [
+        ("a", LOAD_1, "1001/25 40"),
+        ("a", LOAD_2, " " * 20_000 + "AB-1 21,50"),
+        ("b", LOAD_1, ""),
+        ("no text", LOAD_1, None),
+    ]
     export(extraction_ledger=ledger, certificate_texts=texts)(
         "ungrounded_values",
-        [("a", "nominal_humidity_pct", None, 4.0), ("b", "certificate_id", "1002/25", None), ("b", "serial_number", "ZZ", None)],
+        [
+            ("a", "nominal_humidity_pct", None, 4.0),
+            ("b", "certificate_id", "1002/25", None),
+            ("b", "serial_number", "ZZ", None),
+        ],
     )
 
 
@@ -184,7 +205,11 @@ def test_relinking_prefers_the_smaller_id_and_padding_is_no_other_order(export):
 
 
 def test_limits_are_inclusive_and_each_bound_is_the_greatest_of_its_rows(export):
-    limits = [(1, "temperature", 18.0, 27.0, "v00"), (2, "temperature", 20.0, 25.0, "v01"), (3, "temperature", 19.0, 28.0, "v01")]
+    limits = [
+        (1, "temperature", 18.0, 27.0, "v00"),
+        (2, "temperature", 20.0, 25.0, "v01"),
+        (3, "temperature", 19.0, 28.0, "v01"),
+    ]
     limits += [(4, "humidity", 20.0, None, "v00"), (5, "Humidity", 0.0, 99.0, "v01"), (6, "humidity", 0.0, 99.0, None)]
     ledger = [read(str(heat), 1001, heat=heat, damp=40) for heat in (18, 27, 28, None)]
     export(ambiental_limits=limits, extraction_ledger=ledger)(
@@ -210,7 +235,11 @@ def test_floors_leave_gaps_and_overlaps_to_the_day(export):
 
 def test_the_audit_of_a_past_day_knows_nothing_of_later_loads_and_replies(export):
     orders = [order(1001, _ingested_at=load) for load in (LOAD_1, LOAD_2, LOAD_3)]
-    events = [event(1, 1001, 3, 7, march(1)), event(2, 1001, 8, 7, march(2), load=LOAD_2), event(2, 1001, 8, 9, march(2), load=LOAD_3)]
+    events = [
+        event(1, 1001, 3, 7, march(1)),
+        event(2, 1001, 8, 7, march(2), load=LOAD_2),
+        event(2, 1001, 8, 9, march(2), load=LOAD_3),
+    ]
     ledger = [read("a", 1001), read("b", 1001, processed=LOAD_2.replace(hour=23))]
     export(ordenes=orders, cambios_estados_ordenes=events, extraction_ledger=ledger)(
         "audit_as_of",
@@ -233,7 +262,10 @@ def test_the_flow_of_orders_breaks_ties_by_numeric_event_id(export):
     ]
     expect = export(cambios_estados_ordenes=events)
     expect("open_orders_by_day", [(march(day).date(), "2", orders) for day, orders in {1: 1, 2: 2, 3: 1, 4: 2}.items()])
-    expect("state_transitions", [("1", "2", 2, 2, 1, 3.0, 6.0), ("2", "5", 1, 1, 0, 48.0, 48.0), ("5", "2", 1, 1, 0, 24.0, 24.0)])
+    expect(
+        "state_transitions",
+        [("1", "2", 2, 2, 1, 3.0, 6.0), ("2", "5", 1, 1, 0, 48.0, 48.0), ("5", "2", 1, 1, 0, 24.0, 24.0)],
+    )
     expect("process_variants", [("1>2>5", 1, 4, 1, 0.5), ("1>2", 1, 2, 0, 0.5)])
 
 
@@ -252,13 +284,25 @@ def test_instruments_are_chained_by_real_identifiers_and_their_orders_by_time(ex
 
 
 def test_history_follows_changes_to_and_from_null_across_missed_loads(export):
-    orders = [order(1, prioridad=priority, _ingested_at=load) for priority, load in ((1, LOAD_1), (None, LOAD_2), (1, LOAD_3))]
+    orders = [
+        order(1, prioridad=priority, _ingested_at=load) for priority, load in ((1, LOAD_1), (None, LOAD_2), (1, LOAD_3))
+    ]
     orders += [order(2, _ingested_at=load) for load in (LOAD_1, LOAD_3, LOAD_3)] + [order(3)]
-    events = [event(1, 1, 3, 7, march(1), "x"), event(1, 1, 3, 7, march(1, 9), None, LOAD_3), event(2, 1, 3, 7, None, load=LOAD_2)]
+    events = [
+        event(1, 1, 3, 7, march(1), "x"),
+        event(1, 1, 3, 7, march(1, 9), None, LOAD_3),
+        event(2, 1, 3, 7, None, load=LOAD_2),
+    ]
     expect = export(ordenes=orders, cambios_estados_ordenes=events)
     expect(
         "order_history",
-        [(1, 1, LOAD_1, LOAD_2), (1, 2, LOAD_2, LOAD_3), (1, 3, LOAD_3, None), (2, 1, LOAD_1, None), (3, 1, LOAD_1, None)],
+        [
+            (1, 1, LOAD_1, LOAD_2),
+            (1, 2, LOAD_2, LOAD_3),
+            (1, 3, LOAD_3, None),
+            (2, 1, LOAD_1, None),
+            (3, 1, LOAD_1, None),
+        ],
         "id version_no valid_from valid_to",
     )
     edits = [(1, LOAD_3, "created_at", "2025-03-01 00:00:00", "2025-03-01 09:00:00"), (1, LOAD_3, "motivo", "x", None)]
@@ -269,7 +313,9 @@ def test_history_follows_changes_to_and_from_null_across_missed_loads(export):
 def test_files_are_tracked_by_exact_name_and_junk_is_no_duplicate(export):
     sound = pdf(certificate_text())
     contents = {"b.pdf": sound, "B.PDF": sound, "old/c.pdf": sound, "d.txt": sound, "e.pdf": pdf("changed")}
-    contents |= {f"{kind}{n}.pdf": junk for kind, junk in {"empty": b"", "scan": pdf(""), "zip": b"PK"}.items() for n in (1, 2)}
+    contents |= {
+        f"{kind}{n}.pdf": junk for kind, junk in {"empty": b"", "scan": pdf(""), "zip": b"PK"}.items() for n in (1, 2)
+    }
     expect = export(
         certificate_files=[{"file_path": name, "file_bytes": content} for name, content in contents.items()],
         certificate_texts=[("b.pdf", LOAD_1, certificate_text())] * 2 + [("e.pdf", LOAD_2, "before\n")],
