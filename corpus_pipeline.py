@@ -20,7 +20,7 @@ from calibrant.llm.quality import filter_quality
 from calibrant.llm.queries import PIECE_MODEL
 from calibrant.operators.spreading import spread
 from calibrant.session import get_session
-from calibrant.storage import materialize
+from calibrant.storage import scratch_folder, temporary_steps
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +59,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to all documents. Each result is written to the shared folder and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with temporary_steps():
+            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}.parquet")
+        docs = read_table(spark, results, name)
     return docs
 
 
