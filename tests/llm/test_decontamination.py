@@ -78,7 +78,9 @@ def test_every_row_gets_the_hits_of_a_brute_force_search(spark):
 
 
 def test_partial_containment_equals_a_brute_force_search(spark):
-    matching, rows = Matching(window_words=30, shingle_words=2, min_percent=70), ROWS[:10] + [(11, " ".join(QUESTION.split()[:24]))]
+    matching, rows = Matching(
+        window_words=30, shingle_words=2, min_percent=70
+    ), ROWS[:10] + [(11, " ".join(QUESTION.split()[:24]))]
     found = find_contamination(documents(spark, rows), benchmark(spark), matching).matches
     expected = [(doc_id, *match) for doc_id, text in rows for match in every_match(text, matching)]
     assert_same_rows(found.select("doc_id", "item_id", "start", "end").collect(), expected)

@@ -14,8 +14,9 @@ GRANT = """ * Redistribution and use in source and binary forms, with or without
 SOURCE = " * 1. Redistributions of source code must retain the above copyright\n *    notice, and so on.\n"
 BINARY = " * 2. Redistributions in binary form must reproduce the above copyright\n *    notice, and so on.\n"
 NAMES = " * 3. No name may be used to endorse or promote products\n *    derived from this software.\n"
-GNU = "# You can redistribute it and/or modify it under the terms of the GNU {}General\n# Public License as published by "
-GNU += "the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+GNU = """# You can redistribute it and/or modify it under the terms of the GNU {}General
+# Public License as published by the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
 MIT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it, subject to this:\n\n"
 MIT += "The above copyright notice and this permission notice shall be included in all copies."
 

@@ -77,7 +77,10 @@ def test_groups_are_those_of_comparing_all_lines(spark):
         shuffled = " ".join(sorted(template.split()))
         return edited(shuffled if doc_id % 5 == 0 else template, doc_id % 4, 10 * doc_id + number)
 
-    rows = [(doc_id, "\n".join([line(doc_id, 0), "", prose(doc_id, 10), line(doc_id, 1), line(doc_id, 2)])) for doc_id in range(100, 220)]
+    rows = [
+        (doc_id, "\n".join([line(doc_id, 0), "", prose(doc_id, 10), line(doc_id, 1), line(doc_id, 2)]))
+        for doc_id in range(100, 220)
+    ]
     expected, links = expected_texts(rows, Fuzziness())
     assert links > 200
     assert_same_rows(deduplicate_lines(documents(spark, rows)).select("doc.doc_id", "text").collect(), expected)

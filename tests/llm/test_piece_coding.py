@@ -66,7 +66,9 @@ def test_a_unigram_model_gets_the_most_probable_path(spark, tmp_path):
 
     path = altered_model(tmp_path, as_unigram)
     library, drawn = SentencePieceProcessor(model_file=path), {*words(1, 300), "né🦤e"}
-    spelled = spell_words(spark.createDataFrame([(f" {word}",) for word in drawn], "word string"), load_piece_model(path))
+    spelled = spell_words(
+        spark.createDataFrame([(f" {word}",) for word in drawn], "word string"), load_piece_model(path)
+    )
     assert_same_rows(spelled.collect(), [(f" {word}", library.encode(word)) for word in drawn])
 
 

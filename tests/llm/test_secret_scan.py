@@ -57,5 +57,7 @@ def test_unseen_keys_and_identifiers_are_told_apart(spark, model):
 
 
 def test_unusable_samples_give_a_model_without_an_opinion(spark):
-    samples = spark.createDataFrame([(None, True), ("abc", None), ("", True), ("é", False)], "value string, is_secret boolean")
+    samples = spark.createDataFrame(
+        [(None, True), ("abc", None), ("", True), ("é", False)], "value string, is_secret boolean"
+    )
     assert not any(fit_randomness(samples).ratios)

@@ -23,7 +23,9 @@ def test_a_hot_source_and_a_mass_of_copies_are_split_while_few_copies_stay_toget
     seeds = [0 if doc_id % 3 == 0 else doc_id // 3 + 1 for doc_id in range(9000)]
     texts = [prose(seed, 5 + seed % 20 if seed else 15) for seed in seeds]
     sources = chance.choices("abcdefgh", [5, 1, 1, 1, 1, 1, 1, 1], k=len(texts))
-    rows = [(doc_id, text, chance.choice(["en", "de"]), sources[doc_id], len(text)) for doc_id, text in enumerate(texts)]
+    rows = [
+        (doc_id, text, chance.choice(["en", "de"]), sources[doc_id], len(text)) for doc_id, text in enumerate(texts)
+    ]
     total = sum(len(text) + 1 for text in texts)
 
     assignment = assign_shards(documents(spark, rows), target_bytes=total // 5 + 1).collect()
@@ -43,7 +45,9 @@ def test_odd_rows_are_each_placed_and_written_once(spark, tmp_path):
     assignment = assign_shards(docs, shards=3)
     placed = assignment.collect()
     encoded = [(row[0], (row[1] or "").encode()) for row in odd_rows()]
-    assert_same_rows([row[1:4] for row in placed], [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded])
+    assert_same_rows(
+        [row[1:4] for row in placed], [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded]
+    )
     assert set(bytes_by_shard(placed)) <= {0, 1, 2}
 
     write_shards(docs, assignment, str(tmp_path / "shards"))

@@ -21,7 +21,9 @@ RANKS, PIECES, JSON = map(tokenizer_file, ("byte_bpe_50k.tiktoken", "piece_bpe_3
 def encoder(path):
     if path == PIECES:
         return SentencePieceProcessor(model_file=path).encode
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    ranks = {
+        base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())
+    }
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 

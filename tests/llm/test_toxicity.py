@@ -30,8 +30,12 @@ def encoded(*texts):
 def test_held_out_documents_are_judged_by_their_whole_text(spark):
     rows = [(doc_id, insulting(doc_id) if doc_id % 5 == 0 else prose(doc_id, 60)) for doc_id in range(900)]
     late_insult = (1000, f"{prose(1, 30_000)} GRUBNIK!")
-    known = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(600)] + [(None, 1), (1, None), (0, 0), (9001, 0), (5000, 1)]
-    result = flag_toxicity(documents(spark, [*rows, late_insult, *odd_rows()], clashing=True), labels(spark, known)).collect()
+    known = [
+        (doc_id, int(doc_id % 5 == 0)) for doc_id in range(600)
+    ] + [(None, 1), (1, None), (0, 0), (9001, 0), (5000, 1)]
+    result = flag_toxicity(
+        documents(spark, [*rows, late_insult, *odd_rows()], clashing=True), labels(spark, known)
+    ).collect()
 
     assert len(result) == len(rows) + 1 + len(odd_rows())
     assert all(0 <= row.score <= 1 for row in result)
@@ -52,7 +56,9 @@ def test_the_training_sample_keeps_its_bounds(spark, monkeypatch):
 def test_each_language_with_enough_labels_gets_its_own_threshold(spark):
     scored = [("en", 0.1, 0), ("en", 0.2, 0), ("en", 0.4, 1), ("en", 0.9, 1)]
     scored += [(None, 0.5, 0), (None, 0.6, 0), (None, 0.8, 1), (None, 1.0, 1), ("de", 0.95, 1)]
-    scores = spark.createDataFrame([(n, *row[:2]) for n, row in enumerate(scored)], "doc_id long, lang string, score double")
+    scores = spark.createDataFrame(
+        [(n, *row[:2]) for n, row in enumerate(scored)], "doc_id long, lang string, score double"
+    )
     by_language, overall = calibrate_thresholds(scores, labels(spark, [(n, row[2]) for n, row in enumerate(scored)]), 2)
     assert dict(by_language.collect()) == pytest.approx({"en": 0.3, None: 0.7}, abs=0.005)
     assert overall == pytest.approx(0.7, abs=0.005)
@@ -62,7 +68,9 @@ def test_gradients_equal_finite_differences():
     texts, truth = encoded("red fox runs far", "blue fox", "", "a quiet night by the lake"), np.array([1, 0, 0, 1])
     trained = train(texts.each_text(), truth, steps=5)
     taps = [tap.astype(float) for tap in trained.taps]
-    net = ConvNet(trained.embeddings.astype(float), taps, np.ones(len(taps[0])), trained.weights.astype(float), np.array([-4.0]))
+    net = ConvNet(
+        trained.embeddings.astype(float), taps, np.ones(len(taps[0])), trained.weights.astype(float), np.array([-4.0])
+    )
 
     def loss():
         return -np.log(np.abs(1 - truth - net.probabilities(texts))).mean()
