@@ -26,10 +26,17 @@ def merge_new_loads(target: Warehouse, log: str) -> None:
 
     A log that lies wholly elsewhere is left there until the warehouse gets its first load.
     """
-    if target.log(log).deliveries() and (unmerged := UnmergedLoads(target.log(log), target.merged(log))):
-        merge_current_state(unmerged.read(), target.merged(log))
-        unmerged.mark_merged()
-        target.follow((CURRENT, log))
+    merged = target.merged(log)
+    if not (target.log(log).deliveries() and (unmerged := UnmergedLoads(target.log(log), merged))):
+        return
+    # A load is a whole copy of its table and renews nearly every row, so one rewrite costs less than an upsert.
+    known = [merged.read()] if merged.exists() else []
+    rows = union_all([*known, unmerged.read().withColumn(FIRST_STAMP, F.col(STAMP))])
+    newest = F.max_by(F.struct(*rows.drop("id", FIRST_STAMP).columns), STAMP).alias("newest")
+    per_id = rows.groupBy("id").agg(newest, F.min(FIRST_STAMP).alias(FIRST_STAMP))
+    merged.replace(per_id.select("id", "newest.*", FIRST_STAMP))
+    unmerged.mark_merged()
+    target.follow((CURRENT, log))
 
 
 def merge_current_state(delivery: DataFrame, current: Table) -> None:
@@ -39,12 +46,7 @@ def merge_current_state(delivery: DataFrame, current: Table) -> None:
     if not current.exists():
         current.append(arrived)
         return
-    # The source table may have gained or lost a column; it is null where it was not loaded.
-    known = current.read()
-    arrived = union_all([known.limit(0), arrived])
-    if arrived.columns != known.columns:
-        current.replace(union_all([known, arrived.limit(0)]))
-    values = [name for name in arrived.columns if name not in (*current.key, FIRST_STAMP)]
+    values = [name for name in delivery.columns if name not in current.key]
     stored = F.col("stored")
     is_newer = stored.isNull() | (F.col(STAMP) > stored[STAMP])
     current.upsert(
