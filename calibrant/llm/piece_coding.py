@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import replace
 from itertools import islice
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,9 @@ from calibrant.llm.batches import Columns, arrow_schema, map_texts, slice_bounds
 from calibrant.llm.corpus import document_key
 from calibrant.llm.lattice import spell_words
 from calibrant.llm.piece_model import PieceModel
-from calibrant.llm.words import offsets_of
+from calibrant.llm.words import hash_spans, offsets_of
 
 CHUNK_BYTES = 2**25
-# A chunk is unpacked this many bytes of text at a time.
-PART_BYTES = 2**22
 # The lattice takes far more time and memory than its words suggest, so it gets several tasks per chunk.
 LATTICE_TASKS_PER_CHUNK = 4
 BATCHES_PER_BUNDLING = 16
@@ -34,6 +33,17 @@ PACKED = "chunk int, doc_id long, size long, packed binary"
 ENCODED = "doc_id long, n_tokens long, ids array<int>, round_trip boolean"
 
 
+class Lexicon(NamedTuple):
+    """The ids of some words, in order of the words' hashes. Searching that takes far less memory than a hash table."""
+
+    hashes: np.ndarray
+    ids: pa.ListArray
+
+    def spell(self, words: pa.StringArray) -> pa.ListArray:
+        distinct = words.dictionary_encode()
+        return self.ids.take(self.hashes.searchsorted(_hashes(*_letters(distinct.dictionary)))[distinct.indices])
+
+
 def encode_documents(docs: DataFrame, model: PieceModel, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_tokens, ``ids``, and whether they decode to the text (``round_trip``).
 
@@ -51,7 +61,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, chunk_bytes: int = CHUN
     schema = arrow_schema(ENCODED)
 
     def ask(key: tuple, chunk: pa.Table) -> pa.Table:
-        words = pc.unique(pa.chunked_array([pc.unique(coder.split(texts).values) for _, texts in _unpack(chunk)]))
+        words = _distinct_words(chunk, coder)
         return pa.table({"chunk": pa.repeat(key[0], len(words)), "word": words})
 
     def encode(chunk: pa.Table, answers: pa.Table) -> pa.Table:
@@ -92,9 +102,35 @@ def _pack(batch: pa.RecordBatch) -> Iterator[Columns]:
 
 def _unpack(chunk: pa.Table) -> Iterator[tuple[pa.Array, list[bytes | None]]]:
     decompress = zstandard.ZstdDecompressor().decompress
-    for bounds in slice_bounds(chunk["size"], PART_BYTES):
+    for bounds in slice_bounds(chunk["size"]):
         texts = [packed and decompress(packed) for packed in chunk["packed"][bounds].to_pylist()]
         yield chunk["doc_id"][bounds].combine_chunks(), texts
+    # Workers are reused, and Arrow would keep what it has freed from the tasks that follow.
+    pa.default_memory_pool().release_unused()
+
+
+def _letters(words: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of all words in a row, and how many each has."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.binary())), b"")
+    return joined[0].as_py(), pc.binary_length(words).cast(pa.int32()).to_numpy()
+
+
+def _hashes(letters: bytes, lengths: np.ndarray) -> np.ndarray:
+    offsets, padded = offsets_of(lengths), letters + bytes(8)
+    parts = [hash_spans(padded, offsets[:-1][part], offsets[1:][part]) for part in slice_bounds(pa.array(lengths))]
+    return np.concatenate([np.zeros(0, np.uint64), *parts])
+
+
+def _distinct_words(chunk: pa.Table, model: PieceModel) -> pa.StringArray:
+    found, seen = [], np.zeros(0, np.uint64)
+    for _, texts in _unpack(chunk):
+        words = pc.unique(model.split(texts).values)
+        hashes, places = np.unique(_hashes(*_letters(words)), return_index=True)
+        at = seen.searchsorted(hashes)
+        is_new = at == seen.searchsorted(hashes, "right")
+        found.append(words.take(places[is_new]))
+        seen = np.insert(seen, at[is_new], hashes[is_new])
+    return pa.concat_arrays(found)
 
 
 def _write_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,26 +141,25 @@ def _write_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         chunks, starts, counts = np.unique(ordered["chunk"].to_numpy(), return_index=True, return_counts=True)
         bundles = []
         for answers in map(ordered.slice, starts, counts):
-            words, ids = answers["word"].cast(pa.binary()), answers["ids"]
-            letters = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")[0].as_py()
-            numbers = (pc.binary_length(words), pc.list_value_length(ids), ids.flatten())
-            bundles.append([compress(letters), *(compress(column.to_numpy()) for column in numbers)])
+            ids = answers["ids"]
+            columns = (*_letters(answers["word"]), pc.list_value_length(ids).to_numpy(), ids.flatten().to_numpy())
+            bundles.append(list(map(compress, columns)))
         yield pa.record_batch({"chunk": chunks, "bundle": bundles})
 
 
-def _read_answers(answers: pa.Table) -> pa.RecordBatch:
+def _read_answers(answers: pa.Table) -> Lexicon:
     decompress = zstandard.ZstdDecompressor().decompress
     bundles = answers["bundle"].to_pylist()
     letters, *numbers = (b"".join(decompress(bundle[column]) for bundle in bundles) for column in range(4))
     word_lengths, id_counts, ids = (np.frombuffer(column, np.int32) for column in numbers)
-    offsets = pa.py_buffer(offsets_of(word_lengths).astype(np.int32))
-    words = pa.StringArray.from_buffers(len(word_lengths), offsets, pa.py_buffer(letters))
-    return pa.record_batch({"word": words, "ids": to_lists(ids, id_counts)})
+    hashes = _hashes(letters, word_lengths)
+    order = hashes.argsort()
+    return Lexicon(hashes[order], to_lists(ids, id_counts).take(order))
 
 
-def _encode(doc_ids: pa.Array, texts: list[bytes | None], lexicon: pa.RecordBatch, model: PieceModel) -> Columns:
+def _encode(doc_ids: pa.Array, texts: list[bytes | None], lexicon: Lexicon, model: PieceModel) -> Columns:
     words = model.split(texts)
-    spelled = lexicon["ids"].take(pc.index_in(words.values, lexicon["word"]))
+    spelled = lexicon.spell(words.values)
     original = pa.array(texts, pa.binary())
     ids = pa.ListArray.from_arrays(spelled.offsets.take(words.offsets), spelled.values, mask=original.is_null())
     return {
