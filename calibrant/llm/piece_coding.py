@@ -6,6 +6,7 @@ documents are dealt into chunks of bounded size; each chunk asks for its distinc
 encoded from the answers. A frequent word is then one row per chunk. Texts are shuffled once, compressed.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
 from itertools import islice
@@ -70,8 +71,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, chunk_bytes: int = CHUN
         return pa.Table.from_batches([to_batch(part, schema) for part in parts], schema)
 
     chunks = max(full_chunks, context.defaultParallelism)
-    dealt = docs.select(F.pmod(document_key(), F.lit(chunks)).alias("chunk"), "doc_id", "text")
-    packed = map_texts(dealt, _pack, PACKED).repartitionById(chunks, "chunk")
+    packed = _pack(docs, chunks).repartitionById(chunks, "chunk")
     asked = packed.groupBy("chunk").applyInArrow(ask, "chunk int, word string").where("word IS NOT NULL")
     asked = asked.repartition(max(LATTICE_TASKS_PER_CHUNK * full_chunks, context.defaultParallelism), "word")
     # Unlike ``distinct``, this reads the very shuffle that the join below reads.
@@ -93,11 +93,25 @@ def decode_ids(ids: Column | str, model: PieceModel) -> Column:
     return decoded(ids)
 
 
-def _pack(batch: pa.RecordBatch) -> Iterator[Columns]:
-    compress = zstandard.ZstdCompressor(level=1).compress
-    texts = batch["text"].cast(pa.large_binary())
-    packed = [text and compress(text) for text in texts.to_pylist()]
-    yield {"chunk": batch["chunk"], "doc_id": batch["doc_id"], "size": pc.binary_length(texts), "packed": packed}
+def _pack(docs: DataFrame, chunks: int) -> DataFrame:
+    """Compress each text and give it a chunk by its row's hash. Repeats of a row go to the chunks that follow."""
+    seen_in_task = Counter()
+
+    def chunk_of(key: int) -> int:
+        seen_in_task[key] += 1
+        return (key + seen_in_task[key]) % chunks
+
+    def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        texts = batch["text"].cast(pa.large_binary())
+        yield {
+            "chunk": list(map(chunk_of, batch["doc_key"].to_pylist())),
+            "doc_id": batch["doc_id"],
+            "size": pc.binary_length(texts),
+            "packed": [text and compress(text) for text in texts.to_pylist()],
+        }
+
+    return map_texts(docs.select(document_key().alias("doc_key"), "doc_id", "text"), pack, PACKED)
 
 
 def _unpack(chunk: pa.Table) -> Iterator[tuple[pa.Array, list[bytes | None]]]:

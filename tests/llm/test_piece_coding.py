@@ -2,6 +2,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
@@ -51,6 +52,12 @@ def test_any_text_comes_back_exactly_and_is_shuffled_once(spark, model):
     assert plan_of(decoded).count("FileScan") == 1
 
 
+def test_a_row_that_repeats_throughout_is_spread_over_the_chunks(spark, model):
+    encoded = encode_documents(documents(spark, [(None, "Hello")] * 2000), model, chunk_bytes=1000)
+    sizes = [row["count"] for row in encoded.groupBy(F.spark_partition_id(), "ids").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 300
+
+
 def test_odd_ids_decode_to_something(spark, model):
     rows = [([1, 22557, 2],), ([22557, None, -1, 32000],), ([3 + 0xFF],), ([],), (None,)]
     decoded = spark.createDataFrame(rows, "ids array<int>").select(decode_ids("ids", model))
