@@ -71,7 +71,7 @@ def assign_shards(
     text, so a very long one can leave a shard empty. A null text has size 1 and the checksum of no
     bytes, 0. Null ids stay null, and no rows give no rows.
     """
-    points = materialize(_place(docs, dimensions)).withColumn("node", F.lit(0))
+    points = materialize(_place(docs, dimensions).withColumn("node", F.lit(0)))
     total = points.agg(F.sum("size")).first()[0] or 0
     shards = max(1, ceil(total / target_bytes)) if shards is None else shards
     if not 1 <= shards <= MAX_SHARDS:
