@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from calibrant.adapters.clients import ChatCompletionsClient
 from calibrant.adapters.decoders import decode_plain_pdf, pypdf_decoder
 from calibrant.functions.times import utc_now
-from calibrant.jobs import build, documents, extraction, intake, loading, merging, trials
+from calibrant.jobs import build, documents, extraction, intake, loading, merging, reissues, reviews, trials
 from calibrant.operators.decoding import Decoder
 from calibrant.plans.compliance import queries as compliance_queries
 from calibrant.plans.documents import queries as document_queries
@@ -31,7 +31,7 @@ from calibrant.plans.quality.logs import ID_UNIQUE
 from calibrant.session import get_session
 from calibrant.sources.database import Database, read_jdbc_snapshot
 from calibrant.sources.files import stream_files
-from calibrant.sources.schemas import LOG_SCHEMAS, STATE_CHANGES
+from calibrant.sources.schemas import LABELS, LOG_SCHEMAS, STATE_CHANGES
 from calibrant.sources.warehouse import Warehouse
 from calibrant.streaming import queries as stream_queries
 from calibrant.streaming.documents import stream_documents
@@ -138,6 +138,16 @@ def audit_new_files(target: Warehouse, options: Options) -> Outcome:
     return verdicts.per_file()
 
 
+def reaudit_replaced_files(target: Warehouse, options: Options) -> Outcome:
+    """Take in certificates that were issued again under a known name, and show how their findings changed."""
+    return reissues.reaudit_replaced_files(options.folder, target, _decoder(options), _extractor(options), options.now)
+
+
+def apply_reviews(target: Warehouse, options: Options) -> Outcome:
+    """Put the labels over the extracted values, release rejected files and audit the result."""
+    return reviews.apply_manual_reviews(target, target[LABELS])
+
+
 def merge_loads(target: Warehouse, options: Options) -> Outcome:
     """Merge each log's new loads into a stored table of its current rows."""
     for name in LOG_SCHEMAS:
@@ -234,6 +244,8 @@ def make_parser() -> argparse.ArgumentParser:
         reread_truncated: [model],
         run_trial: [model, trial],
         audit_new_files: [folder, decoder, model],
+        reaudit_replaced_files: [folder, decoder, model],
+        apply_reviews: [],
         merge_loads: [],
         refresh_milestones: [],
         register_findings: [],

@@ -7,14 +7,16 @@ the model make a rehearsal free and repeatable.
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calibrant.adapters.clients import read_labelled_lines
 from calibrant.adapters.decoders import decode_plain_pdf
 from calibrant.functions.replies import ERRORS
 from calibrant.functions.times import calendar_date
-from calibrant.jobs import build, documents, extraction, intake, merging, trials
+from calibrant.jobs import build, documents, extraction, intake, merging, reissues, reviews, trials
 from calibrant.operators.decoding import Decoder
 from calibrant.operators.joins import lookup, restrict_to_batch
 from calibrant.operators.shaping import union_all
@@ -22,7 +24,6 @@ from calibrant.operators.snapshots import STAMP, describe_changes, split_newest_
 from calibrant.plans.compliance.as_of import known_on
 from calibrant.plans.compliance.findings import audit_findings
 from calibrant.plans.documents.prompts import BATCH_LIMIT, STAND_IN, Extractor, reply_values
-from calibrant.plans.evaluation.scoring import compare_models
 from calibrant.plans.models.catalog import Lab
 from calibrant.plans.models.certificates import parse_replies, stg_pdf__parsed, with_response_fields
 from calibrant.plans.models.settings import settings_of
@@ -30,6 +31,11 @@ from calibrant.sources.schemas import FILES, LABELS, LEDGER, ORDERS, STATE_CHANG
 from calibrant.sources.warehouse import open_sources, workspace
 
 REHEARSAL_CLOCK = datetime(2026, 6, 2)
+STAND_IN_CANDIDATES = (
+    Extractor(read_labelled_lines, "first_line"),
+    Extractor(partial(read_labelled_lines, last=True), "last_line"),
+    Extractor(partial(read_labelled_lines, decimals=False), "no_decimals"),
+)
 
 
 def sync_documents(spark: SparkSession, data_dir: str, decoder: Decoder = decode_plain_pdf) -> DataFrame:
@@ -108,11 +114,31 @@ def reread_truncated_documents(spark: SparkSession, data_dir: str, extractor: Ex
     return stg_pdf__parsed(restrict_to_batch(target.ledger.read(), reread), settings_of(target).id_format)
 
 
-def run_model_trial(spark: SparkSession, data_dir: str, candidates: Sequence[Extractor] = (STAND_IN,)) -> DataFrame:
-    """Try further candidates on every labelled file. Returns all models of the trial head to head."""
+def run_model_trial(
+    spark: SparkSession, data_dir: str, candidates: Sequence[Extractor] = STAND_IN_CANDIDATES
+) -> DataFrame:
+    """Try candidates on every labelled file. Returns the whole trial table, parsed and held against the labels."""
     target = workspace(spark, data_dir)
-    trials.run_trial(target, candidates)
-    return compare_models(target[LABELS], target[TRIALS])
+    added = union_all(trials.run_trial(target, candidates).values()).select(trials.TRIAL_KEY)
+    marked = lookup(target[TRIALS], added.withColumn("is_new", F.lit(True)), trials.TRIAL_KEY)
+    parsed = parse_replies(marked.fillna({"is_new": False}), settings_of(target).id_format)
+    shown = parsed.select(*trials.TRIAL_KEY, "is_new", "ai_status", *reviews.READINGS)
+    return trials.count_matches(shown, target[LABELS])
+
+
+def apply_manual_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the labels as answers to the review. Returns each file's resulting values, status and broken rules."""
+    target = workspace(spark, data_dir)
+    return reviews.apply_manual_reviews(target, target[LABELS])
+
+
+def reaudit_replaced_files(
+    spark: SparkSession, data_dir: str, decoder: Decoder = decode_plain_pdf, extractor: Extractor = STAND_IN
+) -> DataFrame:
+    """Take in the certificates issued again under a known name. Returns their findings before and after."""
+    target = workspace(spark, data_dir, without=[FILES])
+    files = open_sources(spark, data_dir)[FILES]
+    return reissues.reaudit_replaced_files(files, target, decoder, extractor, REHEARSAL_CLOCK)
 
 
 def build_models(

@@ -5,11 +5,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calibrant.operators.joins import pending
+from calibrant.operators.joins import lookup, pending
+from calibrant.operators.shaping import named
 from calibrant.plans.documents.prompts import Extractor, documents_named
+from calibrant.plans.models.accuracy import LABELLED_FIELDS
+from calibrant.plans.models.certificates import accepted
 from calibrant.sources.schemas import LABELS, TRIALS
 from calibrant.sources.warehouse import RAW, Warehouse
 
+TRIAL_KEY = ["model_name", "pdf_filename"]
+
 
 def run_trial(target: Warehouse, candidates: Iterable[Extractor]) -> dict[str, DataFrame]:
     """Store each candidate's reply for every labelled file with a text. Returns the new replies by model.
@@ -24,3 +29,10 @@ def run_trial(target: Warehouse, candidates: Iterable[Extractor]) -> dict[str, D
         unanswered = pending(labelled, trials.read().where(F.col("model_name") == candidate.model), "pdf_filename")
         added[candidate.model] = trials.append(candidate.ledger_rows(documents_named(target.texts.read(), unanswered)))
     return added
+
+
+def count_matches(parsed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add to parsed trial replies, for each labelled field, how many of their file's label rows they match."""
+    counts = {f"{name}_matches": F.count_if(field.matches()) for name, field in LABELLED_FIELDS.items()}
+    matches = lookup(labels, accepted(parsed), "pdf_filename", "inner").groupBy(TRIAL_KEY).agg(*named(counts))
+    return parsed.join(matches, TRIAL_KEY, "left").fillna(0, list(counts))

@@ -150,9 +150,15 @@ class Lab:
         parsed, version = self["stg_pdf__parsed"], self.settings.procedure_version
         return audit.audit_evidence(parsed, self.order_records(), self[LIMITS], self[FLOORS], version)
 
+    def audit_of(self, parsed: DataFrame, order_records: DataFrame | None = None) -> DataFrame:
+        """The rows that ``fct_audit`` would have for some parsed certificates."""
+        known = self.order_records() if order_records is None else order_records
+        version = self.settings.procedure_version
+        return audit.audit_columns(audit.audit_evidence(parsed, known, self[LIMITS], self[FLOORS], version))
+
     def verdicts(self) -> DataFrame:
         """The rows of ``fct_audit``: the stored ones, or else derived without the milestones that no rule reads."""
-        return self["fct_audit"] if self._is_up_to_date("fct_audit") else audit.audit_columns(self.audit_evidence())
+        return self["fct_audit"] if self._is_up_to_date("fct_audit") else self.audit_of(self["stg_pdf__parsed"])
 
     def _model(self, name: str) -> DataFrame:
         if self._is_up_to_date(name):

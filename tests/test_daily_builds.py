@@ -10,15 +10,25 @@ import pytest
 from calibrant.adapters.clients import read_labelled_lines
 from calibrant.adapters.decoders import decode_plain_pdf
 from calibrant.cli import REPORTS, main
-from calibrant.jobs import build, extraction, intake, loading, merging, trials
+from calibrant.jobs import build, extraction, intake, loading, merging, queries, reissues, reviews, trials
 from calibrant.plans.documents.prompts import STAND_IN, Extractor
 from calibrant.plans.models.catalog import MODELS, VIEW, Lab
 from calibrant.plans.models.settings import change_settings, settings_of
 from calibrant.sources.schemas import BRANDS, FILES, FLOORS, LABELS, LEDGER, LIMITS, SCHEMAS, TEXTS
-from calibrant.sources.warehouse import ANALYTICS, SEEDS, Warehouse, workspace
+from calibrant.sources.warehouse import ANALYTICS, SEEDS, STAGING, Warehouse, workspace
 from calibrant.storage import exists, materialize, temporary_steps
 from calibrant.streaming import queries as streams
-from tests.building import LOAD_1, LOAD_2, LOAD_3, certificate_text, deliver, frame, operational_tables, pdf
+from tests.building import (
+    LOAD_1,
+    LOAD_2,
+    LOAD_3,
+    certificate_text,
+    deliver,
+    frame,
+    operational_tables,
+    pdf,
+    stop_after_writes,
+)
 from tests.comparing import assert_same_rows
 
 LOAD_4 = datetime(2026, 5, 4)
@@ -214,6 +224,67 @@ def test_a_trial_of_two_models_feeds_their_comparison_and_is_not_paid_for_twice(
     )
 
 
+def test_the_stand_in_candidates_err_in_their_own_ways(spark, tmp_path):
+    deliver(tmp_path, TEXTS, [("a", LOAD_1, certificate_text() + "Serie: BENCH\n"), ("unlabelled", LOAD_1, "")])
+    deliver(tmp_path, LABELS, [("a", 1, "ab-1", 21.5, 40.0)] * 2)
+    deliver(tmp_path, "trial_responses", [("a", "earlier", False, None)])
+    assert_same_rows(
+        queries.run_model_trial(spark, str(tmp_path)).collect(),
+        [
+            ("earlier", "a", False, "ERR_JSON_NULL", None, None, None, None, 0, 0, 0),
+            ("first_line", "a", True, "OK", "1234", "AB-1", 21.5, 40.0, 2, 2, 2),
+            ("last_line", "a", True, "OK", "1234", "BENCH", 21.5, 40.0, 0, 2, 2),
+            ("no_decimals", "a", True, "OK", "1234", "AB-1", 21.0, 40.0, 2, 0, 2),
+        ],
+    )
+
+
+def test_readings_correct_and_release_files_unless_they_are_disputed(lab):
+    load(lab, database_with(1001), LOAD_1)
+    numbers = {"warm": "1001/25", "split": "1001/25", "freed": "?", "stuck": "?"}
+    lab.texts.append(frame(TEXTS, [(name, LOAD_1, certificate_text(number)) for name, number in numbers.items()]))
+    extraction.run_extraction(lab, STAND_IN)
+    answers = [("1001.pdf", 1001), ("1001.pdf", 1001, "AB-1"), ("10002.pdf",), ("warm", None, None, 30.0)]
+    answers += [("split", 7, "x"), ("split", 7, "X"), ("freed", 1001), ("stuck", None, "Z"), ("unknown", 1), (None, 1)]
+    result = reviews.apply_manual_reviews(lab, frame(LABELS, answers))
+    undated = "is_date_synchronized"
+    assert_same_rows(
+        result.select("pdf_filename", "review_status", "order_id", "serial_number", "failed_rules").collect(),
+        [
+            ("1001.pdf", "confirmed", "1001", "AB-1", undated),
+            ("10002.pdf", "unreviewed", "10002", "AB-1", f"{undated},is_serial_synchronized"),
+            ("warm", "corrected", "1001", "AB-1", f"{undated},is_temp_within_limits"),
+            ("split", "disputed", "1001", "AB-1", undated),
+            ("freed", "released", "1001", "AB-1", undated),
+            ("stuck", "held", None, "Z", None),
+        ],
+    )
+    for table, names in {"awaiting_review": {"split", "stuck"}, "unused_answers": {"split", "unknown", None}}.items():
+        assert {row.pdf_filename for row in lab.read_table(ANALYTICS, table).collect()} == names
+
+
+def test_a_reissued_certificate_is_audited_again_once_even_after_a_stop(lab, calls, monkeypatch):
+    load(lab, database_with(1001), LOAD_1)
+    extraction.run_extraction(lab, STAND_IN)
+    texts = {"1001.pdf": certificate_text("1001/25", "OTHER"), "10002.pdf": "unreadable", "new.pdf": "x"}
+    files = frame(FILES, [(name, LOAD_2, 1, pdf(text)) for name, text in texts.items()])
+
+    def run():
+        return reissues.reaudit_replaced_files(files, lab, decode_plain_pdf, calls.extractor()).collect()
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped on purpose"):
+        stop_after_writes(patched, 5)
+        run()
+    undated = "is_date_synchronized"
+    both = f"{undated},is_serial_synchronized"
+    changed = ("1001.pdf", "OK", "OK", "1001", "1001", undated, both)
+    assert_same_rows(run(), [changed, ("10002.pdf", "OK", "ERR_MISSING_ID", "10002", None, both, None)])
+    assert (run(), calls.count("prompt")) == ([], 2)
+    stored = lab.read_table(ANALYTICS, "fct_audit").select("pdf_filename", "is_serial_synchronized")
+    assert stored.collect() == [("1001.pdf", False)]
+    assert (lab.texts.read().count(), lab.read_table(STAGING, "superseded_replies").count()) == (4, 2)
+
+
 def test_a_key_that_was_removed_can_be_appended_again(warehouse):
     table = warehouse.table(ANALYTICS, "pairs", ["k"], "k int, v string")
     table.append(frame("k int, v string", [(1, "old"), (2, "other")]))
