@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
 from itertools import islice
-from math import ceil
+from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -27,8 +27,6 @@ from calibrant.llm.piece_model import PieceModel
 from calibrant.llm.words import hash_spans, offsets_of
 
 CHUNK_BYTES = 2**25
-# The lattice takes far more time and memory than its words suggest, so it gets several tasks per chunk.
-LATTICE_TASKS_PER_CHUNK = 4
 BATCHES_PER_BUNDLING = 16
 PACKED = "chunk int, doc_id long, size long, packed binary"
 ENCODED = "doc_id long, n_tokens long, ids array<int>, round_trip boolean"
@@ -57,7 +55,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, chunk_bytes: int = CHUN
     """
     context = docs.sparkSession.sparkContext
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    full_chunks = ceil(text_bytes / chunk_bytes)
+    volume = text_bytes / chunk_bytes
     coder = replace(model, table=None)
     schema = arrow_schema(ENCODED)
 
@@ -70,10 +68,12 @@ def encode_documents(docs: DataFrame, model: PieceModel, chunk_bytes: int = CHUN
         parts = (_encode(ids, texts, lexicon, coder) for ids, texts in _unpack(chunk))
         return pa.Table.from_batches([to_batch(part, schema) for part in parts], schema)
 
-    chunks = max(full_chunks, context.defaultParallelism)
+    chunks = max(ceil(volume), context.defaultParallelism)
+    # A lattice is a hundred times the size of its word, and a vocabulary grows about as the root of its corpus.
+    lattice_tasks = max(ceil(4 * volume + 16 * sqrt(volume)), context.defaultParallelism)
     packed = _pack(docs, chunks).repartitionById(chunks, "chunk")
     asked = packed.groupBy("chunk").applyInArrow(ask, "chunk int, word string").where("word IS NOT NULL")
-    asked = asked.repartition(max(LATTICE_TASKS_PER_CHUNK * full_chunks, context.defaultParallelism), "word")
+    asked = asked.repartition(lattice_tasks, "word")
     # Unlike ``distinct``, this reads the very shuffle that the join below reads.
     turn = F.row_number().over(Window.partitionBy("word").orderBy("chunk"))
     vocabulary = asked.withColumn("turn", turn).where("turn = 1").select("word")
