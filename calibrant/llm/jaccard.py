@@ -7,6 +7,9 @@
 3. Texts with the same prefix and size collapse into a group.
 4. Groups that share a prefix shingle are filtered by size and position, once for all their members.
 5. The members of the pairs that remain are verified on their whole sets.
+
+Each set also has a short parity bitmap (after Sandes, Teodoro and Melo, 2020). Two sets differ in at
+least as many shingles as bits, which turns most failing pairs away before their sets are fetched.
 """
 
 from collections.abc import Iterator
@@ -25,6 +28,9 @@ from calibrant.llm.steps import store
 from calibrant.llm.words import Words
 from calibrant.operators.joins import lookup
 
+PARITY_WORDS = 8
+ENDS = ("one", "other")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -65,6 +71,16 @@ class Similarity:
         """Whether two postings leave enough shingles, if theirs is the first that the sets share."""
         return self.is_met(F.least(one["remaining"], other["remaining"]), one["size"] + other["size"])
 
+    def fits_parities(self, one: Column, other: Column) -> Column:
+        """Whether sets of two parts can be linked, given the bits that ``all`` and that ``any`` of each have set."""
+
+        def only_in(mine: Column, theirs: Column, word: int) -> Column:
+            return mine["all"][word].bitwiseAND(F.bitwise_not(theirs["any"][word]))
+
+        bits = [only_in(one, other, word).bitwiseOR(only_in(other, one, word)) for word in range(PARITY_WORDS)]
+        sizes = one["size"] + other["size"]
+        return self.is_met((sizes - sum(map(F.bit_count, bits))) / 2, sizes)
+
 
 class JaccardJoin:
     """The grouped prefixes of a corpus, from which its links and its connected groups are read.
@@ -81,7 +97,7 @@ class JaccardJoin:
         self.membership = sampled.drop("sample")
         self._sets = store(self._whole_sets(texts, store(self._may_have_partners(sampled))))
         prefixes = store(self._prefixes())
-        self._members = prefixes.select("group", "text_key")
+        self._members = prefixes.select("group", "text_key", "size")
         self._postings = store(self._post(prefixes))
 
     def links(self) -> DataFrame:
@@ -92,8 +108,8 @@ class JaccardJoin:
         one, other = F.col("one"), F.col("other")
         met = self._postings.toDF("bucket", "one").join(self._postings.toDF("bucket", "other"), "bucket")
         groups = met.where((one["group"] <= other["group"]) & self.similarity.is_possible(one, other))
-        pairs = _expand(groups, self._members, ["group"]).where(one != other)
-        return self._verify(pairs.select(F.least(one, other), F.greatest(one, other)).toDF("one", "other").distinct())
+        pairs = self._expand(groups, self._with_parities(self._members), ["group"]).where(one != other)
+        return self._verify(pairs.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS).distinct())
 
     def components(self) -> DataFrame:
         """``membership`` with each row's ``component_id``, the least id that links reach, its own included.
@@ -102,14 +118,7 @@ class JaccardJoin:
         marks the row of that id, and ``component_size`` counts rows.
         """
         seeds = store(self._verify(self._leader_pairs()))
-        labelled = lookup(self._members, seeds.select(F.col("one").alias("text_key"), "other"), "text_key")
-        members = store(labelled.select("group", "text_key", F.coalesce("other", "text_key").alias("label")))
-        parts = members.select("group", "label").distinct()
-        postings = lookup(parts, self._postings.withColumn("group", F.col("entry.group")), "group", "inner")
-        postings = store(postings.select("bucket", F.col("entry").withField("label", F.col("label")).alias("entry")))
-        others = _expand(across_labels(postings, self.similarity.is_possible), members, ["group", "label"])
-        links = seeds.union(self._verify(others)).select("one", "other")
-
+        links = seeds.union(self._verify(self._pairs_across(seeds))).select(*ENDS)
         rows = self.membership.withColumn("node", F.expr("IF(n_shingles > 0, text_key, doc_key)"))
         rows = store(label_by_links(rows, "node", links))
         firsts = rows.groupBy("label").agg(F.min(seniority()).alias("first"), F.count("*").alias("component_size"))
@@ -147,13 +156,16 @@ class JaccardJoin:
 
         def shingle(batch: pa.RecordBatch) -> Iterator[Columns]:
             if chosen := batch.take(wanted(batch["doc_key"].to_numpy())):
-                yield {"text_key": chosen["text_key"], "shingles": _as_column(similarity.sets(chosen["text"]))}
+                sets = similarity.sets(chosen["text"])
+                parities = _as_column(list(map(_parity, sets)))
+                yield {"text_key": chosen["text_key"], "shingles": _as_column(sets), "parity": parities}
 
-        return map_texts(texts.drop("doc_id"), shingle, "text_key long, shingles array<long>").dropDuplicates(["text_key"])
+        sets = map_texts(texts.drop("doc_id"), shingle, "text_key long, shingles array<long>, parity array<long>")
+        return sets.dropDuplicates(["text_key"])
 
     def _prefixes(self) -> DataFrame:
         size = F.col("size")
-        held = self._sets.select("text_key", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+        held = self._sets.selectExpr("text_key", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
         frequencies = held.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
         by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("shared")
         ordered = lookup(held, frequencies, "shingle", "inner").groupBy("text_key", "size").agg(by_rarity)
@@ -169,11 +181,11 @@ class JaccardJoin:
 
     def _post(self, prefixes: DataFrame) -> DataFrame:
         """A posting for each prefix shingle of each group. The text with the fewest oddities leads a bucket."""
-        groups = prefixes.groupBy("group", "size", "prefix", "remaining", "typicality").agg(F.min("text_key").alias("first"))
-        listed = groups.select("*", F.posexplode("prefix").alias("position", "bucket"))
-        remaining = (F.col("remaining") - F.col("position")).alias("remaining")
+        groups = prefixes.groupBy("group", "size", "prefix", "remaining", "typicality")
+        listed = groups.agg(F.min("text_key").alias("first")).select("*", F.posexplode("prefix"))
+        remaining = (F.col("remaining") - F.col("pos")).alias("remaining")
         entry = F.struct((-F.col("typicality")).alias("rank"), "first", "group", "size", remaining)
-        return listed.select("bucket", entry.alias("entry"))
+        return listed.select(F.col("col").alias("bucket"), entry.alias("entry"))
 
     def _leader_pairs(self) -> DataFrame:
         led = with_leaders(self._postings, self.similarity.is_possible)
@@ -181,9 +193,41 @@ class JaccardJoin:
         pairs = lookup(self._members, best, "group", "inner").select(F.col("text_key").alias("one"), "other")
         return pairs.where("one != other")
 
+    def _pairs_across(self, seeds: DataFrame) -> DataFrame:
+        """The candidate pairs of texts that ``seeds`` have not linked with the same leader."""
+        labelled = lookup(self._members, seeds.select(*ENDS).toDF("text_key", "label"), "text_key")
+        members = store(self._with_parities(labelled.withColumn("label", F.coalesce("label", "text_key"))))
+        folds = [
+            F.array(*[fold(F.col("parity")[word]) for word in range(PARITY_WORDS)]).alias(name)
+            for name, fold in (("all", F.bit_and), ("any", F.bit_or))
+        ]
+        parts = members.groupBy("group", "label").agg(*folds)
+        posted = lookup(parts, self._postings.select("bucket", "entry.*"), "group", "inner")
+        entry = F.struct("group", "label", "size", "remaining", "all", "any").alias("entry")
+
+        def compatible(one: Column, other: Column) -> Column:
+            return self.similarity.is_possible(one, other) & self.similarity.fits_parities(one, other)
+
+        pairs = across_labels(store(posted.select("bucket", entry)), compatible)
+        return self._expand(pairs, members, ["group", "label"])
+
+    def _with_parities(self, members: DataFrame) -> DataFrame:
+        return members.join(self._sets.select("text_key", "parity"), "text_key")
+
+    def _expand(self, pairs: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+        """Turn pairs of entries into those pairs of the texts with their ``keys`` that the parities allow."""
+        part_keys = [F.xxhash64(*[F.col(end)[key] for key in keys]).alias(f"{end}_part") for end in ENDS]
+        member = F.struct("text_key", "size", F.col("parity").alias("all"), F.col("parity").alias("any"))
+        pairs = pairs.select(part_keys).distinct()
+        for end in ENDS:
+            of_part = members.select(F.xxhash64(*keys).alias(f"{end}_part"), member.alias(end))
+            pairs = lookup(pairs, of_part, f"{end}_part", "inner")
+        allowed = pairs.where(self.similarity.fits_parities(*map(F.col, ENDS)))
+        return allowed.select("one.text_key", "other.text_key").toDF(*ENDS)
+
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        for end in ("other", "one"):
-            pairs = lookup(pairs, self._sets.toDF(end, f"{end}_set"), end, "inner")
+        for end in reversed(ENDS):
+            pairs = lookup(pairs, self._sets.drop("parity").toDF(end, f"{end}_set"), end, "inner")
         shared = F.size(F.array_intersect("one_set", "other_set")).cast("long")
         sizes = F.size("one_set").cast("long") + F.size("other_set")
         linked = pairs.where(self.similarity.is_met(shared, sizes))
@@ -196,14 +240,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keyed_once(docs).join(firsts, "doc_key", "left_semi").select("doc.*")
 
 
-def _expand(pairs: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
-    """Turn pairs of entries into pairs of the text keys that have their ``keys``."""
-    ends = ("one", "other")
-    pairs = pairs.select(*[F.xxhash64(*[F.col(end)[key] for key in keys]).alias(f"{end}_part") for end in ends]).distinct()
-    for end in ends:
-        parts = members.select(F.xxhash64(*keys).alias(f"{end}_part"), F.col("text_key").alias(end))
-        pairs = lookup(pairs, parts, f"{end}_part", "inner")
-    return pairs.select(*ends)
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each slot of a small hash table, set where an odd number of shingles falls."""
+    slots = 64 * PARITY_WORDS
+    return np.packbits(np.bincount(shingles.view(np.int64) % slots, minlength=slots) % 2).view(np.int64)
 
 
 def _as_column(sets: list[np.ndarray]) -> pa.ListArray:

@@ -1,5 +1,6 @@
 import random
 import re
+import string
 from itertools import combinations
 
 import pytest
@@ -62,6 +63,11 @@ def expected_components(rows, similarity):
     return [(row[0], len(shingles), least.get(label)) for row, shingles, label in zip(rows, sets, labels)]
 
 
+def assert_components(join, rows):
+    found = join.components().select("doc_id", "n_shingles", "component_id")
+    assert_same_rows(found.collect(), expected_components(rows, join.similarity))
+
+
 @pytest.fixture(scope="module")
 def join(spark):
     return JaccardJoin(documents(spark, ROWS, clashing=True))
@@ -69,12 +75,12 @@ def join(spark):
 
 def test_components_are_those_of_comparing_all_pairs(join):
     expected = expected_components(ROWS, Similarity())
-    assert_same_rows(join.components().select("doc_id", "n_shingles", "component_id").collect(), expected)
+    assert_components(join, ROWS)
     assert {(299, 96, 270), (401, 50, 400), (403, 51, 403), (501, 1, 500), (509, 0, 509)} <= set(expected)
 
 
-def test_no_link_between_distinct_texts_is_lost(join):
-    by_row = documents(join.membership.sparkSession, ROWS).selectExpr("text", "xxhash64(text)")
+def test_no_link_between_distinct_texts_is_lost(spark, join):
+    by_row = documents(spark, ROWS).selectExpr("text", "xxhash64(text)")
     key_of = dict(by_row.collect())
     sets, links = all_links(ROWS, Similarity())
     expected = {
@@ -87,14 +93,25 @@ def test_no_link_between_distinct_texts_is_lost(join):
 
 def test_dense_overlaps_at_a_low_threshold(spark):
     chance, similarity = random.Random(7), Similarity(shingle_words=1, min_percent=55)
-    rows = [(doc_id, " ".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(1, 12)))) for doc_id in range(200)]
-    found = JaccardJoin(documents(spark, rows), similarity).components()
-    assert_same_rows(found.select("doc_id", "n_shingles", "component_id").collect(), expected_components(rows, similarity))
+    rows = [(n, " ".join(chance.choices(string.ascii_lowercase, k=chance.randint(1, 12)))) for n in range(200)]
+    assert_components(JaccardJoin(documents(spark, rows), similarity), rows)
+
+
+@pytest.fixture
+def verified(monkeypatch):
+    """How many pairs each round of verification gets."""
+    verify, counts = JaccardJoin._verify, []
+    monkeypatch.setattr(JaccardJoin, "_verify", lambda self, pairs: counts.append(pairs.count()) or verify(self, pairs))
+    return counts
+
+
+def test_few_of_the_pairs_of_borderline_copies_have_their_sets_fetched(spark, verified):
+    rows = [(seed, edited(prose(8, 150), 2 + seed % 2, seed)) for seed in range(400)]
+    assert_components(JaccardJoin(documents(spark, rows)), rows)
+    assert sum(verified) < 0.1 * len(rows) ** 2 / 2
 
 
-def test_a_mass_of_near_copies_is_verified_in_linear_time_and_leaves_one_row(spark, monkeypatch):
-    verify, verified = JaccardJoin._verify, []
-    monkeypatch.setattr(JaccardJoin, "_verify", lambda self, pairs: verified.append(pairs.count()) or verify(self, pairs))
+def test_a_mass_of_near_copies_is_verified_in_linear_time_and_leaves_one_row(spark, verified):
     original = prose(5, 300)
     copies = [(10 + seed, edited(original, seed % 3, seed)) for seed in range(900)]
     others = [(1, None), (2, ""), (3, ""), (4, prose(6)), (4, prose(6)), (None, original)]
