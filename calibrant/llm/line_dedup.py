@@ -165,12 +165,12 @@ def _later_variants(lines: DataFrame, texts: DataFrame, fuzziness: Fuzziness) ->
 
 def _with_neighbours(lines: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     """The lines that share a bucket with a close one. A semi join stops at the first, however full the bucket."""
-    simhash, other = F.col("simhash"), F.col("other")
+    one, other = F.col("one.simhash"), F.col("other.simhash")
     hashes = lines.groupBy("simhash").count()
-    posted = hashes.select(fuzziness.buckets(simhash), simhash)
-    meets = (F.col("bucket") == F.col("other_bucket")) & (simhash != other) & fuzziness.are_close(simhash, other)
-    near = posted.join(posted.toDF("other_bucket", "other"), meets, "left_semi").select(simhash)
-    return lookup(lines, near.union(hashes.where("count > 1").select(simhash)).distinct(), "simhash", "left_semi")
+    posted = hashes.select("simhash", fuzziness.buckets(F.col("simhash")))
+    meets = (F.col("one.bucket") == F.col("other.bucket")) & (one != other) & fuzziness.are_close(one, other)
+    near = posted.alias("one").join(posted.alias("other"), meets, "left_semi").select("simhash")
+    return lookup(lines, near.union(hashes.where("count > 1").select("simhash")).distinct(), "simhash", "left_semi")
 
 
 def _spell(candidates: DataFrame, texts: DataFrame) -> DataFrame:
