@@ -30,6 +30,7 @@ from calibrant.operators.joins import lookup
 
 PARITY_WORDS = 8
 ENDS = ("one", "other")
+BOTH_WAYS = (ENDS, ENDS[::-1])
 
 
 @dataclass(frozen=True)
@@ -111,6 +112,18 @@ class JaccardJoin:
         pairs = self._expand(groups, self._with_parities(self._members), ["group"]).where(one != other)
         return self._verify(pairs.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS).distinct())
 
+    def link_counts(self) -> DataFrame:
+        """``membership`` with ``n_links``, the number of other rows that each is linked with.
+
+        Exact copies and repeated rows are counted without being paired. A row without words has 0.
+        """
+        copies = self.membership.where("n_shingles > 0").groupBy("text_key").count()
+        both_ways = F.array(*[F.struct(F.col(a).alias("holder"), F.col(b).alias("text_key")) for a, b in BOTH_WAYS])
+        partners = lookup(self.links().select(F.inline(both_ways)), copies, "text_key", "inner")
+        reached = copies.union(partners.select("holder", "count"))
+        totals = reached.groupBy("text_key").agg((F.sum("count") - 1).alias("n_links"))
+        return lookup(self.membership, totals, "text_key").fillna({"n_links": 0})
+
     def components(self) -> DataFrame:
         """``membership`` with each row's ``component_id``, the least id that links reach, its own included.
 

@@ -120,3 +120,11 @@ def test_a_mass_of_near_copies_is_verified_in_linear_time_and_leaves_one_row(spa
     assert remaining.columns == docs.columns
     assert sorted(row.doc_id for row in remaining.collect()) == [1, 2, 3, 4, 10]
     assert sum(verified) < 2 * len(copies)
+
+
+def test_link_counts_take_in_every_copy_of_every_partner(spark):
+    # Each stretch has 100 shingles and shares 90 with the next, but only 80 of 120 with the one after.
+    first, middle, last = (" ".join(f"w{n}" for n in range(start, start + 104)) for start in (0, 10, 20))
+    rows = [(1, first), (2, first), (2, first), (3, middle), (None, last), (4, "alone"), (5, ""), (6, ""), (7, None)]
+    counts = JaccardJoin(documents(spark, rows, clashing=True)).link_counts().select("doc_id", "n_links")
+    assert_same_rows(counts.collect(), [(1, 3), (2, 3), (2, 3), (3, 4), (None, 1), (4, 0), (5, 0), (6, 0), (7, 0)])
