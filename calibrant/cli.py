@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from calibrant.adapters.clients import ChatCompletionsClient
 from calibrant.adapters.decoders import decode_plain_pdf, pypdf_decoder
 from calibrant.functions.times import utc_now
-from calibrant.jobs import build, documents, extraction, intake, loading, merging, reissues, reviews, trials
+from calibrant.jobs import build, documents, extraction, intake, loading, merging, publishing, reissues, reviews, trials
 from calibrant.operators.decoding import Decoder
 from calibrant.plans.compliance import queries as compliance_queries
 from calibrant.plans.documents import queries as document_queries
@@ -32,7 +32,7 @@ from calibrant.session import get_session
 from calibrant.sources.database import Database, read_jdbc_snapshot
 from calibrant.sources.files import stream_files
 from calibrant.sources.schemas import LABELS, LOG_SCHEMAS, STATE_CHANGES
-from calibrant.sources.warehouse import Warehouse
+from calibrant.sources.warehouse import Warehouse, workspace
 from calibrant.streaming import queries as stream_queries
 from calibrant.streaming.documents import stream_documents
 
@@ -110,6 +110,17 @@ def build_models(target: Warehouse, options: Options) -> Outcome:
     return build.describe_models(target)
 
 
+def publish(target: Warehouse, options: Options) -> Outcome:
+    """Rebuild the stored models, name all tables and views in Spark's catalog, and describe their columns."""
+    return publishing.publish_warehouse(workspace(target.spark, options.export or target.root, target.root))
+
+
+def register_names(target: Warehouse, options: Options) -> Outcome:
+    """Enter a built warehouse's tables and views in Spark's catalog, without building anything."""
+    build.register_names(target)
+    return f"Registered {len(build.PUBLISHED)} tables and views"
+
+
 def drain_backlog(target: Warehouse, options: Options) -> Outcome:
     """Extract every pending document, in a few equal runs that are each stored before the next."""
     runs = extraction.drain_backlog(target, _extractor(options), now=options.now, runs=options.runs)
@@ -232,6 +243,8 @@ def make_parser() -> argparse.ArgumentParser:
     named.add_argument("--folder", help="the file server's folder, for the reports that compare with it")
     streamed.add_argument("name", choices=sorted(STREAMS), metavar="NAME", help="one of: %(choices)s")
     statement.add_argument("statement")
+    imported = argparse.ArgumentParser(add_help=False)
+    imported.add_argument("--export", help="first copy the tables that the warehouse lacks from this folder")
 
     commands = {
         load_seeds: [folder],
@@ -239,6 +252,8 @@ def make_parser() -> argparse.ArgumentParser:
         watch_documents: [folder, decoder],
         sync_tables: [database, model, batch, rules],
         build_models: [model, batch, rules],
+        publish: [imported],
+        register_names: [],
         drain_backlog: [model, backlog],
         retry_failures: [model],
         reread_truncated: [model],

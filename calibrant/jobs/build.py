@@ -7,21 +7,36 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calibrant import storage
 from calibrant.jobs.concurrency import results, submit
 from calibrant.jobs.extraction import run_extraction
 from calibrant.jobs.merging import merge_new_loads
 from calibrant.operators.shaping import stack
 from calibrant.plans.documents.prompts import BATCH_LIMIT, Extractor
-from calibrant.plans.models.catalog import INCREMENTAL, MODELS, TABLE, VIEW, Model, model_catalog, publish_model
+from calibrant.plans.models.catalog import (
+    INCREMENTAL,
+    MODELS,
+    TABLE,
+    VIEW,
+    Model,
+    address_of,
+    model_catalog,
+    publish_model,
+)
+from calibrant.plans.models.lasting_views import view_definitions
 from calibrant.plans.models.settings import settings_of
-from calibrant.sources.schemas import LOG_SCHEMAS, SCHEMAS
-from calibrant.sources.warehouse import Warehouse
+from calibrant.sources.schemas import LEDGER, LOG_SCHEMAS, SCHEMAS, SEED_SCHEMAS, TEXTS
+from calibrant.sources.warehouse import ANALYTICS, Warehouse, catalog_name, source_address
+
+PUBLISHED_SOURCES = (*LOG_SCHEMAS, TEXTS, *SEED_SCHEMAS, LEDGER)
+PUBLISHED = tuple(dict.fromkeys([*map(source_address, PUBLISHED_SOURCES), *map(address_of, MODELS)]))
+VIEWS = {address_of(name) for name, model in MODELS.items() if model.stored_as == VIEW}
+# A warehouse that holds its data dictionary has been published.
+DICTIONARY = (ANALYTICS, "data_dictionary")
 
 
 def build_models(
     target: Warehouse,
-    extractor: Extractor,
+    extractor: Extractor | None,
     limit: int | None = BATCH_LIMIT,
     now: datetime | None = None,
     models: Mapping[str, Model] | None = None,
@@ -31,7 +46,8 @@ def build_models(
     Returns the rows written to each stored model. Each model waits only for its own inputs, so the
     cluster works on the milestones while the language model is busy. One that fails holds back only
     those that depend on it, and the errors are raised together at the end. Loads that an earlier
-    build has merged are not opened again.
+    build has merged are not opened again. Without an extractor the ledger stays as it is. A rehearsal,
+    which starts from tables kept elsewhere, takes no names in Spark's catalog.
     """
     models = models or model_catalog(settings_of(target))
     builds: dict[str, Future[DataFrame]] = {}
@@ -42,7 +58,7 @@ def build_models(
         for log in LOG_SCHEMAS.keys() & model.inputs:
             merge_new_loads(target, log)
         if model.stored_as == INCREMENTAL:
-            return run_extraction(target, extractor, limit, now)
+            return run_extraction(target, extractor, limit, now) if extractor else target.ledger.read().limit(0)
         return publish_model(target, name, model)
 
     with ThreadPoolExecutor(len(models)) as pool:
@@ -50,27 +66,34 @@ def build_models(
             upstream = [builds[each] for each in model.inputs if each in models]
             builds[name] = submit(pool, target.spark, build, name, model, upstream)
     built = results(builds, "Not built")
-    if not target.initial:
-        register_tables(target)
+    _register_build(target)
     return {name: rows for name, rows in built.items() if models[name].stored_as != VIEW}
 
 
-def register_tables(target: Warehouse) -> None:
-    """Point ``LAYER.NAME`` in Spark's catalog at the newest copy of each stored model, for other sessions and tools.
+def register_names(target: Warehouse) -> None:
+    """Enter a built warehouse's tables and views in Spark's catalog, without building anything.
 
-    The names are views of plain Parquet folders, so they switch at once and dropping one deletes
-    nothing. A rehearsal, which starts from tables kept elsewhere, leaves them alone.
+    An application whose catalog lacks the names gets them back this way.
     """
-    for name, model in MODELS.items():
-        if model.stored_as == TABLE and (writes := target.table(model.layer, name).writes()):
-            home = storage.qualified(target.spark, f"{target.root}/catalog/{model.layer}").replace("'", "\\'")
-            folder = storage.escape_glob(writes[-1].path).replace("`", "``")
-            target.spark.sql(f"CREATE DATABASE IF NOT EXISTS {model.layer} LOCATION '{home}'")
-            target.spark.sql(f"CREATE OR REPLACE VIEW {model.layer}.{name} AS SELECT * FROM parquet.`{folder}`")
+    for address in PUBLISHED:
+        if address not in VIEWS:
+            target.name_table(address)
+    for name, query in view_definitions(settings_of(target).id_format).items():
+        target.spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(address_of(name))} AS {query}")
+
+
+def _register_build(target: Warehouse) -> None:
+    """Name the stored models, or in a published warehouse all objects, whose views depend on its settings."""
+    if target.table(*DICTIONARY).exists():
+        register_names(target)
+    elif not target.initial:
+        for name, model in MODELS.items():
+            if model.stored_as == TABLE and target.table(model.layer, name).exists():
+                target.name_table(address_of(name))
 
 
 def publish_models(target: Warehouse) -> None:
-    """Offer a built warehouse's source tables and models to Spark SQL in this session. Writes no data."""
+    """Offer a built warehouse's source tables and models to Spark SQL in this session, and restore its lasting names."""
     for name in SCHEMAS:
         if name in target:
             target[name].createOrReplaceTempView(name)
@@ -79,7 +102,7 @@ def publish_models(target: Warehouse) -> None:
             publish_model(target, name, model)
         else:
             target.read_table(model.layer, name).createOrReplaceTempView(name)
-    register_tables(target)
+    _register_build(target)
 
 
 def describe_models(target: Warehouse) -> DataFrame:

@@ -16,7 +16,7 @@ from calibrant.adapters.clients import read_labelled_lines
 from calibrant.adapters.decoders import decode_plain_pdf
 from calibrant.functions.replies import ERRORS
 from calibrant.functions.times import calendar_date
-from calibrant.jobs import build, documents, extraction, intake, merging, reissues, reviews, trials
+from calibrant.jobs import build, documents, extraction, intake, merging, publishing, reissues, reviews, trials
 from calibrant.operators.decoding import Decoder
 from calibrant.operators.joins import lookup, restrict_to_batch
 from calibrant.operators.shaping import union_all
@@ -154,6 +154,11 @@ def build_models(
     return build.describe_models(target)
 
 
+def publish_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish all source tables and models by name, to last at ``target`` if given. Returns the data dictionary."""
+    return publishing.publish_warehouse(workspace(spark, data_dir, target))
+
+
 def audit_new_files(
     spark: SparkSession, data_dir: str, decoder: Decoder = decode_plain_pdf, extractor: Extractor = STAND_IN
 ) -> DataFrame:

@@ -58,4 +58,5 @@ SEED_SCHEMAS = {
 SCHEMAS = {**LOG_SCHEMAS, **DOCUMENT_SCHEMAS, **SEED_SCHEMAS}
 
 # The warehouse's ledger also keeps each reply's parsed JSON and the model that gave it.
-STORED_LEDGER_SCHEMA = DOCUMENT_SCHEMAS[LEDGER] + ", clean_json variant, model_name string"
+LEDGER_EXTRAS = {"clean_json": "variant", "model_name": "string"}
+STORED_LEDGER_SCHEMA = ", ".join([DOCUMENT_SCHEMAS[LEDGER], *map(" ".join, LEDGER_EXTRAS.items())])

@@ -84,6 +84,20 @@ class Table:
     def exists(self) -> bool:
         return self.initial is not None or bool(self.writes())
 
+    def plain_location(self) -> str:
+        """The folder, or pattern of folders, in which any Parquet reader finds the stored rows.
+
+        Upserts are folded into a new copy first, since other readers would not apply them.
+        """
+        if any(write.kind == UPSERT for write in self._live_writes()):
+            self.replace(self.read())
+        live, home = self._live_writes(), storage.escape_glob(storage.qualified(self.spark, self.path))
+        attempts = storage.glob(self.spark, self.path, "[0-9]*-*")
+        if len(attempts) == sum(write.kind == APPEND for write in live):
+            return home
+        folders = ",".join(storage.escape_glob(write.path.rpartition("/")[2]) for write in live)
+        return f"{home}/{{{folders}}}" if len(live) > 1 else f"{home}/{folders}"
+
     def without_initial(self) -> "Table":
         """The table as if it had started empty, so that it holds only what was written to it."""
         own = copy.copy(self)
@@ -168,6 +182,8 @@ class Table:
     def _needs_folding(self) -> bool:
         live = self._live_writes()
         upserts = [write for write in live if write.kind == UPSERT]
+        if not upserts:
+            return False
         if len(upserts) > MAX_UNFOLDED_UPSERTS:
             return True
         changes = self.read_writes(*upserts)
@@ -222,6 +238,10 @@ class SnapshotLog:
         loads = self._read(self.initial, [self.path], self._load_days()[-1:])
         return (loads.where(F.col(LOAD_DATE) >= since) if since else loads).drop(LOAD_DATE)
 
+    def plain_location(self) -> str:
+        """The folder in which any Parquet reader finds the stored loads."""
+        return storage.escape_glob(storage.qualified(self.spark, self.path))
+
     def deliveries(self) -> dict[str, list[str]]:
         """The files of each append, under a name that no other set of files has. Opens none of them."""
         written = defaultdict(list)

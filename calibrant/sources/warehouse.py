@@ -6,12 +6,13 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from calibrant import storage
 from calibrant.functions.replies import reply_json
 from calibrant.operators.shaping import union_all
 from calibrant.operators.snapshots import FIRST_STAMP, STAMP
-from calibrant.sources import schemas
+from calibrant.sources import names, schemas
 from calibrant.sources.export import Export
 from calibrant.sources.tables import SnapshotLog, Table, UnmergedLoads
 
@@ -19,6 +20,8 @@ RAW, SEEDS, STAGING, INTERMEDIATE, ANALYTICS = "raw", "seeds", "staging", "inter
 LEDGER_MODEL = "stg_pdf__extracted"
 # Not a folder: under this layer, a log is read as ``Warehouse.current`` gives it.
 CURRENT = "current"
+# The layers whose schema in Spark's catalog has another name.
+CATALOG_SCHEMAS = {RAW: "raw_data", SEEDS: ANALYTICS}
 
 Address = tuple[str, str]
 """A layer and a name."""
@@ -49,6 +52,12 @@ def source_address(name: str) -> Address:
     return SEEDS if name in schemas.SEED_SCHEMAS else RAW, name
 
 
+def catalog_name(address: Address) -> str:
+    """The ``SCHEMA.NAME`` under which a table or view is published."""
+    layer, name = address
+    return f"{CATALOG_SCHEMAS.get(layer, layer)}.{name}"
+
+
 class Warehouse:
     """Tables lie in ``ROOT/LAYER/NAME``.
 
@@ -92,7 +101,7 @@ class Warehouse:
         if address not in self._tables:
             path = f"{self.root}/{RAW}/{name.upper()}"
             initial, current = self._initial_rows(name.lower()), (CURRENT, name.lower())
-            self._tables[address] = SnapshotLog(self.spark, path, initial, lambda: self.follow(address, current))
+            self._tables[address] = SnapshotLog(self.spark, path, initial, lambda: self._written(address, current))
         return self._tables[address]
 
     def merged(self, name: str) -> Table:
@@ -124,7 +133,7 @@ class Warehouse:
             if address == source_address(schemas.LEDGER):
                 key, schema, initial = ["pdf_filename"], schemas.STORED_LEDGER_SCHEMA, self._initial_ledger()
             path = f"{self.root}/{layer}/{name}"
-            self._tables[address] = Table(self.spark, path, key, schema, initial, lambda: self.follow(address))
+            self._tables[address] = Table(self.spark, path, key, schema, initial, lambda: self._written(address))
         table = self._tables[address]
         table.key, table.schema = key or table.key, schema or table.schema
         return table
@@ -152,6 +161,18 @@ class Warehouse:
         self._define_view((layer, name), define, inputs)
         return self.spark.table(name)
 
+    def name_table(self, address: Address) -> None:
+        """Give a stored table its lasting name in Spark's catalog. The name follows the table's later writes."""
+        stored = self._stored(*address)
+        is_empty_log = isinstance(stored, SnapshotLog) and not stored.exists()
+        columns = StructType.fromDDL(schemas.LOG_SCHEMAS[address[1]]) if is_empty_log else stored.read().schema
+        names.point_table(self.spark, catalog_name(address), columns, stored.plain_location(), self._location)
+
+    def has_named(self, address: Address) -> bool:
+        """Whether a table's name in Spark's catalog stands for this warehouse's table."""
+        is_nameable = all(part.isascii() and part.isidentifier() for part in address)
+        return is_nameable and names.owner_of(self.spark, catalog_name(address)) == self._location
+
     def refresh_views(self) -> None:
         """Bring all views up to date with what other applications have written."""
         views = [view for each in self._namesakes() for view in each._views.values()]
@@ -166,6 +187,11 @@ class Warehouse:
                     warehouse._define_view(address, view.define, view.inputs)
                     changed.add(address)
 
+    def _written(self, address: Address, *derived: Address) -> None:
+        self.follow(address, *derived)
+        if self.has_named(address):
+            self.name_table(address)
+
     def _namesakes(self) -> set["Warehouse"]:
         return {self, *(each for each in list(_publishers[self.spark].values()) if each._location == self._location)}
 

@@ -22,6 +22,6 @@ def test_query_equals_its_sql(spark, request, name, data):
     assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder)
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES).difference(STATED, ["accuracy_intervals"])))
+@pytest.mark.parametrize("name", sorted(set(QUERIES).difference(STATED, ["accuracy_intervals", "publish_warehouse"])))
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
