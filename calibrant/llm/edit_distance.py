@@ -11,7 +11,13 @@ def are_similar(one: str, other: str, min_percent: int) -> bool:
     allowed = max(len(one), len(other)) * (100 - min_percent) // 100
     if abs(len(one) - len(other)) > allowed:
         return False
-    return _word_alignment_cost(one, other, allowed) <= allowed or levenshtein(one, other) <= allowed
+    if _word_alignment_cost(one, other, allowed) <= allowed:
+        return True
+    # Dropping equally long ends never raises the distance, and unrelated strings fail on what is left.
+    end = min(len(one), len(other)) - 2 * allowed
+    if end > 0 and levenshtein(one[:-end], other[:-end]) > allowed:
+        return False
+    return levenshtein(one, other) <= allowed
 
 
 def levenshtein(one: str, other: str) -> int:

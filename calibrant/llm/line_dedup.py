@@ -2,14 +2,18 @@
 
 Each normalised line gets a 64-bit SimHash of its distinct words. Two hashes that differ in at most
 ``radius`` bits agree on all but ``radius`` of their blocks, so lines are joined on every such choice
-of blocks (Manku, Jain and Das Sarma, WWW 2007). Candidates are verified by edit similarity, and each
-connected group of lines keeps its first occurrence.
+of blocks (Manku, Jain and Das Sarma, WWW 2007). That reaches only small edits of long lines, so lines
+are also joined on the buckets of ``line_keys``, whatever their SimHashes. Candidates are verified by
+edit similarity, and each connected group of lines keeps its first occurrence.
+
+No dissimilar lines are linked. Similar ones are always linked if they differ in one word or are very
+short, and otherwise with a high probability, which falls as edits get many and evenly scattered.
 
 Copies of a line are merged before anything is joined. Only candidates have their text shuffled, and
 documents are shuffled once, to be rewritten.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -20,28 +24,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.llm.arrays import let
-from calibrant.llm.batches import Columns, map_texts
+from calibrant.llm.batches import Columns, map_texts, to_lists
 from calibrant.llm.bloom import bloom_filter
 from calibrant.llm.corpus import document_key, keyed_once, seniority
 from calibrant.llm.edit_distance import are_similar
+from calibrant.llm.line_keys import Postings, searches
 from calibrant.llm.linking import across_labels, label_by_links, with_leaders
 from calibrant.llm.steps import store
-from calibrant.llm.words import NOT_ALPHANUMERIC, Words, mix, offsets_of, ranges
+from calibrant.llm.words import NOT_ALPHANUMERIC, Lines, Words, mix, offsets_of, ranges
 from calibrant.operators.joins import lookup
+from calibrant.operators.shaping import union_all
 
 TO_SPACES = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
 OCCURRENCES = "doc_key long, doc_id long, number int, line long, simhash long"
 LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
+# A task sorts the postings of so many lines, some forty each, in memory.
+LINES_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
 class Fuzziness:
     """When two normalised lines are linked.
 
-    Their SimHashes must agree on all but ``radius`` of ``blocks`` blocks, as any within ``radius``
-    bits do, and differ in at most ``max_bits`` bits; and their edit similarity must reach
-    ``min_percent``. The default joins on 10 keys of 26 bits. Beyond some billions of distinct lines
-    take 6 or 7 blocks, for 20 keys of 32 bits or 35 of 37.
+    Their edit similarity must reach ``min_percent``. The other fields shape the search by SimHash,
+    which pairs hashes that agree on all but ``radius`` of ``blocks`` blocks, as any within ``radius``
+    bits do, and differ in at most ``max_bits`` bits. The default joins on 10 keys of 26 bits. Beyond
+    some billions of distinct lines take 6 or 7 blocks, for 20 keys of 32 bits or 35 of 37.
 
     Normalising puts a line in lower case, makes each number 0, and keeps one space for each run of
     ASCII punctuation and white space.
@@ -144,13 +152,25 @@ def _later_variants(lines: DataFrame, texts: DataFrame, fuzziness: Fuzziness) ->
     """The distinct lines that are connected with a line that occurs before them."""
 
     def postings(rows: DataFrame, first_field: Column) -> DataFrame:
-        return rows.select(fuzziness.buckets(F.col("simhash")), F.struct(first_field, "line", "simhash").alias("entry"))
+        def entry(simhash: Column) -> Column:
+            return F.struct(first_field, "line", "size", simhash.alias("simhash")).alias("entry")
 
-    def compatible(one: Column, other: Column) -> Column:
-        return (one["line"] != other["line"]) & fuzziness.are_close(one["simhash"], other["simhash"])
+        by_simhash = rows.select(fuzziness.buckets(F.col("simhash")), entry(F.col("simhash")))
+        # In the other buckets all entries carry the same SimHash, so that it turns no pair away.
+        return by_simhash.union(shared.join(rows, "line").select("bucket", entry(F.lit(0).cast("long"))))
 
-    candidates = store(_with_neighbours(lines, fuzziness))
+    def compatible(one: Column, other: Column) -> Column:
+        sizes = one["size"], other["size"]
+        sizes_fit = 100 * F.least(*sizes) >= fuzziness.min_percent * F.greatest(*sizes)
+        return (one["line"] != other["line"]) & sizes_fit & fuzziness.are_close(one["simhash"], other["simhash"])
+
+    n_lines = lines.agg(F.sum("n")).first()[0] or 0
+    tasks = max(-(-n_lines // LINES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
+    shared = union_all([store(_shared_buckets(texts, search, tasks)) for search in searches(fuzziness.min_percent)])
+    found = _with_neighbours(lines, fuzziness).select("line").union(shared.select("line")).distinct()
+    candidates = store(lines.join(found, "line", "left_semi"))
     spelled = store(_spell(candidates, texts))
+    candidates = store(candidates.join(spelled.select("line", F.length("text").cast("long").alias("size")), "line"))
     led = with_leaders(postings(candidates, (-F.col("n")).alias("rank")), compatible)
     seeds = _verify(led.select("entry.line", "leader.line").toDF("one", "other"), spelled, fuzziness.min_percent)
     labelled = store(label_by_links(candidates, "line", seeds))
@@ -173,6 +193,47 @@ def _with_neighbours(lines: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     return lookup(lines, near.union(hashes.where("count > 1").select("simhash")).distinct(), "simhash", "left_semi")
 
 
+def _shared_buckets(texts: DataFrame, search: Callable[[list[str]], Postings], tasks: int) -> DataFrame:
+    """The distinct postings (bucket, line) of a search, for the buckets that hold more than one line.
+
+    Most buckets hold only one, so postings travel in bundles, which cost far less than a row each.
+    Within a task 32 bits name a bucket; the few that coincide only add candidates.
+    """
+
+    def post(batch: pa.RecordBatch) -> Iterator[Columns]:
+        words = normalized_words(batch["text"])
+        lines = words.lines()
+        worded = np.flatnonzero(np.diff(lines.offsets))
+        hashes, firsts = np.unique(words.sequence_hashes(lines.offsets)[worded], return_index=True)
+        if len(hashes):
+            owners, buckets = search(_normalized_lines(words, lines, worded[firsts]))
+            targets = (buckets % tasks).astype(np.min_scalar_type(tasks))
+            order = targets.argsort(kind="stable")
+            reached, counts = np.unique(targets, return_counts=True)
+            yield {
+                "task": reached.astype(np.int32),
+                "buckets": to_lists((buckets[order] >> 32).astype(np.int32), counts),
+                "lines": to_lists(hashes[owners[order]], counts),
+            }
+
+    def keep_shared(task: tuple, bundles: pa.Table) -> pa.Table:
+        buckets, lines = (pc.list_flatten(bundles[name]).to_numpy() for name in ("buckets", "lines"))
+        order = buckets.argsort()
+        buckets, lines = buckets[order], lines[order]
+        mixed = buckets[1:][(buckets[1:] == buckets[:-1]) & (lines[1:] != lines[:-1])]
+        names = buckets.astype(np.int64) + (task[0].as_py() << 32)
+        kept = pa.table({"bucket": names, "line": lines}).filter(pc.is_in(buckets, pa.array(mixed)))
+        return kept.group_by(kept.column_names, use_threads=False).aggregate([])
+
+    posted = map_texts(texts.select("text"), post, "task int, buckets array<int>, lines array<long>")
+    return posted.repartitionById(tasks, "task").groupBy("task").applyInArrow(keep_shared, "bucket long, line long")
+
+
+def _normalized_lines(words: Words, lines: Lines, chosen: np.ndarray) -> list[str]:
+    spans = map(slice, lines.starts[chosen].tolist(), lines.ends[chosen].tolist())
+    return [b" ".join(words.data[span].translate(TO_SPACES).split()).decode() for span in spans]
+
+
 def _spell(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """The normalised ``text`` of each candidate ``line``, from the documents in which they first occur."""
     wanted = bloom_filter(candidates.select(F.explode(F.array("first.doc_key", "line"))))
@@ -182,9 +243,7 @@ def _spell(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         lines = words.lines()
         hashes = words.sequence_hashes(lines.offsets)
         chosen = wanted(hashes)
-        spans = map(slice, lines.starts[chosen].tolist(), lines.ends[chosen].tolist())
-        spelled = [b" ".join(words.data[span].translate(TO_SPACES).split()) for span in spans]
-        yield {"line": hashes[chosen], "text": spelled}
+        yield {"line": hashes[chosen], "text": _normalized_lines(words, lines, chosen)}
 
     return map_texts(texts, spell, "line long, text string").distinct()
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from calibrant.llm.edit_distance import are_similar, levenshtein
 from calibrant.llm.line_dedup import Fuzziness, deduplicate_lines, normalized_words, remove_repeated_lines, simhashes
+from calibrant.llm.line_keys import remainders
 from calibrant.llm.words import mix
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import connected, documents, edited, odd_rows, prose, words
@@ -36,14 +37,13 @@ def normalized(line):
 
 def expected_texts(rows, fuzziness):
     def are_linked(one, other):
-        differing = hashes[one] ^ hashes[other]
-        if differing.bit_count() > fuzziness.max_bits:
-            return False
-        blocks = {bit % fuzziness.blocks for bit in range(64) if differing >> bit & 1}
-        return len(blocks) <= fuzziness.radius and are_similar(distinct[one], distinct[other], fuzziness.min_percent)
+        # An edit spoils at most four 4-grams, which spares most pairs the full comparison.
+        allowed = max(len(distinct[one]), len(distinct[other])) * (100 - fuzziness.min_percent) // 100
+        is_possible = max(len(grams[one]), len(grams[other])) - len(grams[one] & grams[other]) <= 4 * allowed
+        return is_possible and are_similar(distinct[one], distinct[other], fuzziness.min_percent)
 
     distinct = sorted({normalized(line) for _, text in rows for line in text.split("\n")} - {""})
-    hashes = list(map(plain_simhash, distinct))
+    grams = [{line[at : at + 4] for at in range(len(line) - 3)} for line in distinct]
     links = [pair for pair in combinations(range(len(distinct)), 2) if are_linked(*pair)]
     group_of, seen, texts = dict(zip(distinct, connected(len(distinct), links))), set(), []
     for doc_id, text in sorted(rows):
@@ -86,6 +86,40 @@ def test_groups_are_those_of_comparing_all_lines(spark):
     assert_same_rows(deduplicate_lines(documents(spark, rows)).select("doc.doc_id", "text").collect(), expected)
 
 
+def test_lines_are_grouped_however_far_apart_their_simhashes_are(spark):
+    # The misspelt and unspaced lines are made up for this test.
+    def misspelt(line):
+        return "".join("z" if at % 30 == 3 else character for at, character in enumerate(line))
+
+    lines = [" ".join(words(100 * size + turn, size)) for size in (2, 3, 5, 8, 12, 20, 40, 70) for turn in range(8)]
+    unspaced = ["".join(words(size, size)) for size in range(3, 40, 4)]
+    reworded = [edited(line, 1 + line.count(" ") // 10, at + 1) for at, line in enumerate(lines)]
+    rows = list(enumerate([*lines, *unspaced, *reworded, *map(misspelt, lines + unspaced)]))
+    expected, links = expected_texts(rows, Fuzziness())
+    assert links > 120
+    assert_same_rows(deduplicate_lines(documents(spark, rows)).select("doc.doc_id", "text").collect(), expected)
+
+
+def share_a_remainder(one, other, percent=80):
+    owners, buckets = remainders([one, other], percent)
+    return bool(set(buckets[owners == 0]) & set(buckets[owners == 1]))
+
+
+def test_lines_that_differ_in_one_word_always_meet():
+    lines = [" ".join(words(size, size)) for size in range(2, 80)]
+    assert all(share_a_remainder(line, edited(line, 1, seed)) for line in lines for seed in range(12))
+
+
+@given(st.text("abé", min_size=1, max_size=19), st.lists(st.tuples(st.integers(0, 19), st.integers(0, 2)), max_size=4))
+@settings(deadline=None, max_examples=500)
+def test_similar_short_lines_always_meet(one, edits):
+    other = one
+    for at, kind in edits:
+        other = other[:at] + "z" * (kind > 0) + other[at + (kind < 2) :]
+    if len(other) <= 19 and are_similar(one, other, 80):
+        assert share_a_remainder(one, other)
+
+
 def test_the_first_occurrence_stays_and_odd_rows_are_left_alone(spark):
     notice = " ".join(words(1, 200))
     rows = [
