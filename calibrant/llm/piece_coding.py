@@ -4,6 +4,7 @@ Every distinct word of the corpus goes through the lattice once. Joining its spe
 occurrences would shuffle many times the corpus, and the vocabulary grows too large to broadcast. So
 documents are dealt into chunks of bounded size; each chunk asks for its distinct words, and is
 encoded from the answers. A frequent word is then one row per chunk. Texts are shuffled once, compressed.
+The rare words that are too long for the lattice are spelled whole where their chunk is encoded.
 """
 
 from collections import Counter
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from calibrant.llm.batches import Columns, arrow_schema, map_texts, slice_bounds, to_batch, to_lists
 from calibrant.llm.corpus import document_key
 from calibrant.llm.lattice import spell_words
-from calibrant.llm.piece_model import PieceModel
+from calibrant.llm.piece_model import MAX_WORD_BYTES, PieceModel
 from calibrant.llm.words import hash_spans, offsets_of
 
 CHUNK_BYTES = 2**25
@@ -38,17 +39,22 @@ class Lexicon(NamedTuple):
     hashes: np.ndarray
     ids: pa.ListArray
 
-    def spell(self, words: pa.StringArray) -> pa.ListArray:
+    def spell(self, words: pa.StringArray, model: PieceModel) -> pa.ListArray:
         distinct = words.dictionary_encode()
-        return self.ids.take(self.hashes.searchsorted(_hashes(*_letters(distinct.dictionary)))[distinct.indices])
+        letters, lengths = _letters(distinct.dictionary)
+        places, is_long = self.hashes.searchsorted(_hashes(letters, lengths)), lengths > MAX_WORD_BYTES
+        if not is_long.any():
+            return self.ids.take(places[distinct.indices])
+        runs = pa.array(map(model.spell_run, distinct.dictionary.filter(is_long).to_pylist()), self.ids.type)
+        long_ones_last = pa.concat_arrays([self.ids.take(places[~is_long]), runs])
+        return long_ones_last.take(is_long.argsort(kind="stable").argsort()[distinct.indices])
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_tokens, ``ids``, and whether they decode to the text (``round_trip``).
 
-    The ids are SentencePiece's own, but for two cases. U+2581 in a text is kept, as bytes, where
-    SentencePiece turns it into a space. And a run of over 256 bytes that pieces could span throughout
-    is cut there. With byte fallback, texts of any length come back exactly.
+    The ids are SentencePiece's own, but for one case: U+2581 in a text is kept, as bytes, where
+    SentencePiece turns it into a space. With byte fallback, texts of any length come back exactly.
 
     A null text has null ids and an empty one none; both count 0 tokens. Repeated rows each come
     back, null ids stay null, and no rows give no rows.
@@ -139,6 +145,7 @@ def _distinct_words(chunk: pa.Table, model: PieceModel) -> pa.StringArray:
     found, seen = [], np.zeros(0, np.uint64)
     for _, texts in _unpack(chunk):
         words = pc.unique(model.split(texts).values)
+        words = words.filter(pc.less_equal(pc.binary_length(words), MAX_WORD_BYTES))
         hashes, places = np.unique(_hashes(*_letters(words)), return_index=True)
         at = seen.searchsorted(hashes)
         is_new = at == seen.searchsorted(hashes, "right")
@@ -173,7 +180,7 @@ def _read_answers(answers: pa.Table) -> Lexicon:
 
 def _encode(doc_ids: pa.Array, texts: list[bytes | None], lexicon: Lexicon, model: PieceModel) -> Columns:
     words = model.split(texts)
-    spelled = lexicon.spell(words.values)
+    spelled = lexicon.spell(words.values, model)
     original = pa.array(texts, pa.binary())
     ids = pa.ListArray.from_arrays(spelled.offsets.take(words.offsets), spelled.values, mask=original.is_null())
     return {

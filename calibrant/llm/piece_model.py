@@ -1,7 +1,9 @@
 """A SentencePiece model: its pieces with their costs, how it cuts text into words, and decoding."""
 
 import math
+from array import array
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -9,13 +11,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from calibrant.llm.words import offsets_of, ranges
+from calibrant.llm.pair_merging import merge_pairs
+from calibrant.llm.words import offsets_of
 
 Kind = ModelProto.SentencePiece
 SPACE_MARK = "▁"
-# The work on a word grows with the square of its length.
+# The lattice's work on a word grows with the square of its length, so longer ones go to ``spell_run``.
 MAX_WORD_BYTES = 256
 SCORE_UNIT = 2.0**-22
+# How far below the worst piece a unigram model scores a character that has none.
+UNKNOWN_PENALTY = 10
 
 
 @dataclass(frozen=True)
@@ -37,27 +42,32 @@ class PieceModel:
     unknown_id: int
     byte_ids: list[int]
     spellings: pa.BinaryArray
+    # By id; NaN for control, byte and unknown pieces, which no text matches.
+    scores: np.ndarray
     # Indexed by two neighbouring bytes, the first one low: whether no piece and no character holds both.
     is_boundary: np.ndarray
 
     def split(self, texts: list[bytes | None]) -> pa.ListArray:
-        """Cut UTF-8 texts into words wherever no piece can span the cut, and longer runs at ``MAX_WORD_BYTES``."""
+        """Cut UTF-8 texts into words wherever no piece can span the cut."""
         prefixed = [self.prefix + text if text else b"" for text in texts]
         data = b"".join([*prefixed, b"\0"])
         text_starts = offsets_of(np.array(list(map(len, prefixed))))
         is_start = np.concatenate([[True], self.is_boundary[np.ndarray(len(data) - 1, "<u2", data, strides=1)]])
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
-
-        cuts = (np.diff(starts) - 1) // MAX_WORD_BYTES
-        if cuts.any():
-            forced = np.repeat(starts[:-1], cuts) + MAX_WORD_BYTES * ranges(np.ones_like(cuts), cuts)
-            while (inside_character := np.frombuffer(data, np.uint8)[forced] >> 6 == 0b10).any():
-                forced -= inside_character
-            starts = np.union1d(starts, forced)
         words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data))
         return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts).astype(np.int32), words)
 
+    def spell_run(self, run: str) -> list[int]:
+        """The ids of one word of any length, found in near-linear time."""
+        ids = []
+        for piece in merge_pairs(run, self._ranks) if self.is_bpe else self._likeliest_pieces(run):
+            if piece in self._ids:
+                ids.append(self._ids[piece])
+            else:
+                ids += [self.byte_ids[octet] for octet in piece.encode()] if self.byte_ids else [self.unknown_id]
+        return ids
+
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids; null for a null list.
 
@@ -71,6 +81,37 @@ class PieceModel:
         texts = [text and text.removeprefix(self.prefix).decode(errors="replace") for text in spelled.to_pylist()]
         return pa.array(texts, pa.string())
 
+    @cached_property
+    def _ids(self) -> dict[str, int]:
+        numbers = np.flatnonzero(~np.isnan(self.scores))
+        return dict(zip(self.spellings.take(numbers).cast(pa.string()).to_pylist(), numbers.tolist()))
+
+    @cached_property
+    def _ranks(self) -> dict[str, int]:
+        return dict(zip(self._ids, np.unique(-self.scores[list(self._ids.values())], return_inverse=True)[1].tolist()))
+
+    @cached_property
+    def _longest(self) -> int:
+        return max(map(len, self._ids))
+
+    def _likeliest_pieces(self, run: str) -> list[str]:
+        """Viterbi with back pointers. Sums have single precision, as SentencePiece's do, so that ties fall alike."""
+        unknown = np.nanmin(self.scores) - UNKNOWN_PENALTY
+        totals, starts = np.full(len(run) + 1, -np.inf, np.float32), array("q", [0]) * (len(run) + 1)
+        totals[0] = 0
+        for end in range(1, len(run) + 1):
+            for start in range(max(end - self._longest, 0), end):
+                number = self._ids.get(run[start:end])
+                if number is not None or start == end - 1:
+                    total = totals[start] + (unknown if number is None else self.scores[number])
+                    if total > totals[end]:
+                        totals[end], starts[end] = total, start
+        pieces, end = [], len(run)
+        while end:
+            pieces.append(run[starts[end] : end])
+            end = starts[end]
+        return pieces[::-1]
+
 
 def load_piece_model(path: str) -> PieceModel:
     """Read a SentencePiece ``.model`` file."""
@@ -104,6 +145,7 @@ def load_piece_model(path: str) -> PieceModel:
         unknown_id=trainer.unk_id,
         byte_ids=[number for number, piece in enumerate(proto.pieces) if piece.type == Kind.BYTE],
         spellings=pa.array([_spelling(piece, trainer.unk_surface) for piece in proto.pieces], pa.binary()),
+        scores=np.array([piece.score if piece.type == Kind.NORMAL else np.nan for piece in proto.pieces], np.float32),
         is_boundary=is_boundary.ravel(),
     )
 

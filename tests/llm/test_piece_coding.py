@@ -16,6 +16,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, plan_of, words
 
 PATH = tokenizer_file(PIECE_MODEL)
+LONG_RUNS = [*["=" * size for size in (255, 256, 257, 5000)], "x" + " " * 999 + "y", "жи" * 700, "theron" * 400]
 
 
 @pytest.fixture(scope="module")
@@ -37,13 +38,20 @@ def test_ids_are_those_of_sentencepiece(spark, model):
         *["".join(chance.choices("aal= .\n-é0", k=40)) for _ in range(100)],
         *[library.decode(chance.choices(range(259, 32000), k=30)) for _ in range(200)],
         "<s> <unk> <0x41> 🦤 \U0010ffff def f(x):\r\n\treturn x",
+        *LONG_RUNS,
     ]
-    rows = list(enumerate(texts)) + [row for row in odd_rows() if row[0] != 9005]
+    rows = list(enumerate(texts)) + odd_rows()
     result = encode_documents(documents(spark, rows, clashing=True), model, chunk_bytes=20_000)
     expected = [(row[0], None if row[1] is None else library.encode(row[1])) for row in rows]
     assert_same_rows(result.collect(), [(doc_id, len(ids or []), ids, True) for doc_id, ids in expected])
 
 
+def test_a_corpus_of_one_long_run_gets_the_ids_of_sentencepiece(spark, model):
+    run = "=" * 1000
+    encoded = encode_documents(documents(spark, [(1, run)]), model)
+    assert encoded.first().ids == SentencePieceProcessor(model_file=PATH).encode(run)
+
+
 def test_any_text_comes_back_exactly_and_is_shuffled_once(spark, model):
     rows = [(1, "a▁b ▁"), (2, "=" * 5000), (3, "жи" * 700), (4, " "), *odd_rows()]
     encoded = encode_documents(materialize(documents(spark, rows)), model)
@@ -78,6 +86,9 @@ def test_a_unigram_model_gets_the_most_probable_path(spark, tmp_path):
     )
     assert_same_rows(spelled.collect(), [(f" {word}", library.encode(word)) for word in drawn])
 
+    runs = [*LONG_RUNS, "né🦤e" * 100]
+    assert list(map(load_piece_model(path).spell_run, (f" {run}" for run in runs))) == library.encode(runs)
+
 
 def test_a_model_that_changes_text_is_refused(tmp_path):
     path = altered_model(tmp_path, lambda proto: setattr(proto.normalizer_spec, "remove_extra_whitespaces", True))
