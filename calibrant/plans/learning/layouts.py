@@ -1,11 +1,11 @@
 """Families of certificate layouts, and how well the extraction copes with each."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calibrant.functions.replies import OK
 from calibrant.operators.components import connected_components
-from calibrant.operators.joins import lookup
+from calibrant.operators.joins import lookup, pending
 from calibrant.operators.shaping import named
 from calibrant.operators.spreading import spread
 from calibrant.plans.models.accuracy import LABELLED_FIELDS
@@ -36,23 +36,39 @@ def assign_families(layouts: DataFrame, resemblance: float = RESEMBLANCE) -> Dat
     """Add to distinct layouts the ``family_id`` that variants of one template share, however rare it is.
 
     A layout's terms are its captions and the pairs of neighbouring ones. Each term's hash is a bucket,
-    and a layout is compared only with the most common layout of each of its buckets. It is linked to
+    and a layout is first compared with the most common layout of each of its buckets. If it resembles
+    none of these, it is compared with every more common layout that it could resemble. It is linked to
     the one that it resembles most, so a stray mixture of two templates cannot join their families.
     """
     pairs = F.transform(_neighbours(F.col("layout")), lambda pair: F.concat_ws(">", pair["before"], pair["caption"]))
     terms = F.transform(F.array_union("layout", pairs), lambda term: F.xxhash64(term))
     described = layouts.withColumns({"node": F.xxhash64("layout"), "terms": terms})
     postings = described.select("node", "documents", F.explode("terms").alias("bucket"))
-    leaders = postings.groupBy("bucket").agg(F.max_by("node", F.struct("documents", "node")).alias("leader"))
-    candidates = lookup(postings, leaders, "bucket").select("node", "leader").where("node != leader").distinct()
+    commonness = F.struct("documents", "node")
+    buckets = postings.groupBy("bucket").agg(F.max_by("node", commonness).alias("leader"), F.count("*").alias("size"))
+    led = materialize(lookup(postings, buckets, "bucket"))
+    links = materialize(_closest(led, described, resemblance))
+
+    # A layout that has the required share of another's terms cannot lack all of these, the other's rarest.
+    of_node = Window.partitionBy("node")
+    place, n_terms = F.row_number().over(of_node.orderBy("size", "bucket")), F.count("*").over(of_node)
+    unlinked = pending(led, links, "node").withColumn("share_left", (n_terms - place + 1) / n_terms)
+    probes = unlinked.where(F.col("share_left") >= resemblance).drop("leader")
+    members = postings.select("bucket", F.col("node").alias("leader"), commonness.alias("commonness"))
+    further = _closest(probes.join(members, "bucket").where(F.col("commonness") > commonness), described, resemblance)
+    joined = lookup(described, connected_components(links.union(further)), "node")
+    return joined.select(*layouts.columns, F.coalesce("component", "node").alias("family_id"))
+
+
+def _closest(pairs: DataFrame, described: DataFrame, resemblance: float) -> DataFrame:
+    """Each ``node`` of the pairs with the ``leader`` that it resembles most, if it resembles any."""
+    candidates = pairs.select("node", "leader").where("node != leader").distinct()
     for end in ("node", "leader"):
         candidates = lookup(candidates, described.select("node", "terms").toDF(end, f"{end}_terms"), end)
 
     shared, either = (F.size(merge("node_terms", "leader_terms")) for merge in (F.array_intersect, F.array_union))
     alike = candidates.where(shared / either >= resemblance)
-    links = alike.groupBy("node").agg(F.max_by("leader", F.struct(shared / either, "leader")))
-    joined = lookup(described, connected_components(links), "node")
-    return joined.select(*layouts.columns, F.coalesce("component", "node").alias("family_id"))
+    return alike.groupBy("node").agg(F.max_by("leader", F.struct(shared / either, "leader")).alias("leader"))
 
 
 def cluster_layouts(

@@ -13,7 +13,7 @@ from calibrant.operators.joins import pending, restrict_to_batch
 from calibrant.plans.documents.prompts import CERTIFICATE_FIELDS, STAND_IN, documents_named
 from calibrant.plans.learning import TEST_PERIOD_START, field_tagger, queries
 from calibrant.plans.learning.extraction_errors import predict_extraction_errors
-from calibrant.plans.learning.layouts import cluster_layouts
+from calibrant.plans.learning.layouts import assign_families, cluster_layouts
 from calibrant.plans.learning.turnaround import predict_turnaround
 from calibrant.plans.models.accuracy import LABELLED_FIELDS, fct_ai_accuracy
 from calibrant.plans.models.catalog import Lab
@@ -131,6 +131,13 @@ def test_every_template_has_its_own_family_however_many_or_rare_they_are():
     assert_same_rows(families.select("layouts", "documents", "rejected_rate").collect(), expected)
 
 
+def test_rare_variants_meet_although_a_commoner_layout_leads_all_their_shared_buckets(spark):
+    rows = [(list("abcdefghijklmnopqrst"), 50), (list("abcx"), 2), (list("abcy"), 1), (list("azw"), 1)]
+    assigned = assign_families(spark.createDataFrame(rows, "layout array<string>, documents long"))
+    family = {"".join(row.layout): row.family_id for row in assigned.collect()}
+    assert family["abcx"] == family["abcy"] and len(set(family.values())) == 3
+
+
 def test_the_tagger_reads_a_serial_without_digits(spark, sample_dir):
     lab = Lab.open(spark, sample_dir)
     document = frame(TEXTS, [("a.pdf", LOAD_1, certificate_text(serial="ABCDEF"))])
