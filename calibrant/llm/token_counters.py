@@ -10,10 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from calibrant.llm.pair_merging import merge_pairs
+
 # How byte-level BPE vocabularies of the GPT-2 family cut text before merging; rank files do not say.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# tiktoken overflows its stack on very long runs, so it gets parts, which end before a lone space if they can.
-PART = re.compile(r"(?s).{1,100000}(?:\Z|(?<=\S)(?= \S))|.{100000}")
+# tiktoken overflows its stack on very long runs, so it gets parts. They end before a lone space, as no token spans that.
+MAX_PART = 100_000
+PART = re.compile(rf"(?s)(?:.{{1,{MAX_PART}}}|.+?)(?:\Z|(?<=\S)(?= \S))")
 
 
 def tokenizer_version(path: str) -> str:
@@ -38,11 +41,23 @@ def token_count(spark: SparkSession, text: Column, path: str) -> Column:
 
 
 def _load_ranks(content: bytes) -> Callable[[str], int]:
+    import regex
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: sum(len(encoding.encode_ordinary(part)) for part in PART.findall(text))
+
+    def parts(text: str) -> Iterator[str]:
+        """A part that is still too long falls into its pre-tokens, which are merged each on its own anyway."""
+        for part in PART.findall(text):
+            yield from [part] if len(part) <= MAX_PART else (found[0] for found in regex.finditer(SPLIT_PATTERN, part))
+
+    def count(part: str) -> int:
+        if len(part) <= MAX_PART:
+            return len(encoding.encode_ordinary(part))
+        return sum(1 for _ in merge_pairs(part.encode(), ranks))
+
+    return lambda text: sum(map(count, parts(text)))
 
 
 def _load_json(content: bytes) -> Callable[[str], int]:

@@ -77,3 +77,10 @@ def test_both_forms_of_a_vocabulary_count_alike_and_endless_runs_do_no_harm(spar
     tokenizer.encode_special_tokens = True
     assert documents(spark, texts).select(counts).collect() == [(len(tokenizer.encode(text)),) * 2 for _, text in texts]
     assert documents(spark, [(3, " " * 1_200_000)]).select(counts[0]).first()[0] == 1_200_000
+
+
+def test_long_stretches_without_a_space_count_as_they_do_whole(spark):
+    texts = ["information\n" * 30_000, "it's,\x1c\x1c漢字\t\n\n12" * 20_000, "information" * 20_000 + " end"]
+    counts = documents(spark, list(enumerate(texts))).select("doc_id", token_count(spark, F.col("text"), RANKS))
+    tokenizer = Tokenizer.from_file(JSON)
+    assert_same_rows(counts.collect(), [(at, len(tokenizer.encode(text))) for at, text in enumerate(texts)])
