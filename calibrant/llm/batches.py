@@ -44,6 +44,12 @@ def to_lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), signed(values))
 
 
+def to_binaries(values: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """Consecutive runs of the bytes of values, as a binary column."""
+    buffers = [None, pa.py_buffer(offsets_of(sizes).astype(np.int32)), pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

@@ -2,8 +2,14 @@
 
 from os.path import commonprefix
 
+import numpy as np
+
+from calibrant.llm.words import bit_counts
+
 # How many words the quick alignment skips, on both sides together, to get back in step.
 LOOKAHEAD = 12
+# Comparing pairs side by side pays from so many pairs of about one size, and takes so many characters at once.
+FEWEST_PAIRS, CHARACTERS_AT_ONCE = 16, 2**18
 
 
 def are_similar(one: str, other: str, min_percent: int) -> bool:
@@ -20,6 +26,27 @@ def are_similar(one: str, other: str, min_percent: int) -> bool:
     return levenshtein(one, other) <= allowed
 
 
+def which_are_similar(ones: list[str], others: list[str], min_percent: int) -> np.ndarray:
+    """``are_similar`` for many pairs. Most dissimilar ones are turned away together, by a bound on their distance."""
+    texts = np.array([ones, others], object)
+    sizes = np.array([list(map(len, side)) for side in (ones, others)], np.int64)
+    shorter, longer = np.where(sizes[0] <= sizes[1], texts, texts[::-1])
+    least, most = np.sort(sizes, axis=0)
+    surplus, allowed = most - least, most * (100 - min_percent) // 100
+
+    def bounds(pairs: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        return _lower_bounds(shorter[pairs], longer[pairs], surplus[pairs], reach[pairs])
+
+    similar, left = np.zeros(len(ones), bool), np.flatnonzero(surplus <= allowed)
+    of_starts = bounds(left, np.minimum(2 * allowed, least))
+    for at in left[2 * of_starts <= (allowed + surplus)[left]]:
+        similar[at] = _word_alignment_cost(ones[at], others[at], int(allowed[at])) <= allowed[at]
+    left = left[(of_starts <= allowed[left]) & ~similar[left]]
+    for at in left[bounds(left, least) <= allowed[left]]:
+        similar[at] = are_similar(ones[at], others[at], min_percent)
+    return similar
+
+
 def levenshtein(one: str, other: str) -> int:
     """The exact distance by bit-parallel dynamic programming (Myers, JACM 1999), one column per step."""
     for _ in range(2):
@@ -38,6 +65,55 @@ def levenshtein(one: str, other: str) -> int:
     return len(other) + rises.bit_count() - falls.bit_count()
 
 
+def _lower_bounds(shorter: np.ndarray, longer: np.ndarray, surplus: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """At most the distance of each pair, from ``reach`` or more of its first characters; 0 if few have that reach."""
+    bounds = np.zeros(len(reach), np.int64)
+    rounded = np.ceil(2 ** (np.ceil(2 * np.log2(np.maximum(reach, 16))) / 2)).astype(np.int64)
+    for columns in np.unique(rounded).tolist():
+        alike = np.flatnonzero(rounded == columns)
+        blocks = -(-(columns + int(surplus[alike].max())) // 64)
+        for pairs in np.array_split(alike, -(-len(alike) * 64 * blocks // CHARACTERS_AT_ONCE)):
+            if len(pairs) >= FEWEST_PAIRS:
+                across, down = _cells(shorter[pairs], columns), _cells(longer[pairs], 64 * blocks)
+                bounds[pairs] = _distances(across, down, columns + surplus[pairs])
+    return bounds
+
+
+def _cells(texts: np.ndarray, count: int) -> np.ndarray:
+    """A row for each of the first ``count`` characters: its cell in a table that has 64 for each text.
+
+    Texts are cut or padded, and characters share cells. Neither raises a distance.
+    """
+    characters = texts.astype(f"U{count}").view(np.uint32).reshape(-1, count).astype(np.uint8) & 63
+    return np.ascontiguousarray(characters.T) + 64 * np.arange(len(texts))
+
+
+def _distances(across: np.ndarray, down: np.ndarray, heights: np.ndarray) -> np.ndarray:
+    """Myers's algorithm for many pairs: all of ``across`` against the first ``heights`` characters of ``down``.
+
+    Each block of 64 rows runs one column behind the block above it, so that all blocks advance together.
+    """
+    one, last = np.uint64(1), np.uint64(63)
+    blocks = np.arange(len(down) // 64)[:, None]
+    tables, places = 64 * len(heights) * blocks, np.zeros(down.size, np.uint64)
+    for bit in range(64):
+        places[tables + down[bit::64]] |= np.uint64(1 << bit)
+    all_falls, gains_above, losses_above = np.zeros((3, len(blocks) + 1, len(heights)), np.uint64)
+    all_rises, gains_above[0] = ~all_falls, one
+    for step in range(len(across) + len(blocks) - 1):
+        start, end = max(step + 1 - len(across), 0), min(step + 1, len(blocks))
+        busy, below = slice(start, end), slice(start + 1, end + 1)
+        rises, falls = all_rises[busy], all_falls[busy]
+        matches = places.take(tables[busy] + across[step + 1 - end : step + 1 - start][::-1]) | losses_above[busy]
+        level = (((matches & rises) + rises) ^ rises) | matches | falls
+        gains, losses = falls | ~(level | rises), level & rises
+        gained, lost = gains << one | gains_above[busy], losses << one | losses_above[busy]
+        gains_above[below], losses_above[below] = gains >> last, losses >> last
+        all_rises[busy], all_falls[busy] = lost | ~(level | gained), level & gained
+    counted = (one << np.clip(heights - 64 * blocks, 0, 64).astype(np.uint64)) - one
+    return len(across) + (bit_counts(all_rises[:-1] & counted) - bit_counts(all_falls[:-1] & counted)).sum(axis=0)
+
+
 def _word_alignment_cost(one: str, other: str, allowed: int) -> int:
     """The cost of one way to edit: keep equal words and rewrite what lies between. Stops beyond ``allowed``."""
     left, right = one.split(" "), other.split(" ")

@@ -9,11 +9,12 @@ edit similarity, and each connected group of lines keeps its first occurrence.
 No dissimilar lines are linked. Similar ones are always linked if they differ in one word or are very
 short, and otherwise with a high probability, which falls as edits get many and evenly scattered.
 
-Copies of a line are merged before anything is joined. Only candidates have their text shuffled, and
-documents are shuffled once, to be rewritten.
+Lines are normalised once, and copies are merged before anything is joined. Chance candidates grow faster
+than the corpus, so pairs get their texts in portions, each of which gives its disk back before the next.
+Documents are shuffled once, to be rewritten, and by then the search has left nothing on disk.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -24,22 +25,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.llm.arrays import let
-from calibrant.llm.batches import Columns, map_texts, to_lists
+from calibrant.llm.batches import Columns, map_texts, to_binaries
 from calibrant.llm.bloom import bloom_filter
 from calibrant.llm.corpus import document_key, keyed_once, seniority
-from calibrant.llm.edit_distance import are_similar
+from calibrant.llm.edit_distance import which_are_similar
+from calibrant.llm.line_buckets import meetings
 from calibrant.llm.line_keys import Postings, searches
-from calibrant.llm.linking import across_labels, label_by_links, with_leaders
-from calibrant.llm.steps import store
-from calibrant.llm.words import NOT_ALPHANUMERIC, Lines, Words, mix, offsets_of, ranges
+from calibrant.llm.linking import across_labels, with_leaders
+from calibrant.llm.steps import store, store_outcome
+from calibrant.llm.words import NOT_ALPHANUMERIC, Lines, Words, combine, mix, offsets_of, ranges, run_sums
+from calibrant.operators.components import connected_components
 from calibrant.operators.joins import lookup
 from calibrant.operators.shaping import union_all
 
 TO_SPACES = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
-OCCURRENCES = "doc_key long, doc_id long, number int, line long, simhash long"
+OCCURRENCES = "doc_key long, doc_id long, number int, key long, simhash long, text string"
 LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 # A task sorts the postings of so many lines, some forty each, in memory.
 LINES_PER_TASK = 25_000
+# A portion of pairs carries this share of the characters of all distinct lines, or so many if that is more.
+PORTION_SHARE, SMALLEST_PORTION = 1 / 3, 2**26
 
 
 @dataclass(frozen=True)
@@ -64,12 +69,12 @@ class Fuzziness:
         if not (0 <= self.radius < self.blocks <= 64 and self.radius <= self.max_bits):
             raise ValueError(f"The radius must be below the number of blocks and at most max_bits: {self}")
 
-    def buckets(self, simhash: Column) -> Column:
-        """One row for each choice of blocks: the hash's bits there, and that choice's number elsewhere."""
+    def buckets(self, simhashes: np.ndarray) -> Postings:
+        """A posting for each hash and choice of blocks, made of the hash's bits there and that choice's number."""
         blocks = [sum(1 << bit for bit in range(first, 64, self.blocks)) for first in range(self.blocks)]
         masks = np.array([sum(chosen) for chosen in combinations(blocks, self.blocks - self.radius)], np.uint64)
-        keys = [F.xxhash64(simhash.bitwiseAND(mask), F.lit(n)) for n, mask in enumerate(masks.view(np.int64).tolist())]
-        return F.explode(F.array(*keys)).alias("bucket")
+        keys = combine(mix(simhashes.view(np.uint64)[:, None] & masks), np.arange(len(masks)))
+        return np.repeat(np.arange(len(simhashes)), len(masks)), keys.ravel()
 
     def are_close(self, one: Column, other: Column) -> Column:
         return F.bit_count(one.bitwiseXOR(other)) <= self.max_bits
@@ -83,7 +88,8 @@ def deduplicate_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> Da
     null and empty texts come back as they are. Lines of any length are compared whole. Rows equal in
     id and text are one document and come back once, and no rows give no rows.
     """
-    staying = store(_staying_lines(docs.select(document_key().alias("doc_key"), "doc_id", "text"), fuzziness))
+    texts = docs.select(document_key().alias("doc_key"), "doc_id", "text")
+    staying = store_outcome(lambda: _staying_lines(texts, fuzziness))
     kept, parts = F.coalesce("kept", F.array()), F.col("parts")
     n_parts = F.coalesce(F.array_size(parts), F.lit(1)).cast("long")
     rewritten = let(parts, lambda all_parts: F.array_join(F.transform(kept, lambda number: all_parts[number]), "\n"))
@@ -126,137 +132,120 @@ def normalized_words(texts: pa.Array) -> Words:
 
 
 def _fingerprint(batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Each line, normalised, with a ``key`` that its copies share. A line without words is no copy of another."""
     words = normalized_words(batch["text"])
     lines = words.lines()
+    doc_keys = batch["doc_key"].to_numpy()[lines.owners]
+    places = combine(doc_keys.view(np.uint64), lines.numbers)
     yield {
-        "doc_key": batch["doc_key"].take(lines.owners),
+        "doc_key": doc_keys,
         "doc_id": batch["doc_id"].take(lines.owners),
         "number": lines.numbers,
-        "line": pa.array(words.sequence_hashes(lines.offsets).view(np.int64), mask=np.diff(lines.offsets) == 0),
+        "key": np.where(np.diff(lines.offsets) == 0, places, words.sequence_hashes(lines.offsets)),
         "simhash": simhashes(words, lines.offsets),
+        "text": _normalized_lines(words, lines),
     }
 
 
+def _normalized_lines(words: Words, lines: Lines) -> pa.Array:
+    """The words of each line with one space between them."""
+    data, counts = np.frombuffer(words.data.translate(TO_SPACES), np.uint8), np.diff(lines.offsets)
+    kept = data != ord(" ")
+    kept[words.ends] = True
+    kept[words.ends[lines.offsets[1:][counts > 0] - 1]] = False
+    sizes = run_sums(words.ends - words.starts, lines.offsets) + np.maximum(counts - 1, 0)
+    return to_binaries(pc.filter(data, kept).to_numpy(), sizes).view(pa.string())
+
+
 def _staying_lines(texts: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     """For each document that has any, the numbers of the lines that are ``kept``, and how many of them are blank."""
-    occurrences = store(map_texts(texts, _fingerprint, OCCURRENCES))
-    copies = occurrences.where("line IS NOT NULL").groupBy("line", "simhash")
-    lines = store(copies.agg(F.min(seniority("number")).alias("first"), F.count("*").alias("n")))
-    firsts = lines.join(_later_variants(lines, texts.drop("doc_id"), fuzziness), "line", "left_anti")
-    blanks = occurrences.where("line IS NULL").select("doc_key", "number", F.lit(True).alias("is_blank")).distinct()
-    staying = blanks.union(firsts.select("first.doc_key", "first.number", F.lit(False))).groupBy("doc_key")
-    return staying.agg(F.sort_array(F.collect_list("number")).alias("kept"), F.count_if("is_blank").alias("n_blank"))
+    copies = map_texts(texts, _fingerprint, OCCURRENCES).groupBy("key", "simhash")
+    merged = copies.agg(F.min(seniority("number")).alias("first"), F.count("*").alias("n"), F.min("text").alias("text"))
+    ids_and_sizes = {"line": F.monotonically_increasing_id(), "size": F.length("text").cast("long")}
+    lines = store(merged.drop("key").withColumns(ids_and_sizes))
+    firsts = lines.join(_later_variants(lines.where("size > 0"), fuzziness), "line", "left_anti")
+    kept, n_blank = F.sort_array(F.collect_list("first.number")), F.count_if(F.col("size") == 0)
+    return firsts.groupBy(F.col("first.doc_key").alias("doc_key")).agg(kept.alias("kept"), n_blank.alias("n_blank"))
 
 
-def _later_variants(lines: DataFrame, texts: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+def _later_variants(lines: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     """The distinct lines that are connected with a line that occurs before them."""
 
     def postings(rows: DataFrame, first_field: Column) -> DataFrame:
-        def entry(simhash: Column) -> Column:
-            return F.struct(first_field, "line", "size", simhash.alias("simhash")).alias("entry")
-
-        by_simhash = rows.select(fuzziness.buckets(F.col("simhash")), entry(F.col("simhash")))
-        # In the other buckets all entries carry the same SimHash, so that it turns no pair away.
-        return by_simhash.union(shared.join(rows, "line").select("bucket", entry(F.lit(0).cast("long"))))
+        return rows.select("bucket", F.struct(first_field, "line", "size", "simhash").alias("entry"))
 
     def compatible(one: Column, other: Column) -> Column:
         sizes = one["size"], other["size"]
         sizes_fit = 100 * F.least(*sizes) >= fuzziness.min_percent * F.greatest(*sizes)
         return (one["line"] != other["line"]) & sizes_fit & fuzziness.are_close(one["simhash"], other["simhash"])
 
-    n_lines = lines.agg(F.sum("n")).first()[0] or 0
-    tasks = max(-(-n_lines // LINES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
-    shared = union_all([store(_shared_buckets(texts, search, tasks)) for search in searches(fuzziness.min_percent)])
-    found = _with_neighbours(lines, fuzziness).select("line").union(shared.select("line")).distinct()
-    candidates = store(lines.join(found, "line", "left_semi"))
-    spelled = store(_spell(candidates, texts))
-    candidates = store(candidates.join(spelled.select("line", F.length("text").cast("long").alias("size")), "line"))
-    led = with_leaders(postings(candidates, (-F.col("n")).alias("rank")), compatible)
-    seeds = _verify(led.select("entry.line", "leader.line").toDF("one", "other"), spelled, fuzziness.min_percent)
-    labelled = store(label_by_links(candidates, "line", seeds))
-
-    crossing = across_labels(postings(labelled, F.col("label")), compatible)
-    crossing = crossing.select("one.line", "other.line", "one.label", "other.label").toDF("one", "other", "from", "to")
-    bridges = _verify(crossing, spelled, fuzziness.min_percent).select("from", "to")
-    grouped = store(label_by_links(labelled, "label", bridges))
+    def as_pairs(entries: DataFrame, *ends: str) -> DataFrame:
+        both = [F.struct(f"{end}.line", f"{end}.size") for end in ends]
+        lower, higher = F.least(*both), F.greatest(*both)
+        return entries.select(lower["line"], higher["line"], lower["size"]).toDF("line", "other", "size")
+
+    n_lines, n_characters = lines.agg(F.count("*"), F.sum("size")).first()
+    portion = max(int((n_characters or 0) * PORTION_SHARE), SMALLEST_PORTION)
+    found = _search(lines, n_lines, fuzziness)
+    crowded = store(found.where("bucket IS NOT NULL").drop("other").join(lines.select("line", "n"), "line"))
+
+    led = with_leaders(postings(crowded, (-F.col("n")).alias("rank")), compatible)
+    tried = store(as_pairs(led, "entry", "leader").distinct())
+    labels = connected_components(_verify(tried, lines, fuzziness.min_percent, portion)).toDF("line", "label")
+    labelled = store(lookup(crowded, labels, "line").withColumn("label", F.coalesce("label", "line")))
+
+    crossing = as_pairs(across_labels(postings(labelled, F.col("label")), compatible), "one", "other")
+    paired = _still_apart(found.where("bucket IS NULL").select("line", "other", "size").distinct(), labels)
+    bridges = _verify(store(crossing.union(paired).subtract(tried)), lines, fuzziness.min_percent, portion)
+    groups = connected_components(labels.union(bridges)).toDF("line", "label")
+    grouped = store(groups.join(lines.select("line", "first"), "line"))
     earliest = grouped.groupBy("label").agg(F.min_by("line", "first").alias("line"))
     return grouped.select("line").join(earliest, "line", "left_anti")
 
 
-def _with_neighbours(lines: DataFrame, fuzziness: Fuzziness) -> DataFrame:
-    """The lines that share a bucket with a close one. A semi join stops at the first, however full the bucket."""
-    one, other = F.col("one.simhash"), F.col("other.simhash")
-    hashes = lines.groupBy("simhash").count()
-    posted = hashes.select("simhash", fuzziness.buckets(F.col("simhash")))
-    meets = (F.col("one.bucket") == F.col("other.bucket")) & (one != other) & fuzziness.are_close(one, other)
-    near = posted.alias("one").join(posted.alias("other"), meets, "left_semi").select("simhash")
-    return lookup(lines, near.union(hashes.where("count > 1").select("simhash")).distinct(), "simhash", "left_semi")
+def _search(lines: DataFrame, n_lines: int, fuzziness: Fuzziness) -> DataFrame:
+    """The ``meetings`` in all kinds of buckets. Only the postings of one search are on disk at a time."""
+    tasks = max(-(-n_lines // LINES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
+    hashes, texts = (lines.select("line", "size", name) for name in ("simhash", "text"))
 
+    def by_simhash(batch: pa.RecordBatch) -> Postings:
+        return fuzziness.buckets(batch["simhash"].to_numpy())
 
-def _shared_buckets(texts: DataFrame, search: Callable[[list[str]], Postings], tasks: int) -> DataFrame:
-    """The distinct postings (bucket, line) of a search, for the buckets that hold more than one line.
+    found = [store(meetings(hashes, by_simhash, tasks, fuzziness.min_percent, fuzziness.max_bits))]
+    for search in searches(fuzziness.min_percent):
+        met = meetings(texts, lambda batch, search=search: search(batch["text"]), tasks, fuzziness.min_percent)
+        found.append(store(met))
+    return union_all(found)
 
-    Most buckets hold only one, so postings travel in bundles, which cost far less than a row each.
-    Within a task 32 bits name a bucket; the few that coincide only add candidates.
-    """
 
-    def post(batch: pa.RecordBatch) -> Iterator[Columns]:
-        words = normalized_words(batch["text"])
-        lines = words.lines()
-        worded = np.flatnonzero(np.diff(lines.offsets))
-        hashes, firsts = np.unique(words.sequence_hashes(lines.offsets)[worded], return_index=True)
-        if len(hashes):
-            owners, buckets = search(_normalized_lines(words, lines, worded[firsts]))
-            targets = (buckets % tasks).astype(np.min_scalar_type(tasks))
-            order = targets.argsort(kind="stable")
-            reached, counts = np.unique(targets, return_counts=True)
-            yield {
-                "task": reached.astype(np.int32),
-                "buckets": to_lists((buckets[order] >> 32).astype(np.int32), counts),
-                "lines": to_lists(hashes[owners[order]], counts),
-            }
-
-    def keep_shared(task: tuple, bundles: pa.Table) -> pa.Table:
-        buckets, lines = (pc.list_flatten(bundles[name]).to_numpy() for name in ("buckets", "lines"))
-        order = buckets.argsort()
-        buckets, lines = buckets[order], lines[order]
-        mixed = buckets[1:][(buckets[1:] == buckets[:-1]) & (lines[1:] != lines[:-1])]
-        names = buckets.astype(np.int64) + (task[0].as_py() << 32)
-        kept = pa.table({"bucket": names, "line": lines}).filter(pc.is_in(buckets, pa.array(mixed)))
-        return kept.group_by(kept.column_names, use_threads=False).aggregate([])
-
-    posted = map_texts(texts.select("text"), post, "task int, buckets array<int>, lines array<long>")
-    return posted.repartitionById(tasks, "task").groupBy("task").applyInArrow(keep_shared, "bucket long, line long")
-
-
-def _normalized_lines(words: Words, lines: Lines, chosen: np.ndarray) -> list[str]:
-    spans = map(slice, lines.starts[chosen].tolist(), lines.ends[chosen].tolist())
-    return [b" ".join(words.data[span].translate(TO_SPACES).split()).decode() for span in spans]
-
-
-def _spell(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """The normalised ``text`` of each candidate ``line``, from the documents in which they first occur."""
-    wanted = bloom_filter(candidates.select(F.explode(F.array("first.doc_key", "line"))))
-
-    def spell(batch: pa.RecordBatch) -> Iterator[Columns]:
-        words = normalized_words(batch["text"].take(wanted(batch["doc_key"].to_numpy())))
-        lines = words.lines()
-        hashes = words.sequence_hashes(lines.offsets)
-        chosen = wanted(hashes)
-        yield {"line": hashes[chosen], "text": _normalized_lines(words, lines, chosen)}
-
-    return map_texts(texts, spell, "line long, text string").distinct()
-
-
-def _verify(pairs: DataFrame, spelled: DataFrame, min_percent: int) -> DataFrame:
-    """The distinct pairs whose lines ``one`` and ``other`` have the edit similarity."""
-    names, spelled_pairs = pairs.columns, pairs.distinct()
-    for end in ("other", "one"):
-        spelled_pairs = lookup(spelled_pairs, spelled.toDF(end, f"{end}_text"), end, "inner")
+def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs whose lines are not known to have one label. No other pair can join two groups."""
+    labelled = pairs
+    for end in ("line", "other"):
+        labelled = lookup(labelled, labels.toDF(end, f"{end}_label"), end)
+    return labelled.where("coalesce(line_label, line) != coalesce(other_label, other)").select(pairs.columns)
+
+
+def _verify(pairs: DataFrame, lines: DataFrame, min_percent: int, portion: int) -> DataFrame:
+    """Those of the stored ``pairs`` that have the edit similarity, about ``portion`` of their ``size`` at a time."""
+    count = -(-(pairs.agg(F.sum("size")).first()[0] or 0) // portion)
+    ends = pairs.select("line", "other")
+    portions = (ends.where(F.pmod(F.xxhash64("line", "other"), F.lit(count)) == turn) for turn in range(count))
+    return union_all([store(_similar_pairs(each, lines, min_percent)) for each in portions] or [ends])
+
+
+def _similar_pairs(pairs: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame:
+    wanted = bloom_filter(pairs.select(F.explode(F.array(F.xxhash64("line"), F.xxhash64("other")))))
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.select(["line", "text"]).take(wanted(batch["key"].to_numpy())) for batch in batches)
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = zip(batch["one_text"].to_pylist(), batch["other_text"].to_pylist())
-            yield batch.select(names).filter([are_similar(one, other, min_percent) for one, other in both])
+            both = batch["line_text"].to_pylist(), batch["other_text"].to_pylist()
+            yield batch.select(["line", "other"]).filter(which_are_similar(*both, min_percent))
 
-    return spelled_pairs.mapInArrow(similar, pairs.schema)
+    spelled = lines.select("line", "text", F.xxhash64("line").alias("key")).mapInArrow(thin, "line long, text string")
+    for end in ("other", "line"):
+        pairs = lookup(pairs, spelled.toDF(end, f"{end}_text"), end, "inner")
+    return pairs.mapInArrow(similar, "line long, other long")

@@ -11,9 +11,11 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from calibrant.llm.words import FIRST_BYTES, Words, combine, mix, offsets_of, ranges, run_sums
 
+Texts = pa.StringArray | list[str]
 Postings = tuple[np.ndarray, np.ndarray]
 
 # Draws lie in a grid, and a band is a straight line down it. With a prime width two bands share at most one draw.
@@ -25,33 +27,33 @@ LONG_LINE_WORDS, WORD_CLASSES = 24, 4
 MAX_REMAINDERS = 1000
 
 
-def searches(min_percent: int) -> list[Callable[[list[str]], Postings]]:
+def searches(min_percent: int) -> list[Callable[[Texts], Postings]]:
     """All kinds of buckets, in portions of some forty a line that can be searched one after the other."""
 
-    def for_small_edits(lines: list[str]) -> Postings:
+    def for_small_edits(lines: Texts) -> Postings:
         return _united([remainders(lines, min_percent), *(gram_bands(lines, *plan) for plan in GRAMS_OF_SHORT_LINES)])
 
     return [word_bands, lambda lines: gram_bands(lines, *GRAMS_OF_ALL_LINES), for_small_edits]
 
 
-def word_bands(lines: list[str]) -> Postings:
+def word_bands(lines: Texts) -> Postings:
     """MinHash bands of words, for edits of many words. A word weighs its length, as it does in the edit distance."""
     words = Words(pa.array(lines))
     lightness = (1 / (words.ends - words.starts)).astype(np.float32)
     return _bands(np.arange(len(lines)), words.hashes, words.counts, WORDS_PER_BAND, lightness)
 
 
-def gram_bands(lines: list[str], width: int, band: int, longest: float) -> Postings:
+def gram_bands(lines: Texts, width: int, band: int, longest: float) -> Postings:
     """MinHash bands of byte n-grams, for edits inside words and for scripts without spaces."""
-    encoded = [f" {line} ".encode() for line in lines]
-    data, sizes = b"".join([*encoded, bytes(8)]), np.array(list(map(len, encoded)))
+    spaced = pc.binary_join_element_wise("", pa.array(lines), "", " ")
+    data, sizes = spaced.buffers()[2].to_pybytes() + bytes(8), pc.binary_length(spaced).to_numpy()
     blocks = np.ndarray(len(data) - 7, "<u8", data, strides=1)
     chosen = np.flatnonzero((sizes >= width) & (sizes <= longest))
     counts = sizes[chosen] - width + 1
     return _bands(chosen, mix(blocks[ranges(offsets_of(sizes)[chosen], counts)] & FIRST_BYTES[width]), counts, band)
 
 
-def remainders(lines: list[str], min_percent: int) -> Postings:
+def remainders(lines: Texts, min_percent: int) -> Postings:
     """What is left of lines after deletions, so that two kinds of similar lines always meet.
 
     These are lines that differ in one changed, added or dropped word, and lines so short that all
@@ -98,12 +100,13 @@ def _without_two_classes(words: Words) -> list[Postings]:
     return [(chosen, sum(kept)) for kept in combinations(sums, WORD_CLASSES - 2)]
 
 
-def _without_characters(lines: list[str], min_percent: int) -> list[Postings]:
+def _without_characters(lines: Texts, min_percent: int) -> list[Postings]:
     """Similar lines have a subsequence in common that is ``min_percent`` percent of the longer one."""
-    sizes, found = np.array(list(map(len, lines))), []
+    lines = pa.array(lines)
+    sizes, found = pc.utf8_length(lines).to_numpy(), []
     for size, kept in _kept_places(min_percent):
         if len(chosen := np.flatnonzero(sizes == size)):
-            characters = np.array([list(map(ord, lines[at])) for at in chosen], np.uint64)
+            characters = np.array([list(map(ord, line)) for line in lines.take(chosen).to_pylist()], np.uint64)
             buckets = np.ones((len(chosen), len(kept)), np.uint64)
             for places in kept.T:
                 buckets = combine(buckets, characters[:, places])

@@ -28,6 +28,11 @@ def combine(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return mix(hashes + numbers.astype(np.uint64) * GOLDEN)
 
 
+def bit_counts(values: np.ndarray) -> np.ndarray:
+    """How many bits each 64-bit value has set."""
+    return np.bitwise_count(values.view(np.uint64)).astype(np.int64)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs begins, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

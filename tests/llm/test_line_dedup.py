@@ -1,3 +1,4 @@
+import random
 import re
 from itertools import combinations
 
@@ -6,7 +7,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from calibrant.llm.edit_distance import are_similar, levenshtein
+from calibrant.llm import line_dedup
+from calibrant.llm.edit_distance import are_similar, levenshtein, which_are_similar
+from calibrant.llm.line_buckets import meetings, pairs_within
 from calibrant.llm.line_dedup import Fuzziness, deduplicate_lines, normalized_words, remove_repeated_lines, simhashes
 from calibrant.llm.line_keys import remainders
 from calibrant.llm.words import mix
@@ -65,6 +68,22 @@ def test_edit_similarity_is_exact(one, other, percent):
     assert are_similar(one, other, percent) == (100 * distance <= (100 - percent) * max(len(one), len(other)))
 
 
+def test_pairs_compared_together_get_the_verdicts_that_they_get_alone():
+    # The garbled lines are made up for this test.
+    chance = random.Random(1)
+
+    def garbled(line):
+        rate = chance.random() / 2
+        return "".join(chance.choice(["", "é", "😀", f"{old}z"]) if chance.random() < rate else old for old in line)
+
+    ones = [" ".join(words(seed, seed % 90)) for seed in range(1500)]
+    others = list(map(garbled, ones))
+    for percent in (0, 70, 80, 90, 100):
+        expected = [are_similar(one, other, percent) for one, other in zip(ones, others)]
+        assert which_are_similar(ones, others, percent).tolist() == expected
+    assert which_are_similar([], [], 80).tolist() == []
+
+
 def test_simhash_is_the_majority_of_distinct_words():
     lines = ["", "a", "a a b", " ".join(words(1, 255)), "--", " ".join(words(2, 3000))]
     found = normalized_words(pa.array(lines))
@@ -100,6 +119,35 @@ def test_lines_are_grouped_however_far_apart_their_simhashes_are(spark):
     assert_same_rows(deduplicate_lines(documents(spark, rows)).select("doc.doc_id", "text").collect(), expected)
 
 
+def test_pairs_get_their_texts_in_portions_and_no_link_is_lost(spark, monkeypatch):
+    lines = [" ".join(words(seed, 30)) for seed in range(60)]
+    rows = list(enumerate([*lines, *(edited(line, 1, at + 1) for at, line in enumerate(lines))]))
+    portions, verify = [], line_dedup._similar_pairs
+
+    def counted(pairs, *arguments):
+        portions.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "SMALLEST_PORTION", 1)
+    monkeypatch.setattr(line_dedup, "_similar_pairs", counted)
+    expected, links = expected_texts(rows, Fuzziness())
+    assert_same_rows(deduplicate_lines(documents(spark, rows)).select("doc.doc_id", "text").collect(), expected)
+    assert max(portions) < links <= sum(portions)
+
+
+def test_a_bucket_is_given_as_its_pairs_unless_they_far_outnumber_its_members():
+    one, other, crowded = pairs_within(np.repeat([-4, 0, 7, 9], [1, 3, 40, 2]), lambda one, other: other != 2)
+    assert sorted(zip(one.tolist(), other.tolist())) == [(1, 3), (2, 3), (44, 45)]
+    assert crowded.tolist() == list(range(4, 44))
+
+
+def test_packed_postings_keep_ids_and_sizes_of_more_than_16_bits_together(spark):
+    sizes = {0: 10, 65_535: 12, 65_536: 60_000, 2**40: 70_000, 2**40 + 1: 500}
+    lines = spark.createDataFrame(list(sizes.items()), "line long, size long").coalesce(1)
+    found = meetings(lines, lambda batch: (np.arange(len(batch)), np.zeros(len(batch), np.uint64)), 2, 80)
+    assert_same_rows(found.select("line", "other").collect(), [(0, 65_535), (65_536, 2**40)])
+
+
 def share_a_remainder(one, other, percent=80):
     owners, buckets = remainders([one, other], percent)
     return bool(set(buckets[owners == 0]) & set(buckets[owners == 1]))
