@@ -7,6 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from calibrant import storage
 from calibrant.llm import line_dedup
 from calibrant.llm.edit_distance import are_similar, levenshtein, which_are_similar
 from calibrant.llm.line_buckets import meetings, pairs_within
@@ -135,6 +136,19 @@ def test_pairs_get_their_texts_in_portions_and_no_link_is_lost(spark, monkeypatc
     assert max(portions) < links <= sum(portions)
 
 
+def test_only_the_staying_lines_remain_on_disk_when_documents_are_rewritten(spark, monkeypatch, tmp_path):
+    def steps():
+        return set(storage.glob(spark, str(tmp_path), "calibrant/step-*"))
+
+    monkeypatch.setattr(storage, "shared_folder", lambda session: str(tmp_path))
+    before, rows = steps(), [(1, prose(1)), (2, f"{edited(prose(1), 1, 1)}\n{prose(2)}")]
+    with storage.temporary_steps():
+        result = remove_repeated_lines(documents(spark, rows))
+        assert len(steps() - before) == 1
+        assert_same_rows(result.select("doc_id", "text").collect(), expected_texts(rows, Fuzziness())[0])
+    assert steps() == before
+
+
 def test_a_bucket_is_given_as_its_pairs_unless_they_far_outnumber_its_members():
     one, other, crowded = pairs_within(np.repeat([-4, 0, 7, 9], [1, 3, 40, 2]), lambda one, other: other != 2)
     assert sorted(zip(one.tolist(), other.tolist())) == [(1, 3), (2, 3), (44, 45)]
