@@ -1,15 +1,18 @@
 """Deciding whether two strings are within a Levenshtein distance, in near-linear time when they are close."""
 
+import sys
 from os.path import commonprefix
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from calibrant.llm.words import bit_counts
+from calibrant.llm.words import bit_counts, offsets_of
 
 # How many words the quick alignment skips, on both sides together, to get back in step.
 LOOKAHEAD = 12
 # Comparing pairs side by side pays from so many pairs of about one size, and takes so many characters at once.
-FEWEST_PAIRS, CHARACTERS_AT_ONCE = 16, 2**18
+FEWEST_PAIRS, CHARACTERS_AT_ONCE = 16, 2**19
+CELLS, TEXTS_AT_ONCE = 128, 256
 
 
 def are_similar(one: str, other: str, min_percent: int) -> bool:
@@ -27,24 +30,87 @@ def are_similar(one: str, other: str, min_percent: int) -> bool:
 
 
 def which_are_similar(ones: list[str], others: list[str], min_percent: int) -> np.ndarray:
-    """``are_similar`` for many pairs. Most dissimilar ones are turned away together, by a bound on their distance."""
-    texts = np.array([ones, others], object)
-    sizes = np.array([list(map(len, side)) for side in (ones, others)], np.int64)
-    shorter, longer = np.where(sizes[0] <= sizes[1], texts, texts[::-1])
-    least, most = np.sort(sizes, axis=0)
-    surplus, allowed = most - least, most * (100 - min_percent) // 100
-
-    def bounds(pairs: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        return _lower_bounds(shorter[pairs], longer[pairs], surplus[pairs], reach[pairs])
-
-    similar, left = np.zeros(len(ones), bool), np.flatnonzero(surplus <= allowed)
-    of_starts = bounds(left, np.minimum(2 * allowed, least))
-    for at in left[2 * of_starts <= (allowed + surplus)[left]]:
-        similar[at] = _word_alignment_cost(ones[at], others[at], int(allowed[at])) <= allowed[at]
-    left = left[(of_starts <= allowed[left]) & ~similar[left]]
-    for at in left[bounds(left, least) <= allowed[left]]:
-        similar[at] = are_similar(ones[at], others[at], min_percent)
-    return similar
+    """``are_similar`` for many pairs."""
+    return Spellings([*ones, *others]).similar(np.arange(2 * len(ones)).reshape(2, -1), min_percent)
+
+
+class Spellings:
+    """Texts with a small number, its cell, for each character, so that many pairs can be compared side by side.
+
+    Where cells run out, characters share them. That raises no distance, and what passes is compared again.
+    """
+
+    def __init__(self, texts: list[str]):
+        self.texts = texts
+        self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.offsets = offsets_of(self.sizes)
+        # Windows of any width that is needed fit behind the start of the last text.
+        self.cells = np.zeros(self.offsets[-1] + 3 * self.sizes.max(initial=0) + 128, np.uint8)
+        known, taken = np.zeros(sys.maxunicode + 1, np.uint8), 1
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            joined = "".join(texts[first : first + TEXTS_AT_ONCE])
+            points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
+            if not (cells := known.take(points)).all():
+                new = np.unique(points[cells == 0])
+                numbers, taken = taken + np.arange(len(new)), taken + len(new)
+                known[new] = np.where(numbers < CELLS, numbers, CELLS + numbers % CELLS)
+                cells = known.take(points)
+            self.cells[self.offsets[first] :][: len(cells)] = cells
+        self.shares_cells = np.zeros(len(texts), bool)
+        self.shares_cells[self.offsets.searchsorted(np.flatnonzero(self.cells >= CELLS), "right") - 1] = True
+        self.cells &= CELLS - 1
+        self.n_cells = min(taken, CELLS)
+
+    def similar(self, pairs: np.ndarray, min_percent: int) -> np.ndarray:
+        """``are_similar`` for two rows of indexes of texts."""
+        pairs = np.where(np.less_equal(*self.sizes[pairs]), pairs, pairs[::-1])
+        least, most = self.sizes[pairs]
+        surplus, allowed = most - least, most * (100 - min_percent) // 100
+
+        # Equal starts and ends cost nothing.
+        skipped = _equal_starts(self.cells, self.offsets[pairs], least)
+        starts, rest = self.offsets[pairs] + skipped, least - skipped
+        rest -= _equal_starts(self.cells[::-1], len(self.cells) - self.offsets[pairs + 1], rest)
+
+        def bounds(chosen: np.ndarray, reach: np.ndarray) -> np.ndarray:
+            return self._bounds(starts[:, chosen], *(each[chosen] for each in (rest, surplus, allowed, reach)))
+
+        # Dropping equally long ends never raises the distance, and unrelated texts fail on what is left.
+        similar, is_open = surplus <= allowed, rest + surplus > allowed
+        long = np.flatnonzero(similar & is_open & (rest > 3 * allowed))
+        similar[long] = bounds(long, 2 * allowed) <= allowed[long]
+        left = np.flatnonzero(similar & is_open)
+        distances = bounds(left, rest)
+        similar[left] = distances <= allowed[left]
+
+        is_unsure = self.shares_cells[pairs].any(axis=0)
+        is_unsure[left[distances < 0]] = True
+        for at in np.flatnonzero(similar & is_unsure):
+            similar[at] = are_similar(self.texts[pairs[0, at]], self.texts[pairs[1, at]], min_percent)
+        return similar
+
+    def _bounds(
+        self, starts: np.ndarray, least: np.ndarray, surplus: np.ndarray, allowed: np.ndarray, reach: np.ndarray
+    ) -> np.ndarray:
+        """The distance of ``reach`` or more first characters of each pair, if within ``allowed``; -1 if few have it."""
+        bounds = np.full(len(reach), -1)
+        rounded = np.ceil(2 ** (np.ceil(2 * np.log2(np.maximum(reach, 16))) / 2)).astype(np.int64)
+        for columns in np.unique(rounded).tolist():
+            alike = np.flatnonzero(rounded == columns)
+            alike = alike[surplus[alike].argsort()]
+            rows = -(-(columns + int(surplus[alike[-1]])) // 64) * 64
+            for pairs in np.array_split(alike, -(-len(alike) * rows // CHARACTERS_AT_ONCE)):
+                if len(pairs) >= FEWEST_PAIRS:
+                    across = self._cut(starts[0, pairs], least[pairs], columns)
+                    down = self._cut(starts[1, pairs], least[pairs] + surplus[pairs], rows)
+                    bounds[pairs] = _distances(across, down, surplus[pairs], allowed[pairs], self.n_cells)
+        return bounds
+
+    def _cut(self, starts: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
+        """A row for each of the first ``count`` cells of spans. Padding both of a pair alike keeps its distance."""
+        spans = sliding_window_view(self.cells, count)[starts]
+        spans *= sliding_window_view(np.arange(2 * count) < count, count)[np.maximum(count - sizes, 0)]
+        return np.ascontiguousarray(spans.T)
 
 
 def levenshtein(one: str, other: str) -> int:
@@ -65,53 +131,61 @@ def levenshtein(one: str, other: str) -> int:
     return len(other) + rises.bit_count() - falls.bit_count()
 
 
-def _lower_bounds(shorter: np.ndarray, longer: np.ndarray, surplus: np.ndarray, reach: np.ndarray) -> np.ndarray:
-    """At most the distance of each pair, from ``reach`` or more of its first characters; 0 if few have that reach."""
-    bounds = np.zeros(len(reach), np.int64)
-    rounded = np.ceil(2 ** (np.ceil(2 * np.log2(np.maximum(reach, 16))) / 2)).astype(np.int64)
-    for columns in np.unique(rounded).tolist():
-        alike = np.flatnonzero(rounded == columns)
-        blocks = -(-(columns + int(surplus[alike].max())) // 64)
-        for pairs in np.array_split(alike, -(-len(alike) * 64 * blocks // CHARACTERS_AT_ONCE)):
-            if len(pairs) >= FEWEST_PAIRS:
-                across, down = _cells(shorter[pairs], columns), _cells(longer[pairs], 64 * blocks)
-                bounds[pairs] = _distances(across, down, columns + surplus[pairs])
-    return bounds
-
-
-def _cells(texts: np.ndarray, count: int) -> np.ndarray:
-    """A row for each of the first ``count`` characters: its cell in a table that has 64 for each text.
-
-    Texts are cut or padded, and characters share cells. Neither raises a distance.
-    """
-    characters = texts.astype(f"U{count}").view(np.uint32).reshape(-1, count).astype(np.uint8) & 63
-    return np.ascontiguousarray(characters.T) + 64 * np.arange(len(texts))
+def _equal_starts(cells: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For two rows of ``starts``, how many cells from there are equal, up to ``limits``."""
+    counts, active, width = np.zeros_like(limits), np.flatnonzero(limits), 4
+    while len(active):
+        places = (starts[:, active] + counts[active])[..., None] + np.arange(width)
+        differ = np.not_equal(*cells[np.minimum(places, len(cells) - 1, out=places)])
+        has_ended = differ.any(axis=1)
+        counts[active] += np.where(has_ended, differ.argmax(axis=1), width)
+        active = active[~has_ended & (counts[active] < limits[active])]
+        width = min(2 * width, CHARACTERS_AT_ONCE // (len(active) + 1) + 1)
+    return np.minimum(counts, limits)
 
 
-def _distances(across: np.ndarray, down: np.ndarray, heights: np.ndarray) -> np.ndarray:
-    """Myers's algorithm for many pairs: all of ``across`` against the first ``heights`` characters of ``down``.
+def _distances(
+    across: np.ndarray, down: np.ndarray, surplus: np.ndarray, allowed: np.ndarray, n_cells: int
+) -> np.ndarray:
+    """Myers's algorithm for many pairs: all of ``across`` against ``surplus`` more characters of ``down``.
 
     Each block of 64 rows runs one column behind the block above it, so that all blocks advance together.
+    It runs only where it holds a diagonal that ``allowed`` edits can pass (Ukkonen, 1985), so distances
+    within ``allowed`` are exact and the others may come out larger.
     """
     one, last = np.uint64(1), np.uint64(63)
-    blocks = np.arange(len(down) // 64)[:, None]
-    tables, places = 64 * len(heights) * blocks, np.zeros(down.size, np.uint64)
+    columns, count = across.shape
+    blocks = np.arange(len(down) // 64)
+    tables = n_cells * np.arange(len(blocks) * count).reshape(-1, count)
+    places = np.zeros(n_cells * tables.size, np.uint64)
     for bit in range(64):
-        places[tables + down[bit::64]] |= np.uint64(1 << bit)
-    all_falls, gains_above, losses_above = np.zeros((3, len(blocks) + 1, len(heights)), np.uint64)
-    all_rises, gains_above[0] = ~all_falls, one
-    for step in range(len(across) + len(blocks) - 1):
-        start, end = max(step + 1 - len(across), 0), min(step + 1, len(blocks))
+        np.add.at(places, (tables + down[bit::64]).ravel(), np.uint64(1 << bit))
+
+    # One diagonal more lets neighbouring blocks overlap even where no edit is allowed.
+    ahead, behind = int((allowed - surplus).max()) // 2 + 1, int((allowed + surplus).max()) // 2
+    firsts = np.clip(64 * blocks - behind, 0, columns) + blocks
+    stops = np.minimum(64 * (blocks + 1) + ahead, columns) + blocks
+    steps = np.arange(stops[-1])
+    spans = zip(stops.searchsorted(steps, "right").tolist(), firsts.searchsorted(steps, "right").tolist())
+
+    all_falls, gains_above, losses_above = np.zeros((3, len(blocks) + 1, count), np.uint64)
+    all_rises, gains_above[:] = ~all_falls, one
+    for step, (start, end) in enumerate(spans):
+        if start == end:
+            continue
         busy, below = slice(start, end), slice(start + 1, end + 1)
         rises, falls = all_rises[busy], all_falls[busy]
         matches = places.take(tables[busy] + across[step + 1 - end : step + 1 - start][::-1]) | losses_above[busy]
         level = (((matches & rises) + rises) ^ rises) | matches | falls
         gains, losses = falls | ~(level | rises), level & rises
         gained, lost = gains << one | gains_above[busy], losses << one | losses_above[busy]
-        gains_above[below], losses_above[below] = gains >> last, losses >> last
-        all_rises[busy], all_falls[busy] = lost | ~(level | gained), level & gained
-    counted = (one << np.clip(heights - 64 * blocks, 0, 64).astype(np.uint64)) - one
-    return len(across) + (bit_counts(all_rises[:-1] & counted) - bit_counts(all_falls[:-1] & counted)).sum(axis=0)
+        np.right_shift(gains, last, out=gains_above[below])
+        np.right_shift(losses, last, out=losses_above[below])
+        np.bitwise_or(lost, ~(level | gained), out=rises)
+        np.bitwise_and(level, gained, out=falls)
+        gains_above[start], losses_above[start] = one, 0
+    counted = (one << np.clip(columns + surplus - 64 * blocks[:, None], 0, 64).astype(np.uint64)) - one
+    return columns + (bit_counts(all_rises[:-1] & counted) - bit_counts(all_falls[:-1] & counted)).sum(axis=0)
 
 
 def _word_alignment_cost(one: str, other: str, allowed: int) -> int:

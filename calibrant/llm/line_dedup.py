@@ -11,6 +11,7 @@ short, and otherwise with a high probability, which falls as edits get many and
 
 Lines are normalised once, and copies are merged before anything is joined. Chance candidates grow faster
 than the corpus, so pairs get their texts in portions, each of which gives its disk back before the next.
+The pairs of crowded buckets are never listed: ``line_crowds`` compares their lines block by block.
 Documents are shuffled once, to be rewritten, and by then the search has left nothing on disk.
 """
 
@@ -30,8 +31,9 @@ from calibrant.llm.bloom import bloom_filter
 from calibrant.llm.corpus import document_key, keyed_once, seniority
 from calibrant.llm.edit_distance import which_are_similar
 from calibrant.llm.line_buckets import meetings
+from calibrant.llm.line_crowds import crowds, links_in_tiles, traffic, with_seats
 from calibrant.llm.line_keys import Postings, searches
-from calibrant.llm.linking import across_labels, with_leaders
+from calibrant.llm.linking import with_leaders
 from calibrant.llm.steps import store, store_outcome
 from calibrant.llm.words import NOT_ALPHANUMERIC, Lines, Words, combine, mix, offsets_of, ranges, run_sums
 from calibrant.operators.components import connected_components
@@ -170,34 +172,18 @@ def _staying_lines(texts: DataFrame, fuzziness: Fuzziness) -> DataFrame:
 
 def _later_variants(lines: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     """The distinct lines that are connected with a line that occurs before them."""
-
-    def postings(rows: DataFrame, first_field: Column) -> DataFrame:
-        return rows.select("bucket", F.struct(first_field, "line", "size", "simhash").alias("entry"))
-
-    def compatible(one: Column, other: Column) -> Column:
-        sizes = one["size"], other["size"]
-        sizes_fit = 100 * F.least(*sizes) >= fuzziness.min_percent * F.greatest(*sizes)
-        return (one["line"] != other["line"]) & sizes_fit & fuzziness.are_close(one["simhash"], other["simhash"])
-
-    def as_pairs(entries: DataFrame, *ends: str) -> DataFrame:
-        both = [F.struct(f"{end}.line", f"{end}.size") for end in ends]
-        lower, higher = F.least(*both), F.greatest(*both)
-        return entries.select(lower["line"], higher["line"], lower["size"]).toDF("line", "other", "size")
-
     n_lines, n_characters = lines.agg(F.count("*"), F.sum("size")).first()
     portion = max(int((n_characters or 0) * PORTION_SHARE), SMALLEST_PORTION)
     found = _search(lines, n_lines, fuzziness)
     crowded = store(found.where("bucket IS NOT NULL").drop("other").join(lines.select("line", "n"), "line"))
 
-    led = with_leaders(postings(crowded, (-F.col("n")).alias("rank")), compatible)
-    tried = store(as_pairs(led, "entry", "leader").distinct())
-    labels = connected_components(_verify(tried, lines, fuzziness.min_percent, portion)).toDF("line", "label")
-    labelled = store(lookup(crowded, labels, "line").withColumn("label", F.coalesce("label", "line")))
+    tried = store(_leader_pairs(crowded, fuzziness))
+    labels = store(connected_components(_verify(tried, lines, fuzziness.min_percent, portion)).toDF("line", "label"))
+    crossings = _links_in_crowds(store_outcome(lambda: _crowds(crowded, labels)), lines, fuzziness, portion)
 
-    crossing = as_pairs(across_labels(postings(labelled, F.col("label")), compatible), "one", "other")
     paired = _still_apart(found.where("bucket IS NULL").select("line", "other", "size").distinct(), labels)
-    bridges = _verify(store(crossing.union(paired).subtract(tried)), lines, fuzziness.min_percent, portion)
-    groups = connected_components(labels.union(bridges)).toDF("line", "label")
+    bridges = _verify(store(paired), lines, fuzziness.min_percent, portion)
+    groups = connected_components(labels.union(crossings).union(bridges)).toDF("line", "label")
     grouped = store(groups.join(lines.select("line", "first"), "line"))
     earliest = grouped.groupBy("label").agg(F.min_by("line", "first").alias("line"))
     return grouped.select("line").join(earliest, "line", "left_anti")
@@ -218,6 +204,36 @@ def _search(lines: DataFrame, n_lines: int, fuzziness: Fuzziness) -> DataFrame:
     return union_all(found)
 
 
+def _leader_pairs(crowded: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+    """Each line of a crowded bucket with the most frequent line there."""
+
+    def compatible(one: Column, other: Column) -> Column:
+        sizes = one["size"], other["size"]
+        sizes_fit = 100 * F.least(*sizes) >= fuzziness.min_percent * F.greatest(*sizes)
+        return (one["line"] != other["line"]) & sizes_fit & fuzziness.are_close(one["simhash"], other["simhash"])
+
+    entry = F.struct((-F.col("n")).alias("rank"), "line", "size", "simhash").alias("entry")
+    both = [F.struct(f"{end}.line", f"{end}.size") for end in ("entry", "leader")]
+    lower, higher = F.least(*both), F.greatest(*both)
+    led = with_leaders(crowded.select("bucket", entry), compatible)
+    return led.select(lower["line"], higher["line"], lower["size"]).toDF("line", "other", "size").distinct()
+
+
+def _crowds(crowded: DataFrame, labels: DataFrame) -> DataFrame:
+    return crowds(store(lookup(crowded.drop("n"), labels, "line").withColumn("label", F.coalesce("label", "line"))))
+
+
+def _links_in_crowds(crowded: DataFrame, lines: DataFrame, fuzziness: Fuzziness, portion: int) -> DataFrame:
+    """The links that join the labels of stored ``crowds``, with about ``portion`` characters under way at a time."""
+    weight = crowded.agg(F.sum(traffic())).first()[0] or 0
+    count, links = -(-weight // portion), []
+    for turn in range(count):
+        seated = with_seats(crowded, turn, count)
+        spelled = lookup(seated, _texts_of(seated.select("line"), lines), "line", "inner")
+        links.append(store(links_in_tiles(spelled, weight // count, fuzziness.min_percent, fuzziness.max_bits)))
+    return union_all(links or [crowded.select("line", "label")])
+
+
 def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     """The pairs whose lines are not known to have one label. No other pair can join two groups."""
     labelled = pairs
@@ -235,17 +251,22 @@ def _verify(pairs: DataFrame, lines: DataFrame, min_percent: int, portion: int)
 
 
 def _similar_pairs(pairs: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame:
-    wanted = bloom_filter(pairs.select(F.explode(F.array(F.xxhash64("line"), F.xxhash64("other")))))
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.select(["line", "text"]).take(wanted(batch["key"].to_numpy())) for batch in batches)
-
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = batch["line_text"].to_pylist(), batch["other_text"].to_pylist()
             yield batch.select(["line", "other"]).filter(which_are_similar(*both, min_percent))
 
-    spelled = lines.select("line", "text", F.xxhash64("line").alias("key")).mapInArrow(thin, "line long, text string")
+    spelled = _texts_of(pairs.select(F.explode(F.array("line", "other")).alias("line")), lines)
     for end in ("other", "line"):
         pairs = lookup(pairs, spelled.toDF(end, f"{end}_text"), end, "inner")
     return pairs.mapInArrow(similar, "line long, other long")
+
+
+def _texts_of(ids: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``text`` of each ``line`` in ``ids``, and of few others."""
+    wanted = bloom_filter(ids.select(F.xxhash64("line")))
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.select(["line", "text"]).take(wanted(batch["key"].to_numpy())) for batch in batches)
+
+    return lines.select("line", "text", F.xxhash64("line").alias("key")).mapInArrow(thin, "line long, text string")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from calibrant.llm.words import FIRST_BYTES, Words, combine, mix, offsets_of, ranges, run_sums
+from calibrant.llm.words import FIRST_BYTES, MULTIPLIERS, Words, combine, mix, offsets_of, ranges, run_sums
 
 Texts = pa.StringArray | list[str]
 Postings = tuple[np.ndarray, np.ndarray]
@@ -25,6 +25,8 @@ WORDS_PER_BAND = 6
 GRAMS_OF_ALL_LINES, GRAMS_OF_SHORT_LINES = (8, 4, np.inf), ((5, 5, 240), (4, 5, 80))
 LONG_LINE_WORDS, WORD_CLASSES = 24, 4
 MAX_REMAINDERS = 1000
+# These sizes keep working arrays in the processor's cache. No bucket depends on them.
+LONGEST_PIECE, FEATURES_AT_ONCE, GRAMS_AT_ONCE = 64, 2**16, 2**14
 
 
 def searches(min_percent: int) -> list[Callable[[Texts], Postings]]:
@@ -40,17 +42,21 @@ def word_bands(lines: Texts) -> Postings:
     """MinHash bands of words, for edits of many words. A word weighs its length, as it does in the edit distance."""
     words = Words(pa.array(lines))
     lightness = (1 / (words.ends - words.starts)).astype(np.float32)
-    return _bands(np.arange(len(lines)), words.hashes, words.counts, WORDS_PER_BAND, lightness)
+    halves = (words.hashes >> 32).astype(np.uint32)
+    return _bands(np.arange(len(lines)), halves, words.offsets[:-1], words.counts, WORDS_PER_BAND, lightness)
 
 
 def gram_bands(lines: Texts, width: int, band: int, longest: float) -> Postings:
     """MinHash bands of byte n-grams, for edits inside words and for scripts without spaces."""
-    spaced = pc.binary_join_element_wise("", pa.array(lines), "", " ")
-    data, sizes = spaced.buffers()[2].to_pybytes() + bytes(8), pc.binary_length(spaced).to_numpy()
-    blocks = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    lines = pa.array(lines)
+    sizes = pc.binary_length(lines).to_numpy() + 2
     chosen = np.flatnonzero((sizes >= width) & (sizes <= longest))
-    counts = sizes[chosen] - width + 1
-    return _bands(chosen, mix(blocks[ranges(offsets_of(sizes)[chosen], counts)] & FIRST_BYTES[width]), counts, band)
+    spaced, offsets = pc.binary_join_element_wise("", lines.take(chosen), "", " "), offsets_of(sizes[chosen])
+    blocks = np.ndarray(offsets[-1], "<u8", spaced.buffers()[2].to_pybytes() + bytes(8), strides=1)
+    halves = np.empty(len(blocks), np.uint32)
+    for at in range(0, len(blocks), GRAMS_AT_ONCE):
+        halves[at : at + GRAMS_AT_ONCE] = mix(blocks[at : at + GRAMS_AT_ONCE] & FIRST_BYTES[width]) >> 32
+    return _bands(chosen, halves, offsets[:-1], sizes[chosen] - width + 1, band)
 
 
 def remainders(lines: Texts, min_percent: int) -> Postings:
@@ -64,21 +70,56 @@ def remainders(lines: Texts, min_percent: int) -> Postings:
 
 
 def _bands(
-    owners: np.ndarray, features: np.ndarray, counts: np.ndarray, band: int, lightness: np.ndarray | None = None
+    owners: np.ndarray,
+    halves: np.ndarray,
+    starts: np.ndarray,
+    counts: np.ndarray,
+    band: int,
+    lightness: np.ndarray | None = None,
 ) -> Postings:
-    halves, starts = (features >> 32).astype(np.uint32), offsets_of(counts)[:-1]
-
-    def draw(multiplier: np.uint32) -> np.ndarray:
-        ranks = halves * multiplier
-        ranks = ranks if lightness is None else (ranks.astype(np.float32) * lightness).view(np.uint32)
-        return np.minimum.reduceat(ranks, starts)
-
     multipliers = mix(np.arange(1, band * GRID_WIDTH + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    draws = least_ranks(halves, starts, counts, multipliers, lightness)
     slopes, columns = np.divmod(np.arange(SLOPES * GRID_WIDTH), GRID_WIDTH)
-    buckets = np.arange(len(columns), dtype=np.uint64)[:, None]
-    for row, of_row in enumerate(multipliers.reshape(band, GRID_WIDTH)):
-        buckets = combine(buckets, np.stack(list(map(draw, of_row)))[(columns + slopes * row) % GRID_WIDTH])
-    return np.repeat(owners, len(columns)), buckets.T.ravel()
+    buckets = np.arange(len(columns), dtype=np.uint64)[:, None].repeat(len(owners), axis=1)
+    for row, of_row in enumerate(np.split(draws.astype(np.uint64, order="C"), band)):
+        buckets *= MULTIPLIERS[0]
+        buckets += of_row[(columns + slopes * row) % GRID_WIDTH]
+    return np.tile(owners, len(columns)), mix(buckets.ravel())
+
+
+def least_ranks(
+    halves: np.ndarray, starts: np.ndarray, counts: np.ndarray, multipliers: np.ndarray, lightness: np.ndarray | None
+) -> np.ndarray:
+    """For each odd multiplier and each run of ``halves``, the least product, weighted by ``lightness`` if given.
+
+    Runs are cut into pieces of one length that stand side by side, so that a minimum goes over whole rows.
+    """
+    length = min(int(2.5 * (counts.sum() / max(len(counts), 1)) ** 0.5) + 1, LONGEST_PIECE)
+    pieces = -(-counts // length)
+    numbers = ranges(np.zeros_like(pieces), pieces)
+    firsts, lasts = np.repeat(starts, pieces) + length * numbers, np.repeat(starts + counts - 1, pieces)
+    # Odd numbers have inverses, so each product can be made in place from the one before it.
+    ratios = multipliers * np.array([pow(each, -1, 2**32) for each in [1, *multipliers[:-1].tolist()]], np.uint32)
+    least = np.empty((len(firsts), len(multipliers)), np.uint32)
+    for at in range(0, len(firsts), FEATURES_AT_ONCE // length):
+        part = slice(at, at + FEATURES_AT_ONCE // length)
+        places = firsts[part] + np.arange(length)[:, None]
+        np.minimum(places, lasts[part], out=places)
+        ranks, weights = halves.take(places), None if lightness is None else lightness.take(places)
+        weighted, of_part = np.empty_like(ranks), np.empty(least[part].shape[::-1], np.uint32)
+        for ratio, row in zip(ratios, of_part):
+            ranks *= ratio
+            if weights is not None:
+                np.multiply(ranks, weights, out=weighted.view(np.float32), dtype=np.float32)
+            np.minimum.reduce(ranks if weights is None else weighted, axis=0, out=row)
+        least[part] = of_part.T
+
+    # Neighbouring pieces of a run are merged until its first piece stands for all.
+    following, step = np.repeat(pieces, pieces) - numbers - 1, 1
+    while len(merging := np.flatnonzero((numbers & 2 * step - 1 == 0) & (following >= step))):
+        least[merging] = np.minimum(least.take(merging, axis=0), least.take(merging + step, axis=0))
+        step *= 2
+    return least[numbers == 0].T
 
 
 def _without_a_word(words: Words) -> list[Postings]:

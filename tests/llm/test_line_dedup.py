@@ -136,6 +136,22 @@ def test_pairs_get_their_texts_in_portions_and_no_link_is_lost(spark, monkeypatc
     assert max(portions) < links <= sum(portions)
 
 
+def test_lines_that_share_a_passage_are_grouped_without_listing_their_pairs(spark, monkeypatch):
+    passage = words(1, 40)
+    rows = [(doc_id, " ".join(words(doc_id, 12 + doc_id % 14) + passage)) for doc_id in range(2, 242)]
+    listed, verify = [], line_dedup._similar_pairs
+
+    def counted(pairs, *arguments):
+        listed.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_similar_pairs", counted)
+    expected, _ = expected_texts(rows, Fuzziness())
+    assert 40 < sum(text == "" for _, text in expected) < 200
+    assert_same_rows(deduplicate_lines(documents(spark, rows)).select("doc.doc_id", "text").collect(), expected)
+    assert sum(listed) < 25 * len(rows)
+
+
 def test_only_the_staying_lines_remain_on_disk_when_documents_are_rewritten(spark, monkeypatch, tmp_path):
     def steps():
         return set(storage.glob(spark, str(tmp_path), "calibrant/step-*"))
