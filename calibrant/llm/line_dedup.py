@@ -174,14 +174,14 @@ def _later_variants(lines: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     """The distinct lines that are connected with a line that occurs before them."""
     n_lines, n_characters = lines.agg(F.count("*"), F.sum("size")).first()
     portion = max(int((n_characters or 0) * PORTION_SHARE), SMALLEST_PORTION)
-    found = _search(lines, n_lines, fuzziness)
+    found = store_outcome(lambda: _search(lines, n_lines, fuzziness))
     crowded = store(found.where("bucket IS NOT NULL").drop("other").join(lines.select("line", "n"), "line"))
 
     tried = store(_leader_pairs(crowded, fuzziness))
     labels = store(connected_components(_verify(tried, lines, fuzziness.min_percent, portion)).toDF("line", "label"))
     crossings = _links_in_crowds(store_outcome(lambda: _crowds(crowded, labels)), lines, fuzziness, portion)
 
-    paired = _still_apart(found.where("bucket IS NULL").select("line", "other", "size").distinct(), labels)
+    paired = _still_apart(found.where("bucket IS NULL").select("line", "other", "size"), labels)
     bridges = _verify(store(paired), lines, fuzziness.min_percent, portion)
     groups = connected_components(labels.union(crossings).union(bridges)).toDF("line", "label")
     grouped = store(groups.join(lines.select("line", "first"), "line"))
@@ -190,7 +190,7 @@ def _later_variants(lines: DataFrame, fuzziness: Fuzziness) -> DataFrame:
 
 
 def _search(lines: DataFrame, n_lines: int, fuzziness: Fuzziness) -> DataFrame:
-    """The ``meetings`` in all kinds of buckets. Only the postings of one search are on disk at a time."""
+    """The ``meetings`` in all kinds of buckets, each pair once. Only one search's postings are on disk at a time."""
     tasks = max(-(-n_lines // LINES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
     hashes, texts = (lines.select("line", "size", name) for name in ("simhash", "text"))
 
@@ -201,7 +201,9 @@ def _search(lines: DataFrame, n_lines: int, fuzziness: Fuzziness) -> DataFrame:
     for search in searches(fuzziness.min_percent):
         met = meetings(texts, lambda batch, search=search: search(batch["text"]), tasks, fuzziness.min_percent)
         found.append(store(met))
-    return union_all(found)
+    met = union_all(found)
+    pairs = met.where("bucket IS NULL").select("line", "other", "size").distinct()
+    return met.where("bucket IS NOT NULL").unionByName(pairs, allowMissingColumns=True)
 
 
 def _leader_pairs(crowded: DataFrame, fuzziness: Fuzziness) -> DataFrame:

@@ -18,9 +18,9 @@ from calibrant.llm.piece_coding import encode_documents
 from calibrant.llm.piece_model import load_piece_model
 from calibrant.llm.quality import filter_quality
 from calibrant.llm.queries import PIECE_MODEL
+from calibrant.llm.steps import store_outcome
 from calibrant.operators.spreading import spread
 from calibrant.session import get_session
-from calibrant.storage import scratch_folder, temporary_steps
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +58,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to all documents. Each result is written to the shared folder and read by the next."""
-    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "pipeline")
-    for name, stage in STAGES:
-        with temporary_steps():
-            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}.parquet")
-        docs = read_table(spark, results, name)
-    return docs
+    """Apply the stages to all documents. A result stays in the shared folder only until the next one is written."""
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return store_outcome(lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 if __name__ == "__main__":

@@ -2,6 +2,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from calibrant import storage
 from calibrant.llm import queries
 from calibrant.llm.corpus import read_table, tokenizer_file
 from calibrant.statements import statement
@@ -68,3 +69,18 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     encode = SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL)).encode
     expected = [(doc_id, encode(text)) for doc_id, text in [rows[0], (2, prose(2)), *clean, *sound]]
     assert_same_rows(result.select("doc_id", "ids").collect(), expected)
+
+
+def test_the_pipeline_keeps_a_result_only_until_the_next_is_written(spark, monkeypatch, tmp_path):
+    shared, results_on_disk = tmp_path / "shared", []
+
+    def unchanged(session, docs, folder):
+        results_on_disk.append(len(list(shared.rglob("_SUCCESS"))))
+        return docs
+
+    monkeypatch.setattr(storage, "shared_folder", lambda session: str(shared))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, unchanged) for name in "abcd"])
+    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [(1, prose(1))]))
+    assert results_on_disk == [0, 1, 1, 1]
+    assert_same_rows(result.select("doc_id", "text").collect(), [(1, prose(1))])
+    assert read_table(spark, str(tmp_path), "documents").count() == 1
