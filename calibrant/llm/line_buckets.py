@@ -2,7 +2,7 @@
 
 Most buckets hold only one line, so postings travel in bundles, which cost far less than a row each.
 A bundle names a *page* of neighbouring line ids once. Each posting in it has 32 bits of its bucket,
-16 of its place on the page and 16 of its line's size. The few buckets of a task that coincide only
+16 of its place on the page and 16 of its line's size. The few buckets of a group that coincide only
 add candidates, and so do sizes beyond 16 bits, which all count as equal.
 """
 
@@ -13,43 +13,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from calibrant.llm.batches import arrow_schema, slice_bounds, to_batch, to_binaries
-from calibrant.llm.line_keys import Postings
+from calibrant.llm.line_keys import Postings, residues
 from calibrant.llm.words import bit_counts, ranges
 
 Search = Callable[[pa.RecordBatch], Postings]
 
-BUNDLES = "task int, page long, postings binary"
+BUNDLES = "group int, page long, postings binary"
 MEETINGS = "line long, other long, bucket long, size long, simhash long"
-LARGEST_SIZE = 2**16 - 1
+LARGEST_SIZE, UPPER_HALF = 2**16 - 1, -(2**32)
 POSTINGS_PER_DISPATCH = 2**21
+# A group of buckets is too little work to start a Python task for, so a task takes several, one at a time.
+GROUPS_PER_TASK = 4
 # Beyond either of these a bucket is crowded, and is given as its members instead of its pairs.
 MAX_MEMBERS, MAX_PAIRS_PER_MEMBER = 1024, 3
 
 
-def meetings(lines: DataFrame, search: Search, tasks: int, min_percent: int, max_bits: int | None = None) -> DataFrame:
+def meetings(lines: DataFrame, search: Search, groups: int, min_percent: int, max_bits: int | None = None) -> DataFrame:
     """Where ``lines``, which have a ``size`` and mostly consecutive ids ``line``, meet in the buckets of a search.
 
     A row is either a pair, ``line`` below ``other``, or one ``line`` of a crowded ``bucket``. Left out
     are pairs whose smaller size is under ``min_percent`` percent of the larger and, with ``max_bits``,
-    those whose ``simhash`` differs in more bits. Without it, ``simhash`` comes back as 0.
+    those whose ``simhash`` differs in more bits. Without it, ``simhash`` comes back as 0. Buckets are dealt
+    into so many ``groups``, each of which is sorted in memory.
     """
     bundle_schema, meeting_schema = arrow_schema(BUNDLES), arrow_schema(MEETINGS)
     width = 1 if max_bits is None else 2
+    tasks = max(-(-groups // GROUPS_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
 
     def pack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         owners, buckets = search(batch)
         tails = (batch["line"].to_numpy() & 0xFFFF) << 16 | np.minimum(batch["size"].to_numpy(), LARGEST_SIZE)
-        fields = [(buckets >> 32 << 32).view(np.int64) | tails[owners]]
-        if max_bits is not None:
-            fields.append(batch["simhash"].to_numpy()[owners])
-        return (buckets % tasks).astype(np.min_scalar_type(tasks)), np.stack(fields, axis=1)
+        fields = [tails] if max_bits is None else [tails, batch["simhash"].to_numpy()]
+        postings = np.stack(fields, axis=1).take(owners, axis=0)
+        postings[:, 0] |= buckets.view(np.int64) & UPPER_HALF
+        return residues(buckets, groups), postings
 
     def dispatch(page: int, packed: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         targets, postings = map(np.concatenate, zip(*packed))
         counts = np.bincount(targets)
         reached = np.flatnonzero(counts)
         bundles = to_binaries(postings.take(targets.argsort(kind="stable"), axis=0), 8 * width * counts[reached])
-        return to_batch({"task": reached, "page": np.full(len(reached), page), "postings": bundles}, bundle_schema)
+        return to_batch({"group": reached, "page": np.full(len(reached), page), "postings": bundles}, bundle_schema)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_page, held, count = 0, [], 0
@@ -62,7 +66,7 @@ def meetings(lines: DataFrame, search: Search, tasks: int, min_percent: int, max
         if held:
             yield dispatch(held_page, held)
 
-    def meet(task: tuple, bundles: pa.Table) -> pa.Table:
+    def meet(group: tuple, bundles: pa.Table) -> pa.Table:
         buckets, ids, postings = _shared_postings(bundles, width)
         sizes = postings[:, 0] & LARGEST_SIZE
         hashes = np.zeros_like(ids) if max_bits is None else postings[:, 1]
@@ -73,12 +77,13 @@ def meetings(lines: DataFrame, search: Search, tasks: int, min_percent: int, max
             return fit if max_bits is None else fit & (bit_counts(hashes[one] ^ hashes[other]) <= max_bits)
 
         one, other, crowded = pairs_within(buckets, compatible)
-        names = buckets[crowded] + (task[0].as_py() << 32)
+        names = buckets[crowded] + (group[0].as_py() << 32)
         pairs = {"line": ids[one], "other": ids[other], "size": sizes[one]}
         members = {"line": ids[crowded], "bucket": names, "size": sizes[crowded], "simhash": hashes[crowded]}
         return pa.Table.from_batches([to_batch(columns, meeting_schema) for columns in (pairs, members)])
 
-    return lines.mapInArrow(post, BUNDLES).repartitionById(tasks, "task").groupBy("task").applyInArrow(meet, MEETINGS)
+    dealt = lines.mapInArrow(post, BUNDLES).repartitionById(tasks, "group")
+    return dealt.groupBy("group").applyInArrow(meet, MEETINGS)
 
 
 def pairs_within(
@@ -110,15 +115,18 @@ def _by_page(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Record
 
 def _shared_postings(bundles: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bucket, line id and fields of each distinct posting whose bucket recurs, by bucket and then id."""
-    packed = bundles["postings"].to_pylist()
+    packed = [bundle.as_buffer() for bundle in bundles["postings"]]
     postings = np.frombuffer(b"".join(packed), np.int64).reshape(-1, width)
-    pages = np.repeat(bundles["page"].to_numpy(), [len(bundle) // (8 * width) for bundle in packed])
+    ends = np.cumsum([len(bundle) // (8 * width) for bundle in packed])
     # Sorting values that carry their index is several times faster than sorting indexes.
-    tagged = np.sort(postings[:, 0] >> 32 << 32 | np.arange(len(postings)))
-    repeats = np.diff(tagged >> 32) == 0
+    tagged = postings[:, 0] & UPPER_HALF
+    tagged |= np.arange(len(postings), dtype=np.uint32)
+    tagged.sort()
+    upper_halves = tagged.view("<i4")[1::2]
+    repeats = upper_halves[1:] == upper_halves[:-1]
     shared = tagged[np.append(repeats, False) | np.append(False, repeats)] & 0xFFFFFFFF
-    postings = postings[shared]
-    buckets, ids = postings[:, 0] >> 32, pages[shared] << 16 | postings[:, 0] >> 16 & 0xFFFF
+    postings, pages = postings[shared], bundles["page"].to_numpy()[ends.searchsorted(shared, "right")]
+    buckets, ids = postings[:, 0] >> 32, pages << 16 | postings[:, 0] >> 16 & 0xFFFF
     order = np.lexsort((ids, buckets))
     order = order[(np.diff(buckets[order], prepend=0) != 0) | (np.diff(ids[order], prepend=-1) != 0)]
     return buckets[order], ids[order], postings[order]

@@ -41,10 +41,14 @@ from calibrant.operators.joins import lookup
 from calibrant.operators.shaping import union_all
 
 TO_SPACES = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
-OCCURRENCES = "doc_key long, doc_id long, number int, key long, simhash long, text string"
+OCCURRENCES = "doc_key long, doc_id long, number int, n_parts int, key long, simhash long, text string"
 LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
-# A task sorts the postings of so many lines, some forty each, in memory.
-LINES_PER_TASK = 25_000
+# The postings of so many lines, some forty each, are sorted in memory.
+LINES_PER_GROUP = 25_000
+# The stored lines stream through Python several times, and a task must have enough of them to be worth starting.
+CHARACTERS_PER_TASK = 2**26
+# Pairs with so many bytes of text are compared together, so that even long lines find others of their size.
+BYTES_COMPARED_AT_ONCE = 2**24
 # A portion of pairs carries this share of the characters of all distinct lines, or so many if that is more.
 PORTION_SHARE, SMALLEST_PORTION = 1 / 3, 2**26
 
@@ -92,10 +96,11 @@ def deduplicate_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> Da
     """
     texts = docs.select(document_key().alias("doc_key"), "doc_id", "text")
     staying = store_outcome(lambda: _staying_lines(texts, fuzziness))
-    kept, parts = F.coalesce("kept", F.array()), F.col("parts")
-    n_parts = F.coalesce(F.array_size(parts), F.lit(1)).cast("long")
+    # Only a text that loses a line is split.
+    kept, parts = F.coalesce("kept", F.array()), F.split("doc.text", "\n")
+    n_parts = F.coalesce("n_parts", F.array_size(parts)).cast("long")
     rewritten = let(parts, lambda all_parts: F.array_join(F.transform(kept, lambda number: all_parts[number]), "\n"))
-    return keyed_once(docs).join(staying, "doc_key", "left").withColumn("parts", F.split("doc.text", "\n")).select(
+    return keyed_once(docs).join(staying, "doc_key", "left").select(
         "doc",
         F.when(F.size(kept) < n_parts, rewritten).otherwise(F.col("doc.text")).alias("text"),
         (n_parts - F.coalesce("n_blank", F.lit(0))).alias("n_lines"),
@@ -143,6 +148,7 @@ def _fingerprint(batch: pa.RecordBatch) -> Iterator[Columns]:
         "doc_key": doc_keys,
         "doc_id": batch["doc_id"].take(lines.owners),
         "number": lines.numbers,
+        "n_parts": np.bincount(lines.owners)[lines.owners],
         "key": np.where(np.diff(lines.offsets) == 0, places, words.sequence_hashes(lines.offsets)),
         "simhash": simhashes(words, lines.offsets),
         "text": _normalized_lines(words, lines),
@@ -160,20 +166,25 @@ def _normalized_lines(words: Words, lines: Lines) -> pa.Array:
 
 
 def _staying_lines(texts: DataFrame, fuzziness: Fuzziness) -> DataFrame:
-    """For each document that has any, the numbers of the lines that are ``kept``, and how many of them are blank."""
+    """For each document that has any, the numbers of its ``kept`` lines, and how many blank and all lines it has."""
     copies = map_texts(texts, _fingerprint, OCCURRENCES).groupBy("key", "simhash")
-    merged = copies.agg(F.min(seniority("number")).alias("first"), F.count("*").alias("n"), F.min("text").alias("text"))
+    first = F.min(seniority("number", "n_parts")).alias("first")
+    merged = copies.agg(first, F.count("*").alias("n"), F.min("text").alias("text"))
     ids_and_sizes = {"line": F.monotonically_increasing_id(), "size": F.length("text").cast("long")}
     lines = store(merged.drop("key").withColumns(ids_and_sizes))
     firsts = lines.join(_later_variants(lines.where("size > 0"), fuzziness), "line", "left_anti")
-    kept, n_blank = F.sort_array(F.collect_list("first.number")), F.count_if(F.col("size") == 0)
-    return firsts.groupBy(F.col("first.doc_key").alias("doc_key")).agg(kept.alias("kept"), n_blank.alias("n_blank"))
+    kept, n_blank = F.sort_array(F.collect_list("number")), F.count_if(F.col("size") == 0)
+    # A document's lines lie in different tasks, so lists that were begun before the shuffle would hold one each.
+    by_document = firsts.select("first.*", "size").repartition("doc_key").groupBy("doc_key")
+    return by_document.agg(kept.alias("kept"), n_blank.alias("n_blank"), F.max("n_parts").alias("n_parts"))
 
 
 def _later_variants(lines: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     """The distinct lines that are connected with a line that occurs before them."""
     n_lines, n_characters = lines.agg(F.count("*"), F.sum("size")).first()
     portion = max(int((n_characters or 0) * PORTION_SHARE), SMALLEST_PORTION)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    lines = lines.coalesce(max(-(-(n_characters or 0) // CHARACTERS_PER_TASK), cores))
     found = store_outcome(lambda: _search(lines, n_lines, fuzziness))
     crowded = store(found.where("bucket IS NOT NULL").drop("other").join(lines.select("line", "n"), "line"))
 
@@ -191,15 +202,16 @@ def _later_variants(lines: DataFrame, fuzziness: Fuzziness) -> DataFrame:
 
 def _search(lines: DataFrame, n_lines: int, fuzziness: Fuzziness) -> DataFrame:
     """The ``meetings`` in all kinds of buckets, each pair once. Only one search's postings are on disk at a time."""
-    tasks = max(-(-n_lines // LINES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
+    groups = max(-(-n_lines // LINES_PER_GROUP), lines.sparkSession.sparkContext.defaultParallelism)
     hashes, texts = (lines.select("line", "size", name) for name in ("simhash", "text"))
 
     def by_simhash(batch: pa.RecordBatch) -> Postings:
         return fuzziness.buckets(batch["simhash"].to_numpy())
 
-    found = [store(meetings(hashes, by_simhash, tasks, fuzziness.min_percent, fuzziness.max_bits))]
-    for search in searches(fuzziness.min_percent):
-        met = meetings(texts, lambda batch, search=search: search(batch["text"]), tasks, fuzziness.min_percent)
+    found = [store(meetings(hashes, by_simhash, groups, fuzziness.min_percent, fuzziness.max_bits))]
+    for search, longest in searches(fuzziness.min_percent):
+        posted = texts.where(F.col("size") <= longest)
+        met = meetings(posted, lambda batch, search=search: search(batch["text"]), groups, fuzziness.min_percent)
         found.append(store(met))
     met = union_all(found)
     pairs = met.where("bucket IS NULL").select("line", "other", "size").distinct()
@@ -246,22 +258,35 @@ def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _verify(pairs: DataFrame, lines: DataFrame, min_percent: int, portion: int) -> DataFrame:
     """Those of the stored ``pairs`` that have the edit similarity, about ``portion`` of their ``size`` at a time."""
-    count = -(-(pairs.agg(F.sum("size")).first()[0] or 0) // portion)
-    ends = pairs.select("line", "other")
+    weight = pairs.agg(F.sum("size")).first()[0] or 0
+    count, ends = -(-weight // portion), pairs.select("line", "other")
     portions = (ends.where(F.pmod(F.xxhash64("line", "other"), F.lit(count)) == turn) for turn in range(count))
-    return union_all([store(_similar_pairs(each, lines, min_percent)) for each in portions] or [ends])
+    return union_all([store(_similar_pairs(each, lines, min_percent, weight // count)) for each in portions] or [ends])
 
 
-def _similar_pairs(pairs: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, lines: DataFrame, min_percent: int, weight: int) -> DataFrame:
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _gathered(batches, BYTES_COMPARED_AT_ONCE):
             both = batch["line_text"].to_pylist(), batch["other_text"].to_pylist()
             yield batch.select(["line", "other"]).filter(which_are_similar(*both, min_percent))
 
     spelled = _texts_of(pairs.select(F.explode(F.array("line", "other")).alias("line")), lines)
     for end in ("other", "line"):
         pairs = lookup(pairs, spelled.toDF(end, f"{end}_text"), end, "inner")
-    return pairs.mapInArrow(similar, "line long, other long")
+    tasks = max(-(-2 * weight // BYTES_COMPARED_AT_ONCE), lines.sparkSession.sparkContext.defaultParallelism)
+    return pairs.coalesce(tasks).mapInArrow(similar, "line long, other long")
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive batches joined until they have ``limit`` bytes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= limit:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
 def _texts_of(ids: DataFrame, lines: DataFrame) -> DataFrame:

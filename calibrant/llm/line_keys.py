@@ -8,12 +8,14 @@ from collections.abc import Callable
 from functools import cache
 from itertools import combinations
 from math import comb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from calibrant.llm.words import FIRST_BYTES, MULTIPLIERS, Words, combine, mix, offsets_of, ranges, run_sums
+from calibrant.llm.words import FIRST_BYTES, MULTIPLIERS, combine, hash_spans, mix, offsets_of, ranges, run_sums
 
 Texts = pa.StringArray | list[str]
 Postings = tuple[np.ndarray, np.ndarray]
@@ -29,21 +31,49 @@ MAX_REMAINDERS = 1000
 LONGEST_PIECE, FEATURES_AT_ONCE, GRAMS_AT_ONCE = 64, 2**16, 2**14
 
 
-def searches(min_percent: int) -> list[Callable[[Texts], Postings]]:
-    """All kinds of buckets, in portions of some forty a line that can be searched one after the other."""
+class SpacedWords(NamedTuple):
+    """The hash and the bytes of each word, as in ``Words``, and how many words each line has."""
 
-    def for_small_edits(lines: Texts) -> Postings:
-        return _united([remainders(lines, min_percent), *(gram_bands(lines, *plan) for plan in GRAMS_OF_SHORT_LINES)])
+    hashes: np.ndarray
+    sizes: np.ndarray
+    counts: np.ndarray
 
-    return [word_bands, lambda lines: gram_bands(lines, *GRAMS_OF_ALL_LINES), for_small_edits]
 
+def searches(min_percent: int) -> list[tuple[Callable[[Texts], Postings], float]]:
+    """All kinds of buckets, in portions of some forty a line that can be searched one after the other.
 
-def word_bands(lines: Texts) -> Postings:
+    Each comes with a size beyond which no line has a posting in it. Only the first cuts lines into words.
+    """
+
+    def by_words(lines: Texts) -> Postings:
+        words = spaced_words(lines)
+        return _united([word_bands(words), remainders(lines, min_percent, words)])
+
+    def by_short_grams(lines: Texts) -> Postings:
+        return _united([gram_bands(lines, *plan) for plan in GRAMS_OF_SHORT_LINES])
+
+    return [
+        (by_words, np.inf),
+        (lambda lines: gram_bands(lines, *GRAMS_OF_ALL_LINES), np.inf),
+        (by_short_grams, max(longest for _, _, longest in GRAMS_OF_SHORT_LINES)),
+    ]
+
+
+def spaced_words(lines: Texts) -> SpacedWords:
+    """The words of normalised lines, which take less work to find than those of any text: one space parts them."""
+    lines = pa.array(lines)
+    offsets = offsets_of(pc.binary_length(lines).to_numpy() + 1)
+    data = pc.binary_join_element_wise(lines, "", " ").buffers()[2].to_pybytes() + bytes(8)
+    ends = np.flatnonzero(np.frombuffer(data, np.uint8, offsets[-1]) == ord(" "))
+    starts = np.append(0, ends[:-1] + 1)
+    return SpacedWords(hash_spans(data, starts, ends), ends - starts, np.diff(ends.searchsorted(offsets)))
+
+
+def word_bands(words: SpacedWords) -> Postings:
     """MinHash bands of words, for edits of many words. A word weighs its length, as it does in the edit distance."""
-    words = Words(pa.array(lines))
-    lightness = (1 / (words.ends - words.starts)).astype(np.float32)
-    halves = (words.hashes >> 32).astype(np.uint32)
-    return _bands(np.arange(len(lines)), halves, words.offsets[:-1], words.counts, WORDS_PER_BAND, lightness)
+    lightness = (1 / words.sizes).astype(np.float32)
+    halves, starts = (words.hashes >> 32).astype(np.uint32), offsets_of(words.counts)[:-1]
+    return _bands(np.arange(len(starts)), halves, starts, words.counts, WORDS_PER_BAND, lightness)
 
 
 def gram_bands(lines: Texts, width: int, band: int, longest: float) -> Postings:
@@ -59,16 +89,22 @@ def gram_bands(lines: Texts, width: int, band: int, longest: float) -> Postings:
     return _bands(chosen, halves, offsets[:-1], sizes[chosen] - width + 1, band)
 
 
-def remainders(lines: Texts, min_percent: int) -> Postings:
+def remainders(lines: Texts, min_percent: int, words: SpacedWords | None = None) -> Postings:
     """What is left of lines after deletions, so that two kinds of similar lines always meet.
 
     These are lines that differ in one changed, added or dropped word, and lines so short that all
     deletions of characters can be listed: up to 19 characters at 80 percent.
     """
-    words = Words(pa.array(lines))
+    words = words or spaced_words(lines)
     return _united([*_without_a_word(words), *_without_two_classes(words), *_without_characters(lines, min_percent)])
 
 
+def residues(hashes: np.ndarray, modulus: int) -> np.ndarray:
+    """``hashes % modulus`` in the smallest type. NumPy divides several times faster than it takes remainders."""
+    kind = np.min_scalar_type(modulus)
+    return hashes.astype(kind) - (hashes // modulus).astype(kind) * modulus
+
+
 def _bands(
     owners: np.ndarray,
     halves: np.ndarray,
@@ -94,18 +130,19 @@ def least_ranks(
 
     Runs are cut into pieces of one length that stand side by side, so that a minimum goes over whole rows.
     """
-    length = min(int(2.5 * (counts.sum() / max(len(counts), 1)) ** 0.5) + 1, LONGEST_PIECE)
+    length = min(int(2.5 * (counts.sum() / max(len(counts), 1)) ** 0.5) + 1, LONGEST_PIECE, counts.max(initial=1))
     pieces = -(-counts // length)
     numbers = ranges(np.zeros_like(pieces), pieces)
-    firsts, lasts = np.repeat(starts, pieces) + length * numbers, np.repeat(starts + counts - 1, pieces)
+    # The last piece of a run overlaps the one before it.
+    sizes = np.repeat(np.minimum(counts, length), pieces)
+    firsts = np.repeat(starts, pieces) + np.minimum(length * numbers, np.repeat(counts, pieces) - sizes)
     # Odd numbers have inverses, so each product can be made in place from the one before it.
     ratios = multipliers * np.array([pow(each, -1, 2**32) for each in [1, *multipliers[:-1].tolist()]], np.uint32)
     least = np.empty((len(firsts), len(multipliers)), np.uint32)
     for at in range(0, len(firsts), FEATURES_AT_ONCE // length):
         part = slice(at, at + FEATURES_AT_ONCE // length)
-        places = firsts[part] + np.arange(length)[:, None]
-        np.minimum(places, lasts[part], out=places)
-        ranks, weights = halves.take(places), None if lightness is None else lightness.take(places)
+        ranks = _side_by_side(halves, firsts[part], sizes[part], length)
+        weights = None if lightness is None else _side_by_side(lightness, firsts[part], sizes[part], length)
         weighted, of_part = np.empty_like(ranks), np.empty(least[part].shape[::-1], np.uint32)
         for ratio, row in zip(ratios, of_part):
             ranks *= ratio
@@ -122,23 +159,33 @@ def least_ranks(
     return least[numbers == 0].T
 
 
-def _without_a_word(words: Words) -> list[Postings]:
+def _side_by_side(values: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """A column of ``length`` values for each span. One of a smaller size repeats its last value."""
+    spans = sliding_window_view(values, length)[np.minimum(firsts, len(values) - length)]
+    short = np.flatnonzero(sizes < length)
+    spans[short] = values[firsts[short, None] + np.minimum(np.arange(length), sizes[short, None] - 1)]
+    return spans.T.copy()
+
+
+def _without_a_word(words: SpacedWords) -> list[Postings]:
     """Each line of up to ``LONG_LINE_WORDS`` words whole, and without each word unless that is its only one."""
-    places = ranges(np.ones_like(words.counts), words.counts)
-    in_place, moved_up = combine(words.hashes, places), combine(words.hashes, places - 1)
+    chosen = np.flatnonzero(words.counts <= LONG_LINE_WORDS)
+    counts = words.counts[chosen]
+    hashes, offsets = words.hashes[ranges(offsets_of(words.counts)[chosen], counts)], offsets_of(counts)
+    places = ranges(np.ones_like(counts), counts)
+    in_place, moved_up = combine(hashes, places), combine(hashes, places - 1)
     before, after = np.cumsum(in_place) - in_place, np.cumsum(moved_up)
-    left = before - before[words.offsets[words.owners]] + after[words.offsets[words.owners + 1] - 1] - after
-    is_short = words.counts <= LONG_LINE_WORDS
-    dropped = (is_short & (words.counts > 1))[words.owners]
-    whole = run_sums(in_place, words.offsets)
-    return [(np.flatnonzero(is_short), whole[is_short]), (words.owners[dropped], left[dropped])]
+    left = before - after + np.repeat(after[offsets[1:] - 1] - before[offsets[:-1]], counts)
+    dropped = np.repeat(counts > 1, counts)
+    return [(chosen, run_sums(in_place, offsets)), (np.repeat(chosen, counts)[dropped], left[dropped])]
 
 
-def _without_two_classes(words: Words) -> list[Postings]:
+def _without_two_classes(words: SpacedWords) -> list[Postings]:
     """Longer lines drop whole classes of words, which takes fewer buckets: the old word's class and the new one's."""
-    chosen, classes = np.flatnonzero(words.counts >= LONG_LINE_WORDS), words.hashes % WORD_CLASSES
-    sums = [run_sums(words.hashes * (classes == each), words.offsets)[chosen] for each in range(WORD_CLASSES)]
-    return [(chosen, sum(kept)) for kept in combinations(sums, WORD_CLASSES - 2)]
+    chosen, classes = np.flatnonzero(words.counts >= LONG_LINE_WORDS), residues(words.hashes, WORD_CLASSES)
+    sums = np.zeros((len(words.counts), WORD_CLASSES), np.uint64)
+    np.add.at(sums.ravel(), np.repeat(np.arange(0, sums.size, WORD_CLASSES), words.counts) + classes, words.hashes)
+    return [(chosen, sum(kept)) for kept in combinations(sums[chosen].T, WORD_CLASSES - 2)]
 
 
 def _without_characters(lines: Texts, min_percent: int) -> list[Postings]:
