@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from calibrant.llm.batches import arrow_schema, slice_bounds, to_batch, to_binaries
@@ -40,19 +41,21 @@ def meetings(lines: DataFrame, search: Search, groups: int, min_percent: int, ma
     width = 1 if max_bits is None else 2
     tasks = max(-(-groups // GROUPS_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
 
-    def pack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def pack(batch: pa.RecordBatch) -> pa.BinaryArray:
+        """The postings for each group. They are put in order at once, while they fit the processor's cache."""
         owners, buckets = search(batch)
         tails = (batch["line"].to_numpy() & 0xFFFF) << 16 | np.minimum(batch["size"].to_numpy(), LARGEST_SIZE)
         fields = [tails] if max_bits is None else [tails, batch["simhash"].to_numpy()]
         postings = np.stack(fields, axis=1).take(owners, axis=0)
         postings[:, 0] |= buckets.view(np.int64) & UPPER_HALF
-        return residues(buckets, groups), postings
-
-    def dispatch(page: int, packed: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        targets, postings = map(np.concatenate, zip(*packed))
-        counts = np.bincount(targets)
-        reached = np.flatnonzero(counts)
-        bundles = to_binaries(postings.take(targets.argsort(kind="stable"), axis=0), 8 * width * counts[reached])
+        targets = residues(buckets, groups)
+        sizes = 8 * width * np.bincount(targets, minlength=groups)
+        return to_binaries(postings.take(targets.argsort(kind="stable"), axis=0), sizes)
+
+    def dispatch(page: int, packed: list[pa.BinaryArray]) -> pa.RecordBatch:
+        joined = pc.binary_join_element_wise(*packed, b"")
+        reached = np.flatnonzero(pc.binary_length(joined).to_numpy())
+        bundles = joined.take(reached)
         return to_batch({"group": reached, "page": np.full(len(reached), page), "postings": bundles}, bundle_schema)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +65,7 @@ def meetings(lines: DataFrame, search: Search, groups: int, min_percent: int, ma
                 yield dispatch(held_page, held)
                 held, count = [], 0
             held.append(pack(batch))
-            held_page, count = page, count + len(held[-1][0])
+            held_page, count = page, count + held[-1].total_values_length // (8 * width)
         if held:
             yield dispatch(held_page, held)
 

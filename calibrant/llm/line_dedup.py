@@ -9,8 +9,9 @@ edit similarity, and each connected group of lines keeps its first occurrence.
 No dissimilar lines are linked. Similar ones are always linked if they differ in one word or are very
 short, and otherwise with a high probability, which falls as edits get many and evenly scattered.
 
-Lines are normalised once, and copies are merged before anything is joined. Chance candidates grow faster
-than the corpus, so pairs get their texts in portions, each of which gives its disk back before the next.
+Lines are normalised once, and copies are merged before anything is joined. After the search only the lines
+that met another keep their texts. Chance candidates grow faster than the corpus, so pairs get these texts
+in portions, each of which gives its disk back before the next.
 The pairs of crowded buckets are never listed: ``line_crowds`` compares their lines block by block.
 Documents are shuffled once, to be rewritten, and by then the search has left nothing on disk.
 """
@@ -18,6 +19,7 @@ Documents are shuffled once, to be rewritten, and by then the search has left no
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +34,16 @@ from calibrant.llm.corpus import document_key, keyed_once, seniority
 from calibrant.llm.edit_distance import which_are_similar
 from calibrant.llm.line_buckets import meetings
 from calibrant.llm.line_crowds import crowds, links_in_tiles, traffic, with_seats
-from calibrant.llm.line_keys import Postings, searches
-from calibrant.llm.linking import with_leaders
-from calibrant.llm.steps import store, store_outcome
-from calibrant.llm.words import NOT_ALPHANUMERIC, Lines, Words, combine, mix, offsets_of, ranges, run_sums
+from calibrant.llm.line_keys import Postings, searches, spaced_words
+from calibrant.llm.steps import outcomes, store, store_outcome
+from calibrant.llm.words import NOT_ALPHANUMERIC, combine, mix, offsets_of, ranges
 from calibrant.operators.components import connected_components
 from calibrant.operators.joins import lookup
 from calibrant.operators.shaping import union_all
 
-TO_SPACES = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
-OCCURRENCES = "doc_key long, doc_id long, number int, n_parts int, key long, simhash long, text string"
+WORD_BREAKS = NOT_ALPHANUMERIC.replace(b"\n", b"")
+TO_SPACES_AND_ZEROS = bytes.maketrans(WORD_BREAKS + b"123456789", b" " * len(WORD_BREAKS) + b"0" * 9)
+OCCURRENCES = "doc_key long, doc_id long, number int, n_parts int, size long, simhash long, text string"
 LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 # The postings of so many lines, some forty each, are sorted in memory.
 LINES_PER_GROUP = 25_000
@@ -49,6 +51,8 @@ LINES_PER_GROUP = 25_000
 CHARACTERS_PER_TASK = 2**26
 # Pairs with so many bytes of text are compared together, so that even long lines find others of their size.
 BYTES_COMPARED_AT_ONCE = 2**24
+# A line's claim to lead a bucket is one number: its copies, and below them so many bits of a hash for ties.
+TIE_BITS = 32
 # A portion of pairs carries this share of the characters of all distinct lines, or so many if that is more.
 PORTION_SHARE, SMALLEST_PORTION = 1 / 3, 2**26
 
@@ -86,6 +90,15 @@ class Fuzziness:
         return F.bit_count(one.bitwiseXOR(other)) <= self.max_bits
 
 
+class NormalizedWords(NamedTuple):
+    """Normalised lines, how many of them each text has, and for each line a run of the hashes of its words."""
+
+    lines: pa.StringArray
+    n_parts: np.ndarray
+    hashes: np.ndarray
+    offsets: np.ndarray
+
+
 def deduplicate_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFrame:
     """Each document as a struct ``doc``, beside its new ``text``, its ``n_lines`` with words and ``n_removed``.
 
@@ -117,7 +130,7 @@ def remove_repeated_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -
     return remaining.select(F.inline(F.array(F.when(F.col("n_removed") > 0, doc).otherwise(F.col("doc")))))
 
 
-def simhashes(words: Words, offsets: np.ndarray) -> np.ndarray:
+def simhashes(words: NormalizedWords, offsets: np.ndarray) -> np.ndarray:
     """For each run of words, the bits that most of its distinct words have set."""
     runs = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(offsets))
     tagged = np.sort(runs << 32 | words.hashes >> 32)
@@ -134,103 +147,117 @@ def simhashes(words: Words, offsets: np.ndarray) -> np.ndarray:
     return np.packbits(2 * votes > counts[:, None], axis=1).view(np.uint64).ravel()
 
 
-def normalized_words(texts: pa.Array) -> Words:
-    return Words(pc.replace_substring_regex(pc.utf8_lower(texts), "[0-9]+", "0"), NOT_ALPHANUMERIC)
+def normalized_words(texts: pa.Array) -> NormalizedWords:
+    """The lines and words of at least one text. A null text counts as empty, which is one line without words."""
+    ended = pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()).fill_null(""), "", "\n")
+    ends = offsets_of(pc.binary_length(ended).to_numpy())
+    data = np.frombuffer((b"\n" + ended.buffers()[2][: ends[-1]]).translate(TO_SPACES_AND_ZEROS), np.uint8)
+    before, data = data[:-1], data[1:]
+    n_parts = np.diff(np.flatnonzero(data == ord("\n")).searchsorted(ends))
+
+    is_spare = (data == ord(" ")) & (before <= ord(" ")) | (data == ord("0")) & (before == ord("0"))
+    data = data[~is_spare]
+    sizes = np.diff(np.flatnonzero(data == ord("\n")), prepend=-1)
+    lines = pc.ascii_rtrim(to_binaries(data, sizes).view(pa.string()), " \n")
+    words, has_words = spaced_words(lines), pc.binary_length(lines).to_numpy() > 0
+    return NormalizedWords(lines, n_parts, words.hashes[words.sizes > 0], offsets_of(words.counts * has_words))
 
 
 def _fingerprint(batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Each line, normalised, with a ``key`` that its copies share. A line without words is no copy of another."""
+    """Each line, normalised, with its place and its SimHash."""
     words = normalized_words(batch["text"])
-    lines = words.lines()
-    doc_keys = batch["doc_key"].to_numpy()[lines.owners]
-    places = combine(doc_keys.view(np.uint64), lines.numbers)
+    owners = np.repeat(np.arange(len(batch)), words.n_parts)
     yield {
-        "doc_key": doc_keys,
-        "doc_id": batch["doc_id"].take(lines.owners),
-        "number": lines.numbers,
-        "n_parts": np.bincount(lines.owners)[lines.owners],
-        "key": np.where(np.diff(lines.offsets) == 0, places, words.sequence_hashes(lines.offsets)),
-        "simhash": simhashes(words, lines.offsets),
-        "text": _normalized_lines(words, lines),
+        "doc_key": batch["doc_key"].take(owners),
+        "doc_id": batch["doc_id"].take(owners),
+        "number": ranges(np.zeros_like(words.n_parts), words.n_parts),
+        "n_parts": words.n_parts[owners],
+        "size": pc.utf8_length(words.lines),
+        "simhash": simhashes(words, words.offsets),
+        "text": words.lines,
     }
 
 
-def _normalized_lines(words: Words, lines: Lines) -> pa.Array:
-    """The words of each line with one space between them."""
-    data, counts = np.frombuffer(words.data.translate(TO_SPACES), np.uint8), np.diff(lines.offsets)
-    kept = data != ord(" ")
-    kept[words.ends] = True
-    kept[words.ends[lines.offsets[1:][counts > 0] - 1]] = False
-    sizes = run_sums(words.ends - words.starts, lines.offsets) + np.maximum(counts - 1, 0)
-    return to_binaries(pc.filter(data, kept).to_numpy(), sizes).view(pa.string())
-
-
 def _staying_lines(texts: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     """For each document that has any, the numbers of its ``kept`` lines, and how many blank and all lines it has."""
-    copies = map_texts(texts, _fingerprint, OCCURRENCES).groupBy("key", "simhash")
-    first = F.min(seniority("number", "n_parts")).alias("first")
-    merged = copies.agg(first, F.count("*").alias("n"), F.min("text").alias("text"))
-    ids_and_sizes = {"line": F.monotonically_increasing_id(), "size": F.length("text").cast("long")}
-    lines = store(merged.drop("key").withColumns(ids_and_sizes))
-    firsts = lines.join(_later_variants(lines.where("size > 0"), fuzziness), "line", "left_anti")
+    with outcomes() as keep:
+        lines = store(_distinct_lines(texts), mostly_distinct=True)
+        worded = lines.where("size > 0")
+        n_lines, n_characters = worded.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        tasks = max(-(-n_characters // CHARACTERS_PER_TASK), cores)
+        paired, crowded = map(keep, _search(worded.coalesce(tasks), n_lines, fuzziness))
+        met = _ends(paired).union(crowded.select("line"))
+        candidates = keep(_texts_of(met, worded.coalesce(tasks), "first")).coalesce(tasks)
+        places = lines.select("line", "size", "first.doc_key", "first.number", "first.n_parts")
+        places = keep(places.coalesce(tasks), mostly_distinct=True)
+    portion = max(int(n_characters * PORTION_SHARE), SMALLEST_PORTION)
+    firsts = places.join(_later_variants(candidates, paired, crowded, fuzziness, portion), "line", "left_anti")
     kept, n_blank = F.sort_array(F.collect_list("number")), F.count_if(F.col("size") == 0)
     # A document's lines lie in different tasks, so lists that were begun before the shuffle would hold one each.
-    by_document = firsts.select("first.*", "size").repartition("doc_key").groupBy("doc_key")
+    by_document = firsts.drop("line").repartition("doc_key").groupBy("doc_key")
     return by_document.agg(kept.alias("kept"), n_blank.alias("n_blank"), F.max("n_parts").alias("n_parts"))
 
 
-def _later_variants(lines: DataFrame, fuzziness: Fuzziness) -> DataFrame:
-    """The distinct lines that are connected with a line that occurs before them."""
-    n_lines, n_characters = lines.agg(F.count("*"), F.sum("size")).first()
-    portion = max(int((n_characters or 0) * PORTION_SHARE), SMALLEST_PORTION)
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    lines = lines.coalesce(max(-(-(n_characters or 0) // CHARACTERS_PER_TASK), cores))
-    found = store_outcome(lambda: _search(lines, n_lines, fuzziness))
-    crowded = store(found.where("bucket IS NOT NULL").drop("other").join(lines.select("line", "n"), "line"))
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Each normalised ``text`` once, with an id ``line``, its ``first`` occurrence and the number ``n`` of all."""
+    # A line without words is no copy of another.
+    key = F.when(F.col("size") > 0, F.xxhash64("text")).otherwise(F.xxhash64("doc_key", "number")).alias("key")
+    copies = map_texts(texts, _fingerprint, OCCURRENCES).groupBy(key, "simhash", "size")
+    first = F.min(seniority("number", "n_parts")).alias("first")
+    merged = copies.agg(first, F.count("*").alias("n"), F.min("text").alias("text"))
+    return merged.drop("key").withColumn("line", F.monotonically_increasing_id())
+
 
+def _later_variants(
+    lines: DataFrame, paired: DataFrame, crowded: DataFrame, fuzziness: Fuzziness, portion: int
+) -> DataFrame:
+    """The distinct lines that are connected with a line that occurs before them."""
     tried = store(_leader_pairs(crowded, fuzziness))
     labels = store(connected_components(_verify(tried, lines, fuzziness.min_percent, portion)).toDF("line", "label"))
     crossings = _links_in_crowds(store_outcome(lambda: _crowds(crowded, labels)), lines, fuzziness, portion)
 
-    paired = _still_apart(found.where("bucket IS NULL").select("line", "other", "size"), labels)
-    bridges = _verify(store(paired), lines, fuzziness.min_percent, portion)
+    bridges = _verify(store(_still_apart(paired, labels)), lines, fuzziness.min_percent, portion)
     groups = connected_components(labels.union(crossings).union(bridges)).toDF("line", "label")
     grouped = store(groups.join(lines.select("line", "first"), "line"))
     earliest = grouped.groupBy("label").agg(F.min_by("line", "first").alias("line"))
     return grouped.select("line").join(earliest, "line", "left_anti")
 
 
-def _search(lines: DataFrame, n_lines: int, fuzziness: Fuzziness) -> DataFrame:
-    """The ``meetings`` in all kinds of buckets, each pair once. Only one search's postings are on disk at a time."""
+def _search(lines: DataFrame, n_lines: int, fuzziness: Fuzziness) -> tuple[DataFrame, DataFrame]:
+    """The ``meetings`` in all kinds of buckets: each pair once, and the lines of crowded buckets with their ``n``.
+
+    Only one search's postings are on disk at a time.
+    """
     groups = max(-(-n_lines // LINES_PER_GROUP), lines.sparkSession.sparkContext.defaultParallelism)
     hashes, texts = (lines.select("line", "size", name) for name in ("simhash", "text"))
 
     def by_simhash(batch: pa.RecordBatch) -> Postings:
         return fuzziness.buckets(batch["simhash"].to_numpy())
 
-    found = [store(meetings(hashes, by_simhash, groups, fuzziness.min_percent, fuzziness.max_bits))]
+    found = [meetings(hashes, by_simhash, groups, fuzziness.min_percent, fuzziness.max_bits)]
     for search, longest in searches(fuzziness.min_percent):
         posted = texts.where(F.col("size") <= longest)
         met = meetings(posted, lambda batch, search=search: search(batch["text"]), groups, fuzziness.min_percent)
-        found.append(store(met))
-    met = union_all(found)
+        found.append(met)
+    met = union_all([store(each, mostly_distinct=True) for each in found])
     pairs = met.where("bucket IS NULL").select("line", "other", "size").distinct()
-    return met.where("bucket IS NOT NULL").unionByName(pairs, allowMissingColumns=True)
+    members = met.where("bucket IS NOT NULL").drop("other")
+    return pairs, members.join(lines.where("n > 1").select("line", "n"), "line", "left").fillna(1, "n")
 
 
 def _leader_pairs(crowded: DataFrame, fuzziness: Fuzziness) -> DataFrame:
-    """Each line of a crowded bucket with the most frequent line there."""
-
-    def compatible(one: Column, other: Column) -> Column:
-        sizes = one["size"], other["size"]
-        sizes_fit = 100 * F.least(*sizes) >= fuzziness.min_percent * F.greatest(*sizes)
-        return (one["line"] != other["line"]) & sizes_fit & fuzziness.are_close(one["simhash"], other["simhash"])
+    """Each line of a crowded bucket with the most frequent line there. Plain numbers are aggregated without a sort."""
+    copies = F.least("n", F.lit(2 ** (63 - TIE_BITS) - 1))
+    claim = F.shiftleft(copies, TIE_BITS) + F.shiftrightunsigned(F.xxhash64("line"), 64 - TIE_BITS)
+    of_leader = [F.max_by(name, "claim").alias(f"leader_{name}") for name in ("line", "size", "simhash")]
+    leaders = crowded.withColumn("claim", claim).groupBy("bucket").agg(*of_leader)
 
-    entry = F.struct((-F.col("n")).alias("rank"), "line", "size", "simhash").alias("entry")
-    both = [F.struct(f"{end}.line", f"{end}.size") for end in ("entry", "leader")]
-    lower, higher = F.least(*both), F.greatest(*both)
-    led = with_leaders(crowded.select("bucket", entry), compatible)
-    return led.select(lower["line"], higher["line"], lower["size"]).toDF("line", "other", "size").distinct()
+    ends, sizes, hashes = ((F.col(name), F.col(f"leader_{name}")) for name in ("line", "size", "simhash"))
+    sizes_fit = 100 * F.least(*sizes) >= fuzziness.min_percent * F.greatest(*sizes)
+    led = lookup(crowded, leaders, "bucket", "inner").where(sizes_fit & fuzziness.are_close(*hashes))
+    pairs = led.select(F.least(*ends), F.greatest(*ends), F.when(ends[0] < ends[1], sizes[0]).otherwise(sizes[1]))
+    return pairs.toDF("line", "other", "size").where("line != other").distinct()
 
 
 def _crowds(crowded: DataFrame, labels: DataFrame) -> DataFrame:
@@ -270,7 +297,7 @@ def _similar_pairs(pairs: DataFrame, lines: DataFrame, min_percent: int, weight:
             both = batch["line_text"].to_pylist(), batch["other_text"].to_pylist()
             yield batch.select(["line", "other"]).filter(which_are_similar(*both, min_percent))
 
-    spelled = _texts_of(pairs.select(F.explode(F.array("line", "other")).alias("line")), lines)
+    spelled = _texts_of(_ends(pairs), lines)
     for end in ("other", "line"):
         pairs = lookup(pairs, spelled.toDF(end, f"{end}_text"), end, "inner")
     tasks = max(-(-2 * weight // BYTES_COMPARED_AT_ONCE), lines.sparkSession.sparkContext.defaultParallelism)
@@ -289,11 +316,15 @@ def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Reco
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
-def _texts_of(ids: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``text`` of each ``line`` in ``ids``, and of few others."""
-    wanted = bloom_filter(ids.select(F.xxhash64("line")))
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("line", "other")).alias("line"))
+
+
+def _texts_of(ids: DataFrame, lines: DataFrame, *further: str) -> DataFrame:
+    """The ``text`` and ``further`` columns of each ``line`` in ``ids``, and of few others."""
+    wanted, rows = bloom_filter(ids.select(F.xxhash64("line"))), lines.select("line", "text", *further)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.select(["line", "text"]).take(wanted(batch["key"].to_numpy())) for batch in batches)
+        return (batch.drop_columns("key").take(wanted(batch["key"].to_numpy())) for batch in batches)
 
-    return lines.select("line", "text", F.xxhash64("line").alias("key")).mapInArrow(thin, "line long, text string")
+    return rows.withColumn("key", F.xxhash64("line")).mapInArrow(thin, rows.schema)

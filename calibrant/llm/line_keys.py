@@ -6,14 +6,13 @@ index of a line beside a 64-bit bucket.
 
 from collections.abc import Callable
 from functools import cache
-from itertools import combinations
+from itertools import combinations, pairwise
 from math import comb
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 
 from calibrant.llm.words import FIRST_BYTES, MULTIPLIERS, combine, hash_spans, mix, offsets_of, ranges, run_sums
 
@@ -28,7 +27,7 @@ GRAMS_OF_ALL_LINES, GRAMS_OF_SHORT_LINES = (8, 4, np.inf), ((5, 5, 240), (4, 5,
 LONG_LINE_WORDS, WORD_CLASSES = 24, 4
 MAX_REMAINDERS = 1000
 # These sizes keep working arrays in the processor's cache. No bucket depends on them.
-LONGEST_PIECE, FEATURES_AT_ONCE, GRAMS_AT_ONCE = 64, 2**16, 2**14
+FEATURES_AT_ONCE, GRAMS_AT_ONCE = 2**16, 2**14
 
 
 class SpacedWords(NamedTuple):
@@ -128,43 +127,32 @@ def least_ranks(
 ) -> np.ndarray:
     """For each odd multiplier and each run of ``halves``, the least product, weighted by ``lightness`` if given.
 
-    Runs are cut into pieces of one length that stand side by side, so that a minimum goes over whole rows.
+    The runs are in order, none is empty, and they do not overlap.
     """
-    length = min(int(2.5 * (counts.sum() / max(len(counts), 1)) ** 0.5) + 1, LONGEST_PIECE, counts.max(initial=1))
-    pieces = -(-counts // length)
-    numbers = ranges(np.zeros_like(pieces), pieces)
-    # The last piece of a run overlaps the one before it.
-    sizes = np.repeat(np.minimum(counts, length), pieces)
-    firsts = np.repeat(starts, pieces) + np.minimum(length * numbers, np.repeat(counts, pieces) - sizes)
+    # What lies between two runs repeats a feature of the first, so that runs need no ends.
+    ends, products = starts + counts, halves.copy()
+    gaps = starts[1:] - ends[:-1]
+    unused, repeated = ranges(ends[:-1], gaps), np.repeat(starts[:-1], gaps)
+    products[unused] = products[repeated]
+    if lightness is not None:
+        lightness = lightness.copy()
+        lightness[unused] = lightness[repeated]
+
     # Odd numbers have inverses, so each product can be made in place from the one before it.
     ratios = multipliers * np.array([pow(each, -1, 2**32) for each in [1, *multipliers[:-1].tolist()]], np.uint32)
-    least = np.empty((len(firsts), len(multipliers)), np.uint32)
-    for at in range(0, len(firsts), FEATURES_AT_ONCE // length):
-        part = slice(at, at + FEATURES_AT_ONCE // length)
-        ranks = _side_by_side(halves, firsts[part], sizes[part], length)
-        weights = None if lightness is None else _side_by_side(lightness, firsts[part], sizes[part], length)
-        weighted, of_part = np.empty_like(ranks), np.empty(least[part].shape[::-1], np.uint32)
-        for ratio, row in zip(ratios, of_part):
+    least = np.empty((len(multipliers), len(starts)), np.uint32)
+    firsts = np.flatnonzero(np.diff(starts // FEATURES_AT_ONCE, prepend=-1)).tolist()
+    for first, stop in pairwise([*firsts, len(starts)]):
+        part, cuts = slice(starts[first], ends[stop - 1]), starts[first:stop] - starts[first]
+        ranks = products[part]
+        weighted = np.empty_like(ranks, np.float32)
+        for ratio, row in zip(ratios, least[:, first:stop]):
             ranks *= ratio
-            if weights is not None:
-                np.multiply(ranks, weights, out=weighted.view(np.float32), dtype=np.float32)
-            np.minimum.reduce(ranks if weights is None else weighted, axis=0, out=row)
-        least[part] = of_part.T
-
-    # Neighbouring pieces of a run are merged until its first piece stands for all.
-    following, step = np.repeat(pieces, pieces) - numbers - 1, 1
-    while len(merging := np.flatnonzero((numbers & 2 * step - 1 == 0) & (following >= step))):
-        least[merging] = np.minimum(least.take(merging, axis=0), least.take(merging + step, axis=0))
-        step *= 2
-    return least[numbers == 0].T
-
-
-def _side_by_side(values: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
-    """A column of ``length`` values for each span. One of a smaller size repeats its last value."""
-    spans = sliding_window_view(values, length)[np.minimum(firsts, len(values) - length)]
-    short = np.flatnonzero(sizes < length)
-    spans[short] = values[firsts[short, None] + np.minimum(np.arange(length), sizes[short, None] - 1)]
-    return spans.T.copy()
+            if lightness is not None:
+                weighted[:] = ranks
+                weighted *= lightness[part]
+            np.minimum.reduceat(ranks if lightness is None else weighted.view(np.uint32), cuts, out=row)
+    return least
 
 
 def _without_a_word(words: SpacedWords) -> list[Postings]:

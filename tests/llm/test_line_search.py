@@ -1,13 +1,18 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from calibrant import storage
 from calibrant.llm import line_dedup, line_keys
 from calibrant.llm.line_buckets import meetings
-from calibrant.llm.line_dedup import deduplicate_lines
+from calibrant.llm.line_dedup import Fuzziness, deduplicate_lines, normalized_words
 from calibrant.llm.words import Words
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import documents, words
+from tests.llm.corpora import documents, edited, words
 
 LINES = ["a", "é 😀 0", *(" ".join(words(size, size)) for size in range(1, 90))]
 
@@ -66,3 +71,39 @@ def test_lines_are_counted_alike_whether_none_some_or_all_of_them_go(spark):
     found = deduplicate_lines(documents(spark, rows)).select("doc.doc_id", "text", "n_lines", "n_removed")
     expected = [(1, "alpha\n\nbeta", 2, 0), (2, "gamma\n", 2, 1), (3, "", 2, 2), (4, None, 0, 0), (5, "", 0, 0)]
     assert_same_rows(found.collect(), expected)
+
+
+def test_only_lines_that_met_another_keep_their_texts_after_the_search(spark, monkeypatch, tmp_path):
+    lines = [" ".join(words(seed, 30)) for seed in range(100)]
+    rows, stored, verify = list(enumerate([*lines, edited(lines[0], 1, 1)])), [], line_dedup._similar_pairs
+
+    def counted(*arguments):
+        steps = map(spark.read.parquet, storage.glob(spark, str(tmp_path), "calibrant/step-*"))
+        stored.append(sum(step.count() for step in steps if "text" in step.columns))
+        return verify(*arguments)
+
+    monkeypatch.setattr(storage, "shared_folder", lambda session: str(tmp_path))
+    monkeypatch.setattr(line_dedup, "_similar_pairs", counted)
+    found = deduplicate_lines(documents(spark, rows)).select("doc.doc_id", "text")
+    assert_same_rows(found.collect(), list(enumerate([*lines, ""])))
+    assert 2 <= max(stored) < 10
+
+
+def test_the_most_frequent_line_leads_its_bucket_without_a_sort(spark):
+    members = [(7, 1, 50, 0, 1), (7, 2, 52, 0, 2**40), (7, 3, 54, 1, 9), (7, 4, 99, 0, 1), (7, 5, 52, -1, 1)]
+    crowded = spark.createDataFrame(members, "bucket long, line long, size long, simhash long, n long")
+    pairs = line_dedup._leader_pairs(crowded, Fuzziness())
+    assert_same_rows(pairs.collect(), [(1, 2, 50), (2, 3, 52)])
+    assert "SortAggregate" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+@given(st.lists(st.none() | st.text("aZÉé😀 019-\0\t\r\n", max_size=30), min_size=1, max_size=5), st.booleans())
+@settings(deadline=None, max_examples=500)
+def test_lines_are_normalised_as_regular_expressions_would(texts, is_large):
+    parts = [re.sub("[0-9]+", "0", (text or "").lower()).split("\n") for text in texts]
+    lines = [" ".join(re.findall("[a-z0é😀]+", line)) for of_text in parts for line in of_text]
+    found = normalized_words(pa.array(["x", *texts], pa.large_string() if is_large else pa.string())[1:])
+    expected = Words(pa.array(lines))
+    assert found.lines.to_pylist() == lines
+    assert found.n_parts.tolist() == list(map(len, parts))
+    assert (found.hashes.tolist(), found.offsets.tolist()) == (expected.hashes.tolist(), expected.offsets.tolist())
