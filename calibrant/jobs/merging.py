@@ -40,9 +40,11 @@ def merge_new_loads(target: Warehouse, log: str) -> None:
 
 
 def merge_current_state(delivery: DataFrame, current: Table) -> None:
-    """Upsert raw log rows, delivered in any order: each id keeps its newest row whole, and the stamp of its oldest."""
-    first_seen = delivery.groupBy("id").agg(F.min(STAMP).alias(FIRST_STAMP))
-    arrived = current_rows(delivery).join(first_seen, "id")
+    """Upsert raw log rows, delivered in any order: each id keeps its newest row whole, and the stamp of its oldest.
+
+    Rows without an id are left out.
+    """
+    arrived = current_rows(delivery.where(F.col("id").isNotNull()), with_first_stamp=True)
     if not current.exists():
         current.append(arrived)
         return

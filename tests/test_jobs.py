@@ -231,6 +231,16 @@ def test_deliveries_can_be_merged_in_any_order(warehouse):
         assert_same_rows(current.read().collect(), expected)
 
 
+def test_merging_skips_null_ids_and_keeps_null_values_and_unstamped_rows(warehouse):
+    schema = "v string, id long, _ingested_at timestamp_ntz"
+    rows = [("no id", None, LOAD_1), ("old", 1, LOAD_1), (None, 1, LOAD_2), ("unstamped", 1, None), ("", 2, None)]
+    current = warehouse.table(INTERMEDIATE, "current", ["id"])
+    for delivered in ([], rows * 2, [], rows):
+        merging.merge_current_state(frame(schema, delivered), current)
+        assert current.read().columns == ["id", "v", "_ingested_at", "first_ingested_at"]
+    assert_same_rows(current.read().collect(), [(1, None, LOAD_2, LOAD_1), (2, "", None, None)])
+
+
 def calibrations(stamp: datetime, orders: dict[int, int | None]):
     """A load in which each event calibrates an order, by a user with the event's own id."""
     rows = [(event, order, 3, event, LOAD_1, None, None, None, stamp) for event, order in orders.items()]

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.cli import REPORTS
+from calibrant.jobs.merging import merge_current_state
 from calibrant.operators.joins import lookup, narrow_for_batch
 from calibrant.operators.ordered import in_sequence
 from calibrant.operators.spreading import spread
 from calibrant.plans.models.catalog import Lab
-from tests.building import settings
+from calibrant.sources.export import Export
+from calibrant.sources.schemas import BRANDS
+from tests.building import LOAD_1, LOAD_2, deliver, settings
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -38,6 +41,19 @@ def test_copies_are_dropped_before_the_shuffle(spark, sample_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(Lab.open(spark, sample_dir)["stg_orders"]))
 
 
+def test_a_merge_scans_its_delivery_once_and_drops_copies_before_the_shuffle(spark, warehouse, tmp_path, monkeypatch):
+    deliver(tmp_path, BRANDS, [(1, "old", LOAD_1), (1, "new", LOAD_2)] * 2)
+    delivery, current = Export(spark, str(tmp_path))[BRANDS], warehouse.merged(BRANDS)
+    merge_current_state(delivery, current)
+    upserted = []
+    monkeypatch.setattr(current, "upsert", upserted.append)
+    merge_current_state(delivery, current)
+    plan = plan_of(*upserted)
+    # One scan is that of the stored table.
+    assert plan.count("FileScan") == 2
+    assert re.search(r"Exchange.*\n.*partial_max_by", plan)
+
+
 def test_each_log_is_scanned_and_shuffled_once_for_all_its_id_checks(spark, sample_dir):
     plan = plan_of(REPORTS["check_unique"](spark, sample_dir))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (5, 5)
