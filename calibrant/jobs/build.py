@@ -24,6 +24,7 @@ from calibrant.plans.models.catalog import (
 )
 from calibrant.plans.models.lasting_views import view_definitions
 from calibrant.plans.models.settings import settings_of
+from calibrant.sources.names import replace_view
 from calibrant.sources.schemas import LEDGER, LOG_SCHEMAS, SCHEMAS, SEED_SCHEMAS, TEXTS
 from calibrant.sources.warehouse import ANALYTICS, Warehouse, catalog_name, source_address
 
@@ -78,8 +79,8 @@ def register_names(target: Warehouse) -> None:
     for address in PUBLISHED:
         if address not in VIEWS:
             target.name_table(address)
-    for name, query in view_definitions(settings_of(target).id_format).items():
-        target.spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(address_of(name))} AS {query}")
+    for name, query in view_definitions(target).items():
+        replace_view(target.spark, catalog_name(address_of(name)), query)
 
 
 def _register_build(target: Warehouse) -> None:

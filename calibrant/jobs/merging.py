@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from calibrant.operators.joins import pending, restrict_to_batch
 from calibrant.operators.shaping import union_all
 from calibrant.operators.snapshots import FIRST_STAMP, STAMP, current_rows, differs_from, with_stored_row
+from calibrant.plans.models.lasting_views import LOG_VIEWS, log_view
 from calibrant.plans.models.milestones import int_orders_pivoted
 from calibrant.plans.models.records import typed_state_changes
+from calibrant.sources.names import replace_view
 from calibrant.sources.tables import SnapshotLog, Table, UnmergedLoads
-from calibrant.sources.warehouse import ANALYTICS, CURRENT, INTERMEDIATE, Warehouse
+from calibrant.sources.warehouse import ANALYTICS, CURRENT, INTERMEDIATE, STAGING, Warehouse, catalog_name, source_address
 from calibrant.storage import materialize
 
 # All that a summary of an order may depend on.
@@ -37,6 +39,10 @@ def merge_new_loads(target: Warehouse, log: str) -> None:
     merged.replace(per_id.select("id", "newest.*", FIRST_STAMP))
     unmerged.mark_merged()
     target.follow((CURRENT, log))
+    if log in LOG_VIEWS and target.has_named(source_address(log)):
+        # The published view still starts from the folder that was just superseded.
+        name, query = log_view(target, log)
+        replace_view(target.spark, catalog_name((STAGING, name)), query)
 
 
 def merge_current_state(delivery: DataFrame, current: Table) -> None:

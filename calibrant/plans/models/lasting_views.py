@@ -3,20 +3,40 @@
 They have the rows of the DataFrame models of the same names, whose constants they share.
 """
 
+from pyspark.sql.types import StructType
+
 from calibrant.functions import replies
 from calibrant.functions.numbers import DECIMAL_NUMBER
 from calibrant.functions.times import DAY_MONTH_YEAR
 from calibrant.operators.snapshots import STAMP
 from calibrant.plans.models.certificates import ID_KEYS, MEASUREMENTS
 from calibrant.plans.models.records import NORMAL_PRIORITY, OWN_LABORATORY, PRIORITY_LEVELS
+from calibrant.plans.models.settings import settings_of
 from calibrant.sources.names import literal
-from calibrant.sources.schemas import BRANDS, INSTRUMENT_MODELS, INSTRUMENTS, ORDERS, STATE_CHANGES
-from calibrant.sources.warehouse import catalog_name, source_address
+from calibrant.sources.schemas import BRANDS, INSTRUMENT_MODELS, INSTRUMENTS, LOG_SCHEMAS, ORDERS, STATE_CHANGES
+from calibrant.sources.tables import WRITING_JOB, UnmergedLoads
+from calibrant.sources.warehouse import Warehouse, catalog_name, source_address
 
 
-def _current(log: str) -> str:
+def _current(target: Warehouse, log: str) -> str:
     newest_first = f"row_number() OVER (PARTITION BY id ORDER BY {STAMP} DESC)"
-    return f"(SELECT *, {newest_first} AS _rank FROM {catalog_name(source_address(log))}) WHERE _rank = 1"
+    return f"(SELECT *, {newest_first} AS _rank FROM {_candidates(target, log)}) WHERE _rank = 1"
+
+
+def _candidates(target: Warehouse, log: str) -> str:
+    """The rows merged so far and whatever the log gets later. The whole log if they do not stand for it."""
+    loads, merged = catalog_name(source_address(log)), target.merged(log)
+    jobs = UnmergedLoads(target.log(log), merged).merged_jobs()
+    if not jobs:
+        return loads
+    columns = ", ".join(StructType.fromDDL(LOG_SCHEMAS[log]).names)
+    folder = merged.plain_location().replace("`", "``")
+    # Spark applies this to its list of files, without opening any. A filter on stamps would miss backdated loads.
+    job = f"regexp_extract(_metadata.file_name, {literal(WRITING_JOB.pattern)}, 0)"
+    return f"""(
+        SELECT {columns} FROM parquet.`{folder}`
+        UNION ALL
+        SELECT {columns} FROM {loads} WHERE {job} NOT IN ({", ".join(map(literal, jobs))}))"""
 
 
 def _whole(pattern: str) -> str:
@@ -29,17 +49,15 @@ def _measurement(key: str) -> str:
     return f"CASE WHEN {text} RLIKE {_whole(DECIMAL_NUMBER)} AND abs({number}) < double('inf') THEN {number} END"
 
 
-STG_BRANDS = f"SELECT string(id) AS brand_id, nombre AS instrument_brand FROM {_current(BRANDS)}"
+STG_BRANDS = "SELECT string(id) AS brand_id, nombre AS instrument_brand"
 
-STG_MODELS = f"""
+STG_MODELS = """
     SELECT string(id) AS model_id, string(id_marca) AS brand_id,
-        string(id_tipo_instrumento) AS instrument_type_id, nombre AS instrument_model
-    FROM {_current(INSTRUMENT_MODELS)}"""
+        string(id_tipo_instrumento) AS instrument_type_id, nombre AS instrument_model"""
 
-STG_CUSTOMER_INSTRUMENTS = f"""
+STG_CUSTOMER_INSTRUMENTS = """
     SELECT string(id) AS instrument_id, string(id_cliente) AS customer_id, string(id_modelo) AS model_id,
-        string(nro_serie) AS serial_number, string(id_interno_empresa) AS internal_id
-    FROM {_current(INSTRUMENTS)}"""
+        string(nro_serie) AS serial_number, string(id_interno_empresa) AS internal_id"""
 
 PRIORITY_CASES = " ".join(f"WHEN {code} THEN {literal(level)}" for code, level in PRIORITY_LEVELS.items())
 STG_ORDERS = f"""
@@ -51,14 +69,21 @@ STG_ORDERS = f"""
         created_at::timestamp_ntz AS created_at, fecha_ingreso::timestamp_ntz AS entered_at,
         fecha_calibracion::timestamp_ntz AS calibrated_at, fecha_aprobado::timestamp_ntz AS approved_at,
         fecha_certificado::timestamp_ntz AS certified_at, fecha_entrega::timestamp_ntz AS delivered_at,
-        fechapactada::date AS promised_date
-    FROM {_current(ORDERS)}"""
+        fechapactada::date AS promised_date"""
 
-STG_ORDER_STATE_CHANGES = f"""
+STG_ORDER_STATE_CHANGES = """
     SELECT string(id) AS state_change_id, string(id_orden) AS order_id, string(id_estado) AS state_id,
         string(id_usuario) AS user_id, created_at::timestamp_ntz AS changed_at, motivo AS change_reason,
-        bigint(notificado) = 1 AS is_pickup_notified, bigint(notificado_cc) = 1 AS is_certificate_notified
-    FROM {_current(STATE_CHANGES)}"""
+        bigint(notificado) = 1 AS is_pickup_notified, bigint(notificado_cc) = 1 AS is_certificate_notified"""
+
+# The name of the view above each log, and what it selects from the current rows.
+LOG_VIEWS = {
+    BRANDS: ("stg_brands", STG_BRANDS),
+    INSTRUMENT_MODELS: ("stg_models", STG_MODELS),
+    INSTRUMENTS: ("stg_customer_instruments", STG_CUSTOMER_INSTRUMENTS),
+    ORDERS: ("stg_orders", STG_ORDERS),
+    STATE_CHANGES: ("stg_order_state_changes", STG_ORDER_STATE_CHANGES),
+}
 
 DIM_INSTRUMENTS = f"""
     SELECT instrument_id, serial_number, instrument_brand, instrument_model
@@ -100,14 +125,16 @@ def _parsed_replies(id_format: str) -> str:
         FROM (SELECT *, coalesce({ids}) AS raw_id, texts['calibration_date'] AS raw_date FROM ({REPLY_TEXTS}))"""
 
 
-def view_definitions(id_format: str) -> dict[str, str]:
+def log_view(target: Warehouse, log: str) -> tuple[str, str]:
+    """The name of the view above a log, and the query behind it."""
+    name, selection = LOG_VIEWS[log]
+    return name, f"{selection} FROM {_current(target, log)}"
+
+
+def view_definitions(target: Warehouse) -> dict[str, str]:
     """The query behind each view by its name, each after its inputs."""
     return {
-        "stg_brands": STG_BRANDS,
-        "stg_models": STG_MODELS,
-        "stg_customer_instruments": STG_CUSTOMER_INSTRUMENTS,
-        "stg_orders": STG_ORDERS,
-        "stg_order_state_changes": STG_ORDER_STATE_CHANGES,
-        "stg_pdf__parsed": _parsed_replies(id_format),
+        **dict(log_view(target, log) for log in LOG_VIEWS),
+        "stg_pdf__parsed": _parsed_replies(settings_of(target).id_format),
         "dim_instruments": DIM_INSTRUMENTS,
     }

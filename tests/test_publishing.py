@@ -1,5 +1,6 @@
 """Published tables and views, as other sessions, later applications and other tools find them."""
 
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,16 +8,16 @@ import duckdb
 import pytest
 
 from calibrant.cli import main
-from calibrant.jobs import build, extraction, loading, queries
+from calibrant.jobs import build, extraction, loading, merging, queries
 from calibrant.plans.documents.prompts import STAND_IN
 from calibrant.plans.models.catalog import MODELS, VIEW
 from calibrant.plans.models.certificates import FOUR_DIGIT_CERTIFICATE_ID
 from calibrant.plans.models.settings import change_settings
 from calibrant.sources.names import NameTaken
 from calibrant.sources.schemas import BRANDS, LEDGER, LEDGER_EXTRAS, LIMITS, SCHEMAS, TEXTS
-from calibrant.sources.warehouse import LEDGER_MODEL, SEEDS, Warehouse, catalog_name
+from calibrant.sources.warehouse import LEDGER_MODEL, SEEDS, Warehouse, catalog_name, workspace
 from calibrant.statements import statement
-from tests.building import LOAD_1, LOAD_2, certificate_text, deliver, frame, operational_tables
+from tests.building import LOAD_1, LOAD_2, LOAD_3, certificate_text, deliver, frame, operational_tables
 from tests.comparing import assert_same_rows, run_sql
 
 NAMES = list(map(catalog_name, build.PUBLISHED))
@@ -80,6 +81,46 @@ def test_names_follow_later_loads_replies_lists_and_settings(spark, export, ware
     assert [row.order_id for row in reader.table("analytics.fct_audit").collect()] == ["1001"]
 
 
+def published_brands(spark) -> list:
+    return spark.newSession().table("staging.stg_brands").collect()
+
+
+def load_brands(target: Warehouse, rows: list, stamp: datetime) -> None:
+    loading.load_tables(operational_tables(marcas=rows).get, target, stamp, [BRANDS])
+
+
+def spoil(*folders: str) -> None:
+    for file in (file for folder in folders for file in Path(urlparse(folder).path).rglob("*.parquet")):
+        # Corrupt content, made up for the test: whatever opens the file fails.
+        file.write_text("spoiled on purpose")
+
+
+def test_views_open_no_merged_load_and_miss_no_later_one(spark, export, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "an `odd` [name]"))
+    deliver(Path(export), BRANDS, [(None, "old", LOAD_1), (None, "no id", LOAD_2), (1, None, LOAD_2)] * 2)
+    queries.publish_warehouse(spark, export, warehouse.root)
+    spoil(f"{warehouse.log(BRANDS).path}/_LOAD_DATE={LOAD_1.date()}")
+    assert_same_rows(published_brands(spark), [(None, "no id"), ("1", None)])
+
+    load_brands(warehouse, [(1, "Acme"), (2, "backdated")], LOAD_1)
+    load_brands(warehouse, [(3, "known stamp")], LOAD_2)
+    load_brands(warehouse, [(None, "")], LOAD_3)
+    expected = [(None, ""), ("1", None), ("2", "backdated"), ("3", "known stamp")]
+    assert_same_rows(published_brands(spark), expected)
+
+    merging.merge_new_loads(warehouse, BRANDS)
+    spoil(warehouse.log(BRANDS).path, *warehouse.merged(BRANDS).superseded())
+    assert_same_rows(published_brands(spark), expected)
+
+
+def test_views_show_no_merged_row_that_the_published_log_lacks(spark, export, warehouse):
+    load_brands(warehouse, [(2, "Bolt")], LOAD_2)
+    merging.merge_new_loads(workspace(spark, export, warehouse.root), BRANDS)
+    load_brands(warehouse, [(3, "Core")], LOAD_3)
+    queries.publish_warehouse(spark, export, warehouse.root)
+    assert_same_rows(published_brands(spark), [("2", "Bolt"), ("3", "Core")])
+
+
 def test_publishing_twice_and_getting_the_names_back_change_no_rows(spark, awkward_dir, warehouse):
     first = queries.publish_warehouse(spark, awkward_dir, warehouse.root).collect()
     assert main(["publish", "--warehouse", warehouse.root, "--export", awkward_dir], spark) == 0
