audit_as_of: shuffle only the values of sign-offs

Symptom: Every event of the state log went through three shuffles with all its values, although only calibrations and approvals are judged.
Evidence: On 0.10 GB the query wrote and read 228 MB of shuffle, 2.17 times its input. Those three shuffles were 141 MB of it, and the largest task held 80 MB.
Fix: Other events keep only their id and stamp, which is enough to end a sign-off that was edited away, and go before the third shuffle unless they end one. A standing sign-off is carried once instead of twice. The two sorting stages are sized from the log, so that smaller rows do not overfill their tasks. No broadcast is added.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 637 -> 610 s, shuffle 2.28 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 2105 -> 1754 s, shuffle 15.20 -> 10.38 GB, spill 0.05 -> 0.05 GB, read 4.46 -> 4.46 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 941 -> 941 MB; with hot keys, at 1 GB of input CPU 1217 -> 1174 s, shuffle 7.43 -> 6.49 GB, spill 2.45 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 1074 -> 369 MB.

@@ -70,15 +70,17 @@ def current_rows(log: DataFrame, with_first_stamp: bool = False) -> DataFrame:
     return latest_per_key(log, **summaries) if STAMP in map(str.lower, log.columns) else log
 
 
-def row_changes(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+def row_changes(log: DataFrame, columns: Sequence[str], tasks: int | None = None) -> DataFrame:
     """The loads in which an id first appears or changes in ``columns``, with the ``previous`` values.
 
     ``previous`` is a struct, null on first appearance. Before the shuffle, equal rows shrink to one
     with the set of its stamps, at most one per load. Only the ids that ever changed are spread out
-    load by load again.
+    load by load again. ``tasks`` fixes how many tasks compare the rows, instead of leaving it to Spark.
     """
     same_id = Window.partitionBy("id")
     variants = log.groupBy("id", *columns).agg(F.collect_set(STAMP).alias("_stamps"))
+    if tasks:
+        variants = variants.repartition(tasks, "id")
     telling = F.when(F.count("*").over(same_id) > 1, F.col("_stamps")).otherwise(F.array(F.array_min("_stamps")))
     return (
         variants.withColumn("_stamps", telling)

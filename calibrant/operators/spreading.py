@@ -15,3 +15,10 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_underspread = not rows.isStreaming and TRIVIAL_BYTES < estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES / 2
     return rows.repartition(cores) if is_underspread else rows
+
+
+def sorting_tasks(rows: DataFrame) -> int:
+    """Tasks for sorting what comes from a table: one per core or smallest split, up to the shuffle partitions."""
+    spark = rows.sparkSession
+    wanted = max(estimated_bytes(rows) // SMALLEST_SPLIT_BYTES, spark.sparkContext.defaultParallelism)
+    return min(wanted, spark._jconf.numShufflePartitions())

@@ -10,7 +10,7 @@ from calibrant.cli import REPORTS
 from calibrant.jobs.merging import merge_current_state
 from calibrant.operators.joins import lookup, narrow_for_batch
 from calibrant.operators.ordered import in_sequence
-from calibrant.operators.spreading import spread
+from calibrant.operators.spreading import sorting_tasks, spread
 from calibrant.plans.models.catalog import Lab
 from calibrant.sources.export import Export
 from calibrant.sources.schemas import BRANDS
@@ -54,6 +54,18 @@ def test_a_merge_scans_its_delivery_once_and_drops_copies_before_the_shuffle(spa
     assert re.search(r"Exchange.*\n.*partial_max_by", plan)
 
 
+def test_the_past_audit_shuffles_only_the_values_of_sign_offs(spark, awkward_dir):
+    plan = plan_of(REPORTS["audit_as_of"](spark, awkward_dir))
+    assert re.search(r"partial_collect_set.*\n.*Project.*id_estado.* THEN created_at", plan)
+
+
+def test_sorting_tasks_grow_with_the_table_and_the_shuffle_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 5000)
+    small, large, huge = (sorting_tasks(session.range(size)) for size in (0, 10**9, 10**12))
+    assert spark.sparkContext.defaultParallelism == small < large < huge == 5000
+
+
 def test_each_log_is_scanned_and_shuffled_once_for_all_its_id_checks(spark, sample_dir):
     plan = plan_of(REPORTS["check_unique"](spark, sample_dir))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (5, 5)
