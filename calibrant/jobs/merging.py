@@ -13,7 +13,15 @@ from calibrant.plans.models.milestones import int_orders_pivoted
 from calibrant.plans.models.records import typed_state_changes
 from calibrant.sources.names import replace_view
 from calibrant.sources.tables import SnapshotLog, Table, UnmergedLoads
-from calibrant.sources.warehouse import ANALYTICS, CURRENT, INTERMEDIATE, STAGING, Warehouse, catalog_name, source_address
+from calibrant.sources.warehouse import (
+    ANALYTICS,
+    CURRENT,
+    INTERMEDIATE,
+    STAGING,
+    Warehouse,
+    catalog_name,
+    source_address,
+)
 from calibrant.storage import materialize
 
 # All that a summary of an order may depend on.

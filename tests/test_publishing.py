@@ -121,6 +121,14 @@ def test_views_show_no_merged_row_that_the_published_log_lacks(spark, export, wa
     assert_same_rows(published_brands(spark), [("2", "Bolt"), ("3", "Core")])
 
 
+def test_receipts_are_not_opened_while_no_load_is_new(spark, export, warehouse):
+    queries.publish_warehouse(spark, export, warehouse.root)
+    spoil(f"{warehouse.merged(BRANDS).path}_deliveries")
+    build.register_names(warehouse)
+    assert published_brands(spark) == [("1", "Acme")]
+    assert warehouse.current(BRANDS).collect() == [(1, "Acme")]
+
+
 def test_publishing_twice_and_getting_the_names_back_change_no_rows(spark, awkward_dir, warehouse):
     first = queries.publish_warehouse(spark, awkward_dir, warehouse.root).collect()
     assert main(["publish", "--warehouse", warehouse.root, "--export", awkward_dir], spark) == 0
